@@ -1,0 +1,100 @@
+"""Growing sequences of trees on a pool inside a Spark task. Executors need only NumPy and PyArrow for it."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+
+# A smaller fall in squared error is rounding noise.
+MIN_GAIN = 1e-9
+
+
+class _Inputs:
+    """A pool's distinct inputs as feature numbers: a row of `codes` per column, a column per combination."""
+
+    def __init__(self, pool: pa.Table, columns: Sequence[str]):
+        self.names, owners, codes = [], [], []
+        for position, column in enumerate(columns):
+            values, code = np.unique(pool[column].to_numpy(), return_inverse=True)
+            codes.append(code + len(self.names))
+            owners += [position] * len(values)
+            self.names += [f"{column}_{value}" for value in values]
+        self.owners = np.array(owners)
+        self.first_bin = owners.index(columns.index("bin")) if "bin" in columns else len(owners)
+        self.codes, self.of_row = np.unique(np.stack(codes), axis=1, return_inverse=True)
+
+    def grow(self, weight: np.ndarray, total: np.ndarray, max_depth: int, min_leaf: int) -> tuple[np.ndarray, list]:
+        """Each combination's leaf, and each level's split features (-1 for none) and their gains.
+
+        Node `k` has the children `2k + 1`, for the combinations that have its feature, and `2k` for the others.
+        """
+        width, (n_columns, size) = len(self.names), self.codes.shape
+        node, levels = np.zeros(size, int), []
+        for depth in range(max_depth):
+            slots = (node * width + self.codes).ravel()
+            inside = np.stack([np.bincount(slots, np.tile(x, n_columns), width << depth) for x in (weight, total)])
+            inside = inside.reshape(2, -1, width)
+            inside[..., self.first_bin :] = inside[..., self.first_bin :].cumsum(axis=-1)
+            outside = inside[..., self.owners == 0].sum(axis=-1, keepdims=True) - inside
+            (n_in, sum_in), (n_out, sum_out) = inside, outside
+            gain = (sum_in * n_out - sum_out * n_in) ** 2 / np.maximum(n_in * n_out * (n_in + n_out), 1)
+            gain[np.minimum(n_in, n_out) < min_leaf] = 0
+            best = np.where(gain.max(axis=1) > MIN_GAIN, gain.argmax(axis=1), -1)
+            levels.append((best, gain.max(axis=1)))
+            chosen = best[node]
+            own = self.codes[self.owners[chosen], np.arange(size)]
+            node = 2 * node + np.where(chosen >= self.first_bin, own <= chosen, own == chosen)
+        return node, levels
+
+    def conditions(self, leaf: int, levels: list) -> dict[str, list[str]]:
+        """The indicators that are 1 and 0 on the way to a leaf. A split on bins rules out those on its other side."""
+        ones, zeros = [], []
+        for best, _ in reversed(levels):
+            leaf, inside = divmod(leaf, 2)
+            feature = best[leaf]
+            if feature >= self.first_bin:
+                zeros += self.names[feature + 1 :] if inside else self.names[self.first_bin : feature + 1]
+            elif feature >= 0:
+                (ones if inside else zeros).append(self.names[feature])
+        return {"ones": ones, "zeros": zeros}
+
+
+def grow_ensembles(
+    pool: pa.Table,
+    schema: pa.Schema,
+    columns: Sequence[str],
+    depths: Sequence[int],
+    n_trees: int,
+    learning_rate: float | None,
+    seed: int,
+) -> pa.Table:
+    """For each depth, add trees one by one and give a row of errors after each; also the tree, if `schema` has leaves.
+
+    With a learning rate each tree fits what the earlier ones left over. Without one, trees fit bootstrap samples
+    and are averaged. The pool's rows all carry the same `held_out` fold and `min_leaf`.
+    """
+    pool = pool.sort_by([(column, "ascending") for column in (*columns, "bag")])
+    setting = {name: pool[name][0].as_py() for name in ("held_out", "min_leaf")}
+    n, label, spread, fold = (pool[name].to_numpy() for name in ("n", "label", "spread", "fold"))
+    sides = {"train_mse": fold != setting["held_out"], "test_mse": fold == setting["held_out"]}
+    training, inputs, rows = n * sides["train_mse"], _Inputs(pool, columns), []
+    for max_depth in depths if training.any() else ():
+        random = np.random.default_rng(seed)
+        fitted = start = np.full(len(n), np.average(label, weights=training))
+        for tree_no in range(n_trees):
+            drawn = training if learning_rate else training * random.poisson(size=len(n))
+            target = label - (fitted if learning_rate else start)
+            weight, total = np.bincount(inputs.of_row, drawn), np.bincount(inputs.of_row, drawn * target)
+            leaf, levels = inputs.grow(weight, total, max_depth, setting["min_leaf"])
+            values = (learning_rate or 1) * np.bincount(leaf, total) / np.maximum(np.bincount(leaf, weight), 1)
+            step = values[leaf][inputs.of_row]
+            fitted = fitted + (step if learning_rate else (start + step - fitted) / (tree_no + 1))
+            squares = spread + n * (label - fitted) ** 2
+            row = {name: squares[side].sum() / n[side].sum() for name, side in sides.items() if side.any()}
+            if "leaves" in schema.names:
+                row["leaves"] = [
+                    {"tree_no": tree_no, "leaf_value": values[k], **inputs.conditions(k, levels)} for k in np.unique(leaf)
+                ]
+                row["gains"] = [(inputs.names[k], gain) for level in levels for k, gain in zip(*level) if k >= 0]
+            rows.append({**setting, "max_depth": max_depth, "n_trees": tree_no + 1, **row})
+    return pa.Table.from_pylist(rows, schema)

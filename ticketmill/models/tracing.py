@@ -1,0 +1,53 @@
+"""Fitting many ensembles side by side, one task for each fold and leaf size.
+
+MLlib runs a job for every level of every boosted tree, so the default search would take some 33,000 jobs. While
+the pool is small enough to hand to a task, the same search is a single job. Callers use MLlib beyond that size.
+"""
+
+from collections.abc import Sequence
+from itertools import product
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from ticketmill.functions.sql import listed
+from ticketmill.models import growing
+from ticketmill.models.parameters import SEED, Grid
+from ticketmill.models.pool import Pool
+from ticketmill.sources.dataset import LEAF_SCHEMA
+
+MAX_TASK_ROWS = 500_000
+
+_ERRORS = "held_out int, max_depth int, min_leaf int, n_trees int, train_mse double, test_mse double"
+_TREES = f"leaves array<struct<{LEAF_SCHEMA}>>, gains array<struct<feature string, gain double>>"
+
+# The helper travels with its tasks, so this package needn't be installed on the executors.
+cloudpickle.register_pickle_by_value(growing)
+
+
+def fits_in_task(pool: Pool) -> bool:
+    """Whether `trace_ensembles` may be used."""
+    return pool.size <= MAX_TASK_ROWS
+
+
+def trace_ensembles(
+    pool: Pool, grid: Grid, folds: Sequence[int], learning_rate: float | None, with_trees: bool = False
+) -> DataFrame:
+    """The errors after each tree, for every held-out fold, depth and leaf size: boosted, or without a rate a forest."""
+    settings = list(product(folds, grid.min_leaf))
+    tasks = listed(f"struct({task}, {fold}, {min_leaf})" for task, (fold, min_leaf) in enumerate(settings))
+    schema = StructType.fromDDL(f"{_ERRORS}, {_TREES}" if with_trees else _ERRORS)
+    arguments = (to_arrow_schema(schema), pool.columns, grid.max_depth, max(grid.n_trees), learning_rate, SEED)
+
+    def grow(rows: pa.Table) -> pa.Table:
+        return growing.grow_ensembles(rows, *arguments)
+
+    return (
+        pool.rows.selectExpr("* EXCEPT (total)", f"inline(array({tasks})) AS (task, held_out, min_leaf)")
+        .repartitionById(len(settings), "task")
+        .groupBy("task")
+        .applyInArrow(grow, schema)
+    )

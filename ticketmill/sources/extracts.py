@@ -1,0 +1,73 @@
+"""The landing folder, where the feed's CSV exports arrive.
+
+    <landing>/dump/*.csv                                the full export
+    <landing>/extracts/extract_date=YYYY-MM-DD/*.csv    the changes of each day
+
+Every file has a header: `row_id`, which rises in the order of delivery, and then the 16 ticket fields.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ticketmill.schema import TICKET_FIELDS, text_columns
+from ticketmill.sources.files import Folder
+
+DUMP_SCHEMA = f"row_id bigint, {text_columns(TICKET_FIELDS)}"
+EXTRACT_SCHEMA = f"row_id bigint, extract_date date, {text_columns(TICKET_FIELDS)}"
+
+# Quotes are doubled, values may span lines and nothing is trimmed, so every character survives a round trip.
+# A header or a record that doesn't fit the schema fails the read instead of shifting values between columns.
+READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+
+# A file whose values span lines is read by a single task, hence the bound on its records.
+WRITE_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "quoteAll": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "maxRecordsPerFile": 200_000,
+}
+
+_DAY_PREFIX = "extract_date="
+
+
+class Landing:
+    """Reads and writes one landing folder."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._dump = f"{path}/dump"
+        self._extracts = f"{path}/extracts"
+
+    def land_dump(self, rows: DataFrame) -> None:
+        """Deliver the full export."""
+        rows.selectExpr("row_id", *TICKET_FIELDS).write.options(**WRITE_OPTIONS).csv(self._dump)
+
+    def land_extracts(self, rows: DataFrame) -> None:
+        """Deliver rows to the folders of their extract dates. A large day is spread over many tasks and files."""
+        by_day = rows.selectExpr("extract_date", "row_id", *TICKET_FIELDS).hint("rebalance", "extract_date")
+        by_day.write.mode("append").partitionBy("extract_date").options(**WRITE_OPTIONS).csv(self._extracts)
+
+    def extract_sizes(self) -> dict[str, int]:
+        """The bytes landed for each extract date. A day's size changes when a late file joins it."""
+        folder = Folder(self.spark, self._extracts)
+        return {name.removeprefix(_DAY_PREFIX): folder.size_of(name) for name in folder.names(f"{_DAY_PREFIX}*")}
+
+    def read_dump(self) -> DataFrame:
+        """The full export. Its `extract_date` is null, which orders it before every extract."""
+        rows = self.spark.read.schema(DUMP_SCHEMA).options(**READ_OPTIONS).csv(self._dump)
+        return rows.selectExpr("row_id", "CAST(NULL AS DATE) AS extract_date", *TICKET_FIELDS)
+
+    def read_extracts(self, days: Iterable[str]) -> DataFrame:
+        """The extracts of the given ISO dates."""
+        reader = self.spark.read.schema(EXTRACT_SCHEMA).options(basePath=self._extracts, **READ_OPTIONS)
+        return reader.csv([f"{self._extracts}/{_DAY_PREFIX}{day}" for day in days])
+
+    def stream_extracts(self, max_batch_bytes: int | None = None) -> DataFrame:
+        """All extracts, present and future, as a stream."""
+        reader = self.spark.readStream.schema(EXTRACT_SCHEMA).options(**READ_OPTIONS)
+        if max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+        return reader.csv(self._extracts)

@@ -1,0 +1,21 @@
+"""Keeping tables of each ticket's current row, whatever the order in which batches bring its rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ticketmill.operators.latest import last_per_key, unless_superseded
+from ticketmill.schema import ARRIVAL
+from ticketmill.session import materialize
+from ticketmill.sources.keyed import KeyedTable
+
+
+def new_arrivals(batch: DataFrame, table: KeyedTable) -> DataFrame:
+    """Each ticket's last row in the batch, unless the table holds one that was delivered later."""
+    last = last_per_key(batch, "ticket_id", ARRIVAL)
+    if not table.exists:
+        return last
+    last = materialize(last)
+    (first_day,) = last.selectExpr("min(extract_date)").first()
+    # Parquet statistics let this filter skip the files of earlier extracts, which is usually all of them.
+    rivals = table.read().where(F.col("extract_date") >= first_day)
+    return unless_superseded(last, rivals, "ticket_id", ARRIVAL)
