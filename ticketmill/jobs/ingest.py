@@ -93,14 +93,16 @@ def _unless_outranked(changes: DataFrame, table: TicketTable, rules: LoadRules,
 
 def load_dump(table: TicketTable, landing: Landing, rules: LoadRules = LoadRules()) -> LoadReport | None:
     """Create the table from the landed full export. Does nothing if the table exists."""
-    return None if table.exists else load(table, landing.read_dump(), rules)
+    return None if table.exists else load(table, landing.read_dump(), rules, landing.tie_break)
 
 
 def load_extracts(table: TicketTable, landing: Landing, rules: LoadRules = LoadRules()) -> LoadReport | None:
     """Load the landed extracts that are new, or have grown since they were loaded. Does nothing if there are none."""
     loaded = table.notes.get("extracts", {})
     pending = {day: size for day, size in landing.extract_sizes().items() if loaded.get(day) != size}
-    return load(table, landing.read_extracts(pending), rules, extracts=loaded | pending) if pending else None
+    if not pending:
+        return None
+    return load(table, landing.read_extracts(pending), rules, landing.tie_break, extracts=loaded | pending)
 
 
 def load_dump_or_extracts(table: TicketTable, landing: Landing, rules: LoadRules = LoadRules()) -> LoadReport | None:

@@ -9,20 +9,13 @@ from ticketmill.operators.encoding import Scaler, encode, learn_vocabulary
 from ticketmill.operators.examples import DAYS, EXAMPLE_KEY, examples, explode_tags
 from ticketmill.operators.ordinals import with_contiguous_folds
 from ticketmill.operators.splits import hold_out, with_validation_batches
-from ticketmill.plans.ingest import copy_of_store
-from ticketmill.schema import CATEGORIES
+from ticketmill.plans.inputs import copy_of_store, new_ticket_tags
 from ticketmill.session import materialize, scratch_folder
 from ticketmill.sources.dataset import read_table
 from ticketmill.sources.tables import Table
 from ticketmill.sources.ticket_table import read_tickets
 
 
-def new_ticket_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per tag of each extract row that has the three inputs of a model, whatever its state."""
-    rows = read_table(spark, data_dir, "ticket_deltas").where(is_complete(CATEGORIES))
-    return explode_tags(rows).selectExpr("row_id", "type_pos", *CATEGORIES)
-
-
 def ticket_features_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model input from the stored tickets: one encoded row per tag, labelled with hours to resolution."""
     stored = read_tickets(spark, f"{data_dir}/ticket_store.parquet")

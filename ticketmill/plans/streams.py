@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.models.registry import latest_forest, latest_linear
-from ticketmill.plans.ingest import copy_of_store
-from ticketmill.plans.training import scratch_home
+from ticketmill.plans.inputs import copy_of_store, scratch_home
 from ticketmill.session import scratch_folder
 from ticketmill.sources.dataset import read_table
 from ticketmill.sources.tables import Table

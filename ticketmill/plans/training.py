@@ -11,7 +11,7 @@ from ticketmill.functions.text import indicator
 from ticketmill.functions.tickets import is_loadable
 from ticketmill.jobs import training
 from ticketmill.jobs.cycle import run_daily_cycle
-from ticketmill.jobs.training import ModelHome, TuningReport
+from ticketmill.jobs.training import TuningReport
 from ticketmill.models.boosting import boost, fit_boosting
 from ticketmill.models.forest import fit_forest, important_features
 from ticketmill.models.linear import LinearModel, Moments, Penalty, fit_on_indicators
@@ -22,19 +22,13 @@ from ticketmill.models.runs import METRICS, evaluate_runs, search_winners
 from ticketmill.operators.examples import DAYS, examples
 from ticketmill.operators.latest import last_per_key
 from ticketmill.operators.splits import Split, hold_out
-from ticketmill.plans.features import new_ticket_tags
-from ticketmill.plans.ingest import copy_of_store, landed_extracts
+from ticketmill.plans.inputs import copy_of_store, landed_extracts, new_ticket_tags, scratch_home
 from ticketmill.schema import ARRIVAL, CATEGORIES
 from ticketmill.session import local_frame, materialize, scratch_folder
 from ticketmill.sources.dataset import read_table
 from ticketmill.sources.wine import WINE_FIELDS, wine_samples
 
 
-def scratch_home(spark: SparkSession) -> ModelHome:
-    """An empty registry and run log in scratch space."""
-    return ModelHome(spark, scratch_folder(spark, "models"))
-
-
 def _hour_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return examples(read_table(spark, data_dir, "ticket_store"))
 
@@ -123,6 +117,15 @@ def select_important_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, rows, "feature_name string, n_examples bigint, importance double, selected boolean")
 
 
+def select_boosting_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The importance of each indicator, and of the reopen count, in boosted trees, and whether it reaches the median."""
+    labelled = materialize(examples(read_table(spark, data_dir, "ticket_dump"), DAYS))
+    importances = fit_boosting(Pool.of(labelled, Bins.learn(labelled, "count_reopen"), bag="0")).importances
+    selected = set(important_features(importances))
+    rows = ({"feature_name": name, "importance": share, "selected": name in selected} for name, share in importances.items())
+    return local_frame(spark, rows, "feature_name string, importance double, selected boolean")
+
+
 def refit_on_selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example's prediction by a forest on all indicators, and by one refitted on the important ones."""
     split = hold_out(materialize(_hour_examples(spark, data_dir)))

@@ -3,7 +3,7 @@
     <landing>/dump/*.csv                                the full export
     <landing>/extracts/extract_date=YYYY-MM-DD/*.csv    the changes of each day
 
-Every file has a header: `row_id`, which rises in the order of delivery, and then the 16 ticket fields.
+Every file starts with a header.
 """
 
 from collections.abc import Iterable
@@ -34,7 +34,11 @@ _DAY_PREFIX = "extract_date="
 
 
 class Landing:
-    """Reads and writes one landing folder."""
+    """A landing folder whose files have `row_id`, which rises in the order of delivery, and then the 16 fields."""
+
+    # Columns that the readers add to order rows whose `extract_date` and `row_id` are equal.
+    tie_break: tuple[str, ...] = ()
+    _file_schema = DUMP_SCHEMA
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -43,12 +47,12 @@ class Landing:
 
     def land_dump(self, rows: DataFrame) -> None:
         """Deliver the full export."""
-        rows.selectExpr("row_id", *TICKET_FIELDS).write.options(**WRITE_OPTIONS).csv(self._dump)
+        self._as_files(rows, []).write.options(**WRITE_OPTIONS).csv(self._dump)
 
     def land_extracts(self, rows: DataFrame) -> None:
         """Deliver rows to the folders of their extract dates. A large day is spread over many tasks and files."""
-        by_day = rows.selectExpr("extract_date", "row_id", *TICKET_FIELDS).hint("rebalance", "extract_date")
-        by_day.write.mode("append").partitionBy("extract_date").options(**WRITE_OPTIONS).csv(self._extracts)
+        writer = self._as_files(rows, ["extract_date"]).write.mode("append").partitionBy("extract_date")
+        writer.options(**WRITE_OPTIONS).csv(self._extracts)
 
     def extract_sizes(self) -> dict[str, int]:
         """The bytes landed for each extract date. A day's size changes when a late file joins it."""
@@ -57,17 +61,44 @@ class Landing:
 
     def read_dump(self) -> DataFrame:
         """The full export. Its `extract_date` is null, which orders it before every extract."""
-        rows = self.spark.read.schema(DUMP_SCHEMA).options(**READ_OPTIONS).csv(self._dump)
-        return rows.selectExpr("row_id", "CAST(NULL AS DATE) AS extract_date", *TICKET_FIELDS)
+        rows = self.spark.read.schema(self._file_schema).options(**READ_OPTIONS).csv(self._dump)
+        return self._with_order(rows).selectExpr("*", "CAST(NULL AS DATE) AS extract_date")
 
-    def read_extracts(self, days: Iterable[str]) -> DataFrame:
-        """The extracts of the given ISO dates."""
-        reader = self.spark.read.schema(EXTRACT_SCHEMA).options(basePath=self._extracts, **READ_OPTIONS)
-        return reader.csv([f"{self._extracts}/{_DAY_PREFIX}{day}" for day in days])
+    def read_extracts(self, days: Iterable[str] = ("*",)) -> DataFrame:
+        """The extracts of the given ISO dates, by default all."""
+        reader = self.spark.read.schema(f"{self._file_schema}, extract_date date").options(**READ_OPTIONS)
+        folders = [f"{self._extracts}/{_DAY_PREFIX}{day}" for day in days]
+        return self._with_order(reader.option("basePath", self._extracts).csv(folders))
 
     def stream_extracts(self, max_batch_bytes: int | None = None) -> DataFrame:
-        """All extracts, present and future, as a stream."""
-        reader = self.spark.readStream.schema(EXTRACT_SCHEMA).options(**READ_OPTIONS)
+        """All extracts, present and future, as a stream. Batches may cut a day anywhere, so files must have `row_id`."""
+        reader = self.spark.readStream.schema(f"{DUMP_SCHEMA}, extract_date date").options(**READ_OPTIONS)
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         return reader.csv(self._extracts)
+
+    def _as_files(self, rows: DataFrame, folders: list[str]) -> DataFrame:
+        content = rows.selectExpr(*folders, "row_id", *TICKET_FIELDS)
+        return content.hint("rebalance", *folders) if folders else content
+
+    def _with_order(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
+class UnnumberedLanding(Landing):
+    """A landing folder whose files have just the 16 fields. Rows were delivered in the order of file name and line."""
+
+    tie_break = ("file_name", "position")
+    _file_schema = text_columns(TICKET_FIELDS)
+
+    def _as_files(self, rows: DataFrame, folders: list[str]) -> DataFrame:
+        return rows.orderBy(*folders, "row_id").selectExpr(*folders, *TICKET_FIELDS)
+
+    def _with_order(self, rows: DataFrame) -> DataFrame:
+        # One task reads a file from start to end, so the ids rise along it. They are only compared within a file.
+        return rows.selectExpr(
+            "*",
+            "CAST(NULL AS BIGINT) AS row_id",
+            "_metadata.file_name AS file_name",
+            "monotonically_increasing_id() AS position",
+        )

@@ -1,8 +1,9 @@
 """Semicolon-separated laboratory samples of wine, held as one `line_text` per row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.functions.text import number
+from ticketmill.operators.ordinals import with_ordinal
 from ticketmill.schema import CLEAN
 
 # The fields of a sample, in file order. The last one is the label.
@@ -27,6 +28,15 @@ _ALL_NUMBERS = "forall(numbers, value -> value IS NOT NULL)"
 _FIELD_COLUMNS = [f"numbers[{position}] AS `{field}`" for position, field in enumerate(WINE_FIELDS)]
 
 
+def read_wine_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files under `path`, with a `line_id` that follows file name and line order."""
+    lines = spark.read.text(path).selectExpr(
+        "value AS line_text", "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS position"
+    )
+    numbered, _ = with_ordinal(lines, ["file_path", "file_block_start", "position"], "line_id")
+    return numbered.select("line_id", "line_text")
+
+
 def _with_numbers(lines: DataFrame) -> DataFrame:
     """Add `texts`, the fields of each line, and `numbers`, which is null unless there are 12 of them."""
     numbers = f"IF(size(texts) = {len(WINE_FIELDS)}, transform(texts, text -> {number('text')}), NULL)"
