@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
-from ticketmill.functions.sql import listed, named
+from ticketmill.functions.sql import double, listed, named
 from ticketmill.models.mllib import leaves_of, with_indicator_vector
 from ticketmill.models.parameters import FOREST, SEED, TreeParameters
 from ticketmill.models.pool import Pool
@@ -21,6 +21,9 @@ BLOCKS = 1_000
 BLOCKS_PER_TASK = 1_000
 MAX_TASKS = 2_000
 
+# A smaller fall in a node's variance is rounding noise.
+MIN_VARIANCE_GAIN = 1e-10
+
 
 @dataclass
 class Forest:
@@ -52,12 +55,14 @@ def fit_forest(
         numTrees=parameters.n_trees,
         maxDepth=parameters.max_depth,
         minWeightFractionPerNode=leaf_share(pool, parameters.min_leaf),
+        minInfoGain=MIN_VARIANCE_GAIN,
         featureSubsetStrategy="all",
         seed=seed,
     )
     model = learner.fit(with_indicator_vector(_bootstrap_blocks(pool), usable))
     importances.update(zip(usable, model.featureImportances.toArray().tolist()))
-    return Forest(inputs, leaves_of(model, usable), importances)
+    leaves = [{**leaf, "leaf_value": pool.mean + leaf["leaf_value"]} for leaf in leaves_of(model, usable)]
+    return Forest(inputs, leaves, importances)
 
 
 def splittable(pool: Pool, names: Collection[str], min_leaf: int) -> list[str]:
@@ -71,12 +76,12 @@ def leaf_share(pool: Pool, min_leaf: int) -> float:
 
 
 def _bootstrap_blocks(pool: Pool) -> DataFrame:
-    """The weighted rows that MLlib resamples, in a layout that depends only on the data, as its draws follow it."""
+    """The weighted, centred rows that MLlib resamples. Its draws follow their layout, so only the data decides that."""
     n_blocks = f"ceil(sum(n) OVER (PARTITION BY {listed(CATEGORIES)}) * {BLOCKS} / {pool.examples})"
     return (
         pool.rows.selectExpr("*", f"bag % {n_blocks} AS block")
         .groupBy(*CATEGORIES, "block")
-        .agg(*named(n="sum(n)", label="double(sum(total)) / sum(n)"))
+        .agg(*named(n="sum(n)", label=f"double(sum(total)) / sum(n) - {double(pool.mean)}"))
         .repartition(min(math.ceil(math.sqrt(pool.size / BLOCKS_PER_TASK)), MAX_TASKS), *CATEGORIES, "block")
         .sortWithinPartitions(*CATEGORIES, "block")
     )

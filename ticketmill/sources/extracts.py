@@ -18,7 +18,15 @@ EXTRACT_SCHEMA = f"row_id bigint, extract_date date, {text_columns(TICKET_FIELDS
 
 # Quotes are doubled, values may span lines and nothing is trimmed, so every character survives a round trip.
 # A header or a record that doesn't fit the schema fails the read instead of shifting values between columns.
-READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+READ_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    # This defaults to NUL, which the reader would then drop next to a quote or a line break.
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+}
 
 # A file whose values span lines is read by a single task, hence the bound on its records.
 WRITE_OPTIONS = {
