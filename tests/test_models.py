@@ -17,7 +17,7 @@ from ticketmill.models.forest import fit_forest, important_features
 from ticketmill.models.linear import LinearModel, Moments, Penalty, fit_on_indicators
 from ticketmill.models.mllib import leaves_of, with_indicator_vector
 from ticketmill.models.parameters import Grid, TreeParameters
-from ticketmill.models.pool import MAX_BINS, Bins, Pool, ticket_bags
+from ticketmill.models.pool import MAX_BINS, TICKET_FOLD, Bins, Pool
 from ticketmill.models.registry import Registry, latest_forest, latest_linear
 from ticketmill.models.runs import evaluate_runs
 from ticketmill.models.search import Search, search_boosting, search_forest
@@ -81,7 +81,8 @@ def test_leaves_score_like_the_mllib_forest_they_came_from(spark, examples):
 
 
 def test_a_forest_does_not_depend_on_partitioning(examples):
-    assert fit_forest(Pool.of(examples), SMALL) == fit_forest(Pool.of(examples.repartition(7)), SMALL)
+    first, second = (fit_forest(Pool.of(rows), SMALL) for rows in (examples, examples.repartition(7)))
+    assert (first.for_registry(), first.importances) == (second.for_registry(), second.importances)
 
 
 def test_a_forest_refuses_input_without_a_signature_column(examples):
@@ -100,7 +101,7 @@ def test_boosting_on_the_pool_equals_boosting_on_the_examples(examples):
 
 @pytest.mark.usefixtures("either_learner")
 def test_cross_validated_boosting_error_is_that_of_separate_fits(examples):
-    parameters, folded = TreeParameters(1, 5, 2), examples.selectExpr("*", f"{ticket_bags()} % 5 AS fold")
+    parameters, folded = TreeParameters(1, 5, 2), examples.selectExpr("*", f"{TICKET_FOLD} AS fold")
     errors = [
         fit_boosting(Pool.of(folded.where(f"fold <> {fold}")), parameters)
         .predict(folded.where(f"fold = {fold}"))

@@ -18,3 +18,13 @@ def regression_metrics(actual: str, predicted: str) -> dict[str, str]:
         "mae": f"avg(abs({error}))",
         "r2": f"IF(min({label}) = max({label}), IF({mse} = 0, 1D, 0D), {explained})",
     }
+
+
+def repeatable_sum(value: str) -> str:
+    """A sum of doubles that doesn't depend on the order in which tasks add them up.
+
+    Whole parts and fractions, the latter in steps of about 1e-12, are added separately as whole numbers. A double
+    holds those without rounding up to 2^53; beyond that the result is as good as a plain sum.
+    """
+    steps = f"{2**40}D"
+    return f"(sum(rint({value})) + sum(rint(({value} - rint({value})) * {steps})) / {steps})"

@@ -28,6 +28,8 @@ MISSING_TOKENS = (
 _NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 _INTEGER = r"\A[+-]?[0-9]{1,18}\z"
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+# White space next to a comma or at either end of the text.
+_PADDING = f"(?<![^,]){_SPACE}++|{_SPACE}++(?![^,])"
 
 
 def is_missing(text: str) -> str:
@@ -64,8 +66,9 @@ def whole_number(value: str) -> str:
 
 def tags(text: str) -> str:
     """The array of trimmed tags in a set such as `{a, b}`. Order, repeats and empty tags stay."""
-    inner = rf"regexp_replace(btrim({text}, '{{}}'), r'\A{_SPACE}++|{_SPACE}++\z', '')"
-    return f"split({inner}, r'{_SPACE}*+,{_SPACE}*+')"
+    inner = f"btrim({text}, '{{}}')"
+    unpadded = f"regexp_replace({inner}, r'{_PADDING}', '')"
+    return f"split(IF({text} RLIKE r'{_SPACE}', {unpadded}, {inner}), ',')"
 
 
 def piece(text: str, position: int) -> str:

@@ -1,4 +1,8 @@
-"""Rules about a whole ticket row."""
+"""Rules about a whole ticket row.
+
+Each rule is repeated for 16 fields within one generated method, and the JVM only interprets methods of more than
+8,000 bytes. So the checks are kept as short as they can be; `tests/test_plans.py` watches the limit.
+"""
 
 from collections.abc import Collection
 
@@ -12,14 +16,13 @@ OPENED_AT = instant("`timestamp`")
 ACTIVITY_AT = instant("last_activity")
 ELAPSED_MICROS = micros_between(OPENED_AT, ACTIVITY_AT)
 
-# Stands in for a row's text where rows are only compared, so that long comments needn't be shuffled.
-FINGERPRINT = f"unhex(sha2(to_json(array({listed(TICKET_FIELDS)})), 256))"
-
+# These stand in for a row's text, and for that of each field, where two versions of a ticket are only compared,
+# so that long comments needn't be shuffled. Different texts pass for equal with a chance of 1 in 2^64.
+FINGERPRINT = f"xxhash64({listed(TICKET_FIELDS)})"
+FIELD_FINGERPRINTS = f"array({listed(f'xxhash64({field})' for field in TICKET_FIELDS)})"
 
-def is_too_wide(field: str) -> str:
-    """True if the field has more code points than its stored column holds. Never null."""
-    width = WIDTHS[field]
-    return f"coalesce(octet_length({field}) > {width} AND length({field}) > {width}, false)"
+# True if no field has more code points than its stored column holds. Never null.
+FITS_WIDTHS = f"(greatest(0, {listed(f'length({field}) - {WIDTHS[field]}' for field in TICKET_FIELDS)}) = 0)"
 
 
 def is_complete(fields: Collection[str] = TICKET_FIELDS) -> str:
@@ -29,7 +32,7 @@ def is_complete(fields: Collection[str] = TICKET_FIELDS) -> str:
 
 def is_loadable() -> str:
     """True if no field is missing or too wide."""
-    return f"({is_complete()} AND NOT {any_of(map(is_too_wide, TICKET_FIELDS))})"
+    return f"({is_complete()} AND {FITS_WIDTHS})"
 
 
 def first_missing(fields: Collection[str] = TICKET_FIELDS) -> str:
@@ -40,5 +43,5 @@ def first_missing(fields: Collection[str] = TICKET_FIELDS) -> str:
 
 def first_too_wide() -> str:
     """The name of the first field that is too wide; null if none is."""
-    cases = (f"WHEN {is_too_wide(field)} THEN '{field}'" for field in TICKET_FIELDS)
+    cases = (f"WHEN length({field}) > {WIDTHS[field]} THEN '{field}'" for field in TICKET_FIELDS)
     return f"CASE {' '.join(cases)} END"

@@ -1,6 +1,5 @@
 """The daily cycle: ingest, rebuild the features, retrain, publish and score."""
 
-from dataclasses import asdict
 from datetime import date
 
 from ticketmill.jobs.features import build_features
@@ -30,8 +29,8 @@ def retrain(table: TicketTable, split: Split, home: ModelHome, day: date, parame
     pool = Pool.of(split.train)
     forest = fit_forest(pool, parameters)
     metrics = evaluate(forest.predict(split.rows), "duration", pool.mean)
-    home.runs.record(Run(FOREST_NAME, day, asdict(parameters), metrics, run_key))
-    home.registry.publish(FOREST_NAME, forest, day, run_key)
+    home.runs.record(Run(FOREST_NAME, day, parameters.as_logged(), metrics, run_key))
+    home.registry.publish(FOREST_NAME, forest.for_registry(), day, run_key)
 
 
 def run_daily_cycle(

@@ -13,16 +13,15 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 
 from ticketmill.functions.sql import double
-from ticketmill.models.forest import leaf_share
-from ticketmill.models.mllib import leaves_of, with_indicator_vector
+from ticketmill.models.mllib import leaf_share, leaves_of, with_indicator_vector
 from ticketmill.models.parameters import BOOSTING, LEARNING_RATE, Grid, TreeParameters
 from ticketmill.models.pool import MAX_BINS, NO_FOLD, Bins, Pool, pooled_mse
 from ticketmill.models.terms import Leaf, Terms
-from ticketmill.models.tracing import fits_in_task, trace_ensembles
+from ticketmill.models.tracing import fits_in_task, trace_boosting
 from ticketmill.schema import CATEGORIES, require_columns
 from ticketmill.session import materialize
 
-ROUNDS_PER_CHECKPOINT = 10
+TREES_PER_CHECKPOINT = 10
 
 
 @dataclass(frozen=True)
@@ -55,15 +54,16 @@ def fit_boosting(pool: Pool, parameters: TreeParameters = BOOSTING) -> BoostedTr
 
 
 def boost(pool: Pool, parameters: TreeParameters, held_out: int = NO_FOLD) -> list[dict[str, Any]]:
-    """For each round, its tree's `leaves` and `gains`, and `train_mse` and `test_mse` (on the held-out fold) after it."""
+    """Each tree's `leaves` and `gains`, and the `train_mse` and `test_mse` (on the held-out fold) after it."""
     if not fits_in_task(pool):
         return list(_boost_with_mllib(pool, parameters, held_out))
-    trees = trace_ensembles(pool, Grid.only(parameters), [held_out], LEARNING_RATE, with_trees=True)
+    every_size = Grid((parameters.max_depth,), (parameters.min_leaf,), tuple(range(1, parameters.n_trees + 1)))
+    trees = trace_boosting(pool, every_size, [held_out], with_trees=True)
     return trees.toArrow().sort_by("n_trees").to_pylist()
 
 
 def _boost_with_mllib(pool: Pool, parameters: TreeParameters, held_out: int) -> Iterator[dict[str, Any]]:
-    """The same rounds for a pool of any size: each is a distributed MLlib tree, fitted to the residuals."""
+    """The same trees for a pool of any size: each is a distributed MLlib tree, fitted to the residuals."""
     training = pool.without_fold(held_out)
     if not training.examples:
         return
@@ -74,7 +74,7 @@ def _boost_with_mllib(pool: Pool, parameters: TreeParameters, held_out: int) ->
         labelCol="residual",
         weightCol="n",
         maxDepth=parameters.max_depth if can_split else 0,
-        minWeightFractionPerNode=leaf_share(training, parameters.min_leaf) if can_split else 0.0,
+        minWeightFractionPerNode=leaf_share(parameters.min_leaf, training.examples) if can_split else 0.0,
         maxBins=MAX_BINS,
     )
     errors = (pooled_mse("fitted", f"fold <> {held_out}"), pooled_mse("fitted", f"fold = {held_out}"))
@@ -84,7 +84,7 @@ def _boost_with_mllib(pool: Pool, parameters: TreeParameters, held_out: int) ->
     )
     train_mse, _ = rows.selectExpr(*errors).first()
     for tree_no in range(parameters.n_trees):
-        if tree_no % ROUNDS_PER_CHECKPOINT == 0:
+        if tree_no % TREES_PER_CHECKPOINT == 0:
             rows = materialize(rows)
         tree = learner.fit(rows.where(f"fold <> {held_out}").selectExpr("*", "label - fitted AS residual"))
         rows = tree.transform(rows).selectExpr(

@@ -5,20 +5,18 @@ import statistics
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 
-from ticketmill.functions.sql import double, listed, named
-from ticketmill.models.mllib import leaves_of, with_indicator_vector
+from ticketmill.functions.sql import double
+from ticketmill.models.mllib import leaf_share, leaves_of, with_indicator_vector
 from ticketmill.models.parameters import FOREST, SEED, TreeParameters
 from ticketmill.models.pool import Pool
 from ticketmill.models.terms import Leaf, Terms
 from ticketmill.schema import CATEGORIES, require_columns
 
-# Bootstrap samples draw blocks of examples with equal inputs. Inputs that are more common than one example in
-# this many form several blocks, so that a tree rarely misses them altogether.
-BLOCKS = 1_000
-BLOCKS_PER_TASK = 1_000
+# Every task sends statistics for all nodes of all trees, so tasks grow only with the root of the pool's size.
+ROWS_IN_FIRST_TASK = 500
 MAX_TASKS = 2_000
 
 # A smaller fall in a node's variance is rounding noise.
@@ -31,7 +29,6 @@ class Forest:
 
     input_columns: list[str]
     leaves: list[Leaf]
-    importances: dict[str, float] = field(default_factory=dict)
     _terms: Terms | None = field(default=None, init=False, repr=False, compare=False)
 
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
@@ -41,49 +38,68 @@ class Forest:
         return self._terms.leaf_mean(rows, output)
 
 
+@dataclass(frozen=True)
+class FittedForest:
+    """A forest as MLlib holds it: trees over the `used` indicators that predict the distance from `mean`.
+
+    There are no `trees` if no indicator could split the examples.
+    """
+
+    importances: dict[str, float]
+    used: list[str]
+    mean: float | None
+    trees: RandomForestRegressionModel | None
+
+    def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
+        """Add the predicted hours to rows of one tag each. Unknown categories set no indicator."""
+        require_columns(rows, CATEGORIES, "the forest's input")
+        if not self.trees:
+            return rows.selectExpr("*", f"{double(self.mean)} AS {output}")
+        scored = self.trees.transform(with_indicator_vector(rows, self.used, "_features"))
+        return scored.selectExpr("* EXCEPT (_features, _distance)", f"{double(self.mean)} + _distance AS {output}")
+
+    def for_registry(self) -> Forest:
+        """The same forest in the form in which it is published."""
+        if not self.trees:
+            return Forest(list(self.importances), [{"tree_no": 0, "ones": [], "zeros": [], "leaf_value": self.mean}])
+        leaves = [{**leaf, "leaf_value": self.mean + leaf["leaf_value"]} for leaf in leaves_of(self.trees, self.used)]
+        return Forest(list(self.importances), leaves)
+
+
 def fit_forest(
     pool: Pool, parameters: TreeParameters = FOREST, only: Collection[str] | None = None, seed: int = SEED
-) -> Forest:
-    """Fit a forest that may use every indicator, or `only` some, at every split."""
-    inputs = [name for name in pool.indicators if only is None or name in only]
-    importances = dict.fromkeys(inputs, 0.0)
-    usable = splittable(pool, inputs, parameters.min_leaf)
-    if not usable:
-        return Forest(inputs, [{"tree_no": 0, "ones": [], "zeros": [], "leaf_value": pool.mean}], importances)
+) -> FittedForest:
+    """Fit a forest that may use every indicator, or `only` some, at every split.
+
+    Bootstrap samples draw pool rows, that is, all examples of one fold with equal inputs at a time.
+    """
+    importances = {name: 0.0 for name in pool.indicators if only is None or name in only}
+    used = [name for name in pool.splittable(parameters.min_leaf) if name in importances]
+    if not used:
+        return FittedForest(importances, used, pool.mean, None)
     learner = RandomForestRegressor(
+        featuresCol="_features",
+        predictionCol="_distance",
         weightCol="n",
         numTrees=parameters.n_trees,
         maxDepth=parameters.max_depth,
-        minWeightFractionPerNode=leaf_share(pool, parameters.min_leaf),
+        minWeightFractionPerNode=leaf_share(parameters.min_leaf, pool.examples),
         minInfoGain=MIN_VARIANCE_GAIN,
         featureSubsetStrategy="all",
         seed=seed,
     )
-    model = learner.fit(with_indicator_vector(_bootstrap_blocks(pool), usable))
-    importances.update(zip(usable, model.featureImportances.toArray().tolist()))
-    leaves = [{**leaf, "leaf_value": pool.mean + leaf["leaf_value"]} for leaf in leaves_of(model, usable)]
-    return Forest(inputs, leaves, importances)
-
-
-def splittable(pool: Pool, names: Collection[str], min_leaf: int) -> list[str]:
-    """The indicators that can fill a leaf on both sides. No tree could use the others."""
-    return [name for name in names if min_leaf <= pool.indicators[name] <= pool.examples - min_leaf]
-
-
-def leaf_share(pool: Pool, min_leaf: int) -> float:
-    """The least leaf size as a share of all examples; half an example less, so that rounding can't refuse a leaf."""
-    return (min_leaf - 0.5) / pool.examples
+    trees = learner.fit(with_indicator_vector(_in_fixed_layout(pool), used, "_features"))
+    importances.update(zip(used, trees.featureImportances.toArray().tolist()))
+    return FittedForest(importances, used, pool.mean, trees)
 
 
-def _bootstrap_blocks(pool: Pool) -> DataFrame:
-    """The weighted, centred rows that MLlib resamples. Its draws follow their layout, so only the data decides that."""
-    n_blocks = f"ceil(sum(n) OVER (PARTITION BY {listed(CATEGORIES)}) * {BLOCKS} / {pool.examples})"
+def _in_fixed_layout(pool: Pool) -> DataFrame:
+    """The centred pool rows. MLlib's draws follow partitions and row order, so only the data may decide those."""
+    tasks = min(math.ceil(math.sqrt(pool.size / ROWS_IN_FIRST_TASK)), MAX_TASKS)
     return (
-        pool.rows.selectExpr("*", f"bag % {n_blocks} AS block")
-        .groupBy(*CATEGORIES, "block")
-        .agg(*named(n="sum(n)", label=f"double(sum(total)) / sum(n) - {double(pool.mean)}"))
-        .repartition(min(math.ceil(math.sqrt(pool.size / BLOCKS_PER_TASK)), MAX_TASKS), *CATEGORIES, "block")
-        .sortWithinPartitions(*CATEGORIES, "block")
+        pool.rows.selectExpr(*CATEGORIES, "fold", "n", f"label - {double(pool.mean)} AS label")
+        .repartition(tasks, *CATEGORIES, "fold")
+        .sortWithinPartitions(*CATEGORIES, "fold")
     )
 
 

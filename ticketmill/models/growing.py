@@ -1,100 +1,135 @@
 """Growing sequences of trees on a pool inside a Spark task. Executors need only NumPy and PyArrow for it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 # A smaller fall in squared error is rounding noise.
 MIN_GAIN = 1e-9
+NO_SPLIT = -1
 
 
-class _Inputs:
-    """A pool's distinct inputs as feature numbers: a row of `codes` per column, a column per combination."""
+class Tree(NamedTuple):
+    """Node `k` of a level has the children `2k + 1`, for the cells that have its feature, and `2k` for the others."""
 
-    def __init__(self, pool: pa.Table, columns: Sequence[str]):
-        self.names, owners, codes = [], [], []
+    features: list[np.ndarray]
+    gains: list[np.ndarray]
+    leaf_of_cell: np.ndarray
+
+
+class Cells:
+    """A pool with one fold held out. A cell is a distinct combination of inputs, whose rows no tree can part.
+
+    Features are numbered column by column. Bins, if there are any, come last, and "having" one means lying in
+    it or in a lower one.
+    """
+
+    def __init__(self, pool: pa.Table, columns: Sequence[str], held_out: int):
+        pool = pool.sort_by([(column, "ascending") for column in (*columns, "fold")])
+        self.names, column_of, features = [], [], []
         for position, column in enumerate(columns):
-            values, code = np.unique(pool[column].to_numpy(), return_inverse=True)
-            codes.append(code + len(self.names))
-            owners += [position] * len(values)
+            values, codes = np.unique(pool[column].to_numpy(), return_inverse=True)
+            features.append(codes + len(self.names))
+            column_of += [position] * len(values)
             self.names += [f"{column}_{value}" for value in values]
-        self.owners = np.array(owners)
-        self.first_bin = owners.index(columns.index("bin")) if "bin" in columns else len(owners)
-        self.codes, self.of_row = np.unique(np.stack(codes), axis=1, return_inverse=True)
+        self.column_of = np.array(column_of)
+        self.first_bin = column_of.index(columns.index("bin")) if "bin" in columns else len(column_of)
+        self.features, self.cell_of_row = np.unique(np.stack(features), axis=1, return_inverse=True)
+        self.size = self.features.shape[1]
+        self.n, self.label, self.spread = (pool[name].to_numpy() for name in ("n", "label", "spread"))
+        self.in_training = pool["fold"].to_numpy() != held_out
+
+    def training_sums(self, values: np.ndarray) -> np.ndarray:
+        """For each cell, the sum of `values` over its training rows."""
+        return np.bincount(self.cell_of_row, values * self.in_training)
+
+    def training_mean(self) -> float:
+        return np.average(self.label, weights=self.n * self.in_training)
 
-    def grow(self, weight: np.ndarray, total: np.ndarray, max_depth: int, min_leaf: int) -> tuple[np.ndarray, list]:
-        """Each combination's leaf, and each level's split features (-1 for none) and their gains.
+    def errors(self, fitted: np.ndarray) -> dict[str, float]:
+        """Each side's mean squared error, given a prediction for each cell."""
+        squares = self.spread + self.n * (self.label - fitted[self.cell_of_row]) ** 2
+        sides = {"train_mse": self.in_training, "test_mse": ~self.in_training}
+        return {name: squares[side].sum() / self.n[side].sum() for name, side in sides.items() if side.any()}
 
-        Node `k` has the children `2k + 1`, for the combinations that have its feature, and `2k` for the others.
-        """
-        width, (n_columns, size) = len(self.names), self.codes.shape
-        node, levels = np.zeros(size, int), []
+    def grow(self, weight: np.ndarray, total: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
+        """The greedy least-squares tree for cells that hold `weight` examples whose targets add up to `total`."""
+        node, cells, features, gains = np.zeros(self.size, int), np.arange(self.size), [], []
         for depth in range(max_depth):
-            slots = (node * width + self.codes).ravel()
-            inside = np.stack([np.bincount(slots, np.tile(x, n_columns), width << depth) for x in (weight, total)])
-            inside = inside.reshape(2, -1, width)
-            inside[..., self.first_bin :] = inside[..., self.first_bin :].cumsum(axis=-1)
-            outside = inside[..., self.owners == 0].sum(axis=-1, keepdims=True) - inside
-            (n_in, sum_in), (n_out, sum_out) = inside, outside
+            (n_in, n_out), (sum_in, sum_out) = (self._both_sides(x, node, 2**depth) for x in (weight, total))
             gain = (sum_in * n_out - sum_out * n_in) ** 2 / np.maximum(n_in * n_out * (n_in + n_out), 1)
             gain[np.minimum(n_in, n_out) < min_leaf] = 0
-            best = np.where(gain.max(axis=1) > MIN_GAIN, gain.argmax(axis=1), -1)
-            levels.append((best, gain.max(axis=1)))
-            chosen = best[node]
-            own = self.codes[self.owners[chosen], np.arange(size)]
-            node = 2 * node + np.where(chosen >= self.first_bin, own <= chosen, own == chosen)
-        return node, levels
-
-    def conditions(self, leaf: int, levels: list) -> dict[str, list[str]]:
+            gains.append(gain.max(axis=1))
+            features.append(np.where(gains[-1] > MIN_GAIN, gain.argmax(axis=1), NO_SPLIT))
+            asked = features[-1][node]
+            own = self.features[self.column_of[asked], cells]
+            node = 2 * node + np.where(asked >= self.first_bin, own <= asked, own == asked)
+        return Tree(features, gains, node)
+
+    def _both_sides(self, values: np.ndarray, node: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each node and feature, the sum of `values` over the node's cells that have it, and over the rest."""
+        slots, repeated = node * len(self.names) + self.features, np.tile(values, len(self.features))
+        inside = np.bincount(slots.ravel(), repeated, n_nodes * len(self.names)).reshape(n_nodes, -1)
+        inside[:, self.first_bin :] = inside[:, self.first_bin :].cumsum(axis=1)
+        return inside, np.bincount(node, values, n_nodes)[:, None] - inside
+
+    def describe(self, tree: Tree, values: np.ndarray, tree_no: int) -> dict[str, list]:
+        """The tree's `leaves` in the registry's form, and the `gains` of its splits."""
+        leaves = [
+            {"tree_no": tree_no, "leaf_value": values[leaf], **self._conditions(tree, leaf)}
+            for leaf in np.unique(tree.leaf_of_cell)
+        ]
+        splits = zip(np.concatenate(tree.features), np.concatenate(tree.gains))
+        return {"leaves": leaves, "gains": [(self.names[k], gain) for k, gain in splits if k != NO_SPLIT]}
+
+    def _conditions(self, tree: Tree, node: int) -> dict[str, list[str]]:
         """The indicators that are 1 and 0 on the way to a leaf. A split on bins rules out those on its other side."""
         ones, zeros = [], []
-        for best, _ in reversed(levels):
-            leaf, inside = divmod(leaf, 2)
-            feature = best[leaf]
+        for features in reversed(tree.features):
+            node, inside = divmod(node, 2)
+            feature = features[node]
             if feature >= self.first_bin:
                 zeros += self.names[feature + 1 :] if inside else self.names[self.first_bin : feature + 1]
-            elif feature >= 0:
+            elif feature != NO_SPLIT:
                 (ones if inside else zeros).append(self.names[feature])
         return {"ones": ones, "zeros": zeros}
 
 
-def grow_ensembles(
-    pool: pa.Table,
-    schema: pa.Schema,
-    columns: Sequence[str],
-    depths: Sequence[int],
-    n_trees: int,
-    learning_rate: float | None,
-    seed: int,
-) -> pa.Table:
-    """For each depth, add trees one by one and give a row of errors after each; also the tree, if `schema` has leaves.
+def _node_means(node: np.ndarray, weight: np.ndarray, total: np.ndarray) -> np.ndarray:
+    return np.bincount(node, total) / np.maximum(np.bincount(node, weight), 1)
 
-    With a learning rate each tree fits what the earlier ones left over. Without one, trees fit bootstrap samples
-    and are averaged. The pool's rows all carry the same `held_out` fold and `min_leaf`.
-    """
-    pool = pool.sort_by([(column, "ascending") for column in (*columns, "bag")])
-    setting = {name: pool[name][0].as_py() for name in ("held_out", "min_leaf")}
-    n, label, spread, fold = (pool[name].to_numpy() for name in ("n", "label", "spread", "fold"))
-    sides = {"train_mse": fold != setting["held_out"], "test_mse": fold == setting["held_out"]}
-    training, inputs, rows = n * sides["train_mse"], _Inputs(pool, columns), []
-    for max_depth in depths if training.any() else ():
-        random = np.random.default_rng(seed)
-        fitted = start = np.full(len(n), np.average(label, weights=training))
-        for tree_no in range(n_trees):
-            drawn = training if learning_rate else training * random.poisson(size=len(n))
-            target = label - (fitted if learning_rate else start)
-            weight, total = np.bincount(inputs.of_row, drawn), np.bincount(inputs.of_row, drawn * target)
-            leaf, levels = inputs.grow(weight, total, max_depth, setting["min_leaf"])
-            values = (learning_rate or 1) * np.bincount(leaf, total) / np.maximum(np.bincount(leaf, weight), 1)
-            step = values[leaf][inputs.of_row]
-            fitted = fitted + (step if learning_rate else (start + step - fitted) / (tree_no + 1))
-            squares = spread + n * (label - fitted) ** 2
-            row = {name: squares[side].sum() / n[side].sum() for name, side in sides.items() if side.any()}
-            if "leaves" in schema.names:
-                row["leaves"] = [
-                    {"tree_no": tree_no, "leaf_value": values[k], **inputs.conditions(k, levels)} for k in np.unique(leaf)
-                ]
-                row["gains"] = [(inputs.names[k], gain) for level in levels for k, gain in zip(*level) if k >= 0]
-            rows.append({**setting, "max_depth": max_depth, "n_trees": tree_no + 1, **row})
-    return pa.Table.from_pylist(rows, schema)
+
+def boosted(
+    cells: Cells, min_leaf: int, depths: Sequence[int], sizes: Sequence[int], rate: float, with_trees: bool = False
+) -> Iterator[dict[str, Any]]:
+    """The errors of boosted ensembles of each depth and size, and optionally the last tree of each."""
+    weight, labels = cells.training_sums(cells.n), cells.training_sums(cells.n * cells.label)
+    for max_depth in depths:
+        fitted = np.full(cells.size, cells.training_mean())
+        for tree_no in range(max(sizes)):
+            residuals = labels - weight * fitted
+            tree = cells.grow(weight, residuals, max_depth, min_leaf)
+            values = rate * _node_means(tree.leaf_of_cell, weight, residuals)
+            fitted += values[tree.leaf_of_cell]
+            if tree_no + 1 in sizes:
+                described = cells.describe(tree, values, tree_no) if with_trees else {}
+                yield {"max_depth": max_depth, "n_trees": tree_no + 1, **cells.errors(fitted), **described}
+
+
+def bagged(
+    cells: Cells, min_leaf: int, depths: Sequence[int], sizes: Sequence[int], seed: int
+) -> Iterator[dict[str, Any]]:
+    """The errors of forests of each depth and size. A shallow tree is the top of a deep one, so only those grow."""
+    random, mean = np.random.default_rng(seed), cells.training_mean()
+    sums = {max_depth: np.zeros(cells.size) for max_depth in depths}
+    for n_trees in range(1, max(sizes) + 1):
+        drawn = cells.n * random.poisson(size=len(cells.n))
+        weight, total = cells.training_sums(drawn), cells.training_sums(drawn * (cells.label - mean))
+        tree = cells.grow(weight, total, max(depths), min_leaf)
+        for max_depth in depths:
+            node = tree.leaf_of_cell >> (max(depths) - max_depth)
+            sums[max_depth] += _node_means(node, weight, total)[node]
+            if n_trees in sizes:
+                yield {"max_depth": max_depth, "n_trees": n_trees, **cells.errors(mean + sums[max_depth] / n_trees)}

@@ -12,7 +12,9 @@ from ticketmill.functions.text import indicator
 from ticketmill.models.terms import Leaf
 from ticketmill.schema import CATEGORIES
 
-_BRANCH = re.compile(r"(?P<indent> *)(?:If|Else) \(feature (?P<feature>\d+) (?P<test>in|not in|<=|>) \{?(?P<value>[^})]+)")
+_BRANCH = re.compile(
+    r"(?P<indent> *)(?:If|Else) \(feature (?P<feature>\d+) (?P<test>in|not in|<=|>) \{?(?P<value>[^})]+)"
+)
 _LEAF = re.compile(r" *Predict: (?P<value>\S+)")
 _TREE = re.compile(r" *Tree (?P<number>\d+) ")
 
@@ -26,6 +28,11 @@ def with_indicator_vector(rows: DataFrame, names: Sequence[str], output: str = "
     return encoded.drop("_indicators").withMetadata(output, {"ml_attr": attributes})
 
 
+def leaf_share(min_leaf: int, examples: int) -> float:
+    """The least leaf size as a share of all examples; half an example less, so that rounding can't refuse a leaf."""
+    return (min_leaf - 0.5) / examples
+
+
 def leaves_of(
     model: RandomForestRegressionModel | DecisionTreeRegressionModel, names: Sequence[str], n_bins: int = 0
 ) -> list[Leaf]:

@@ -2,7 +2,7 @@
 
 A model that minimises squared error needs only the count, mean and spread of the labels that share its inputs.
 The inputs here are a few categories, so one aggregation turns any number of examples into a table whose size
-follows the vocabulary. Every fit, fold and boosting round then reads that table and not the examples.
+follows the vocabulary. Every fit, fold and boosted tree then reads that table and not the examples.
 """
 
 import math
@@ -11,9 +11,9 @@ from functools import cached_property
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ticketmill.functions.sql import named
+from ticketmill.functions.metrics import repeatable_sum
+from ticketmill.functions.sql import double, listed, named
 from ticketmill.operators.encoding import count_categories
 from ticketmill.operators.splits import draw
 from ticketmill.schema import CATEGORIES
@@ -21,16 +21,16 @@ from ticketmill.session import materialize, measured
 
 FOLDS = 5
 NO_FOLD = -1
+# Deals whole tickets into folds, independently of any train and test split.
+TICKET_FOLD = f"CAST(pmod({draw(0, repr('fold'), 'ticket_id')}, {FOLDS}) AS INT)"
+# For fits that neither cross-validate nor resample.
+SINGLE_FOLD = "0"
+
 MAX_BINS = 64
 # A model lists its inputs, so there can't be more of them than fit in one registry row.
 MAX_INDICATORS = 1_000_000
 
 
-def ticket_bags(count: int = 2 * FOLDS) -> str:
-    """An expression that deals whole tickets into `count` bags, independently of any train and test split."""
-    return f"CAST(pmod({draw(0, repr('bag'), 'ticket_id')}, {count}) AS INT)"
-
-
 @dataclass(frozen=True)
 class Bins:
     """Cuts a numeric input into ordered bins, between which trees may split. Up to `MAX_BINS` values get one each."""
@@ -41,24 +41,23 @@ class Bins:
     @classmethod
     def learn(cls, rows: DataFrame, column: str) -> "Bins":
         """Place the edges evenly among the column's distinct values."""
-        shares = [(position + 0.5) / MAX_BINS for position in range(MAX_BINS)]
-        (starts,) = rows.select(column).distinct().agg(F.expr(f"percentile_approx({column}, array{tuple(shares)})")).first()
+        shares = listed(double((position + 0.5) / MAX_BINS) for position in range(MAX_BINS))
+        (starts,) = rows.select(column).distinct().selectExpr(f"percentile_approx({column}, array({shares}))").first()
         return cls(column, tuple(sorted(set(starts or []))[1:]))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add each row's `bin`, counted from 0."""
         if not self.edges:
             return rows.selectExpr("*", "0 AS bin")
-        binned = Bucketizer(splits=[-math.inf, *self.edges, math.inf], inputCol=self.column, outputCol="bin")
-        return binned.transform(rows).withColumn("bin", F.expr("CAST(bin AS INT)"))
+        binned = Bucketizer(splits=[-math.inf, *self.edges, math.inf], inputCol=self.column, outputCol="_bin")
+        return binned.transform(rows).selectExpr("* EXCEPT (_bin)", "CAST(_bin AS INT) AS bin")
 
 
 @dataclass(frozen=True)
 class Pool:
-    """One row for each combination of inputs and `bag` of tickets. Bag `b` belongs to `fold` `b % FOLDS`.
+    """One row for each combination of inputs and `fold`.
 
-    `n` counts the row's examples, `total` and `label` are the sum and mean of their durations, and `spread` is
-    their sum of squares around that mean.
+    `n` counts the row's examples, `label` is their mean duration, and `spread` is their sum of squares around it.
     """
 
     rows: DataFrame
@@ -68,18 +67,18 @@ class Pool:
     mean: float | None
 
     @classmethod
-    def of(cls, examples: DataFrame, bins: Bins | None = None, bag: str = ticket_bags()) -> "Pool":
-        """Aggregate the examples. Sums are decimal, so that they and the fitted trees don't depend on row order."""
+    def of(cls, examples: DataFrame, bins: Bins | None = None, fold: str = TICKET_FOLD) -> "Pool":
+        """Aggregate the examples. Their order changes no label, and so no choice between equally good splits."""
         inputs = bins.apply(examples) if bins else examples
-        pooled = inputs.groupBy(*_input_columns(bins), *named(bag=bag)).agg(
-            *named(n="count(*)", total="sum(CAST(duration AS DECIMAL(38, 15)))", spread="var_pop(duration) * count(*)")
+        statistics = named(
+            n="count(*)", label=f"{repeatable_sum('duration')} / count(*)", spread="var_pop(duration) * count(*)"
         )
-        return cls._measure(pooled.selectExpr("*", f"bag % {FOLDS} AS fold", "double(total) / n AS label"), bins)
+        return cls._measure(inputs.groupBy(*_input_columns(bins), *named(fold=fold)).agg(*statistics), bins)
 
     @classmethod
     def _measure(cls, rows: DataFrame, bins: Bins | None) -> "Pool":
         watched, totals = measured(
-            rows, size="count(*)", examples="coalesce(sum(n), 0)", mean="double(sum(total)) / sum(n)"
+            rows, size="count(*)", examples="coalesce(sum(n), 0)", mean=f"{repeatable_sum('n * label')} / sum(n)"
         )
         return cls(materialize(watched), bins, **totals())
 
@@ -96,9 +95,13 @@ class Pool:
             raise ValueError(f"the examples have more than {MAX_INDICATORS} categories; are the columns mixed up?")
         return {row.feature_name: row.n_examples for row in sorted(categories)}
 
+    def splittable(self, min_leaf: int) -> list[str]:
+        """The indicators that can fill a leaf on both sides. No tree could use the others."""
+        return [name for name, count in self.indicators.items() if min_leaf <= count <= self.examples - min_leaf]
+
     def without_fold(self, fold: int) -> "Pool":
         """The pool of the other folds."""
-        return self._measure(self.rows.where(f"fold <> {fold}"), self.bins)
+        return self if fold == NO_FOLD else self._measure(self.rows.where(f"fold <> {fold}"), self.bins)
 
 
 def _input_columns(bins: Bins | None) -> tuple[str, ...]:

@@ -2,15 +2,19 @@
 
 import statistics
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import chain
+
+from pyspark.sql import DataFrame
 
-from ticketmill.functions.sql import listed
 from ticketmill.models.boosting import boost
 from ticketmill.models.forest import fit_forest
-from ticketmill.models.parameters import LEARNING_RATE, Grid, TreeParameters
+from ticketmill.models.parameters import Grid, TreeParameters
 from ticketmill.models.pool import FOLDS, Pool, pooled_mse
-from ticketmill.models.tracing import fits_in_task, trace_ensembles
+from ticketmill.models.tracing import fits_in_task, trace_boosting, trace_forests
+from ticketmill.session import side_by_side
 
 FoldError = tuple[TreeParameters, float | None]
 
@@ -21,6 +25,15 @@ class Search:
 
     cv_mse: dict[TreeParameters, float | None]
 
+    @classmethod
+    def of(cls, grid: Grid, errors: Iterable[FoldError]) -> "Search":
+        """Average each candidate's errors."""
+        folds = defaultdict(list)
+        for candidate, mse in errors:
+            if mse is not None:
+                folds[candidate].append(mse)
+        return cls({each: statistics.fmean(folds[each]) if folds[each] else None for each in grid.candidates})
+
     @property
     def best(self) -> TreeParameters:
         """The candidate with the lowest error; smaller parameters win a tie."""
@@ -29,40 +42,36 @@ class Search:
 
 def search_forest(pool: Pool, grid: Grid = Grid()) -> Search:
     """Cross-validate random forests."""
-    return _averaged(grid, _errors_in_tasks(pool, grid, None) if fits_in_task(pool) else _forest_errors(pool, grid))
+    if fits_in_task(pool):
+        return Search.of(grid, _traced_errors(trace_forests(pool, grid, range(FOLDS))))
+    training = [pool.without_fold(fold) for fold in range(FOLDS)]
 
+    def fold_errors(candidate: TreeParameters, fold: int) -> list[FoldError]:
+        scored = fit_forest(training[fold], candidate).predict(pool.rows.where(f"fold = {fold}"))
+        return [(candidate, scored.selectExpr(pooled_mse("predicted")).first()[0])]
 
-def search_boosting(pool: Pool, grid: Grid = Grid()) -> Search:
-    """Cross-validate boosted trees."""
-    errors = _errors_in_tasks(pool, grid, LEARNING_RATE) if fits_in_task(pool) else _boosting_errors(pool, grid)
-    return _averaged(grid, errors)
+    return Search.of(grid, _fitted_errors(pool, grid, fold_errors))
 
 
-def _averaged(grid: Grid, errors: Iterable[FoldError]) -> Search:
-    folds = defaultdict(list)
-    for candidate, mse in errors:
-        if mse is not None:
-            folds[candidate].append(mse)
-    return Search({each: statistics.fmean(folds[each]) if folds[each] else None for each in grid.candidates})
+def search_boosting(pool: Pool, grid: Grid = Grid()) -> Search:
+    """Cross-validate boosted trees. A smaller ensemble is the start of a larger one, so only the largest grow."""
+    if fits_in_task(pool):
+        return Search.of(grid, _traced_errors(trace_boosting(pool, grid, range(FOLDS))))
 
+    def fold_errors(largest: TreeParameters, fold: int) -> list[FoldError]:
+        return [(replace(largest, n_trees=tree["n_trees"]), tree["test_mse"]) for tree in boost(pool, largest, fold)]
 
-def _errors_in_tasks(pool: Pool, grid: Grid, learning_rate: float | None) -> list[FoldError]:
-    """A smaller ensemble is the start of a larger one, so only the largest is grown."""
-    trace = trace_ensembles(pool, grid, range(FOLDS), learning_rate)
-    wanted = trace.where(f"n_trees IN ({listed(map(str, grid.n_trees))})").collect()
-    return [(TreeParameters(row.max_depth, row.min_leaf, row.n_trees), row.test_mse) for row in wanted]
+    return Search.of(grid, _fitted_errors(pool, replace(grid, n_trees=(max(grid.n_trees),)), fold_errors))
 
 
-def _forest_errors(pool: Pool, grid: Grid) -> Iterator[FoldError]:
-    for fold in range(FOLDS):
-        training, held_out = pool.without_fold(fold), pool.rows.where(f"fold = {fold}")
-        for candidate in grid.candidates:
-            scored = fit_forest(training, candidate).predict(held_out)
-            yield candidate, scored.selectExpr(pooled_mse("predicted")).first()[0]
+def _traced_errors(trace: DataFrame) -> list[FoldError]:
+    """A trace has one row for each candidate and fold."""
+    return [(TreeParameters(row.max_depth, row.min_leaf, row.n_trees), row.test_mse) for row in trace.collect()]
 
 
-def _boosting_errors(pool: Pool, grid: Grid) -> Iterator[FoldError]:
-    for fold in range(FOLDS):
-        for largest in replace(grid, n_trees=(max(grid.n_trees),)).candidates:
-            for tree in boost(pool, largest, fold):
-                yield replace(largest, n_trees=tree["n_trees"]), tree["test_mse"]
+def _fitted_errors(
+    pool: Pool, grid: Grid, fold_errors: Callable[[TreeParameters, int], list[FoldError]]
+) -> Iterable[FoldError]:
+    """Run a distributed fit for each candidate and fold, several at a time."""
+    fits = (partial(fold_errors, candidate, fold) for candidate in grid.candidates for fold in range(FOLDS))
+    return chain.from_iterable(side_by_side(pool.rows.sparkSession, *fits))

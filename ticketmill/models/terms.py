@@ -1,8 +1,12 @@
 """Scoring tree ensembles with equi-joins, at a cost that doesn't depend on the number of trees.
 
-A leaf matches a row if the product `ones... * (1 - zero)...` of its indicators is 1. A row sets one indicator per
-column, so multiplying out leaves only terms with at most one indicator of each column. Summed over all leaves,
-an ensemble becomes a table of weights for single values, pairs and triples, in which each row looks up its own.
+A leaf for "flood tickets outside the North" adds `value * flood * (1 - North)` to a prediction, which is
+`value * flood - value * flood * North`. A row sets one indicator per column, so multiplying out any leaf gives only
+terms with at most one indicator of each column. Summed over all leaves, an ensemble becomes a table of weights for
+single values, pairs and triples, in which each row looks up the few that it sets.
+
+A term's key is the XOR of its indicators' 64-bit hashes. Even with 10,000 terms and a billion different inputs,
+the chance that any of them finds a wrong term is less than one in a million.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,12 +24,14 @@ from ticketmill.sources.dataset import LEAF_SCHEMA
 
 Leaf = Mapping[str, Any]
 
+_CONSTANT_KEY = "0L"
+
 
 def leaf_terms(leaves: DataFrame, columns: Sequence[str] = CATEGORIES, by: Sequence[str] = ()) -> DataFrame:
     """The terms of the ensembles that `by` tells apart.
 
-    `key` is a term's sorted indicators. Over the terms that a row sets, `total` adds up to the sum of the values
-    of its matching leaves, and `matches` to their number.
+    Over the terms whose `key` a row sets, `total` adds up to the sum of the values of its matching leaves, and
+    `matches` to their number.
     """
     products = leaves.selectExpr(
         *by, "leaf_value", "coalesce(ones, array()) AS ones", "array_distinct(coalesce(zeros, array())) AS zeros"
@@ -35,15 +41,23 @@ def leaf_terms(leaves: DataFrame, columns: Sequence[str] = CATEGORIES, by: Seque
         products = products.selectExpr("*", f"explode({choices}) AS {column}")
     negated = f"array_compact(array({listed(columns)}))"
     signed = products.selectExpr(
-        *by, "leaf_value", f"sort_array(array_union(ones, {negated})) AS key", f"1 - 2 * (size({negated}) % 2) AS sign"
+        *by,
+        "leaf_value",
+        f"aggregate(array_union(ones, {negated}), {_CONSTANT_KEY}, (key, name) -> key ^ xxhash64(name)) AS key",
+        f"1 - 2 * (size({negated}) % 2) AS sign",
     )
     return signed.groupBy(*by, "key").agg(*named(total="sum(sign * leaf_value)", matches="sum(sign)"))
 
 
+def _with_hashes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    hashes = (f"nvl2({column}, xxhash64({indicator(column)}), NULL) AS _{column}_hash" for column in columns)
+    return rows.selectExpr("*", *hashes)
+
+
 def _term_keys(columns: Sequence[str]) -> list[str]:
-    """The keys of the terms that a row sets, other than the constant one."""
-    subsets = (subset for size in range(1, len(columns) + 1) for subset in combinations(sorted(columns), size))
-    return [f"array({listed(map(indicator, subset))})" for subset in subsets]
+    """The keys of the terms that a row with hashes sets, other than the constant one."""
+    subsets = (subset for size in range(1, len(columns) + 1) for subset in combinations(columns, size))
+    return [f"({' ^ '.join(f'_{column}_hash' for column in subset)})" for subset in subsets]
 
 
 class Terms:
@@ -53,27 +67,31 @@ class Terms:
         self._columns = columns
         self._lookup = Lookup.of(
             leaf_terms(local_frame(spark, leaves, LEAF_SCHEMA), columns),
-            total="coalesce(sum(IF(size(key) = 0, total, 0)), 0)",
-            matches="coalesce(sum(IF(size(key) = 0, matches, 0)), 0)",
+            total=f"coalesce(sum(IF(key = {_CONSTANT_KEY}, total, 0)), 0)",
+            matches=f"coalesce(sum(IF(key = {_CONSTANT_KEY}, matches, 0)), 0)",
         )
 
     def leaf_mean(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the mean value of each row's matching leaves; null if none matches."""
-        return self._score(rows, output, "try_divide({total}, {matches})")
+        return self._with_sums(rows).selectExpr(*_quoted(rows), f"try_divide(_total, _matches) AS {output}")
 
     def leaf_sum(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the sum of the values of each row's matching leaves; null if none matches."""
-        return self._score(rows, output, "IF({matches} > 0, {total}, NULL)")
+        """Add the sum of the values of each row's matching leaves; null for an ensemble without leaves."""
+        total = "_total" if self._lookup.totals["size_bytes"] else double(None)
+        return self._with_sums(rows).selectExpr(*_quoted(rows), f"{total} AS {output}")
 
-    def _score(self, rows: DataFrame, output: str, formula: str) -> DataFrame:
+    def _with_sums(self, rows: DataFrame) -> DataFrame:
         totals, matches = [double(self._lookup.totals["total"])], [str(self._lookup.totals["matches"])]
-        scored = rows
+        rows = _with_hashes(rows, self._columns)
         for position, key in enumerate(_term_keys(self._columns)):
-            scored = self._lookup.attach(scored, key, **{f"_total{position}": "total", f"_count{position}": "matches"})
+            rows = self._lookup.attach(rows, key, **{f"_total{position}": "total", f"_matches{position}": "matches"})
             totals.append(f"coalesce(_total{position}, 0)")
-            matches.append(f"coalesce(_count{position}, 0)")
-        prediction = formula.format(total=" + ".join(totals), matches=" + ".join(matches))
-        return scored.selectExpr(*(f"`{column}`" for column in rows.columns), f"{prediction} AS {output}")
+            matches.append(f"coalesce(_matches{position}, 0)")
+        return rows.select("*", *named(_total=" + ".join(totals), _matches=" + ".join(matches)))
+
+
+def _quoted(rows: DataFrame) -> list[str]:
+    return [f"`{column}`" for column in rows.columns]
 
 
 def predict_with_each(rows: DataFrame, versions: DataFrame) -> DataFrame:
@@ -83,8 +101,9 @@ def predict_with_each(rows: DataFrame, versions: DataFrame) -> DataFrame:
     """
     terms = leaf_terms(versions.selectExpr("version_no", "inline(leaves)"), by=["version_no"])
     combination = f"array({listed(CATEGORIES)})"
-    keys = listed(["CAST(array() AS ARRAY<STRING>)", *_term_keys(CATEGORIES)])
-    wanted = rows.select(*CATEGORIES).distinct().selectExpr(f"{combination} AS key", f"explode(array({keys})) AS term")
+    wanted = _with_hashes(rows.select(*CATEGORIES).distinct(), CATEGORIES).selectExpr(
+        f"{combination} AS key", f"explode(array({listed([_CONSTANT_KEY, *_term_keys(CATEGORIES)])})) AS term"
+    )
     predictions = (
         Lookup.of(terms)
         .attach(wanted, "term", version_no="version_no", total="total", matches="matches")

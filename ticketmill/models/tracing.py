@@ -4,7 +4,8 @@ MLlib runs a job for every level of every boosted tree, so the default search wo
 the pool is small enough to hand to a task, the same search is a single job. Callers use MLlib beyond that size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import product
 
 import pyarrow as pa
@@ -15,11 +16,11 @@ from pyspark.sql.types import StructType
 
 from ticketmill.functions.sql import listed
 from ticketmill.models import growing
-from ticketmill.models.parameters import SEED, Grid
+from ticketmill.models.parameters import LEARNING_RATE, SEED, Grid
 from ticketmill.models.pool import Pool
 from ticketmill.sources.dataset import LEAF_SCHEMA
 
-MAX_TASK_ROWS = 500_000
+MAX_TASK_ROWS = 1_000_000
 
 _ERRORS = "held_out int, max_depth int, min_leaf int, n_trees int, train_mse double, test_mse double"
 _TREES = f"leaves array<struct<{LEAF_SCHEMA}>>, gains array<struct<feature string, gain double>>"
@@ -29,25 +30,39 @@ cloudpickle.register_pickle_by_value(growing)
 
 
 def fits_in_task(pool: Pool) -> bool:
-    """Whether `trace_ensembles` may be used."""
+    """Whether the functions here may be used."""
     return pool.size <= MAX_TASK_ROWS
 
 
-def trace_ensembles(
-    pool: Pool, grid: Grid, folds: Sequence[int], learning_rate: float | None, with_trees: bool = False
+def trace_forests(pool: Pool, grid: Grid, folds: Sequence[int]) -> DataFrame:
+    """The training and held-out error of each forest in the grid, for each held-out fold."""
+    grow = partial(growing.bagged, depths=grid.max_depth, sizes=grid.n_trees, seed=SEED)
+    return _in_tasks(pool, folds, grid.min_leaf, grow, _ERRORS)
+
+
+def trace_boosting(pool: Pool, grid: Grid, folds: Sequence[int], with_trees: bool = False) -> DataFrame:
+    """The same for boosted trees, and optionally the `leaves` and `gains` of each ensemble's last tree."""
+    settings = {"depths": grid.max_depth, "sizes": grid.n_trees, "rate": LEARNING_RATE, "with_trees": with_trees}
+    schema = f"{_ERRORS}, {_TREES}" if with_trees else _ERRORS
+    return _in_tasks(pool, folds, grid.min_leaf, partial(growing.boosted, **settings), schema)
+
+
+def _in_tasks(
+    pool: Pool, folds: Sequence[int], leaf_sizes: Sequence[int], grow: Callable[..., Iterator[dict]], schema: str
 ) -> DataFrame:
-    """The errors after each tree, for every held-out fold, depth and leaf size: boosted, or without a rate a forest."""
-    settings = list(product(folds, grid.min_leaf))
-    tasks = listed(f"struct({task}, {fold}, {min_leaf})" for task, (fold, min_leaf) in enumerate(settings))
-    schema = StructType.fromDDL(f"{_ERRORS}, {_TREES}" if with_trees else _ERRORS)
-    arguments = (to_arrow_schema(schema), pool.columns, grid.max_depth, max(grid.n_trees), learning_rate, SEED)
+    settings, columns = list(product(folds, leaf_sizes)), pool.columns
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def grow(rows: pa.Table) -> pa.Table:
-        return growing.grow_ensembles(rows, *arguments)
+    def run_task(rows: pa.Table) -> pa.Table:
+        held_out, min_leaf = settings[rows["task"][0].as_py()]
+        cells = growing.Cells(rows, columns, held_out)
+        results = grow(cells, min_leaf) if cells.in_training.any() else ()
+        setting = {"held_out": held_out, "min_leaf": min_leaf}
+        return pa.Table.from_pylist([setting | result for result in results], arrow_schema)
 
     return (
-        pool.rows.selectExpr("* EXCEPT (total)", f"inline(array({tasks})) AS (task, held_out, min_leaf)")
+        pool.rows.selectExpr("*", f"explode(array({listed(map(str, range(len(settings))))})) AS task")
         .repartitionById(len(settings), "task")
         .groupBy("task")
-        .applyInArrow(grow, schema)
+        .applyInArrow(run_task, schema)
     )

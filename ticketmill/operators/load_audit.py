@@ -6,9 +6,9 @@ put together, stored rows get a null date, which sorts before every extract.
 
 from pyspark.sql import DataFrame
 
-from ticketmill.functions.sql import any_of, listed, name_at, named
+from ticketmill.functions.sql import listed, name_at, named
 from ticketmill.functions.text import is_missing
-from ticketmill.functions.tickets import ACTIVITY_AT, FINGERPRINT, is_loadable, is_too_wide
+from ticketmill.functions.tickets import ACTIVITY_AT, FIELD_FINGERPRINTS, FINGERPRINT, FITS_WIDTHS, is_loadable
 from ticketmill.functions.times import hours, micros_between, utc_date, utc_date_text
 from ticketmill.operators.cleaning import screen
 from ticketmill.operators.latest import last_per_key
@@ -137,12 +137,11 @@ def resume_points(stored: DataFrame, extracts: DataFrame) -> DataFrame:
 
 def differences(stored: DataFrame, dump: DataFrame) -> DataFrame:
     """The tickets on which the table and a full dump disagree, with the fields that differ."""
-    fields = f"struct({listed(TICKET_FIELDS)})"
-    exported = last_per_key(dump.where(is_loadable()), "ticket_id", ["row_id"])
-    differing = listed(f"IF(ours.{field} <=> theirs.{field}, NULL, '{field}')" for field in TICKET_FIELDS)
+    exported = dump.where(is_loadable()).selectExpr("ticket_id", "row_id", f"{FIELD_FINGERPRINTS} AS theirs")
+    differing = listed(f"IF(ours[{at}] = theirs[{at}], NULL, '{field}')" for at, field in enumerate(TICKET_FIELDS))
     return (
-        stored.selectExpr("ticket_id", f"{fields} AS ours")
-        .join(exported.selectExpr("ticket_id", "row_id", f"{fields} AS theirs"), "ticket_id", "full")
+        stored.selectExpr("ticket_id", f"{FIELD_FINGERPRINTS} AS ours")
+        .join(last_per_key(exported, "ticket_id", ["row_id"]), "ticket_id", "full")
         .where("ours IS DISTINCT FROM theirs")
         .selectExpr(
             "ticket_id",
@@ -162,7 +161,7 @@ def constraint_violations(rows: DataFrame) -> DataFrame:
     lengths = listed(f"length({field})" for field in TICKET_FIELDS)
     widths = listed(str(WIDTHS[field]) for field in TICKET_FIELDS)
     return (
-        rows.where(any_of([no_key, *map(is_too_wide, TICKET_FIELDS)]))
+        rows.where(f"{no_key} OR NOT {FITS_WIDTHS}")
         .selectExpr(*identifiers, f"{no_key} AS no_key", f"posexplode(array({lengths})) AS (position, size)")
         .selectExpr("*", f"{name_at(TICKET_FIELDS, 'position')} AS column_name", f"array({widths})[position] AS width")
         .where("size > width OR (no_key AND column_name = 'ticket_id')")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.functions.sql import listed
+from ticketmill.functions.sql import listed, named
 from ticketmill.session import materialize
 
 
@@ -29,6 +29,23 @@ def with_ordinal(rows: DataFrame, order: Sequence[str], name: str) -> tuple[Data
     return sliced.selectExpr("* EXCEPT (_slice, _serial)", f"{ordinal} AS {name}"), total
 
 
+def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> tuple[DataFrame, int]:
+    """The first `count` rows by `order`, which must be whole numbers without ties, and the number of all rows.
+
+    Spark's own top-k sends `count` rows of every partition to a single task. So the counting pass also deals the
+    rows into `count` piles and finds the first of each. The result can't reach past the last of those, and only
+    about `count * ln(count)` rows come before it, however large the table is.
+    """
+    rank = f"array({listed(order)})"
+    piles = rows.groupBy(F.expr(f"pmod(xxhash64({listed(order)}), {max(count, 1)})")).agg(
+        *named(size="count(*)", head=f"min({rank})")
+    )
+    total, n_piles, bound = piles.selectExpr("coalesce(sum(size), 0)", "count(*)", "max(head)").first()
+    if n_piles and n_piles == count:
+        rows = rows.where(f"{rank} <= array({listed(f'{value}L' for value in bound)})")
+    return rows.orderBy(*map(F.expr, order)).limit(count), total
+
+
 def with_contiguous_folds(rows: DataFrame, order: Sequence[str], folds: int = 5) -> DataFrame:
     """Add `row_no` and `fold_no`, which cuts the order into runs of nearly equal size, the larger ones first."""
     numbered, total = with_ordinal(rows, order, "row_no")

@@ -3,10 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ticketmill.functions.tickets import ACTIVITY_AT, OPENED_AT
 from ticketmill.functions.times import utc_date, utc_date_text
+from ticketmill.operators.ordinals import first_rows
 
 # The most rows that the feed returns for one request.
 REQUEST_CAP = 25_000
@@ -33,5 +33,5 @@ def _within(moment: str, first_day: date | None, last_day: date | None) -> str:
 def oldest_changes(rows: DataFrame, first_day: date, cap: int = REQUEST_CAP) -> DataFrame:
     """The `cap` oldest changes since a day, with `activity_at` and `n_left_out`, the number that didn't fit."""
     changes = active_between(rows, first_day).selectExpr("*", f"{ACTIVITY_AT} AS activity_at")
-    left_out = max(changes.count() - cap, 0)
-    return changes.withColumn("n_left_out", F.lit(left_out).cast("bigint")).orderBy("activity_at", "row_id").limit(cap)
+    oldest, total = first_rows(changes, ["unix_micros(activity_at)", "row_id"], cap)
+    return oldest.selectExpr("*", f"{max(total - cap, 0)}L AS n_left_out")

@@ -16,7 +16,7 @@ from ticketmill.models.boosting import boost, fit_boosting
 from ticketmill.models.forest import fit_forest, important_features
 from ticketmill.models.linear import LinearModel, Moments, Penalty, fit_on_indicators
 from ticketmill.models.parameters import BOOSTING, FOREST
-from ticketmill.models.pool import Bins, Pool
+from ticketmill.models.pool import SINGLE_FOLD, Bins, Pool
 from ticketmill.models.registry import FOREST_NAME, latest_forest
 from ticketmill.models.runs import METRICS, evaluate_runs, search_winners
 from ticketmill.operators.examples import DAYS, examples
@@ -24,7 +24,7 @@ from ticketmill.operators.latest import last_per_key
 from ticketmill.operators.splits import Split, hold_out
 from ticketmill.plans.inputs import copy_of_store, landed_extracts, new_ticket_tags, scratch_home
 from ticketmill.schema import ARRIVAL, CATEGORIES
-from ticketmill.session import local_frame, materialize, scratch_folder
+from ticketmill.session import local_frame, materialize, side_by_side
 from ticketmill.sources.dataset import read_table
 from ticketmill.sources.wine import WINE_FIELDS, wine_samples
 
@@ -90,13 +90,13 @@ def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example's actual days beside the prediction of boosted trees fitted on the training side."""
     split = _day_split(spark, data_dir)
-    return fit_boosting(Pool.of(split.train, Bins.learn(split.train, "count_reopen"), bag="0")).predict(split.rows)
+    return fit_boosting(Pool.of(split.train, Bins.learn(split.train, "count_reopen"), fold=SINGLE_FOLD)).predict(split.rows)
 
 
 def boosting_error_by_round(spark: SparkSession, data_dir: str, rounds: int = 200) -> DataFrame:
     """Training and held-out error after each boosted tree, which shows how many are worth fitting."""
     split = _day_split(spark, data_dir)
-    pool = Pool.of(split.rows, Bins.learn(split.train, "count_reopen"), bag="IF(split = 'test', 1, 0)")
+    pool = Pool.of(split.rows, Bins.learn(split.train, "count_reopen"), fold="IF(split = 'test', 1, 0)")
     trees = boost(pool, replace(BOOSTING, n_trees=rounds), held_out=1)
     best = min(trees, key=lambda tree: tree["test_mse"], default=None)
     rows = (
@@ -120,7 +120,7 @@ def select_important_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_boosting_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The importance of each indicator, and of the reopen count, in boosted trees, and whether it reaches the median."""
     labelled = materialize(examples(read_table(spark, data_dir, "ticket_dump"), DAYS))
-    importances = fit_boosting(Pool.of(labelled, Bins.learn(labelled, "count_reopen"), bag="0")).importances
+    importances = fit_boosting(Pool.of(labelled, Bins.learn(labelled, "count_reopen"), fold=SINGLE_FOLD)).importances
     selected = set(important_features(importances))
     rows = ({"feature_name": name, "importance": share, "selected": name in selected} for name, share in importances.items())
     return local_frame(spark, rows, "feature_name string, importance double, selected boolean")
@@ -154,16 +154,18 @@ def elastic_net_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elastic_net_ticket_hours(spark: SparkSession, data_dir: str, penalty: Penalty = Penalty()) -> DataFrame:
     """The hours that each tag, district and province adds, according to a sparse linear model."""
-    pool = Pool.of(_hour_examples(spark, data_dir), bag="0")
+    pool = Pool.of(_hour_examples(spark, data_dir), fold=SINGLE_FOLD)
     return _coefficient_table(spark, fit_on_indicators(pool, penalty) if pool.examples else None)
 
 
 def publish_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """New rows as scored by a forest before it was published after a shallower one, and by the reloaded latest."""
     pool, registry = Pool.of(_hour_examples(spark, data_dir)), scratch_home(spark).registry
-    registry.publish(FOREST_NAME, fit_forest(pool, replace(FOREST, max_depth=2)), date.today())
-    deep = fit_forest(pool)
-    registry.publish(FOREST_NAME, deep, date.today())
+    shallow, deep = side_by_side(
+        spark, lambda: fit_forest(pool, replace(FOREST, max_depth=2)), lambda: fit_forest(pool, FOREST)
+    )
+    for forest in (shallow, deep):
+        registry.publish(FOREST_NAME, forest.for_registry(), date.today())
     reloaded = latest_forest(registry.versions())
     rows = reloaded.stamp(new_ticket_tags(spark, data_dir))
     return reloaded.model.predict(deep.predict(rows, "predicted_before"))

@@ -3,9 +3,11 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,9 +19,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Writing to a few folders at once, such as the clean one and the quarantine, then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A stream would otherwise keep the intermediate results of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MAX_CONCURRENT_STEPS = 8
+
 
 def build_session(app_name: str = "ticketmill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master and cluster sizes come from `spark-submit` unless `settings` names them."""
@@ -65,6 +73,14 @@ def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Callable[[]
     return rows.observe(observation, *named(**aggregates)), lambda: observation.get
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, whose Spark jobs run at the same time so that small ones share the cluster."""
+    shared_folder(spark)
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A DataFrame of a few in-memory records, such as a model's terms. Keys that a record lacks are null."""
     struct = StructType.fromDDL(schema)

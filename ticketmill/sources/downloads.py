@@ -14,8 +14,8 @@ from ticketmill.session import materialize
 
 # A quote opens a field only at its start. One that is never closed takes the rest of the file.
 _QUOTED = r'"(?:[^"]++|"")*+'
-_FIELD_IN_BODY = rf'(?:{_QUOTED}(?:"|\z))?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
-_RECORD = rf"(?!\r?\n|\r?\z){_FIELD_IN_BODY}(?:,{_FIELD_IN_BODY})*+"
+# Quoted fields, plain text, stray quotes and carriage returns that end no line.
+_RECORD = rf'(?:(?<![^,\n]){_QUOTED}(?:"|\z)|[^"\r\n]++|"|\r(?!\n|\z))++'
 _FIELD_IN_RECORD = rf',((?:{_QUOTED}(?:"|\z))?+[^,]*+)'
 _UNCLOSED = rf"\A{_QUOTED}\z"
 _ENCLOSED = r'\A"((?:[^"]++|"")*+)"'
@@ -48,7 +48,7 @@ def read_download_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def _with_headers(files: DataFrame) -> DataFrame:
     """Add each file's `status`, its `records` after the header, its `width` and the `positions` of the 16 fields."""
-    text = r"regexp_replace(coalesce(body, ''), r'\A\x{FEFF}', '')"
+    text = r"IF(startswith(body, '\uFEFF'), substring(body, 2), coalesce(body, ''))"
     each_once = f"forall({_FIELD_NAMES}, name -> size(array_remove(header, name)) = size(header) - 1)"
     return (
         files.selectExpr("*", f"regexp_extract_all({text}, r'{_RECORD}', 0) AS lines")

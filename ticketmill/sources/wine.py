@@ -23,6 +23,9 @@ WINE_FIELDS = (
 )
 WINE_FEATURES, WINE_LABEL = WINE_FIELDS[:-1], WINE_FIELDS[-1]
 
+# Nearly all lines are 12 short decimals, which one match clears for a single cast.
+_PLAIN_NUMBER = r"[0-9]{1,18}+(?:\.[0-9]++)?+"
+_PLAIN_LINE = rf"\A{_PLAIN_NUMBER}(?:;{_PLAIN_NUMBER}){{{len(WINE_FEATURES)}}}\z"
 _IS_HEADER = """texts[0] IN ('alcohol', '"alcohol"')"""
 _ALL_NUMBERS = "forall(numbers, value -> value IS NOT NULL)"
 _FIELD_COLUMNS = [f"numbers[{position}] AS `{field}`" for position, field in enumerate(WINE_FIELDS)]
@@ -39,7 +42,8 @@ def read_wine_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _with_numbers(lines: DataFrame) -> DataFrame:
     """Add `texts`, the fields of each line, and `numbers`, which is null unless there are 12 of them."""
-    numbers = f"IF(size(texts) = {len(WINE_FIELDS)}, transform(texts, text -> {number('text')}), NULL)"
+    numbers = f"""CASE WHEN line_text RLIKE r'{_PLAIN_LINE}' THEN try_cast(texts AS ARRAY<DOUBLE>)
+                       WHEN size(texts) = {len(WINE_FIELDS)} THEN transform(texts, text -> {number("text")}) END"""
     return lines.selectExpr("*", "split(line_text, ';') AS texts").selectExpr("*", f"{numbers} AS numbers")
 
 
