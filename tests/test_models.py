@@ -13,7 +13,7 @@ from ticketmill.jobs.cycle import run_daily_cycle
 from ticketmill.jobs.training import ModelHome, train_forest
 from ticketmill.models import tracing
 from ticketmill.models.boosting import fit_boosting
-from ticketmill.models.forest import fit_forest, important_features
+from ticketmill.models.forest import fit_forest
 from ticketmill.models.linear import LinearModel, Moments, Penalty, fit_on_indicators
 from ticketmill.models.mllib import leaves_of, with_indicator_vector
 from ticketmill.models.parameters import Grid, TreeParameters
@@ -21,6 +21,7 @@ from ticketmill.models.pool import MAX_BINS, TICKET_FOLD, Bins, Pool
 from ticketmill.models.registry import Registry, latest_forest, latest_linear
 from ticketmill.models.runs import evaluate_runs
 from ticketmill.models.search import Search, search_boosting, search_forest
+from ticketmill.models.selection import important_features
 from ticketmill.models.terms import Terms
 from ticketmill.session import local_frame
 from ticketmill.sources.dataset import read_table

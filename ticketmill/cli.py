@@ -21,10 +21,11 @@ from ticketmill.session import build_session
 from ticketmill.sources.database import TicketDatabase
 from ticketmill.sources.dataset import SCHEMAS
 from ticketmill.sources.downloads import read_download_folder
-from ticketmill.sources.extracts import Landing, UnnumberedLanding
+from ticketmill.sources.extracts import Landing
+from ticketmill.sources.files import Folder
 from ticketmill.sources.tables import Table
 from ticketmill.sources.ticket_table import LOOSE_COLLATION, TicketTable, read_tickets
-from ticketmill.sources.wine import read_wine_files
+from ticketmill.sources.wine import read_wine_files, wine_samples
 from ticketmill.streaming import ingest as stream_ingest
 from ticketmill.streaming import scoring as stream_scoring
 from ticketmill.streaming.schedule import Schedule
@@ -44,7 +45,7 @@ OPTIONS = {
     "model-name": {"help": "the registered name to score with"},
     "output": {"required": True, "help": "folder to publish the result in"},
     "date": {"type": date.fromisoformat, "default": date.today(), "help": "the day of the run (default: today)"},
-    "days": {"nargs": "+", "default": ["*"], "help": "the extract dates to read (default: all)"},
+    "days": {"nargs": "+", "help": "the extract dates to read (default: all)"},
     "dump": {"action": "store_true", "help": "read the full export instead of extracts"},
     "required": {"nargs": "+", "choices": TICKET_FIELDS, "default": TICKET_FIELDS, "help": "fields a row must have"},
     "newest-activity-wins": {"action": "store_true", "help": "instead of the last row to arrive"},
@@ -75,7 +76,7 @@ def command(*options: str) -> Callable[[Handler], Handler]:
 
 
 def _landing(spark: SparkSession, args: Namespace) -> Landing:
-    return (UnnumberedLanding if args.unnumbered else Landing)(spark, args.landing)
+    return Landing(spark, args.landing, numbered=not args.unnumbered)
 
 
 def _table(spark: SparkSession, args: Namespace) -> TicketTable:
@@ -91,7 +92,7 @@ def _database(spark: SparkSession, args: Namespace) -> TicketDatabase:
 
 
 def _extract_stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    return Landing(spark, args.landing).stream_extracts()
+    return _landing(spark, args).stream_extracts()
 
 
 def _schedule(args: Namespace) -> Schedule:
@@ -116,10 +117,10 @@ def load_downloads(spark: SparkSession, args: Namespace) -> None:
     ingest.load_downloads(_table(spark, args), read_download_folder(spark, args.files), _rules(args))
 
 
-@command("landing", "cursor", "date", *LOADING)
+@command(*LANDING, "cursor", "date", *LOADING)
 def load_from_cursor(spark: SparkSession, args: Namespace) -> None:
     """Load the activity from the saved cursor through the date, then move the cursor."""
-    rows = Landing(spark, args.landing).read_extracts()
+    rows = _landing(spark, args).read_extracts()
     ingest.load_from_cursor(_table(spark, args), rows, Table(spark, args.cursor), args.date, _rules(args))
 
 
@@ -128,13 +129,13 @@ def load_database(spark: SparkSession, args: Namespace) -> None:
     """Upsert landed rows into a SQL table."""
     landing = _landing(spark, args)
     rows = landing.read_dump() if args.dump else landing.read_extracts(args.days)
-    ingest.load_into_database(_database(spark, args), rows, ["extract_date", "row_id", *landing.tie_break])
+    ingest.load_into_database(_database(spark, args), rows)
 
 
 @command("source", "table", "loose-keys")
 def import_parquet(spark: SparkSession, args: Namespace) -> None:
     """Create the ticket table as a copy of tickets kept in Parquet."""
-    _table(spark, args).seed(read_tickets(spark, args.source))
+    _table(spark, args).seed(read_tickets(spark, args.source), Folder(spark, args.source).size_of())
 
 
 @command("connection", "table", "loose-keys")
@@ -152,8 +153,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 @command(*LANDING, "days", "output")
 def export_clean(spark: SparkSession, args: Namespace) -> None:
     """Write the complete rows of landed extracts as CSV."""
-    landing = _landing(spark, args)
-    rows = landing.read_extracts(args.days).drop(*landing.tie_break)
+    rows = _landing(spark, args).read_extracts(args.days)
     print(*exports.export_clean_csv(rows, args.output).locations())
 
 
@@ -164,10 +164,10 @@ def export_feed(spark: SparkSession, args: Namespace) -> None:
     print(*exports.export_feed_csv(responses, args.output).locations())
 
 
-@command("landing", "days", "output")
+@command(*LANDING, "days", "output")
 def export_pages(spark: SparkSession, args: Namespace) -> None:
     """Write landed changes in activity order as pages."""
-    print(*exports.export_pages(Landing(spark, args.landing).read_extracts(args.days), args.output).locations())
+    print(*exports.export_pages(_landing(spark, args).read_extracts(args.days), args.output).locations())
 
 
 @command("table", "output")
@@ -182,10 +182,10 @@ def features_hours(spark: SparkSession, args: Namespace) -> None:
     features.build_features(read_tickets(spark, args.table), args.output)
 
 
-@command("landing", "output")
+@command(*LANDING, "output")
 def features_days(spark: SparkSession, args: Namespace) -> None:
     """Build the feature table, labelled in days, from the full export."""
-    features.build_features(Landing(spark, args.landing).read_dump(), args.output, DAYS)
+    features.build_features(_landing(spark, args).read_dump(), args.output, DAYS)
 
 
 @command("table", "output")
@@ -213,17 +213,24 @@ def train_wine(spark: SparkSession, args: Namespace) -> None:
     training.train_wine_model(read_wine_files(spark, args.files), ModelHome(spark, args.models), args.date, penalty)
 
 
+@command("files", "models", "date")
+def tune_wine(spark: SparkSession, args: Namespace) -> None:
+    """Choose the elastic net's penalties by cross-validation, and publish the winner."""
+    samples = wine_samples(read_wine_files(spark, args.files))
+    training.publish_tuned_wine_model(samples, ModelHome(spark, args.models), args.date)
+
+
 @command("table", "registry", "model-name", "output")
 def score(spark: SparkSession, args: Namespace) -> None:
-    """Predict the hours of completed tickets with the latest forest."""
+    """Predict the hours of completed tickets with the latest forest, and show ten of them."""
     tickets, versions = read_tickets(spark, args.table), read_versions(spark, args.registry)
-    scoring.score_completed(tickets, versions, args.output, args.model_name or FOREST_NAME)
+    scoring.score_completed(tickets, versions, args.output, args.model_name or FOREST_NAME).read().show(10)
 
 
-@command("landing", "registry", "model-name", "output")
+@command(*LANDING, "registry", "model-name", "output")
 def score_open(spark: SparkSession, args: Namespace) -> None:
     """Predict the hours of the full export's open tickets with the latest forest."""
-    raw, versions = Landing(spark, args.landing).read_dump(), read_versions(spark, args.registry)
+    raw, versions = _landing(spark, args).read_dump(), read_versions(spark, args.registry)
     scoring.score_open(raw, versions, args.output, args.model_name or FOREST_NAME)
 
 
@@ -240,27 +247,27 @@ def daily_cycle(spark: SparkSession, args: Namespace) -> None:
     cycle.run_daily_cycle(_table(spark, args), _landing(spark, args), ModelHome(spark, args.models), args.date)
 
 
-@command("landing", *LOADING, *STREAMING)
+@command(*LANDING, *LOADING, *STREAMING)
 def stream_load(spark: SparkSession, args: Namespace) -> None:
     """Upsert extracts into the ticket table as they land, after the full export if there is no table yet."""
-    ingest.load_dump(_table(spark, args), Landing(spark, args.landing), _rules(args))
+    ingest.load_dump(_table(spark, args), _landing(spark, args), _rules(args))
     stream_ingest.start_ingest(_extract_stream(spark, args), args.table, _schedule(args), _rules(args)).awaitTermination()
 
 
-@command("landing", "output", *STREAMING)
+@command(*LANDING, "output", *STREAMING)
 def stream_clean(spark: SparkSession, args: Namespace) -> None:
     """Sort rows into a clean folder and a quarantine as they land."""
     stream_ingest.start_cleaning(_extract_stream(spark, args), args.output, _schedule(args)).awaitTermination()
 
 
-@command("landing", "table", "output", *STREAMING)
+@command(*LANDING, "table", "output", *STREAMING)
 def stream_summary(spark: SparkSession, args: Namespace) -> None:
     """Keep mean resolution hours by tag and district current."""
     stored = read_tickets(spark, args.table)
     start_resolution_summary(_extract_stream(spark, args), stored, args.output, _schedule(args)).awaitTermination()
 
 
-@command("landing", "registry", "model-name", "output", *STREAMING)
+@command(*LANDING, "registry", "model-name", "output", *STREAMING)
 def stream_score(spark: SparkSession, args: Namespace) -> None:
     """Keep each ticket's predictions current, always with the latest forest."""
     stream_scoring.start_ticket_scoring(
@@ -279,14 +286,14 @@ def stream_requests(spark: SparkSession, args: Namespace) -> None:
     stream_scoring.start_request_scoring(requests, latest, args.output, _schedule(args)).awaitTermination()
 
 
-@command("landing", "registry", "model-name", "output", *STREAMING)
+@command(*LANDING, "registry", "model-name", "output", *STREAMING)
 def stream_errors(spark: SparkSession, args: Namespace) -> None:
     """Track the latest forest's error by day of completion."""
     latest = latest_forest(read_versions(spark, args.registry), args.model_name or FOREST_NAME)
     stream_scoring.start_error_tracking(_extract_stream(spark, args), latest, args.output, _schedule(args)).awaitTermination()
 
 
-@command("landing", "table", "models", *STREAMING)
+@command(*LANDING, "table", "models", *STREAMING)
 def stream_retrain(spark: SparkSession, args: Namespace) -> None:
     """Upsert extracts as they land, and publish a new forest after each batch."""
     home = ModelHome(spark, args.models)

@@ -7,6 +7,7 @@ from ticketmill.operators.cleaning import with_coordinates
 from ticketmill.operators.conversion import typed_tickets
 from ticketmill.operators.ordinals import with_pages
 from ticketmill.operators.windows import REQUEST_CAP, active_between
+from ticketmill.schema import delivery_order
 from ticketmill.sources.downloads import download_records
 from ticketmill.sources.json_bodies import feed_records
 from ticketmill.sources.tables import CsvTable, ScreenedTable, Table
@@ -33,7 +34,7 @@ def export_download_records(files: DataFrame, path: str) -> ScreenedTable:
 def export_pages(rows: DataFrame, path: str, page_size: int = REQUEST_CAP) -> Table:
     """Write the rows that have a valid activity time, in its order, to one folder for each page."""
     changes = active_between(rows).selectExpr("*", f"{ACTIVITY_AT} AS activity_at")
-    pages = with_pages(changes, ["activity_at", "row_id"], page_size)
+    pages = with_pages(changes, ["activity_at", "row_id", *delivery_order(rows)], page_size)
     return Table(rows.sparkSession, path, partition_by="page_no").replace(pages)
 
 

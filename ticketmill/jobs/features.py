@@ -51,7 +51,8 @@ def build_features(tickets: DataFrame, path: str, rule: ExampleRule = HOURS) ->
     names = Table(spark, f"{path}/names").replace(_feature_names(vocabulary, rule))
     values = ", ".join([*rule.numbers, "duration"])
     encoded = encode(labelled, vocabulary).selectExpr(f"* EXCEPT ({values})", *rule.numbers, "duration")
-    features = Table(spark, f"{path}/features").replace(encoded, names_version=names.version.number)
+    features = Table(spark, f"{path}/features")
+    features.replace(encoded, names_version=names.version.number, row_counts=row_counts())
     return FeatureTables(features, names, graded, row_counts())
 
 

@@ -1,7 +1,6 @@
 """Loading raw ticket rows into the ticket table."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time
 from typing import Any
@@ -13,8 +12,9 @@ from ticketmill.functions.tickets import ACTIVITY_AT, is_loadable
 from ticketmill.operators.cleaning import null_missing, screen, with_coordinates
 from ticketmill.operators.latest import last_per_key, unless_superseded
 from ticketmill.operators.windows import active_between
-from ticketmill.schema import ARRIVAL, CLEAN, STORED_COLUMNS, TICKET_FIELDS
+from ticketmill.schema import ARRIVAL, CLEAN, STORED_COLUMNS, TICKET_FIELDS, delivery_order
 from ticketmill.session import local_frame, measured
+from ticketmill.sources.current import DAY_RANGE
 from ticketmill.sources.database import TicketDatabase
 from ticketmill.sources.dataset import SCHEMAS
 from ticketmill.sources.downloads import download_records
@@ -35,9 +35,9 @@ class LoadRules:
     required: tuple[str, ...] = TICKET_FIELDS
     newest_activity_wins: bool = False
 
-    @property
-    def order(self) -> tuple[str, ...]:
-        return (ACTIVITY_AT, *ARRIVAL) if self.newest_activity_wins else ARRIVAL
+    def order(self, rows: DataFrame) -> list[str]:
+        """The expressions by which the last of a ticket's `rows` wins."""
+        return [ACTIVITY_AT, *delivery_order(rows)] if self.newest_activity_wins else delivery_order(rows)
 
 
 @dataclass(frozen=True)
@@ -49,9 +49,7 @@ class LoadReport:
     quarantined: int
 
 
-def load(
-    table: TicketTable, rows: DataFrame, rules: LoadRules = LoadRules(), tie_break: Sequence[str] = (), **notes: Any
-) -> LoadReport:
+def load(table: TicketTable, rows: DataFrame, rules: LoadRules = LoadRules(), **notes: Any) -> LoadReport:
     """Clean raw rows, quarantine those that can't be stored, and upsert each ticket's winning row.
 
     The input is read once. The rows and `notes` are published in one step, and the table ends up the same in
@@ -63,37 +61,28 @@ def load(
         screen(with_coordinates(null_missing(rows, optional)), rules.required),
         received="count(*)",
         quarantined=f"count_if(outcome <> '{CLEAN}')",
-        first_day="coalesce(string(min(extract_date)), '')",
-        last_day="coalesce(string(max(extract_date)), '')",
+        **DAY_RANGE,
     )
     received = table.received(run).replace(screened)
     seen = measures()
-    candidates = received.clean().selectExpr(*STORED_COLUMNS, *ARRIVAL, *tie_break)
-    winners = last_per_key(candidates, table.key, [*rules.order, *tie_break])
+    candidates = received.clean().selectExpr(*STORED_COLUMNS, *delivery_order(rows))
+    winners = last_per_key(candidates, table.key, rules.order(candidates))
     changes = winners.selectExpr(*STORED_COLUMNS, *ARRIVAL, f"{run} AS loaded_by_run")
-    notes |= {"runs": run, "last_load": run, "last_day": max(seen["last_day"], table.notes.get("last_day", ""))}
-    if table.exists:
-        table.upsert(_unless_outranked(changes, table, rules, seen["first_day"]), **notes)
-    else:
+    notes |= {"runs": run, "last_load": run, "last_day": max(seen["last_day"], table.last_day)}
+    if not table.exists:
         table.replace(changes, received.size_bytes(), **notes)
+    elif rules.newest_activity_wins:
+        table.upsert(unless_superseded(changes, table.read(), table.key, rules.order(changes)), **notes)
+    else:
+        table.upsert(table.unless_overtaken(changes, seen["first_day"]), **notes)
     report = LoadReport(run, seen["received"], seen["quarantined"])
     log.info("%s: %s", table.path, report)
     return report
 
 
-def _unless_outranked(changes: DataFrame, table: TicketTable, rules: LoadRules, first_day: str) -> DataFrame:
-    """Drop the changes that lose to a stored row. Extracts that come in order don't read the table at all."""
-    if rules.newest_activity_wins:
-        return unless_superseded(changes, table.read(), table.key, rules.order)
-    if first_day > table.notes.get("last_day", ""):
-        return changes
-    rivals = table.read().where(f"extract_date >= DATE'{first_day}'" if first_day else "extract_date IS NOT NULL")
-    return unless_superseded(changes, rivals, table.key, rules.order)
-
-
 def load_dump(table: TicketTable, landing: Landing, rules: LoadRules = LoadRules()) -> LoadReport | None:
     """Create the table from the landed full export. Does nothing if the table exists."""
-    return None if table.exists else load(table, landing.read_dump(), rules, landing.tie_break)
+    return None if table.exists else load(table, landing.read_dump(), rules)
 
 
 def load_extracts(table: TicketTable, landing: Landing, rules: LoadRules = LoadRules()) -> LoadReport | None:
@@ -102,7 +91,7 @@ def load_extracts(table: TicketTable, landing: Landing, rules: LoadRules = LoadR
     pending = {day: size for day, size in landing.extract_sizes().items() if loaded.get(day) != size}
     if not pending:
         return None
-    return load(table, landing.read_extracts(pending), rules, landing.tie_break, extracts=loaded | pending)
+    return load(table, landing.read_extracts(pending), rules, extracts=loaded | pending)
 
 
 def load_dump_or_extracts(table: TicketTable, landing: Landing, rules: LoadRules = LoadRules()) -> LoadReport | None:
@@ -121,8 +110,8 @@ def load_dump_or_extracts(table: TicketTable, landing: Landing, rules: LoadRules
 def load_downloads(table: TicketTable, files: DataFrame, rules: LoadRules = LoadRules()) -> LoadReport:
     """Load raw CSV downloads in the order in which they were fetched, quarantining bad files and records."""
     micros_into_day = "timestampdiff(MICROSECOND, CAST(date(fetched_at) AS TIMESTAMP_NTZ), fetched_at)"
-    records = download_records(files).selectExpr("*", "date(fetched_at) AS extract_date", f"{micros_into_day} AS row_id")
-    return load(table, records, rules, tie_break=("file_id", "record_no"))
+    arrival = ("date(fetched_at) AS extract_date", f"{micros_into_day} AS row_id")
+    return load(table, download_records(files).selectExpr("*", *arrival), rules)
 
 
 def load_from_cursor(
@@ -136,8 +125,8 @@ def load_from_cursor(
     return report
 
 
-def load_into_database(database: TicketDatabase, rows: DataFrame, order: Sequence[str] = ARRIVAL) -> None:
-    """Upsert each ticket's last loadable row into a SQL table. Ids lose their trailing spaces, which its key ignores."""
+def load_into_database(database: TicketDatabase, rows: DataFrame) -> None:
+    """Upsert each ticket's last loadable row into a SQL table, whose key ignores trailing spaces; ids lose them."""
     loadable = rows.where(is_loadable()).withColumn("ticket_id", F.expr("rtrim(ticket_id)"))
     database.create_if_absent()
-    database.upsert(with_coordinates(last_per_key(loadable, "ticket_id", order)))
+    database.upsert(with_coordinates(last_per_key(loadable, "ticket_id", delivery_order(rows))))

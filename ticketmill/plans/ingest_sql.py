@@ -11,8 +11,6 @@ INITIAL_DUMP_LOAD = f"{_TABLE} FROM {sql.last_rows(sql.with_coordinates(sql.LOAD
 
 DAILY_TICKET_INGEST = f"{_TABLE} FROM {sql.CURRENT_TICKETS}"
 
-UNNUMBERED_CSV_INGEST = DAILY_TICKET_INGEST
-
 FULL_OR_DELTA_INGEST = f"""{_TABLE},
     CASE WHEN extract_date IS NULL THEN 1 WHEN extract_date <= DATE '2024-05-31' THEN 2 ELSE 3 END AS loaded_by_run
 FROM {sql.last_rows(sql.with_coordinates(_DUMP_AND_DELTAS))}"""

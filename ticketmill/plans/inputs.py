@@ -6,23 +6,25 @@ from ticketmill.functions.tickets import is_complete
 from ticketmill.jobs.training import ModelHome
 from ticketmill.operators.examples import explode_tags
 from ticketmill.schema import CATEGORIES
-from ticketmill.session import scratch_folder
+from ticketmill.session import scratch_folder, side_by_side
 from ticketmill.sources.dataset import read_table
 from ticketmill.sources.extracts import Landing
+from ticketmill.sources.files import Folder
 from ticketmill.sources.ticket_table import TicketTable
 
 
 def copy_of_store(spark: SparkSession, data_dir: str, collation: str | None = None) -> TicketTable:
     """A ticket table in scratch space that starts as a copy of the folder's stored tickets."""
     table = TicketTable(spark, scratch_folder(spark, "tickets"), collation)
-    return table.seed(read_table(spark, data_dir, "ticket_store"))
+    size = Folder(spark, f"{data_dir}/ticket_store.parquet").size_of()
+    return table.seed(read_table(spark, data_dir, "ticket_store"), size)
 
 
-def landed_extracts(spark: SparkSession, data_dir: str) -> Landing:
-    """A landing folder in scratch space to which the folder's daily extracts have been delivered."""
-    landing = Landing(spark, scratch_folder(spark, "landing"))
-    landing.land_extracts(read_table(spark, data_dir, "ticket_deltas"))
-    return landing
+def store_and_landed_extracts(spark: SparkSession, data_dir: str) -> tuple[TicketTable, Landing]:
+    """Such a copy, and a landing folder in scratch space that holds the daily extracts, unchanged, as CSV."""
+    landing, extracts = Landing(spark, scratch_folder(spark, "landing")), read_table(spark, data_dir, "ticket_deltas")
+    table, _ = side_by_side(spark, lambda: copy_of_store(spark, data_dir), lambda: landing.land_extracts(extracts))
+    return table, landing
 
 
 def scratch_home(spark: SparkSession) -> ModelHome:

@@ -13,16 +13,18 @@ from ticketmill.jobs import training
 from ticketmill.jobs.cycle import run_daily_cycle
 from ticketmill.jobs.training import TuningReport
 from ticketmill.models.boosting import boost, fit_boosting
-from ticketmill.models.forest import fit_forest, important_features
+from ticketmill.models.forest import fit_forest
 from ticketmill.models.linear import LinearModel, Moments, Penalty, fit_on_indicators
 from ticketmill.models.parameters import BOOSTING, FOREST
 from ticketmill.models.pool import SINGLE_FOLD, Bins, Pool
 from ticketmill.models.registry import FOREST_NAME, latest_forest
 from ticketmill.models.runs import METRICS, evaluate_runs, search_winners
+from ticketmill.models.selection import importance_table, important_features
+from ticketmill.operators.encoding import count_categories
 from ticketmill.operators.examples import DAYS, examples
 from ticketmill.operators.latest import last_per_key
 from ticketmill.operators.splits import Split, hold_out
-from ticketmill.plans.inputs import copy_of_store, landed_extracts, new_ticket_tags, scratch_home
+from ticketmill.plans.inputs import new_ticket_tags, scratch_home, store_and_landed_extracts
 from ticketmill.schema import ARRIVAL, CATEGORIES
 from ticketmill.session import local_frame, materialize, side_by_side
 from ticketmill.sources.dataset import read_table
@@ -77,7 +79,7 @@ def train_wine_elastic_net(spark: SparkSession, data_dir: str, alpha: float = 0.
 
 def ingest_retrain_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily cycle from landed extracts to the predictions of the newly published forest."""
-    table, landing = copy_of_store(spark, data_dir), landed_extracts(spark, data_dir)
+    table, landing = store_and_landed_extracts(spark, data_dir)
     return run_daily_cycle(table, landing, scratch_home(spark), date.today()).read()
 
 
@@ -90,7 +92,8 @@ def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example's actual days beside the prediction of boosted trees fitted on the training side."""
     split = _day_split(spark, data_dir)
-    return fit_boosting(Pool.of(split.train, Bins.learn(split.train, "count_reopen"), fold=SINGLE_FOLD)).predict(split.rows)
+    pool = Pool.of(split.train, Bins.learn(split.train, "count_reopen"), fold=SINGLE_FOLD)
+    return fit_boosting(pool).predict(split.rows)
 
 
 def boosting_error_by_round(spark: SparkSession, data_dir: str, rounds: int = 200) -> DataFrame:
@@ -100,30 +103,25 @@ def boosting_error_by_round(spark: SparkSession, data_dir: str, rounds: int = 20
     trees = boost(pool, replace(BOOSTING, n_trees=rounds), held_out=1)
     best = min(trees, key=lambda tree: tree["test_mse"], default=None)
     rows = (
-        {**tree, "round_no": tree["n_trees"], "test_tickets": split.test_keys, "is_best": tree is best} for tree in trees
+        {**tree, "round_no": tree["n_trees"], "test_tickets": split.test_keys, "is_best": tree is best}
+        for tree in trees
     )
-    return local_frame(spark, rows, "round_no int, test_tickets bigint, train_mse double, test_mse double, is_best boolean")
+    schema = "round_no int, test_tickets bigint, train_mse double, test_mse double, is_best boolean"
+    return local_frame(spark, rows, schema)
 
 
 def select_important_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each indicator's importance in a forest, and whether it reaches the median."""
     pool = Pool.of(_hour_examples(spark, data_dir))
-    importances = fit_forest(pool).importances
-    selected = set(important_features(importances))
-    rows = (
-        {"feature_name": name, "n_examples": count, "importance": importances[name], "selected": name in selected}
-        for name, count in pool.indicators.items()
-    )
-    return local_frame(spark, rows, "feature_name string, n_examples bigint, importance double, selected boolean")
+    counts = count_categories(pool.rows, "n").select("feature_name", "n_examples")
+    return counts.join(importance_table(spark, fit_forest(pool).importances), "feature_name")
 
 
 def select_boosting_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The importance of each indicator, and of the reopen count, in boosted trees, and whether it reaches the median."""
+    """The same for boosted trees, whose features include the reopen count."""
     labelled = materialize(examples(read_table(spark, data_dir, "ticket_dump"), DAYS))
-    importances = fit_boosting(Pool.of(labelled, Bins.learn(labelled, "count_reopen"), fold=SINGLE_FOLD)).importances
-    selected = set(important_features(importances))
-    rows = ({"feature_name": name, "importance": share, "selected": name in selected} for name, share in importances.items())
-    return local_frame(spark, rows, "feature_name string, importance double, selected boolean")
+    pool = Pool.of(labelled, Bins.learn(labelled, "count_reopen"), fold=SINGLE_FOLD)
+    return importance_table(spark, fit_boosting(pool).importances)
 
 
 def refit_on_selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +142,8 @@ def elastic_net_coefficients(spark: SparkSession, data_dir: str, penalty: Penalt
 
 def elastic_net_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-fold error of nine pairs of penalties on the laboratory samples."""
-    search = training.tune_wine_model(materialize(wine_samples(read_table(spark, data_dir, "wine_lines"))))
+    samples = wine_samples(read_table(spark, data_dir, "wine_lines"))
+    search = training.publish_tuned_wine_model(samples, scratch_home(spark), date.today())
     rows = (
         {"candidate_no": number, **asdict(penalty), "cv_mse": mse, "is_best": penalty == search.best}
         for number, (penalty, mse) in enumerate(search.cv_mse.items() if search else ())
@@ -177,7 +176,8 @@ def backtest_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
     added = last_per_key(extracts.where(is_loadable()), "ticket_id", ARRIVAL).join(stored, "ticket_id", "left_anti")
     runs = training.backtest(stored, added, scratch_home(spark), date.today())
     rows = ({"model_family": run.model_name, **run.metrics} for run in runs)
-    return local_frame(spark, rows, "model_family string, n_train bigint, n_test bigint, rmse double, mae double, r2 double")
+    schema = "model_family string, n_train bigint, n_test bigint, rmse double, mae double, r2 double"
+    return local_frame(spark, rows, schema)
 
 
 def evaluate_and_record_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,9 @@ COMPLETED = "เสร็จสิ้น"
 # The columns that order extract rows by when they were delivered.
 ARRIVAL = ("extract_date", "row_id")
 
+# The columns that sources add to order rows which `ARRIVAL` can't tell apart.
+PLACE_IN_FILES = ("file_id", "record_no")
+
 # The categorical model inputs, in the order in which their indicators are numbered.
 CATEGORIES = ("type", "district", "province")
 
@@ -41,6 +44,11 @@ CATEGORIES = ("type", "district", "province")
 CLEAN = "clean"
 
 
+def delivery_order(rows: DataFrame) -> list[str]:
+    """Those columns of `rows` that say in which order they were delivered, the most significant first."""
+    return [column for column in (*ARRIVAL, *PLACE_IN_FILES) if column in rows.columns]
+
+
 def text_columns(names: Iterable[str]) -> str:
     """A schema string that declares each of `names` as text."""
     return ", ".join(f"`{name}` string" for name in names)

@@ -28,7 +28,8 @@ def _fields(record: str) -> str:
 
 
 def _unquoted(field: str) -> str:
-    return f"""IF(startswith({field}, '"'), replace(regexp_replace({field}, r'{_ENCLOSED}', '$1'), '""', '"'), {field})"""
+    enclosed = f"regexp_replace({field}, r'{_ENCLOSED}', '$1')"
+    return f"""IF(startswith({field}, '"'), replace({enclosed}, '""', '"'), {field})"""
 
 
 def _closes_quotes(fields: str) -> str:
@@ -40,10 +41,10 @@ def _is_well_formed(fields: str) -> str:
 
 
 def read_download_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files under `path` as `file_id`, `fetched_at` (UTC) and `body`."""
+    """The files under `path` as `file_id` (the file's path), `fetched_at` (UTC) and `body`."""
     fetched_at = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
     files = spark.read.format("binaryFile").load(path)
-    return files.selectExpr("xxhash64(path) AS file_id", f"{fetched_at} AS fetched_at", "string(content) AS body")
+    return files.selectExpr("path AS file_id", f"{fetched_at} AS fetched_at", "string(content) AS body")
 
 
 def _with_headers(files: DataFrame) -> DataFrame:

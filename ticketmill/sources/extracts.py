@@ -6,27 +6,28 @@
 Every file starts with a header.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ticketmill.functions.sql import listed
 from ticketmill.schema import TICKET_FIELDS, text_columns
 from ticketmill.sources.files import Folder
+from ticketmill.sources.large_csv import records_of_lines
 
 DUMP_SCHEMA = f"row_id bigint, {text_columns(TICKET_FIELDS)}"
 EXTRACT_SCHEMA = f"row_id bigint, extract_date date, {text_columns(TICKET_FIELDS)}"
 
 # Quotes are doubled, values may span lines and nothing is trimmed, so every character survives a round trip.
 # A header or a record that doesn't fit the schema fails the read instead of shifting values between columns.
-READ_OPTIONS = {
-    "header": True,
+_RECORD_OPTIONS = {
     "escape": '"',
     # This defaults to NUL, which the reader would then drop next to a quote or a line break.
     "charToEscapeQuoteEscaping": '"',
-    "multiLine": True,
-    "enforceSchema": False,
     "mode": "FAILFAST",
 }
+READ_OPTIONS = {**_RECORD_OPTIONS, "header": True, "multiLine": True, "enforceSchema": False}
 
 # A file whose values span lines is read by a single task, hence the bound on its records.
 WRITE_OPTIONS = {
@@ -38,75 +39,89 @@ WRITE_OPTIONS = {
     "maxRecordsPerFile": 200_000,
 }
 
+# A larger file is worth a shuffle, so that many tasks can read it.
+MAX_SINGLE_TASK_BYTES = 1 << 30
+
 _DAY_PREFIX = "extract_date="
 
 
 class Landing:
-    """A landing folder whose files have `row_id`, which rises in the order of delivery, and then the 16 fields."""
+    """A landing folder. Its files have `row_id`, which rises in the order of delivery, and then the 16 fields.
 
-    # Columns that the readers add to order rows whose `extract_date` and `row_id` are equal.
-    tie_break: tuple[str, ...] = ()
-    _file_schema = DUMP_SCHEMA
+    Files that aren't `numbered` have just the 16 fields, and were delivered in the order of file name and line.
+    Their rows get a null `row_id`, and `file_id` and `record_no` in its place.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, numbered: bool = True):
         self.spark = spark
-        self._dump = f"{path}/dump"
-        self._extracts = f"{path}/extracts"
+        self.path = path
+        self.numbered = numbered
+        self._header = ["row_id", *TICKET_FIELDS] if numbered else list(TICKET_FIELDS)
+        self._file_schema = DUMP_SCHEMA if numbered else text_columns(TICKET_FIELDS)
 
     def land_dump(self, rows: DataFrame) -> None:
         """Deliver the full export."""
-        self._as_files(rows, []).write.options(**WRITE_OPTIONS).csv(self._dump)
+        rows.select(*self._header).write.options(**WRITE_OPTIONS).csv(f"{self.path}/dump")
 
     def land_extracts(self, rows: DataFrame) -> None:
         """Deliver rows to the folders of their extract dates. A large day is spread over many tasks and files."""
-        writer = self._as_files(rows, ["extract_date"]).write.mode("append").partitionBy("extract_date")
-        writer.options(**WRITE_OPTIONS).csv(self._extracts)
+        writer = rows.select("extract_date", *self._header).hint("rebalance", "extract_date").write.mode("append")
+        writer.partitionBy("extract_date").options(**WRITE_OPTIONS).csv(f"{self.path}/extracts")
 
     def extract_sizes(self) -> dict[str, int]:
         """The bytes landed for each extract date. A day's size changes when a late file joins it."""
-        folder = Folder(self.spark, self._extracts)
+        folder = Folder(self.spark, f"{self.path}/extracts")
         return {name.removeprefix(_DAY_PREFIX): folder.size_of(name) for name in folder.names(f"{_DAY_PREFIX}*")}
 
     def read_dump(self) -> DataFrame:
         """The full export. Its `extract_date` is null, which orders it before every extract."""
-        rows = self.spark.read.schema(self._file_schema).options(**READ_OPTIONS).csv(self._dump)
-        return self._with_order(rows).selectExpr("*", "CAST(NULL AS DATE) AS extract_date")
+        folder = f"{self.path}/dump"
+        rows = self._read(folder, {folder: Folder(self.spark, self.path).size_of("dump")})
+        return rows.selectExpr("*", "CAST(NULL AS DATE) AS extract_date")
 
-    def read_extracts(self, days: Iterable[str] = ("*",)) -> DataFrame:
+    def read_extracts(self, days: Iterable[str] | None = None) -> DataFrame:
         """The extracts of the given ISO dates, by default all."""
-        reader = self.spark.read.schema(f"{self._file_schema}, extract_date date").options(**READ_OPTIONS)
-        folders = [f"{self._extracts}/{_DAY_PREFIX}{day}" for day in days]
-        return self._with_order(reader.option("basePath", self._extracts).csv(folders))
+        root, sizes = f"{self.path}/extracts", self.extract_sizes()
+        folders = {f"{root}/{_DAY_PREFIX}{day}": sizes.get(day, 0) for day in (sizes if days is None else days)}
+        return self._read(root, folders, "extract_date date")
 
     def stream_extracts(self, max_batch_bytes: int | None = None) -> DataFrame:
-        """All extracts, present and future, as a stream. Batches may cut a day anywhere, so files must have `row_id`."""
-        reader = self.spark.readStream.schema(f"{DUMP_SCHEMA}, extract_date date").options(**READ_OPTIONS)
+        """All extracts, present and future, as a stream. Unnumbered rows get their `record_no` in each batch."""
+        reader = self.spark.readStream.schema(f"{self._file_schema}, extract_date date").options(**READ_OPTIONS)
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-        return reader.csv(self._extracts)
-
-    def _as_files(self, rows: DataFrame, folders: list[str]) -> DataFrame:
-        content = rows.selectExpr(*folders, "row_id", *TICKET_FIELDS)
-        return content.hint("rebalance", *folders) if folders else content
-
-    def _with_order(self, rows: DataFrame) -> DataFrame:
-        return rows
-
+        return self._with_order(reader.csv(f"{self.path}/extracts"), "_metadata.file_path AS file_id")
 
-class UnnumberedLanding(Landing):
-    """A landing folder whose files have just the 16 fields. Rows were delivered in the order of file name and line."""
+    def _read(self, root: str, folders: Mapping[str, int], *partitions: str) -> DataFrame:
+        """The files in `folders`, which come with their sizes, and the partition columns below `root`."""
+        reader = self.spark.read.schema(listed([self._file_schema, *partitions])).options(**READ_OPTIONS)
+        rows = reader.option("basePath", root).csv(list(folders)) if folders else reader.csv([])
+        # One task reads a file from start to end, so the ids rise along it. They are only compared within a file.
+        place = ("_metadata.file_path AS file_id", "monotonically_increasing_id() AS record_no")
+        if max(folders.values(), default=0) <= MAX_SINGLE_TASK_BYTES:
+            return self._with_order(rows, *place)
+        is_large = f"_metadata.file_size > {MAX_SINGLE_TASK_BYTES}"
+        reader = self.spark.read.schema(listed(["value string", *partitions])).options(basePath=root)
+        large = self._parse(records_of_lines(reader.text(list(folders), lineSep="\n").where(is_large)))
+        small = self._with_order(rows.where(f"NOT {is_large}"), *place)
+        return small.unionByName(self._with_order(large, "file_path AS file_id").select(*small.columns))
+
+    def _parse(self, records: DataFrame) -> DataFrame:
+        """Check and drop the headers, drop blank lines, and add the fields of the other records."""
+        names = F.from_csv("record", text_columns(self._header), _RECORD_OPTIONS)
+        complaint = F.concat(F.lit("unexpected CSV header in "), "file_path")
+        checked = F.assert_true(names == F.expr(f"struct({listed(map(repr, self._header))})"), complaint)
+        return (
+            records.where(F.when(F.col("record_no") == 0, checked.isNotNull()).otherwise(F.col("record") != ""))
+            .withColumn("fields", F.from_csv("record", self._file_schema, _RECORD_OPTIONS))
+            .select("*", "fields.*")
+        )
 
-    tie_break = ("file_name", "position")
-    _file_schema = text_columns(TICKET_FIELDS)
+    def _with_order(self, rows: DataFrame, *place: str) -> DataFrame:
+        return rows if self.numbered else rows.selectExpr("*", "CAST(NULL AS BIGINT) AS row_id", *place)
 
-    def _as_files(self, rows: DataFrame, folders: list[str]) -> DataFrame:
-        return rows.orderBy(*folders, "row_id").selectExpr(*folders, *TICKET_FIELDS)
 
-    def _with_order(self, rows: DataFrame) -> DataFrame:
-        # One task reads a file from start to end, so the ids rise along it. They are only compared within a file.
-        return rows.selectExpr(
-            "*",
-            "CAST(NULL AS BIGINT) AS row_id",
-            "_metadata.file_name AS file_name",
-            "monotonically_increasing_id() AS position",
-        )
+def with_record_numbers(batch: DataFrame) -> DataFrame:
+    """Complete the order of a batch of unnumbered files. Only a batch, not its stream, can number rows."""
+    unnumbered = "file_id" in batch.columns and "record_no" not in batch.columns
+    return batch.selectExpr("*", "monotonically_increasing_id() AS record_no") if unnumbered else batch

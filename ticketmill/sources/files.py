@@ -26,8 +26,8 @@ class Folder:
         matches = self._files.globStatus(self._child(pattern))
         return matches[-1].getPath().getName() if matches else None
 
-    def size_of(self, name: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
+    def size_of(self, name: str = ".") -> int:
+        """The bytes in a file, or in all files under a folder: by default this one."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
     def read_text(self, name: str) -> str:

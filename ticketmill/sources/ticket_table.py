@@ -7,27 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.operators.latest import last_per_key
 from ticketmill.schema import STORED_COLUMNS, require_columns
-from ticketmill.sources.keyed import KeyedTable
+from ticketmill.sources.current import BEFORE_ALL_EXTRACTS, CurrentRows
 from ticketmill.sources.tables import ScreenedTable
 
 # The key equality of a typical SQL store: letter case, accents and trailing spaces don't matter.
 LOOSE_COLLATION = "UNICODE_CI_AI_RTRIM"
 
-# The arrival columns of rows that were there before any delivery.
-BEFORE_ALL_EXTRACTS = ("CAST(NULL AS DATE) AS extract_date", "CAST(NULL AS BIGINT) AS row_id")
 
-
-class TicketTable(KeyedTable):
+class TicketTable(CurrentRows):
     """The 18 text columns of each ticket, plus the `extract_date`, `row_id` and `loaded_by_run` that brought it."""
 
-    def __init__(self, spark: SparkSession, path: str, collation: str | None = None):
-        super().__init__(spark, path, ["ticket_id"], collation)
-
-    @property
-    def key(self) -> str:
-        """The ticket id as this table compares it."""
-        return self.key_expressions[0]
-
     @property
     def runs(self) -> int:
         """How many ingest runs have finished."""
@@ -37,8 +26,8 @@ class TicketTable(KeyedTable):
         """The current tickets."""
         return self.read().selectExpr(*STORED_COLUMNS, *further_columns)
 
-    def seed(self, stored: DataFrame) -> Self:
-        """Create the table as a copy of tickets kept elsewhere, one row for each id. An existing table stays as it is.
+    def seed(self, stored: DataFrame, expected_bytes: int = 0) -> Self:
+        """Create the table, unless it exists, as a copy of tickets kept elsewhere with one row for each id.
 
         Of several ids that the collation takes for one, the greatest is kept.
         """
@@ -48,18 +37,18 @@ class TicketTable(KeyedTable):
         rows = stored.selectExpr(*STORED_COLUMNS)
         if self.collation:
             rows = last_per_key(rows, self.key, ["ticket_id"])
-        return self.replace(rows.selectExpr("*", *BEFORE_ALL_EXTRACTS, "0 AS loaded_by_run"))
+        return self.replace(rows.selectExpr("*", *BEFORE_ALL_EXTRACTS, "0 AS loaded_by_run"), expected_bytes)
 
     def received(self, run: int) -> ScreenedTable:
         """Every row that a load received: its cleaned extract and its quarantine."""
         return ScreenedTable(self.spark, f"{self.path}/received/run-{run:06d}")
 
-    def quarantine(self) -> DataFrame:
-        """The rows that the published loads dropped, each with its `reason` and `run`."""
-        if not self.runs:
-            raise FileNotFoundError(f"nothing has been loaded into {self.path}")
-        received = {run: self.received(run) for run in range(1, self.runs + 1)}
-        loads = (rows.quarantine().selectExpr("*", f"{run} AS run") for run, rows in received.items() if rows.exists)
+    def quarantine(self, first_run: int = 1) -> DataFrame:
+        """The rows that the published loads from `first_run` on dropped, each with its `reason` and `run`."""
+        received = {run: rows for run in range(first_run, self.runs + 1) if (rows := self.received(run)).exists}
+        if not received:
+            raise FileNotFoundError(f"nothing has been loaded into {self.path} since run {first_run}")
+        loads = (rows.quarantine().selectExpr("*", f"{run} AS run") for run, rows in received.items())
         return reduce(lambda earlier, later: earlier.unionByName(later, allowMissingColumns=True), loads)
 
 

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketmill.functions.sql import listed, named
 from ticketmill.functions.text import number
+from ticketmill.operators.lookup import Lookup
 from ticketmill.operators.ordinals import with_ordinal
 from ticketmill.schema import CLEAN
 
@@ -32,12 +34,27 @@ _FIELD_COLUMNS = [f"numbers[{position}] AS `{field}`" for position, field in enu
 
 
 def read_wine_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files under `path`, with a `line_id` that follows file name and line order."""
+    """The lines of the text files under `path`, with a `line_id` that follows file name and line order.
+
+    If a file's first line names the 12 fields in an order of its own, its lines are rearranged to the usual one.
+    """
+    place = ["file_path", "file_block_start", "position"]
     lines = spark.read.text(path).selectExpr(
-        "value AS line_text", "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS position"
+        "value", "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS position"
+    )
+    numbered, _ = with_ordinal(lines, place, "line_id")
+    expected = f"array({listed(map(repr, WINE_FIELDS))})"
+    headers = (
+        numbered.groupBy(*named(key="file_path"))
+        .agg(*named(names=r"""split(replace(min_by(value, line_id), '"', ''), ';')"""))
+        .where(f"sort_array(names) = sort_array({expected})")
+    )
+    rearranged = f"array_join(transform({expected}, name -> texts[array_position(names, name) - 1]), ';')"
+    return (
+        Lookup.of(headers)
+        .attach(numbered.selectExpr("*", "split(value, ';') AS texts"), "file_path", names="names")
+        .selectExpr("line_id", f"IF(array_size(texts) = array_size(names), {rearranged}, value) AS line_text")
     )
-    numbered, _ = with_ordinal(lines, ["file_path", "file_block_start", "position"], "line_id")
-    return numbered.select("line_id", "line_text")
 
 
 def _with_numbers(lines: DataFrame) -> DataFrame:
@@ -67,5 +84,6 @@ def screen_wine_lines(lines: DataFrame, allow_gaps: bool = False) -> DataFrame:
 def wine_samples(lines: DataFrame) -> DataFrame:
     """The lines that hold exactly 12 numbers: `line_id` and a double for each field."""
     # A generator drops the other lines; a filter would be pushed down and parse every line a second time.
-    complete = _with_numbers(lines).selectExpr("line_id", f"explode(IF({_ALL_NUMBERS}, array(numbers), NULL)) AS sample")
-    return complete.withColumnRenamed("sample", "numbers").selectExpr("line_id", *_FIELD_COLUMNS)
+    only_complete = f"explode(IF({_ALL_NUMBERS}, array(numbers), NULL)) AS sample"
+    samples = _with_numbers(lines).selectExpr("line_id", only_complete)
+    return samples.withColumnRenamed("sample", "numbers").selectExpr("line_id", *_FIELD_COLUMNS)

@@ -1,6 +1,8 @@
 """Replaying an archived table as a stream, to backfill a streaming job or rehearse its restarts."""
 
+import math
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,18 +15,21 @@ class Replay:
     """Delivers all rows of an archive, unchanged, to a landing folder in waves of consecutive days."""
 
     def __init__(self, archive: DataFrame, day: str = "extract_date", waves: int = 3):
+        """`day` is a date or timestamp column without nulls."""
         self._archive = archive
-        self._day = f"unix_date(date({day}))"
+        self._day = day
         self._waves = waves
         self._folder = scratch_folder(archive.sparkSession, "replay")
 
     def deliveries(self) -> Iterator[DataFrame]:
         """Land one wave at each step, and yield the stream of the landing folder."""
-        first, last = self._archive.selectExpr(f"nvl(min({self._day}), 0)", f"nvl(max({self._day}), 0)").first()
-        wave_of_row = f"({self._day} - ({first})) * {self._waves} DIV {last - first + 1}"
+        day_no = f"unix_date(date({self._day}))"
+        first, last = self._archive.selectExpr(f"nvl(min({day_no}), 0)", f"nvl(max({day_no}), 0)").first()
+        starts = (first + math.ceil(wave * (last - first + 1) / self._waves) for wave in range(self._waves + 1))
         landing = f"{self._folder}/landing"
-        for wave in range(self._waves):
-            self._archive.where(f"{wave_of_row} = {wave}").write.parquet(landing, mode="append")
+        for start, end in pairwise(f"date_from_unix_date({start})" for start in starts):
+            wave = self._archive.where(f"{self._day} >= {start} AND {self._day} < {end}")
+            wave.write.parquet(landing, mode="append")
             yield self._archive.sparkSession.readStream.schema(self._archive.schema).parquet(landing)
 
     def schedule(self, name: str, interval: str | None = None) -> Schedule:

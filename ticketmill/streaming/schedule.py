@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ticketmill.sources.extracts import with_record_numbers
 from ticketmill.sources.files import Folder
 
 
@@ -20,7 +21,8 @@ class Schedule:
     def writer(self, stream: DataFrame, output_mode: str = "append") -> DataStreamWriter:
         """A writer for `stream` that still needs its sink."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return stream.writeStream.outputMode(output_mode).option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
+        return writer.option("checkpointLocation", self.checkpoint)
 
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, str], None], output_mode: str = "append"
@@ -32,6 +34,6 @@ class Schedule:
 
         def handle_named(batch: DataFrame, batch_no: int) -> None:
             query = json.loads(Folder(batch.sparkSession, self.checkpoint).read_text("metadata"))
-            handle(batch, f"{query['id']}/{batch_no}")
+            handle(with_record_numbers(batch), f"{query['id']}/{batch_no}")
 
         return self.writer(stream, output_mode).foreachBatch(handle_named).start()

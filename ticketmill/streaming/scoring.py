@@ -20,19 +20,18 @@ from ticketmill.models.registry import Registered
 from ticketmill.models.requests import answer_requests
 from ticketmill.operators.examples import examples, explode_tags
 from ticketmill.operators.splits import hold_out
-from ticketmill.schema import ARRIVAL, CATEGORIES
+from ticketmill.schema import CATEGORIES, delivery_order
 from ticketmill.session import materialize, measured
-from ticketmill.sources.keyed import KeyedTable
+from ticketmill.sources.current import CurrentRows
 from ticketmill.sources.tables import Table
 from ticketmill.sources.ticket_table import TicketTable
-from ticketmill.streaming.current import new_arrivals
 from ticketmill.streaming.ingest import start_ingest
 from ticketmill.streaming.schedule import Schedule
 
 
-def prediction_table(spark: SparkSession, path: str) -> KeyedTable:
+def prediction_table(spark: SparkSession, path: str) -> CurrentRows:
     """The table that `start_ticket_scoring` keeps: one row per tag of each ticket's current row."""
-    return KeyedTable(spark, path, ["ticket_id"])
+    return CurrentRows(spark, path)
 
 
 def start_ticket_scoring(
@@ -45,10 +44,11 @@ def start_ticket_scoring(
 
     def score_batch(batch: DataFrame, _batch_name: str) -> None:
         table = prediction_table(batch.sparkSession, path)
-        table.upsert(current_model().predict(explode_tags(new_arrivals(batch, table))))
+        table.absorb(batch, lambda changed: current_model().predict(explode_tags(changed)))
 
     inputs = ("ticket_id", *CATEGORIES)
-    return schedule.for_each_batch(extracts.where(is_complete(inputs)).selectExpr(*inputs, *ARRIVAL), score_batch)
+    scorable = extracts.where(is_complete(inputs)).select(*inputs, *delivery_order(extracts))
+    return schedule.for_each_batch(scorable, score_batch)
 
 
 def start_request_scoring(
@@ -62,23 +62,32 @@ def start_request_scoring(
 
     def answer_batch(batch: DataFrame, _batch_name: str) -> None:
         table = Table(batch.sparkSession, path)
-        fresh = batch.dropDuplicates(["request_id"])
-        if table.exists:
-            watched, ids = measured(fresh, low="min(request_id)", high="max(request_id)")
-            fresh = materialize(watched)
-            answered = table.read().where("row_pos <= 0").where(F.col("request_id").between(ids()["low"], ids()["high"]))
-            fresh = fresh.join(answered, "request_id", "left_anti")
-        answers = (
-            answer_requests(fresh, latest.model)
+        table.append(
+            answer_requests(_unanswered(batch.dropDuplicates(["request_id"]), table), latest.model)
             .selectExpr("*", f"status = 'ok' AND {latest.version_no is not None} AS accepted")
             .selectExpr("*", "posexplode(IF(accepted, predictions, array(NULL))) AS (position, predicted)")
+            .selectExpr(
+                "request_id",
+                "IF(accepted, position, -1) AS row_pos",
+                "date(received_at) AS received_on",
+                "accepted",
+                "predicted",
+            )
         )
-        position = "IF(accepted, position, -1) AS row_pos"
-        table.append(answers.selectExpr("request_id", position, "date(received_at) AS received_on", "accepted", "predicted"))
 
     return schedule.for_each_batch(requests, answer_batch)
 
 
+def _unanswered(requests: DataFrame, answers: Table) -> DataFrame:
+    """The requests that have no answer yet. Parquet statistics skip the answers outside the range of their ids."""
+    if not answers.exists:
+        return requests
+    watched, ids = measured(requests, low="min(request_id)", high="max(request_id)")
+    requests = materialize(watched)
+    nearby = answers.read().where(F.col("request_id").between(ids()["low"], ids()["high"]))
+    return requests.join(nearby.where("row_pos <= 0"), "request_id", "left_anti")
+
+
 def start_error_tracking(
     extracts: DataFrame, latest: Registered[Forest], path: str, schedule: Schedule
 ) -> StreamingQuery:
@@ -102,7 +111,7 @@ def start_error_tracking(
 
 def retrain_on_table(table: TicketTable, home: ModelHome, parameters: TreeParameters = FOREST) -> None:
     """Publish a forest for the table's current load, dated by its latest extract or else today."""
-    day = date.fromisoformat(table.notes.get("last_day") or date.today().isoformat())
+    day = date.fromisoformat(table.last_day) if table.last_day else date.today()
     retrain(table, hold_out(materialize(examples(table.read()))), home, day, parameters)
 
 

@@ -11,18 +11,16 @@ from ticketmill.functions.sql import named
 from ticketmill.functions.tickets import ELAPSED_MICROS, IS_COMPLETED, is_loadable
 from ticketmill.functions.times import hours
 from ticketmill.operators.examples import HOURS, explode_tags
-from ticketmill.schema import ARRIVAL
-from ticketmill.sources.keyed import KeyedTable
+from ticketmill.schema import delivery_order
+from ticketmill.sources.current import BEFORE_ALL_EXTRACTS, CurrentRows
 from ticketmill.sources.tables import Table
-from ticketmill.sources.ticket_table import BEFORE_ALL_EXTRACTS
-from ticketmill.streaming.current import new_arrivals
 from ticketmill.streaming.schedule import Schedule
 
 
 def _contributions(tickets: DataFrame) -> DataFrame:
     """What the summary needs of each row. `micros` is null for one that doesn't count."""
     micros = f"IF({IS_COMPLETED} AND {HOURS.complete}, {ELAPSED_MICROS}, NULL)"
-    return tickets.selectExpr("ticket_id", *ARRIVAL, "type", "district", f"{micros} AS micros")
+    return tickets.selectExpr("ticket_id", *delivery_order(tickets), "type", "district", f"{micros} AS micros")
 
 
 def _signed(contributions: DataFrame, sign: int) -> DataFrame:
@@ -32,7 +30,7 @@ def _signed(contributions: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _catch_up(summary: Table, contributions: KeyedTable) -> None:
+def _catch_up(summary: Table, contributions: CurrentRows) -> None:
     """Apply whatever the summary hasn't seen of the contributions, including a batch that a stop cut short."""
     current = contributions.version.number
     if not summary.exists:
@@ -47,8 +45,8 @@ def _catch_up(summary: Table, contributions: KeyedTable) -> None:
     summary.replace(groups, contributions_version=current)
 
 
-def _tables(spark: SparkSession, path: str) -> tuple[Table, KeyedTable]:
-    return Table(spark, f"{path}/summary"), KeyedTable(spark, f"{path}/contributions", ["ticket_id"])
+def _tables(spark: SparkSession, path: str) -> tuple[Table, CurrentRows]:
+    return Table(spark, f"{path}/summary"), CurrentRows(spark, f"{path}/contributions")
 
 
 def start_resolution_summary(extracts: DataFrame, stored: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:
@@ -60,7 +58,7 @@ def start_resolution_summary(extracts: DataFrame, stored: DataFrame, path: str,
 
     def apply_batch(batch: DataFrame, _batch_name: str) -> None:
         summary, contributions = _tables(batch.sparkSession, path)
-        _catch_up(summary, contributions.upsert(new_arrivals(batch, contributions)))
+        _catch_up(summary, contributions.absorb(batch))
 
     return schedule.for_each_batch(_contributions(extracts.where(is_loadable())), apply_batch)
 
