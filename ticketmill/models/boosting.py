@@ -16,7 +16,7 @@ from ticketmill.functions.sql import double
 from ticketmill.models.mllib import leaf_share, leaves_of, with_indicator_vector
 from ticketmill.models.parameters import BOOSTING, LEARNING_RATE, Grid, TreeParameters
 from ticketmill.models.pool import MAX_BINS, NO_FOLD, Bins, Pool, pooled_mse
-from ticketmill.models.terms import Leaf, Terms
+from ticketmill.models.terms import Leaf, Terms, constant_leaf
 from ticketmill.models.tracing import fits_in_task, trace_boosting
 from ticketmill.schema import CATEGORIES, require_columns
 from ticketmill.session import materialize
@@ -43,7 +43,7 @@ class BoostedTrees:
 
 def fit_boosting(pool: Pool, parameters: TreeParameters = BOOSTING) -> BoostedTrees:
     """Boost trees on the whole pool. A feature's importance is its share of the fall in squared error."""
-    leaves = [{"tree_no": -1, "ones": [], "zeros": [], "leaf_value": pool.mean}]
+    leaves = [constant_leaf(pool.mean, tree_no=-1)]
     gains = dict.fromkeys([*pool.indicators, pool.bins.column] if pool.bins else pool.indicators, 0.0)
     for tree in boost(pool, parameters):
         leaves += tree["leaves"]

@@ -4,18 +4,18 @@ import math
 from collections.abc import Collection
 from dataclasses import dataclass, field
 
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from ticketmill.functions.sql import double
 from ticketmill.models.mllib import leaf_share, leaves_of, with_indicator_vector
 from ticketmill.models.parameters import FOREST, SEED, TreeParameters
 from ticketmill.models.pool import Pool
-from ticketmill.models.terms import Leaf, Terms
+from ticketmill.models.terms import Leaf, Terms, constant_leaf
 from ticketmill.schema import CATEGORIES, require_columns
 
 # Every task sends statistics for all nodes of all trees, so tasks grow only with the root of the pool's size.
-ROWS_IN_FIRST_TASK = 500
+ROWS_IN_FIRST_TASK = 128
 MAX_TASKS = 2_000
 
 # A smaller fall in a node's variance is rounding noise.
@@ -28,6 +28,7 @@ class Forest:
 
     input_columns: list[str]
     leaves: list[Leaf]
+    importances: dict[str, float] = field(default_factory=dict)
     _terms: Terms | None = field(default=None, init=False, repr=False, compare=False)
 
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
@@ -37,48 +38,18 @@ class Forest:
         return self._terms.leaf_mean(rows, output)
 
 
-@dataclass(frozen=True)
-class FittedForest:
-    """A forest as MLlib holds it: trees over the `used` indicators that predict the distance from `mean`.
-
-    There are no `trees` if no indicator could split the examples.
-    """
-
-    importances: dict[str, float]
-    used: list[str]
-    mean: float | None
-    trees: RandomForestRegressionModel | None
-
-    def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
-        """Add the predicted hours to rows of one tag each. Unknown categories set no indicator."""
-        require_columns(rows, CATEGORIES, "the forest's input")
-        if not self.trees:
-            return rows.selectExpr("*", f"{double(self.mean)} AS {output}")
-        scored = self.trees.transform(with_indicator_vector(rows, self.used, "_features"))
-        return scored.selectExpr("* EXCEPT (_features, _distance)", f"{double(self.mean)} + _distance AS {output}")
-
-    def for_registry(self) -> Forest:
-        """The same forest in the form in which it is published."""
-        if not self.trees:
-            return Forest(list(self.importances), [{"tree_no": 0, "ones": [], "zeros": [], "leaf_value": self.mean}])
-        leaves = [{**leaf, "leaf_value": self.mean + leaf["leaf_value"]} for leaf in leaves_of(self.trees, self.used)]
-        return Forest(list(self.importances), leaves)
-
-
 def fit_forest(
     pool: Pool, parameters: TreeParameters = FOREST, only: Collection[str] | None = None, seed: int = SEED
-) -> FittedForest:
+) -> Forest:
     """Fit a forest that may use every indicator, or `only` some, at every split.
 
     Bootstrap samples draw pool rows, that is, all examples of one fold with equal inputs at a time.
     """
     importances = {name: 0.0 for name in pool.indicators if only is None or name in only}
-    used = [name for name in pool.splittable(parameters.min_leaf) if name in importances]
-    if not used:
-        return FittedForest(importances, used, pool.mean, None)
+    usable = [name for name in pool.splittable(parameters.min_leaf) if name in importances]
+    if not usable:
+        return Forest(list(importances), [constant_leaf(pool.mean)], importances)
     learner = RandomForestRegressor(
-        featuresCol="_features",
-        predictionCol="_distance",
         weightCol="n",
         numTrees=parameters.n_trees,
         maxDepth=parameters.max_depth,
@@ -87,9 +58,10 @@ def fit_forest(
         featureSubsetStrategy="all",
         seed=seed,
     )
-    trees = learner.fit(with_indicator_vector(_in_fixed_layout(pool), used, "_features"))
-    importances.update(zip(used, trees.featureImportances.toArray().tolist()))
-    return FittedForest(importances, used, pool.mean, trees)
+    model = learner.fit(with_indicator_vector(_in_fixed_layout(pool), usable))
+    importances.update(zip(usable, model.featureImportances.toArray().tolist()))
+    leaves = [{**leaf, "leaf_value": pool.mean + leaf["leaf_value"]} for leaf in leaves_of(model, usable)]
+    return Forest(list(importances), leaves, importances)
 
 
 def _in_fixed_layout(pool: Pool) -> DataFrame:

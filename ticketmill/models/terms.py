@@ -27,6 +27,11 @@ Leaf = Mapping[str, Any]
 _CONSTANT_KEY = "0L"
 
 
+def constant_leaf(value: float | None, tree_no: int = 0) -> Leaf:
+    """The only leaf of a tree without splits, which every row matches."""
+    return {"tree_no": tree_no, "ones": [], "zeros": [], "leaf_value": value}
+
+
 def leaf_terms(leaves: DataFrame, columns: Sequence[str] = CATEGORIES, by: Sequence[str] = ()) -> DataFrame:
     """The terms of the ensembles that `by` tells apart.
 

@@ -164,7 +164,7 @@ def publish_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: fit_forest(pool, replace(FOREST, max_depth=2)), lambda: fit_forest(pool, FOREST)
     )
     for forest in (shallow, deep):
-        registry.publish(FOREST_NAME, forest.for_registry(), date.today())
+        registry.publish(FOREST_NAME, forest, date.today())
     reloaded = latest_forest(registry.versions())
     rows = reloaded.stamp(new_ticket_tags(spark, data_dir))
     return reloaded.model.predict(deep.predict(rows, "predicted_before"))
