@@ -12,7 +12,8 @@ from ticketmill.schema import COMPLETED, TICKET_FIELDS
 from ticketmill.sources.wine import WINE_FIELDS
 
 TEXTS = [
-    *('say "hi", twice', '"', '""', '"quoted"', '","', "a\nb", "a\r\nb", "a\rb", "\n", "\r", "end\r\n", "\\", '\\"', "a\\"),
+    *('say "hi", twice', '"', '""', '"quoted"', '","', "a\nb", "a\r\nb", "a\rb", "\n", "\r", "end\r\n"),
+    *("\\", '\\"', "a\\"),
     *(" ", "  padded  ", "\ttab", "Na", "N/A ", "#note", "it's", "ถนนพัง 😢", "﻿mark", "a b", "a\x85b", "${x}"),
 ]
 GAPS = [None, "", "N/A", "null", "#N/A N/A"]
@@ -24,7 +25,10 @@ TIMES = [
     *("2024-05-01", " 2024-05-01 10:00:00", "2024-05-01 10:00:00\n", "2024-05-01 10:00:00+0700", "pending"),
     *("2024-05-01 10:00:00+07:60", "2024-05-01 10:00:00+99"),
 ]
-NUMBERS = ["2.0", "2.5", "-1", "+3", "1e1", "1e999", " 4 ", "5.", ".5", "๕", "1d", "0x1", "Infinity", "3000000000", "7\n"]
+NUMBERS = [
+    *("2.0", "2.5", "-1", "+3", "1e1", "1e999"),
+    *(" 4 ", "5.", ".5", "๕", "1d", "0x1", "Infinity", "3000000000", "7\n"),
+]
 TYPES = [
     *("{}", "{{road,road,}}", "road", "{road} ", "{ road ,\tlight }", "{　tree\x1f, ,,}", "{NA}", "{Road}"),
     *("{ｗifi,🚧}", "{café,café}", "{​road}", "{it's}", "{a\\b}", "{two words\n}"),
@@ -111,7 +115,8 @@ def _wine_lines(draw):
         return [*features, round(0.9 * features[3] - 0.4 * features[6] + draw.gauss(0, 1))]
 
     lines = [";".join(map(str, sample())) for _ in range(83)]
-    with_gaps = [";".join([str(odd), *map(str, sample()[1:])]) for odd in ("", "NA", "NaN", "9,5", " 9", "1e999", "2E-1")]
+    odd_fields = ("", "NA", "NaN", "9,5", " 9", "1e999", "2E-1")
+    with_gaps = [";".join([odd, *map(str, sample()[1:])]) for odd in odd_fields]
     headers = [";".join(WINE_FIELDS), ";".join(f'"{field}"' for field in WINE_FIELDS), "alcohol"]
     return [*headers, *lines, *lines[:3], *with_gaps, None, "", "1;2;3", f"{lines[0]};", ";" * 11]
 
@@ -124,9 +129,15 @@ REQUEST_BODIES = [
     '{"columns": [], "data": [[]]}',
     '{"columns": ["A", "b c", "x"], "data": [[1, 2, 3]]}',
     '{"columns": ["a", "x", "x"], "data": [[1, 2, 3]]}',
-    *(f'{{"columns": ["a", "b c"], "data": [[1, {odd}]]}}' for odd in ("null", '"2"', '"NaN"', "NaN", "1e999", "true", "[2]")),
+    *(
+        f'{{"columns": ["a", "b c"], "data": [[1, {odd}]]}}'
+        for odd in ("null", '"2"', '"NaN"', "NaN", "1e999", "true", "[2]")
+    ),
     *(f'{{"columns": ["a", "b c", {odd}], "data": [[1, 2, 3]]}}' for odd in ("null", "7", "true", "{}", '["x"]')),
-    *(f'{{"columns": ["a", "b c"], "data": {odd}}}' for odd in ("[[1]]", "[[1, 2, 3]]", "[null]", "[1, 2]", "null", '""')),
+    *(
+        f'{{"columns": ["a", "b c"], "data": {odd}}}'
+        for odd in ("[[1]]", "[[1, 2, 3]]", "[null]", "[1, 2]", "null", '""')
+    ),
     *('{"columns": ["a", "b c"], "data": [[1, 2]]} x', '[{"columns": ["a", "b c"], "data": [[1, 2]]}]'),
     *('{"columns": ["a", "b c"], "data": [[1, 2]]', '{"columns": "a", "data": []}', '{"data": []}', "{}", "", None),
 ]
@@ -164,7 +175,7 @@ def _models():
 
 def _runs(draw):
     started = {"model_name": "resolution_forest", "started_at": datetime(2024, 3, 1, 23, 59), "max_depth": 3}
-    places = [(1, 0), (1, 2), (1, 1), (1, 1), (2, 0), (2, 1), (3, 0), (3, None), (None, None), (None, None), (None, None)]
+    places = [(1, 0), (1, 2), (1, 1), (1, 1), (2, 0), (2, 1), (3, 0), (3, None), *[(None, None)] * 3]
     runs = [
         {"run_id": run_id, "search_id": search_id, "candidate_no": candidate_no, **started}
         for run_id, (search_id, candidate_no) in enumerate(places)

@@ -1,5 +1,6 @@
 """Building small tables, and comparing results."""
 
+import csv
 import math
 from datetime import UTC, date, datetime
 
@@ -73,6 +74,13 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_csv(path, rows, header=TICKET_FIELDS, encoding="utf-8", **dialect):
+    """Write a CSV file as another program would, ending in a blank line."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding=encoding) as file:
+        csv.writer(file, **dialect).writerows([header, *([row[name] for name in header] for row in rows), []])
+
+
 def records(result):
     """The rows of a DataFrame or an Arrow table as dicts, with instants as zoneless UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -1,6 +1,5 @@
 """The commands, chained from landed files to predictions as a scheduler would chain them."""
 
-import csv
 import json
 import shlex
 import uuid
@@ -8,9 +7,8 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import column_by_key, delivered, frame, ticket
+from tests.support import column_by_key, delivered, frame, ticket, write_csv
 from ticketmill.cli import COMMANDS, main
-from ticketmill.schema import TICKET_FIELDS
 from ticketmill.sources.extracts import Landing
 from ticketmill.sources.tables import CsvTable, Table
 from ticketmill.sources.ticket_table import read_tickets
@@ -38,12 +36,6 @@ def landed(spark, tmp_path):
     landing.land_extracts(frame(spark, "ticket_deltas", [delivered(1, 2, "T0", star="1"), delivered(2, 2, "new")]))
 
 
-def write_csv(path, *tickets):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    with path.open("w", newline="", encoding="utf-8") as file:
-        csv.writer(file).writerows([TICKET_FIELDS, *(row.values() for row in tickets)])
-
-
 @pytest.mark.parametrize("name", COMMANDS)
 def test_every_command_has_help(name, capsys):
     with pytest.raises(SystemExit, match="0"):
@@ -52,10 +44,10 @@ def test_every_command_has_help(name, capsys):
 
 
 def test_plain_files_are_loaded_in_the_order_of_name_and_line(spark, run, tmp_path):
-    write_csv(tmp_path / "landing/dump/2.csv", ticket(star="2"), ticket(star="3"))
-    write_csv(tmp_path / "landing/dump/1.csv", *[ticket(star="1")] * 5, ticket("B"))
-    write_csv(tmp_path / "landing/extracts/extract_date=2024-05-02/a.csv", ticket("B", star="4"))
-    write_csv(tmp_path / "downloads/a.csv", ticket("C"))
+    write_csv(tmp_path / "landing/dump/2.csv", [ticket(star="2"), ticket(star="3")])
+    write_csv(tmp_path / "landing/dump/1.csv", [*[ticket(star="1")] * 5, ticket("B")])
+    write_csv(tmp_path / "landing/extracts/extract_date=2024-05-02/a.csv", [ticket("B", star="4")])
+    write_csv(tmp_path / "downloads/a.csv", [ticket("C")])
     for _ in range(2):
         run("load --landing @landing --unnumbered --table @tickets")
     run("load-downloads --files @downloads --table @tickets")
@@ -116,9 +108,10 @@ def test_from_sample_files_to_answered_requests(spark, run, count, tmp_path):
     request = {"request_id": 1, "received_at": datetime(2024, 5, 1), "body": body}
     frame(spark, "score_requests", [request]).write.parquet(str(tmp_path / "requests"))
     run("train-wine --files @samples.csv --models @models --alpha 0.1")
+    run("tune-wine --files @samples.csv --models @models")
     run("score-requests --requests @requests --registry @models/registry --output @answers")
     run("stream-requests --requests @requests --registry @models/registry --output @streamed --checkpoint @progress")
-    assert count("answers") == count("streamed") == 2
+    assert count("answers") == count("streamed") == count("models/registry") == 2
 
 
 def test_feed_export_and_named_query(run, count, tmp_path, awkward_dir):

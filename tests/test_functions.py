@@ -1,9 +1,11 @@
 """The row-level rules, on worked examples."""
 
+import math
 import sys
 
 import pytest
 
+from ticketmill.functions.metrics import repeatable_sum
 from ticketmill.functions.text import is_missing, number, piece, tags, whole_number
 from ticketmill.functions.times import hours, instant, micros_between, utc_date_text, whole_days
 from ticketmill.session import local_frame
@@ -23,7 +25,8 @@ def test_missing_tokens_are_not_trimmed(check):
 
 
 def test_numbers(check):
-    check(number("x"), {"5": 5, "-0.5": -0.5, "+1E3": 1000, **dict.fromkeys(["5.", " 5", "5\n", "1e999", "1f", "๕", None])})
+    check(number("x"), {"5": 5, "-0.5": -0.5, "+1E3": 1000})
+    check(number("x"), dict.fromkeys(["5.", " 5", "5\n", "1e999", "1f", "๕", None]))
 
 
 def test_whole_numbers(check):
@@ -44,8 +47,8 @@ def test_pieces_are_untrimmed_and_null_when_empty(check):
 
 
 def test_dates_are_in_utc(check):
-    expected = {"2024-04-24 03:00:00+07": "2024-04-23", "2024-04-24 00:00:00": "2024-04-24", "2023-02-29 00:00:00": None}
-    check(utc_date_text(instant("x")), expected | {"1969-12-31T23:59:59.9Z": "1969-12-31"})
+    expected = {"2024-04-24 03:00:00+07": "2024-04-23", "2024-04-24 00:00:00": "2024-04-24"}
+    check(utc_date_text(instant("x")), expected | {"2023-02-29 00:00:00": None, "1969-12-31T23:59:59.9Z": "1969-12-31"})
 
 
 def test_durations_round_down_to_days(check):
@@ -54,3 +57,9 @@ def test_durations_round_down_to_days(check):
         f"struct({hours(elapsed)}, {whole_days(elapsed)})",
         {"2024-05-01 04:30:00": (1.5, 0), "2024-05-03T02:00:00Z": (47, 1), "2024-05-01 02:30:00+00": (-0.5, -1)},
     )
+
+
+def test_a_repeatable_sum_is_the_same_in_any_order(spark):
+    rows = spark.range(20_000).selectExpr("exp(id % 13) * sin(id) AS x")
+    sums = {rows.repartition(parts).selectExpr(repeatable_sum("x")).first()[0] for parts in (1, 3, 7)}
+    assert list(sums) == [pytest.approx(math.fsum(row.x for row in rows.collect()), abs=1e-8)]

@@ -17,7 +17,8 @@ from ticketmill.schema import CATEGORIES, TICKET_FIELDS
 from ticketmill.sources.wine import WINE_FEATURES, WINE_FIELDS
 
 HOUR_EXAMPLES = f"SELECT ticket_id, type_pos, type, district, province, duration FROM {sql.HOUR_EXAMPLES}"
-DAY_EXAMPLES = f"SELECT row_id, type_pos, ticket_id, type, district, province, count_reopen, duration FROM {sql.DAY_EXAMPLES}"
+DAY_EXAMPLES = f"""
+    SELECT row_id, type_pos, ticket_id, type, district, province, count_reopen, duration FROM {sql.DAY_EXAMPLES}"""
 
 
 def values(rows, name):
@@ -46,7 +47,8 @@ def assert_split_by_ticket(rows):
 
 def assert_good_predictions(rows, column="predicted", inputs=CATEGORIES):
     labels, test = values(side(rows, "train"), "duration"), side(rows, "test")
-    error, baseline = (np.mean((values(test, "duration") - guess) ** 2) for guess in (values(test, column), labels.mean()))
+    actual = values(test, "duration")
+    error, baseline = (np.mean((actual - guess) ** 2) for guess in (values(test, column), labels.mean()))
     assert error < 0.9 * baseline
     assert labels.min() <= values(rows, column).min() and values(rows, column).max() <= labels.max()
     combinations = {tuple(row[name] for name in (*inputs, column)) for row in rows}
@@ -73,7 +75,8 @@ def test_forest_training(spark, sample_dir):
 
 def test_boosting_training(spark, sample_dir):
     tickets = len(set(values(run_sql(sample_dir, DAY_EXAMPLES), "ticket_id")))
-    best = winner_of(records(training.train_resolution_boosting(spark, sample_dir)), tickets, ["mse", "r2", "baseline_mse"])
+    rows = records(training.train_resolution_boosting(spark, sample_dir))
+    best = winner_of(rows, tickets, ["mse", "r2", "baseline_mse"])
     assert best["mse"] < 0.9 * best["baseline_mse"]
 
 
@@ -239,7 +242,8 @@ def test_backtest(spark, sample_dir):
     past, later = run_sql(sample_dir, HOUR_EXAMPLES), run_sql(sample_dir, f"FROM {sql.per_tag(sql.resolved(added))}")
     names, x = brute_force.one_hot(past)
     intercept, weights = brute_force.elastic_net(x, values(past, "duration"))
-    guesses = {"mean": values(past, "duration").mean(), "elastic_net": intercept + brute_force.one_hot(later, names)[1] @ weights}
+    _, later_x = brute_force.one_hot(later, names)
+    guesses = {"mean": values(past, "duration").mean(), "elastic_net": intercept + later_x @ weights}
 
     rows = {row["model_family"]: row for row in records(training.backtest_model_families(spark, sample_dir))}
 

@@ -19,7 +19,7 @@ from ticketmill.models.mllib import leaves_of, with_indicator_vector
 from ticketmill.models.parameters import Grid, TreeParameters
 from ticketmill.models.pool import MAX_BINS, TICKET_FOLD, Bins, Pool
 from ticketmill.models.registry import Registry, latest_forest, latest_linear
-from ticketmill.models.runs import evaluate_runs
+from ticketmill.models.runs import PARAMETERS, evaluate_runs
 from ticketmill.models.search import Search, search_boosting, search_forest
 from ticketmill.models.selection import important_features
 from ticketmill.models.terms import Terms
@@ -27,6 +27,7 @@ from ticketmill.session import local_frame
 from ticketmill.sources.dataset import read_table
 from ticketmill.sources.extracts import Landing
 from ticketmill.sources.files import Folder
+from ticketmill.sources.tables import Table
 from ticketmill.sources.ticket_table import TicketTable
 
 DAY = date(2024, 7, 1)
@@ -96,7 +97,8 @@ def test_boosting_on_the_pool_equals_boosting_on_the_examples(examples):
     x = np.column_stack([brute_force.one_hot(EXAMPLES)[1], [row["count_reopen"] for row in EXAMPLES]])
     assert predictions(model.predict(examples)) == pytest.approx(brute_force.boosting(x, LABELS, 3, 5, 4), abs=1e-8)
     assert sum(model.importances.values()) == pytest.approx(1)
-    assert set(sorted(model.importances, key=model.importances.get)[-3:]) == {"type_flood", "count_reopen", "district_South"}
+    most_important = sorted(model.importances, key=model.importances.get)[-3:]
+    assert set(most_important) == {"type_flood", "count_reopen", "district_South"}
 
 
 @pytest.mark.usefixtures("either_learner")
@@ -109,7 +111,8 @@ def test_cross_validated_boosting_error_is_that_of_separate_fits(examples):
         .first()[0]
         for fold in range(5)
     ]
-    assert search_boosting(Pool.of(examples), Grid.only(parameters)).cv_mse == {parameters: pytest.approx(np.mean(errors))}
+    search = search_boosting(Pool.of(examples), Grid.only(parameters))
+    assert search.cv_mse == {parameters: pytest.approx(np.mean(errors))}
 
 
 def test_both_forest_searches_agree(examples, monkeypatch):
@@ -121,8 +124,15 @@ def test_both_forest_searches_agree(examples, monkeypatch):
     assert in_tasks.cv_mse == pytest.approx(with_mllib.cv_mse, rel=0.03)
 
 
+@pytest.mark.parametrize("search", [search_forest, search_boosting])
+def test_a_candidates_error_does_not_depend_on_the_rest_of_the_grid(examples, search):
+    pool, candidate = Pool.of(examples), TreeParameters(2, 5, 3)
+    together = search(pool, Grid(max_depth=(2, 4), min_leaf=(1, 5), n_trees=(3, 8)))
+    assert together.cv_mse[candidate] == pytest.approx(search(pool, Grid.only(candidate)).cv_mse[candidate], rel=1e-12)
+
+
 def test_smaller_parameters_win_a_tie():
-    candidates = [TreeParameters(3, 2, 100), TreeParameters(2, 5, 200), TreeParameters(2, 10, 100), TreeParameters(2, 2, 100)]
+    candidates = [TreeParameters(*values) for values in [(3, 2, 100), (2, 5, 200), (2, 10, 100), (2, 2, 100)]]
     assert Search(dict(zip(candidates, [1.0, 1.0, 1.0, 1.5]))).best == TreeParameters(2, 5, 200)
 
 
@@ -181,6 +191,9 @@ def test_forest_training_records_one_run_and_publishes_one_version(spark, awkwar
     report = train_forest(stored, home, DAY, Grid.only(SMALL))
     (run,) = home.runs.read().collect()
     assert (run.run_name, run.parameters["max_depth"]) == ("resolution_forest-2024-07-01", "3")
+    assert set(run.parameters) < set(PARAMETERS)
+    selected = Table(spark, f"{tmp_path}/importances/resolution_forest").read().where("selected")
+    assert {row.feature_name for row in selected.collect()} == set(report.important_features)
     assert run.metrics == report.metrics and report.metrics["train_neg_mse"] < 0
     published = latest_forest(home.registry.versions())
     assert published.version_no == 1 and set() < set(report.important_features) <= set(published.model.input_columns)

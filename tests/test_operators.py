@@ -12,7 +12,7 @@ from ticketmill.operators import lookup, splits
 from ticketmill.operators.cleaning import with_coordinates
 from ticketmill.operators.encoding import Scaler, encode, learn_vocabulary
 from ticketmill.operators.examples import examples
-from ticketmill.operators.ordinals import with_contiguous_folds, with_ordinal, with_predecessor
+from ticketmill.operators.ordinals import first_rows, with_contiguous_folds, with_ordinal, with_predecessor
 from ticketmill.operators.profiling import estimate_distinct
 from ticketmill.operators.quantiles import describe_exactly
 from ticketmill.operators.splits import hold_out, with_validation_batches
@@ -38,6 +38,13 @@ def test_contiguous_folds_put_the_larger_ones_first(spark, size, expected):
     assert [folds[key] for key in range(size)] == [fold for fold, count in enumerate(expected) for _ in range(count)]
 
 
+@pytest.mark.parametrize("size, count", [(20_000, 40), (45, 40), (3, 40), (0, 40), (9, 0)])
+def test_first_rows_are_exact_when_a_third_share_the_first_value(spark, size, count):
+    rows = spark.range(size).selectExpr("id", "IF(id % 3 = 1, -7, id % 101) AS time")
+    first, total = first_rows(rows, ["time", "-id"], count)
+    assert (first.collect(), total) == (sorted(rows.collect(), key=lambda row: (row.time, -row.id))[:count], size)
+
+
 def test_predecessors_cross_partition_boundaries(spark):
     rows = spark.range(900).selectExpr("id", "IF(id % 3 > 0, 0, id % 7) AS key")
     expected = rows.selectExpr("id", "lag(id) OVER (PARTITION BY key ORDER BY id) AS before").dropna()
@@ -93,7 +100,8 @@ def test_a_lookup_beyond_the_size_bound_is_salted_and_gives_the_same_rows(spark,
     assert "Broadcast" not in plan_of(joined)
     assert column_by_key(joined, "found", "id") == {key: key % 4 if key % 4 < 3 else None for key in range(99)}
 
-    assert_same_rows(scoring.score_open_tickets(spark, awkward_dir), run_sql(awkward_dir, scoring_sql.SCORE_OPEN_TICKETS))
+    expected = run_sql(awkward_dir, scoring_sql.SCORE_OPEN_TICKETS)
+    assert_same_rows(scoring.score_open_tickets(spark, awkward_dir), expected)
     expected = run_sql(awkward_dir, scoring_sql.COMPARE_MODEL_VERSIONS)
     assert_same_rows(scoring.compare_model_versions(spark, awkward_dir), expected)
 
@@ -103,7 +111,8 @@ def test_every_example_carries_its_own_tickets_duration(spark):
         ticket("A", type="{x,y}", last_activity="2024-05-01 10:00:00"),
         ticket("B", type="{z}", last_activity="2024-05-01 20:00:00"),
     ]
-    assert column_by_key(examples(frame(spark, "ticket_store", stored)), "duration", "type") == {"x": 10, "y": 10, "z": 20}
+    durations = column_by_key(examples(frame(spark, "ticket_store", stored)), "duration", "type")
+    assert durations == {"x": 10, "y": 10, "z": 20}
 
 
 def test_encoding_orders_by_code_point_and_ignores_unknown_values(spark):
@@ -121,7 +130,8 @@ def test_a_constant_column_scales_to_zero(spark):
 def test_distinct_estimates_are_close_and_ignore_repeats_and_order(spark):
     rows = spark.range(0, 200_000, numPartitions=1).selectExpr("string(id) AS many", "string(id % 20000) AS some")
     estimates = column_by_key(estimate_distinct(rows, rows.columns), "approx_distinct", "column_name")
-    assert math.isclose(estimates["many"], 200_000, rel_tol=0.03) and math.isclose(estimates["some"], 20_000, rel_tol=0.03)
+    assert math.isclose(estimates["many"], 200_000, rel_tol=0.03)
+    assert math.isclose(estimates["some"], 20_000, rel_tol=0.03)
     repeated = estimate_distinct(rows.union(rows).repartition(5), rows.columns)
     assert column_by_key(repeated, "approx_distinct", "column_name") == estimates
 

@@ -39,8 +39,9 @@ def judge(body, model):
     (columns, data), signature = parsed, model["input_columns"]
     lacking = sorted(set(signature) - set(columns))
     status = "duplicate_column" if len(set(columns)) < len(columns) else "missing_column" if lacking else "ok"
+    terms = list(zip(signature, model["weights"]))
     predictions = [
-        model["intercept"] + sum(weight * line[columns.index(name)] for name, weight in zip(signature, model["weights"]))
+        model["intercept"] + sum(weight * line[columns.index(name)] for name, weight in terms)
         for line in data
         if status == "ok"
     ]
@@ -57,13 +58,19 @@ def judged_requests(data_dir):
 
 
 def test_signature_check(spark, data_dir):
-    expected = [{"request_id": request["request_id"], **verdict} for request, _, verdict, _ in judged_requests(data_dir)]
+    judged = judged_requests(data_dir)
+    expected = [{"request_id": request["request_id"], **verdict} for request, _, verdict, _ in judged]
     assert_same_rows(check_request_signatures(spark, data_dir), expected)
 
 
 def test_batch_answers(spark, data_dir):
     expected = [
-        {"request_id": request["request_id"], "row_pos": position, "version_no": model["version_no"], "predicted": value}
+        {
+            "request_id": request["request_id"],
+            "row_pos": position,
+            "version_no": model["version_no"],
+            "predicted": value,
+        }
         for request, model, _, predictions in judged_requests(data_dir)
         for position, value in enumerate(predictions)
     ]
@@ -98,6 +105,7 @@ def test_rejected_requests_are_quarantined_once_with_their_reason(spark, awkward
 
 @pytest.mark.parametrize("intercept, weights", [(None, [1.0, 1.0]), (1.0, [1.0, None]), (1.0, [1.0]), (1.0, [])])
 def test_a_model_that_lacks_a_coefficient_predicts_null(spark, intercept, weights):
-    request = {"request_id": 1, "received_at": datetime(2024, 5, 1), "body": '{"columns": ["a", "b"], "data": [[1, 2]]}'}
-    (answer,) = records(answer_requests(frame(spark, "score_requests", [request]), LinearModel(["a", "b"], intercept, weights)))
+    body = '{"columns": ["a", "b"], "data": [[1, 2]]}'
+    requests = frame(spark, "score_requests", [{"request_id": 1, "received_at": datetime(2024, 5, 1), "body": body}])
+    (answer,) = records(answer_requests(requests, LinearModel(["a", "b"], intercept, weights)))
     assert (answer["status"], answer["predictions"]) == ("ok", [None])

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import column_by_key, delivered, frame, ticket
+from tests.support import column_by_key, delivered, frame, ticket, write_csv
 from ticketmill.jobs.training import ModelHome
 from ticketmill.models.forest import Forest
 from ticketmill.models.linear import LinearModel
@@ -71,6 +71,19 @@ def test_ingest_with_a_new_checkpoint_skips_nothing(spark, rehearsal):
     assert set(column_by_key(TicketTable(spark, rehearsal.output).tickets(), "star")) == {"A", "B"}
 
 
+def test_unnumbered_files_are_streamed_in_the_order_of_day_name_and_line(spark, rehearsal):
+    landing, scores = rehearsal.folder / "plain", str(rehearsal.folder / "scores")
+    write_csv(landing / "extracts/extract_date=2024-05-02/b.csv", [ticket(type="{b}"), ticket(type="{last}")])
+    write_csv(landing / "extracts/extract_date=2024-05-02/a.csv", [ticket(type="{a}")] * 9)
+    for late in (ticket("B", type="{new}"), ticket(type="{old}")):
+        write_csv(landing / f"extracts/extract_date=2024-05-01/{late['ticket_id']}.csv", [late])
+        stream = Landing(spark, str(landing), numbered=False).stream_extracts()
+        rehearsal.run(lambda schedule: ingest.start_ingest(stream, rehearsal.output, schedule))
+        rehearsal.run(lambda schedule: scoring.start_ticket_scoring(stream, lambda: always(1.0), scores, schedule), "s")
+    assert column_by_key(TicketTable(spark, rehearsal.output).tickets(), "type") == {"A": "{last}", "B": "{new}"}
+    assert column_by_key(scoring.prediction_table(spark, scores).read(), "type") == {"A": "last", "B": "new"}
+
+
 def test_cleaning(spark, rehearsal):
     def start(stream, schedule):
         return ingest.start_cleaning(stream, rehearsal.output, schedule)

@@ -54,12 +54,13 @@ OPTIONS = {
     "l1-ratio": {"type": float, "default": Penalty.l1_ratio, "help": "share of the penalty that is L1"},
     "checkpoint": {"required": True, "help": "shared folder in which the stream keeps its progress"},
     "interval": {"help": 'keep running, e.g. "5 minutes" (default: stop when caught up)'},
+    "batch-bytes": {"type": int, "help": "cut a backlog of extracts into batches of about this size"},
     "name": {"required": True, "choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"required": True, "help": "folder that holds each input table as <name>.parquet"},
 }
 LANDING = ("landing", "unnumbered")
 LOADING = ("table", "loose-keys", "required", "newest-activity-wins")
-STREAMING = ("checkpoint", "interval")
+STREAMING = ("checkpoint", "interval", "batch-bytes")
 
 Handler = Callable[[SparkSession, Namespace], None]
 COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
@@ -92,7 +93,7 @@ def _database(spark: SparkSession, args: Namespace) -> TicketDatabase:
 
 
 def _extract_stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    return _landing(spark, args).stream_extracts()
+    return _landing(spark, args).stream_extracts(args.batch_bytes)
 
 
 def _schedule(args: Namespace) -> Schedule:
@@ -251,7 +252,8 @@ def daily_cycle(spark: SparkSession, args: Namespace) -> None:
 def stream_load(spark: SparkSession, args: Namespace) -> None:
     """Upsert extracts into the ticket table as they land, after the full export if there is no table yet."""
     ingest.load_dump(_table(spark, args), _landing(spark, args), _rules(args))
-    stream_ingest.start_ingest(_extract_stream(spark, args), args.table, _schedule(args), _rules(args)).awaitTermination()
+    extracts = _extract_stream(spark, args)
+    stream_ingest.start_ingest(extracts, args.table, _schedule(args), _rules(args)).awaitTermination()
 
 
 @command(*LANDING, "output", *STREAMING)
@@ -278,7 +280,7 @@ def stream_score(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
-@command("requests", "registry", "model-name", "output", *STREAMING)
+@command("requests", "registry", "model-name", "output", "checkpoint", "interval")
 def stream_requests(spark: SparkSession, args: Namespace) -> None:
     """Answer JSON requests once each as they are logged."""
     requests = spark.readStream.schema(SCHEMAS["score_requests"]).parquet(args.requests)
@@ -290,7 +292,8 @@ def stream_requests(spark: SparkSession, args: Namespace) -> None:
 def stream_errors(spark: SparkSession, args: Namespace) -> None:
     """Track the latest forest's error by day of completion."""
     latest = latest_forest(read_versions(spark, args.registry), args.model_name or FOREST_NAME)
-    stream_scoring.start_error_tracking(_extract_stream(spark, args), latest, args.output, _schedule(args)).awaitTermination()
+    extracts = _extract_stream(spark, args)
+    stream_scoring.start_error_tracking(extracts, latest, args.output, _schedule(args)).awaitTermination()
 
 
 @command(*LANDING, "table", "models", *STREAMING)

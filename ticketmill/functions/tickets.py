@@ -4,6 +4,7 @@ Each rule is repeated for 16 fields within one generated method, and the JVM onl
 8,000 bytes. So the checks are kept as short as they can be; `tests/test_plans.py` watches the limit.
 """
 
+from collections import defaultdict
 from collections.abc import Collection
 
 from ticketmill.functions.sql import any_of, listed
@@ -21,18 +22,28 @@ ELAPSED_MICROS = micros_between(OPENED_AT, ACTIVITY_AT)
 FINGERPRINT = f"xxhash64({listed(TICKET_FIELDS)})"
 FIELD_FINGERPRINTS = f"array({listed(f'xxhash64({field})' for field in TICKET_FIELDS)})"
 
-# True if no field has more code points than its stored column holds. Never null.
-FITS_WIDTHS = f"(greatest(0, {listed(f'length({field}) - {WIDTHS[field]}' for field in TICKET_FIELDS)}) = 0)"
-
 
 def is_complete(fields: Collection[str] = TICKET_FIELDS) -> str:
     """True if none of the fields is missing."""
     return f"(NOT {any_of(map(is_missing, fields))})"
 
 
+def fits_widths() -> str:
+    """True if no field has more code points than its stored column holds. Never null."""
+    return f"(({_exceeds_width('octet_length')} AND {_exceeds_width('length')}) IS NOT TRUE)"
+
+
+def _exceeds_width(measure: str) -> str:
+    """Counting code points reads a whole text, so callers first ask for the bytes, which rule out most rows."""
+    sizes = defaultdict(list)
+    for field in TICKET_FIELDS:
+        sizes[WIDTHS[field]].append(f"{measure}({field})")
+    return any_of(f"greatest(0, {listed(sizes[width])}) > {width}" for width in sizes)
+
+
 def is_loadable() -> str:
     """True if no field is missing or too wide."""
-    return f"({is_complete()} AND {FITS_WIDTHS})"
+    return f"({is_complete()} AND {fits_widths()})"
 
 
 def first_missing(fields: Collection[str] = TICKET_FIELDS) -> str:
@@ -44,4 +55,4 @@ def first_missing(fields: Collection[str] = TICKET_FIELDS) -> str:
 def first_too_wide() -> str:
     """The name of the first field that is too wide; null if none is."""
     cases = (f"WHEN length({field}) > {WIDTHS[field]} THEN '{field}'" for field in TICKET_FIELDS)
-    return f"CASE {' '.join(cases)} END"
+    return f"IF({_exceeds_width('octet_length')}, CASE {' '.join(cases)} END, NULL)"

@@ -30,7 +30,9 @@ def errors_by_version(examples: DataFrame, versions: DataFrame) -> DataFrame:
     return (
         versions.select("version_no", latest.alias("latest"))
         .join(metrics, "version_no", "left")
-        .selectExpr("version_no", "version_no = latest AS is_latest", "nvl(n, 0) AS n_examples", "mse", "rmse", "mae", "r2")
+        .selectExpr(
+            "version_no", "version_no = latest AS is_latest", "nvl(n, 0) AS n_examples", "mse", "rmse", "mae", "r2"
+        )
     )
 
 

@@ -54,7 +54,8 @@ def _latest(versions: DataFrame, name: str, *columns: str) -> dict:
 def latest_forest(versions: DataFrame, name: str = FOREST_NAME) -> Registered[Forest]:
     """The highest version of a forest."""
     row = _latest(versions, name, "leaves")
-    return Registered(row["version_no"], Forest(row["input_columns"], [leaf for leaf in row.get("leaves") or [] if leaf]))
+    leaves = [leaf for leaf in row.get("leaves") or [] if leaf]
+    return Registered(row["version_no"], Forest(row["input_columns"], leaves))
 
 
 def latest_linear(versions: DataFrame, name: str = WINE_NAME) -> Registered[LinearModel]:

@@ -1,15 +1,16 @@
 """Turning completed tickets into labelled examples, one for each problem tag."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from ticketmill.functions.sql import all_of, any_of, listed, named
+from ticketmill.functions.sql import all_of, any_of, listed
 from ticketmill.functions.text import number, tags
-from ticketmill.functions.tickets import ELAPSED_MICROS, IS_COMPLETED, is_complete
+from ticketmill.functions.tickets import ELAPSED_MICROS, IS_COMPLETED, is_complete, is_loadable
 from ticketmill.functions.times import hours, whole_days
-from ticketmill.schema import CATEGORIES, CLEAN, TICKET_FIELDS
+from ticketmill.operators.latest import last_per_key
+from ticketmill.schema import ARRIVAL, CATEGORIES, CLEAN, TICKET_FIELDS
 
 EXAMPLE_KEY = ("ticket_id", "type_pos")
 
@@ -91,6 +92,13 @@ def examples(tickets: DataFrame, rule: ExampleRule = HOURS) -> DataFrame:
     return examples_of_graded(grade(tickets.where(IS_COMPLETED), rule), rule)
 
 
+def added_examples(stored: DataFrame, extracts: DataFrame) -> DataFrame:
+    """The examples of the tickets that loading `extracts` would add to `stored`. Only graded rows are shuffled."""
+    graded = grade(extracts.where(is_loadable()), replace(HOURS, identifiers=("ticket_id", *ARRIVAL)))
+    added = last_per_key(graded.drop("unreadable"), "ticket_id", ARRIVAL).join(stored, "ticket_id", "left_anti")
+    return examples_of_graded(added, HOURS)
+
+
 def example_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows to `insert`, `update` or `delete` so that the `old` examples become the `new` ones."""
     values = f"struct({listed([*CATEGORIES, 'duration'])})"

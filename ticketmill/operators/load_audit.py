@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ticketmill.functions.sql import listed, name_at, named
 from ticketmill.functions.text import is_missing
-from ticketmill.functions.tickets import ACTIVITY_AT, FIELD_FINGERPRINTS, FINGERPRINT, FITS_WIDTHS, is_loadable
+from ticketmill.functions.tickets import ACTIVITY_AT, FIELD_FINGERPRINTS, FINGERPRINT, fits_widths, is_loadable
 from ticketmill.functions.times import hours, micros_between, utc_date, utc_date_text
 from ticketmill.operators.cleaning import screen
 from ticketmill.operators.latest import last_per_key
@@ -161,7 +161,7 @@ def constraint_violations(rows: DataFrame) -> DataFrame:
     lengths = listed(f"length({field})" for field in TICKET_FIELDS)
     widths = listed(str(WIDTHS[field]) for field in TICKET_FIELDS)
     return (
-        rows.where(f"{no_key} OR NOT {FITS_WIDTHS}")
+        rows.where(f"{no_key} OR NOT {fits_widths()}")
         .selectExpr(*identifiers, f"{no_key} AS no_key", f"posexplode(array({lengths})) AS (position, size)")
         .selectExpr("*", f"{name_at(TICKET_FIELDS, 'position')} AS column_name", f"array({widths})[position] AS width")
         .where("size > width OR (no_key AND column_name = 'ticket_id')")

@@ -1,8 +1,9 @@
-"""Column profiles, each from a single scan of its table."""
+"""Previews, and column profiles that each take a single scan of their table."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ticketmill.functions.sql import listed, name_at, named
 from ticketmill.functions.text import is_missing, number, present
@@ -28,6 +29,12 @@ def _by_column(statistics: DataFrame, names: Sequence[str], counts: Sequence[str
     return columns.join(statistics, "position", "left").fillna(0, list(counts))
 
 
+def preview(rows: DataFrame, order: str, size: int) -> DataFrame:
+    """The first few rows by a unique column. They are located first, so that only they are read in full."""
+    (last,) = rows.select(order).orderBy(order).limit(size).selectExpr(f"max({order})").first()
+    return rows.where(F.col(order) <= last).orderBy(order).limit(size)
+
+
 def profile_text(rows: DataFrame, columns: Sequence[str] = TICKET_FIELDS) -> DataFrame:
     """How full each text column is, how many of its values are numbers or times, and how long they get."""
     values = _stacked(rows, columns).selectExpr("position", f"{present('value')} AS value")
@@ -50,7 +57,8 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str] = TICKET_FIELDS) -
         "n_present": "count(*)",
         "approx_distinct": f"theta_sketch_estimate(theta_sketch_agg(xxhash64(value), {SKETCH_BITS}))",
     }
-    statistics = _stacked(rows, columns).where(f"NOT {is_missing('value')}").groupBy("position").agg(*named(**estimates))
+    values = _stacked(rows, columns).where(f"NOT {is_missing('value')}")
+    statistics = values.groupBy("position").agg(*named(**estimates))
     return _by_column(statistics, columns, list(estimates)).drop("position")
 
 

@@ -1,11 +1,12 @@
 """Cutting ticket rows by the date of their opening or of their latest activity."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from ticketmill.functions.sql import all_of
 from ticketmill.functions.tickets import ACTIVITY_AT, OPENED_AT
-from ticketmill.functions.times import utc_date, utc_date_text
+from ticketmill.functions.times import instant, utc_date, utc_date_text
 from ticketmill.operators.ordinals import first_rows
 
 # The most rows that the feed returns for one request.
@@ -13,21 +14,31 @@ REQUEST_CAP = 25_000
 
 
 def active_between(rows: DataFrame, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-    """The rows whose latest activity is a valid time on the given UTC days or between them. Either end may be open."""
-    return rows.where(_within(ACTIVITY_AT, first_day, last_day))
+    """The rows whose latest activity lies on the given UTC days or between them. Either end may be open."""
+    return rows.where(_within("last_activity", first_day, last_day))
 
 
 def created_between(rows: DataFrame, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
     """The rows opened on the given UTC days or between them, with that day as `opened_on`."""
-    return rows.where(_within(OPENED_AT, first_day, last_day)).selectExpr(
+    return rows.where(_within("`timestamp`", first_day, last_day)).selectExpr(
         "*", f"{utc_date_text(OPENED_AT)} AS opened_on"
     )
 
 
-def _within(moment: str, first_day: date | None, last_day: date | None) -> str:
-    day = utc_date(moment)
-    bounds = [f"{day} {compares} DATE'{bound}'" for compares, bound in ((">=", first_day), ("<=", last_day)) if bound]
-    return " AND ".join(bounds) or f"{moment} IS NOT NULL"
+def _within(text: str, first_day: date | None, last_day: date | None) -> str:
+    """True for a valid time in the range.
+
+    A time starts with its local date, which is at most a day off the UTC date. So comparing the text comes first:
+    that reaches the scan, where it skips whole files, and it spares most other rows the parsing.
+    """
+    rough, exact, day = [], [], utc_date(instant(text))
+    if first_day:
+        rough.append(f"{text} >= '{first_day - timedelta(days=1)}'")
+        exact.append(f"{day} >= DATE'{first_day}'")
+    if last_day:
+        rough.append(f"{text} < '{last_day + timedelta(days=2)}'")
+        exact.append(f"{day} <= DATE'{last_day}'")
+    return all_of(rough + exact or [f"{day} IS NOT NULL"])
 
 
 def oldest_changes(rows: DataFrame, first_day: date, cap: int = REQUEST_CAP) -> DataFrame:

@@ -33,7 +33,8 @@ def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_store_with_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets on which the stored table and a fresh full export disagree."""
-    return load_audit.differences(read_table(spark, data_dir, "ticket_store"), read_table(spark, data_dir, "ticket_dump"))
+    stored, dump = read_table(spark, data_dir, "ticket_store"), read_table(spark, data_dir, "ticket_dump")
+    return load_audit.differences(stored, dump)
 
 
 def store_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,7 +118,8 @@ def forest_scores(rows: str, forests: str = LATEST_FOREST) -> str:
     predictions AS (
         SELECT indicators, version_no, avg(leaf.leaf_value) AS predicted
         FROM (SELECT DISTINCT model_name, indicators FROM input) JOIN leaves USING (model_name)
-        WHERE list_has_all(indicators, coalesce(leaf.ones, [])) AND NOT list_has_any(indicators, coalesce(leaf.zeros, []))
+        WHERE list_has_all(indicators, coalesce(leaf.ones, []))
+            AND NOT list_has_any(indicators, coalesce(leaf.zeros, []))
         GROUP BY ALL)
     SELECT * FROM input
         JOIN (SELECT model_name, version_no FROM {forests}) USING (model_name)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketmill.functions.tickets import IS_COMPLETED, is_complete
 from ticketmill.jobs import exports
 from ticketmill.operators.latest import last_per_key
+from ticketmill.operators.profiling import preview
 from ticketmill.operators.windows import REQUEST_CAP, active_between, created_between, oldest_changes
 from ticketmill.schema import ARRIVAL, TICKET_FIELDS
 from ticketmill.session import scratch_folder
@@ -86,7 +87,7 @@ def paged_delta_export(spark: SparkSession, data_dir: str, page_size: int = REQU
 
 def preview_tickets(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
     """The first completed tickets of the full export."""
-    return read_table(spark, data_dir, "ticket_dump").where(IS_COMPLETED).orderBy("row_id").limit(size)
+    return preview(read_table(spark, data_dir, "ticket_dump").where(IS_COMPLETED), "row_id", size)
 
 
 def last_row_per_ticket(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,9 @@ CURSOR_INCREMENTAL_INGEST = f"{_TABLE} FROM {sql.last_rows(sql.store_and(_SINCE_
 UPSERT_NEWEST_ACTIVITY = f"""{_TABLE}
 FROM {sql.last_rows(_CANDIDATES, f"{sql.ACTIVITY_AT} DESC NULLS LAST, {sql.LAST_ARRIVAL}")}"""
 
+_LOOSE_KEY = "lower(strip_accents(rtrim(ticket_id, ' ')))"
 UPSERT_COLLATED_KEYS = f"""{_TABLE}
-FROM {sql.last_rows(_CANDIDATES, f"{sql.LAST_ARRIVAL}, ticket_id DESC", "lower(strip_accents(rtrim(ticket_id, ' ')))")}"""
+FROM {sql.last_rows(_CANDIDATES, f"{sql.LAST_ARRIVAL}, ticket_id DESC", _LOOSE_KEY)}"""
 
 _NULLED = ", ".join(f"""IF({sql.missing(f'"{field}"')}, NULL, "{field}") AS "{field}" """ for field in TICKET_FIELDS)
 _ESSENTIALS = sql.none_missing(["ticket_id", "type", "district", "province", "timestamp", "state", "last_activity"])

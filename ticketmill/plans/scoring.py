@@ -51,7 +51,7 @@ def prediction_error_by_segment(spark: SparkSession, data_dir: str, name: str =
 def compare_model_versions(spark: SparkSession, data_dir: str, name: str = FOREST_NAME) -> DataFrame:
     """Every registered forest's error on the stored tickets, which shows whether the latest is the best."""
     stored, versions = _with_versions(spark, data_dir, "ticket_store")
-    return monitoring.errors_by_version(examples(stored).selectExpr(*CATEGORIES, "duration"), versions_of(versions, name))
+    return monitoring.errors_by_version(examples(stored).select(*CATEGORIES, "duration"), versions_of(versions, name))
 
 
 def unseen_categories(spark: SparkSession, data_dir: str, name: str = FOREST_NAME) -> DataFrame:

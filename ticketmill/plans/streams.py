@@ -61,7 +61,8 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest forest's error on streamed tickets, by the day on which they were completed."""
     latest, path = latest_forest(read_table(spark, data_dir, "model_versions")), scratch_folder(spark, "errors")
-    _extracts(spark, data_dir).run(lambda stream, schedule: scoring.start_error_tracking(stream, latest, path, schedule))
+    replay = _extracts(spark, data_dir)
+    replay.run(lambda stream, schedule: scoring.start_error_tracking(stream, latest, path, schedule))
     return Table(spark, path).read()
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ticketmill.functions.sql import double
 from ticketmill.functions.text import indicator
-from ticketmill.functions.tickets import is_loadable
 from ticketmill.jobs import training
 from ticketmill.jobs.cycle import run_daily_cycle
 from ticketmill.jobs.training import TuningReport
@@ -21,11 +20,10 @@ from ticketmill.models.registry import FOREST_NAME, latest_forest
 from ticketmill.models.runs import METRICS, evaluate_runs, search_winners
 from ticketmill.models.selection import importance_table, important_features
 from ticketmill.operators.encoding import count_categories
-from ticketmill.operators.examples import DAYS, examples
-from ticketmill.operators.latest import last_per_key
+from ticketmill.operators.examples import DAYS, added_examples, examples
 from ticketmill.operators.splits import Split, hold_out
 from ticketmill.plans.inputs import new_ticket_tags, scratch_home, store_and_landed_extracts
-from ticketmill.schema import ARRIVAL, CATEGORIES
+from ticketmill.schema import CATEGORIES
 from ticketmill.session import local_frame, materialize, side_by_side
 from ticketmill.sources.dataset import read_table
 from ticketmill.sources.wine import WINE_FIELDS, wine_samples
@@ -173,8 +171,7 @@ def publish_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of four kinds of model, trained on the stored tickets, on the tickets that the extracts add."""
     stored, extracts = read_table(spark, data_dir, "ticket_store"), read_table(spark, data_dir, "ticket_deltas")
-    added = last_per_key(extracts.where(is_loadable()), "ticket_id", ARRIVAL).join(stored, "ticket_id", "left_anti")
-    runs = training.backtest(stored, added, scratch_home(spark), date.today())
+    runs = training.backtest(examples(stored), added_examples(stored, extracts), scratch_home(spark), date.today())
     rows = ({"model_family": run.model_name, **run.metrics} for run in runs)
     schema = "model_family string, n_train bigint, n_test bigint, rmse double, mae double, r2 double"
     return local_frame(spark, rows, schema)

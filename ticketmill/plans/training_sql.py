@@ -20,7 +20,8 @@ WITH folds AS (
     FROM {_USABLE_PAIRS} WHERE fold_no IN (0, 1, 2, 3, 4) GROUP BY run_id, fold_no),
 finished AS (
     SELECT *, min(cv_mse) OVER search AS lowest, count(*) OVER search AS n_finished
-    FROM model_runs JOIN (SELECT run_id, avg(mse) AS cv_mse FROM folds GROUP BY run_id HAVING count(*) = 5) USING (run_id)
+    FROM model_runs
+    JOIN (SELECT run_id, avg(mse) AS cv_mse FROM folds GROUP BY run_id HAVING count(*) = 5) USING (run_id)
     WHERE search_id IS NOT NULL AND candidate_no IS NOT NULL
     WINDOW search AS (PARTITION BY search_id))
 SELECT search_id, run_id, candidate_no, model_name, criterion, max_depth, min_samples_leaf, n_estimators, alpha,

@@ -68,10 +68,12 @@ class Landing:
         writer = rows.select("extract_date", *self._header).hint("rebalance", "extract_date").write.mode("append")
         writer.partitionBy("extract_date").options(**WRITE_OPTIONS).csv(f"{self.path}/extracts")
 
-    def extract_sizes(self) -> dict[str, int]:
-        """The bytes landed for each extract date. A day's size changes when a late file joins it."""
+    def extract_sizes(self, days: Iterable[str] | None = None) -> dict[str, int]:
+        """The bytes landed for the given ISO dates, by default all. A day's size changes when a late file joins it."""
         folder = Folder(self.spark, f"{self.path}/extracts")
-        return {name.removeprefix(_DAY_PREFIX): folder.size_of(name) for name in folder.names(f"{_DAY_PREFIX}*")}
+        if days is None:
+            days = (name.removeprefix(_DAY_PREFIX) for name in folder.names(f"{_DAY_PREFIX}*"))
+        return {day: folder.size_of(f"{_DAY_PREFIX}{day}") for day in days}
 
     def read_dump(self) -> DataFrame:
         """The full export. Its `extract_date` is null, which orders it before every extract."""
@@ -81,8 +83,8 @@ class Landing:
 
     def read_extracts(self, days: Iterable[str] | None = None) -> DataFrame:
         """The extracts of the given ISO dates, by default all."""
-        root, sizes = f"{self.path}/extracts", self.extract_sizes()
-        folders = {f"{root}/{_DAY_PREFIX}{day}": sizes.get(day, 0) for day in (sizes if days is None else days)}
+        root = f"{self.path}/extracts"
+        folders = {f"{root}/{_DAY_PREFIX}{day}": size for day, size in self.extract_sizes(days).items()}
         return self._read(root, folders, "extract_date date")
 
     def stream_extracts(self, max_batch_bytes: int | None = None) -> DataFrame:

@@ -51,7 +51,8 @@ def with_request_table(requests: DataFrame) -> DataFrame:
     # The names are read as variants because a string type would also accept numbers and objects.
     parsed = _with_document(requests, "struct<columns array<variant>, data array<array<double>>>")
     well_formed = f"""forall(document.columns, name -> schema_of_variant(name) = 'STRING')
-        AND forall(document.data, line -> size(line) = size(document.columns) AND forall(line, x -> {is_finite("x")}))"""
+        AND forall(document.data, line -> size(line) = size(document.columns))
+        AND forall(flatten(document.data), x -> {is_finite("x")})"""
     return parsed.selectExpr("* EXCEPT (document)", f"IF({well_formed}, document, NULL) AS request").selectExpr(
         "* EXCEPT (request)", "transform(request.columns, name -> string(name)) AS columns", "request.data"
     )

@@ -17,6 +17,10 @@ from ticketmill.schema import CLEAN
 from ticketmill.sources.extracts import READ_OPTIONS, WRITE_OPTIONS
 from ticketmill.sources.files import Folder
 
+# Appends that are each smaller than this are merged once there are more than `MAX_SMALL_PARTS` in a row.
+SMALL_PART_BYTES = 64 << 20
+MAX_SMALL_PARTS = 32
+
 
 @dataclass(frozen=True)
 class Version:
@@ -73,7 +77,11 @@ class Table:
         """Publish `rows` in addition to those of an unpartitioned table."""
         if not self.exists:
             return self.replace(rows, **notes)
-        return self._publish("append", notes, parts=[*self.version.parts, self._stage(rows)])
+        parts = self.version.parts
+        recent = parts[-MAX_SMALL_PARTS:]
+        if len(recent) == MAX_SMALL_PARTS and all(self._size_of([part]) < SMALL_PART_BYTES for part in recent):
+            parts, rows = parts[:-MAX_SMALL_PARTS], self._scan(recent, self._schema(self.version)).unionByName(rows)
+        return self._publish("append", notes, parts=[*parts, self._stage(rows)])
 
     def annotate(self, **notes: Any) -> Self:
         """Publish notes without changing any row."""
