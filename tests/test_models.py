@@ -10,10 +10,11 @@ from pyspark.ml.regression import RandomForestRegressor
 from tests import brute_force
 from tests.support import Stop, column_by_key, delivered, frame, records, stop
 from ticketmill.jobs.cycle import run_daily_cycle
-from ticketmill.jobs.training import ModelHome, train_forest
+from ticketmill.jobs.training import train_forest
 from ticketmill.models import tracing
 from ticketmill.models.boosting import fit_boosting
 from ticketmill.models.forest import fit_forest
+from ticketmill.models.home import ModelHome
 from ticketmill.models.linear import LinearModel, Moments, Penalty, fit_on_indicators
 from ticketmill.models.mllib import leaves_of, with_indicator_vector
 from ticketmill.models.parameters import Grid, TreeParameters
@@ -168,6 +169,20 @@ def test_both_elastic_nets_find_the_minimiser(spark, examples, alpha, l1_ratio):
     assert [sparse.intercept, *sparse.weights] == pytest.approx([intercept, *weights], abs=1e-4)
 
 
+@pytest.mark.parametrize("alpha, l1_ratio", [(0.5, 0.5), (0.1, 0.9), (0.3, 1.0), (0.0, 0.0)])
+@pytest.mark.parametrize("noise", [0, 1e-3, 1])
+def test_the_elastic_net_is_optimal_on_nearly_equal_inputs(alpha, l1_ratio, noise):
+    penalty = Penalty(alpha, l1_ratio)
+    for draw in map(np.random.default_rng, range(20)):
+        x = 30 * draw.normal(size=(50, 1)) + noise * draw.normal(size=(50, 11))
+        table = np.column_stack([x, np.ones(50), x @ draw.normal(size=11)])
+        moments = Moments([f"c{n}" for n in range(13)], 50, table.mean(axis=0), np.cov(table.T, bias=True))
+        weights = np.array(moments.fit(penalty).weights)
+        pull = moments.covariances[:-1] @ [*-weights, 1] - penalty.l2 * weights
+        assert pull[weights != 0] == pytest.approx(penalty.l1 * np.sign(weights[weights != 0]), abs=1e-6)
+        assert np.abs(pull).max() <= penalty.l1 + 1e-6
+
+
 def test_versions_are_numbered_by_name_and_a_half_written_one_is_never_the_latest(spark, tmp_path, monkeypatch):
     registry, models = Registry(spark, str(tmp_path)), [LinearModel(["x"], float(n), [1.0]) for n in range(3)]
     assert [registry.publish(name, model, DAY) for name, model in zip("aba", models)] == [1, 1, 2]

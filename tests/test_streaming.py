@@ -5,8 +5,8 @@ from datetime import datetime
 import pytest
 
 from tests.support import column_by_key, delivered, frame, ticket, write_csv
-from ticketmill.jobs.training import ModelHome
 from ticketmill.models.forest import Forest
+from ticketmill.models.home import ModelHome
 from ticketmill.models.linear import LinearModel
 from ticketmill.models.parameters import TreeParameters
 from ticketmill.models.registry import Registered

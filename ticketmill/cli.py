@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.jobs import cycle, exports, features, ingest, scoring, training
-from ticketmill.jobs.training import ModelHome
+from ticketmill.models.home import ModelHome
 from ticketmill.models.linear import Penalty
 from ticketmill.models.registry import FOREST_NAME, WINE_NAME, latest_forest, latest_linear, read_versions
 from ticketmill.operators.examples import DAYS

@@ -4,8 +4,9 @@ from datetime import date
 
 from ticketmill.jobs.features import build_features
 from ticketmill.jobs.ingest import load_dump, load_extracts
-from ticketmill.jobs.training import ModelHome, evaluate
+from ticketmill.jobs.training import evaluate
 from ticketmill.models.forest import fit_forest
+from ticketmill.models.home import ModelHome
 from ticketmill.models.parameters import FOREST, TreeParameters
 from ticketmill.models.pool import Pool
 from ticketmill.models.registry import FOREST_NAME, latest_forest
@@ -39,9 +40,9 @@ def run_daily_cycle(
     """Run every step, and return the table of predictions that the published model makes once it is reloaded."""
     load_dump(table, landing)
     load_extracts(table, landing)
-    features = build_features(table.tickets(), f"{home.path}/inputs/{FOREST_NAME}").features
+    features = build_features(table.tickets(), home.inputs_path(FOREST_NAME)).features
     split = hold_out(features.read().selectExpr(*EXAMPLE_KEY, *CATEGORIES, "duration"))
     retrain(table, split, home, day, parameters)
     published = latest_forest(home.registry.versions())
-    predictions = Table(home.spark, f"{home.path}/predictions/{FOREST_NAME}")
-    return predictions.replace(published.model.predict(split.rows), model_version=published.version_no)
+    scored = published.model.predict(split.rows)
+    return home.predictions(FOREST_NAME).replace(scored, model_version=published.version_no)

@@ -5,6 +5,7 @@
 with neither the inputs nor the label rescaled.
 """
 
+import logging
 import math
 import statistics
 from collections.abc import Mapping, Sequence
@@ -22,6 +23,9 @@ from ticketmill.operators.lookup import Lookup
 from ticketmill.schema import CATEGORIES, require_columns
 from ticketmill.session import local_frame
 
+log = logging.getLogger(__name__)
+
+MAX_SWEEPS = 1_000
 MAX_ITERATIONS = 20_000
 TOLERANCE = 1e-13
 
@@ -113,16 +117,9 @@ class Moments:
         return cls(parts[0].columns, sum(sizes), means, np.average(around_means, axis=0, weights=sizes))
 
     def fit(self, penalty: Penalty) -> LinearModel:
-        """Coordinate descent on the covariances (Friedman, Hastie and Tibshirani, 2010)."""
-        gram, target = self.covariances[:-1, :-1], self.covariances[:-1, -1]
-        weights = np.zeros(len(target))
-        for _ in range(MAX_ITERATIONS):
-            before = weights.copy()
-            for column in np.flatnonzero(gram.diagonal() > 0):
-                pull = target[column] - gram[column] @ weights + gram[column, column] * weights[column]
-                weights[column] = (pull - np.clip(pull, -penalty.l1, penalty.l1)) / (gram[column, column] + penalty.l2)
-            if np.abs(weights - before).max() <= TOLERANCE * np.abs(weights).max():
-                break
+        """The elastic net on these rows."""
+        curvature = self.covariances[:-1, :-1] + penalty.l2 * np.eye(len(self.columns) - 1)
+        weights = _minimise(curvature, self.covariances[:-1, -1], penalty.l1)
         return LinearModel(list(self.columns[:-1]), float(self.means[-1] - self.means[:-1] @ weights), weights.tolist())
 
     def mse(self, model: LinearModel) -> float:
@@ -131,6 +128,39 @@ class Moments:
         return float(max(error @ self.covariances @ error, 0.0) + (model.intercept + error @ self.means) ** 2)
 
 
+def _minimise(curvature: np.ndarray, slope: np.ndarray, l1: float) -> np.ndarray:
+    """The weights with the least `w @ curvature @ w / 2 - slope @ w + l1 * sum(|w|)`.
+
+    A sweep of coordinate descent (Friedman, Hastie and Tibshirani, 2010) finds the weights' signs, but on
+    correlated inputs it only creeps towards their values. So each sweep is followed by solving for those.
+    """
+    weights = np.zeros(len(slope))
+    for _ in range(MAX_SWEEPS):
+        before = weights.copy()
+        for column in np.flatnonzero(curvature.diagonal() > 0):
+            pull = slope[column] - curvature[column] @ weights + curvature[column, column] * weights[column]
+            weights[column] = (pull - np.clip(pull, -l1, l1)) / curvature[column, column]
+        if np.allclose(weights, before, rtol=1e-9, atol=TOLERANCE):
+            return weights
+        weights = _solve_for_signs(curvature, slope, l1, weights)
+    log.warning("the elastic net has not settled; are some inputs copies of each other, and is l1_ratio 1?")
+    return weights
+
+
+def _solve_for_signs(curvature: np.ndarray, slope: np.ndarray, l1: float, weights: np.ndarray) -> np.ndarray:
+    """Move to the best weights of the same signs. One that reaches 0 on the way stays there."""
+    signs, step = np.sign(weights), np.zeros(len(weights))
+    free = np.flatnonzero(signs)
+    step[free] = np.linalg.lstsq(curvature[np.ix_(free, free)], (slope - l1 * signs - curvature @ weights)[free])[0]
+    crossings = [(-weights[column] / step[column], column) for column in np.flatnonzero((weights + step) * signs < 0)]
+    if not crossings:
+        return weights + step
+    share, column = min(crossings)
+    weights = weights + share * step
+    weights[column] = 0.0
+    return _solve_for_signs(curvature, slope, l1, weights)
+
+
 def cross_validate(folds: Mapping[object, Moments], penalty: Penalty) -> float:
     """The plain mean of each fold's error under the model fitted on the other folds."""
     return statistics.fmean(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.functions.tickets import is_complete
-from ticketmill.jobs.training import ModelHome
+from ticketmill.models.home import ModelHome
 from ticketmill.operators.examples import explode_tags
 from ticketmill.schema import CATEGORIES
 from ticketmill.session import scratch_folder, side_by_side

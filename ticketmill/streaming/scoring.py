@@ -11,8 +11,8 @@ from ticketmill.functions.sql import named
 from ticketmill.functions.tickets import ACTIVITY_AT, IS_COMPLETED, OPENED_AT, is_complete
 from ticketmill.functions.times import hours, micros_between, utc_date
 from ticketmill.jobs.cycle import retrain
-from ticketmill.jobs.training import ModelHome
 from ticketmill.models.forest import Forest
+from ticketmill.models.home import ModelHome
 from ticketmill.models.linear import LinearModel
 from ticketmill.models.monitoring import ERROR_SUMMARY
 from ticketmill.models.parameters import FOREST, TreeParameters
