@@ -14,24 +14,29 @@ from pyspark.sql.types import StructType
 
 from ticketmill.functions.sql import named
 
-DEFAULT_SETTINGS = {
+START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Writing to a few folders at once, such as the clean one and the quarantine, then needs no sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A stream would otherwise keep the intermediate results of all its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# No result depends on these, and the cluster's own values take precedence.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Writing to a few folders at once, such as the clean one and the quarantine, then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 MAX_CONCURRENT_STEPS = 8
 
 
 def build_session(app_name: str = "ticketmill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master and cluster sizes come from `spark-submit` unless `settings` names them."""
-    return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -39,8 +39,10 @@ WRITE_OPTIONS = {
     "maxRecordsPerFile": 200_000,
 }
 
-# A larger file is worth a shuffle, so that many tasks can read it.
+# Letting many tasks read a file costs a shuffle. That pays if the file is larger than this,
 MAX_SINGLE_TASK_BYTES = 1 << 30
+# and also this many times larger than one core's share of all the files.
+STRAGGLER_FACTOR = 4
 
 _DAY_PREFIX = "extract_date="
 
@@ -100,9 +102,11 @@ class Landing:
         rows = reader.option("basePath", root).csv(list(folders)) if folders else reader.csv([])
         # One task reads a file from start to end, so the ids rise along it. They are only compared within a file.
         place = ("_metadata.file_path AS file_id", "monotonically_increasing_id() AS record_no")
-        if max(folders.values(), default=0) <= MAX_SINGLE_TASK_BYTES:
+        fair_share = sum(folders.values()) // self.spark.sparkContext.defaultParallelism
+        limit = max(MAX_SINGLE_TASK_BYTES, STRAGGLER_FACTOR * fair_share)
+        if max(folders.values(), default=0) <= limit:
             return self._with_order(rows, *place)
-        is_large = f"_metadata.file_size > {MAX_SINGLE_TASK_BYTES}"
+        is_large = f"_metadata.file_size > {limit}"
         reader = self.spark.read.schema(listed(["value string", *partitions])).options(basePath=root)
         large = self._parse(records_of_lines(reader.text(list(folders), lineSep="\n").where(is_large)))
         small = self._with_order(rows.where(f"NOT {is_large}"), *place)

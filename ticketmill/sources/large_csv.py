@@ -1,8 +1,9 @@
 """Cutting a CSV file into records in parallel, although its values may span lines.
 
 Spark gives such a file to a single task, because a task that starts in the middle can't know whether it is inside
-quotes. The number of quotes before it tells: it is inside exactly if that number is odd. So every block of the file
-counts its quotes, a running total over the blocks says how each one starts, and the lines of a record then meet.
+quotes. Call a line with an odd number of quotes a turn: the first turn of a file opens a record that spans lines,
+the second closes it, and so on. So every block of the file counts its turns, a running total over the blocks
+tells each line how many there have been, and the lines of a record meet on that number.
 """
 
 from pyspark.sql import DataFrame
@@ -17,52 +18,49 @@ _BLOCK_KEY = "struct(file_path, block)"
 
 
 def records_of_lines(lines: DataFrame) -> DataFrame:
-    """Each `record` of the files, with its `file_path` and a `record_no` that rises along the file from 0.
+    """Each `record` of the files, with its `file_path` and, as `record_no`, the number of its first line from 0.
 
     `lines` comes straight from `spark.read.text` with a line feed as `lineSep`; its partition columns are copied.
     Quotes must occur only around fields and doubled inside them, as CSV writers leave them.
     """
-    copied = [column for column in lines.columns if column != "value"]
-    placed = materialize(_placed_in_blocks(lines))
-    blocks = Lookup.of(_block_starts(placed), endless="count_if(records = 0)")
-    if blocks.totals["endless"]:
-        raise ValueError("a CSV record is longer than a whole block of its file; is a quote left open?")
-    numbered = blocks.attach(placed, _BLOCK_KEY, entry="entry", records_before="records_before").selectExpr(
-        "*",
-        "records_before + IF(entry = 1, odd_before, lines_before - odd_before) AS record_no",
-        "parity = entry AND quotes % 2 = 0 AS is_whole",
+    identifiers = [*(column for column in lines.columns if column != "value"), "file_path"]
+    numbered, is_whole = _numbered(lines), "(turn = 0 AND turns % 2 = 0)"
+    joined = r"array_join(sort_array(collect_list(struct(line_no, value))).value, '\n')"
+    spanning = (
+        numbered.where(f"NOT {is_whole}")
+        .groupBy(*identifiers, *named(pair="(turns + 1) DIV 2"))
+        .agg(*named(line_no="min(line_no)", value=joined))
     )
-    identifiers = [*copied, "file_path", "record_no"]
-    joined = r"array_join(sort_array(collect_list(struct(block, serial, value))).value, '\n')"
     return (
-        numbered.where("is_whole")
-        .select(*identifiers, "value")
-        .unionByName(numbered.where("NOT is_whole").groupBy(*identifiers).agg(*named(value=joined)))
-        .selectExpr(*identifiers, r"trim(TRAILING '\r' FROM value) AS record")
+        numbered.where(is_whole)
+        .unionByName(spanning, allowMissingColumns=True)
+        .selectExpr(*identifiers, "line_no AS record_no", r"trim(TRAILING '\r' FROM value) AS record")
     )
 
 
-def _placed_in_blocks(lines: DataFrame) -> DataFrame:
-    """Add what a line can know from its own block. `parity` is 1 if the block has odd quotes up to the line's end."""
-    return (
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add each line's `line_no`, whether it is a `turn`, and the `turns` of its file up to and including it."""
+    placed = materialize(
         lines.selectExpr(
             "*",
             "_metadata.file_path",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS serial",
-            """octet_length(value) - octet_length(replace(value, '"', '')) AS quotes""",
-        )
-        .selectExpr("*", f"sum(quotes) {_ALONG_BLOCK} % 2 AS parity", f"count(*) {_ALONG_BLOCK} - 1 AS lines_before")
-        .selectExpr("*", f"sum(parity) {_ALONG_BLOCK} - parity AS odd_before")
+            """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS turn""",
+        ).selectExpr("*", f"sum(turn) {_ALONG_BLOCK} AS turns_in_block")
     )
-
-
-def _block_starts(placed: DataFrame) -> DataFrame:
-    """For each block, its `entry`, which is 1 if it starts inside quotes. A line of that parity ends a record."""
-    return (
-        placed.groupBy("file_path", "block")
-        .agg(*named(quotes="sum(quotes)", lines="count(*)", odd_lines="sum(parity)"))
-        .selectExpr("*", f"(sum(quotes) {_ALONG_FILE} - quotes) % 2 AS entry")
-        .selectExpr("*", "IF(entry = 1, odd_lines, lines - odd_lines) AS records")
-        .select("entry", "records", *named(key=_BLOCK_KEY, records_before=f"sum(records) {_ALONG_FILE} - records"))
+    totals = named(lines="count(*)", turns="sum(turn)", first_serial="min(serial)")
+    starts = named(
+        key=_BLOCK_KEY,
+        line_shift=f"sum(lines) {_ALONG_FILE} - lines - first_serial",
+        turns_before=f"sum(turns) {_ALONG_FILE} - turns",
+    )
+    blocks = Lookup.of(
+        placed.groupBy("file_path", "block").agg(*totals).select("turns", *starts),
+        inside_quotes="count_if(turns_before % 2 = 1 AND turns = 0)",
+    )
+    if blocks.totals["inside_quotes"]:
+        raise ValueError("a CSV record is longer than a whole block of its file; is a quote left open?")
+    return blocks.attach(placed, _BLOCK_KEY, line_shift="line_shift", turns_before="turns_before").selectExpr(
+        "*", "serial + line_shift AS line_no", "turns_before + turns_in_block AS turns"
     )
