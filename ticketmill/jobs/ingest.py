@@ -72,7 +72,7 @@ def load(table: TicketTable, rows: DataFrame, rules: LoadRules = LoadRules(), **
     if not table.exists:
         table.replace(changes, received.size_bytes(), **notes)
     elif rules.newest_activity_wins:
-        table.upsert(unless_superseded(changes, table.read(), table.key, rules.order(changes)), **notes)
+        table.upsert(unless_superseded(changes, table.rows_for(changes), table.key, rules.order(changes)), **notes)
     else:
         table.upsert(table.unless_overtaken(changes, seen["first_day"]), **notes)
     report = LoadReport(run, seen["received"], seen["quarantined"])

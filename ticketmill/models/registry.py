@@ -82,13 +82,14 @@ class Registry:
 
     def version_from(self, name: str, run_key: str) -> int | None:
         """The latest version of a name, if the run with this key published it."""
-        latest = Table(self.spark, self.path).notes.get(name, {})
+        latest = Table(self.spark, self.path).notes.get("latest", {}).get(name, {})
         return latest["version_no"] if latest.get("run_key") == run_key else None
 
     def publish(self, name: str, model: Forest | LinearModel, day: date, run_key: str | None = None) -> int:
         """Add the model as the next version of `name`, whole or not at all, and return its number."""
         table = Table(self.spark, self.path)
-        version_no = table.notes.get(name, {}).get("version_no", 0) + 1
+        latest = table.notes.get("latest", {})
+        version_no = latest.get(name, {}).get("version_no", 0) + 1
         content = ("leaves",) if isinstance(model, Forest) else ("intercept", "weights")
         row = {
             "model_id": table.version.number + 1,
@@ -97,7 +98,8 @@ class Registry:
             "created_at": datetime.combine(day, time()),
             **{column: getattr(model, column) for column in ("input_columns", *content)},
         }
-        table.append(local_frame(self.spark, [row], _SCHEMA), **{name: {"version_no": version_no, "run_key": run_key}})
+        published = {name: {"version_no": version_no, "run_key": run_key}}
+        table.append(local_frame(self.spark, [row], _SCHEMA), latest=latest | published)
         log.info("published %s version %d", name, version_no)
         return version_no
 

@@ -1,7 +1,10 @@
 """One-hot encoding and scaling that are learned from one table and applied to another."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 
 from ticketmill.functions.sql import double, listed, name_at, named
@@ -44,6 +47,24 @@ def encode(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"{positions.totals['n_indicators']} AS n_indicators")
 
 
+def with_feature_vector(encoded: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
+    """Add `features`, the sparse vector that any MLlib learner takes: the indicators in order, then `numbers`.
+
+    The rows must be those from which their encoding was learned, so that every position occurs and none is null.
+    """
+    spans = encoded.selectExpr(*(f"array(min({name}_index), max({name}_index))" for name in CATEGORIES)).first()
+    places, vectors = ([f"_{name}_{part}" for name in CATEGORIES] for part in ("place", "vector"))
+    for name, place, (first, last) in zip(CATEGORIES, places, spans):
+        # Knowing the number of values, the encoder needs no pass of its own over the rows.
+        metadata = {"ml_attr": {"type": "nominal", "num_vals": (last or 0) - (first or 0) + 1}}
+        encoded = encoded.selectExpr("*", f"{name}_index - {first or 0} AS {place}").withMetadata(place, metadata)
+    stages = [
+        OneHotEncoder(inputCols=places, outputCols=vectors, dropLast=False),
+        VectorAssembler(inputCols=[*vectors, *numbers], outputCol="features"),
+    ]
+    return Pipeline(stages=stages).fit(encoded).transform(encoded).drop(*places, *vectors)
+
+
 @dataclass(frozen=True)
 class Scaler:
     """Centres a column and divides it by its population standard deviation."""

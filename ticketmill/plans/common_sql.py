@@ -15,14 +15,17 @@ LAST_ARRIVAL = "extract_date DESC NULLS LAST, row_id DESC NULLS LAST"
 
 
 def missing(text: str) -> str:
+    """True for null and the missing-value tokens."""
     return f"({text} IS NULL OR {text} IN {MISSING_TOKENS})"
 
 
 def none_missing(fields: Iterable[str] = TICKET_FIELDS) -> str:
+    """True if every one of the fields has a value."""
     return "(" + " AND ".join(f"""NOT {missing(f'"{field}"')}""" for field in fields) + ")"
 
 
 def number(text: str) -> str:
+    """The value of a plain, finite decimal number; otherwise null."""
     pattern = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
     value = f"try_cast({text} AS DOUBLE)"
     return f"(CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END)"
@@ -39,21 +42,25 @@ def instant(text: str) -> str:
 
 
 def tags(text: str) -> str:
+    """The list of trimmed tags."""
     space = r"[\pZ\x09-\x0d\x1c-\x1f\x{85}]"
     trimmed = f"regexp_replace(piece, '^{space}+|{space}+$', '', 'g')"
     return f"list_transform(string_split(trim({text}, '{{}}'), ','), lambda piece: {trimmed})"
 
 
 def per_tag(rows: str) -> str:
+    """One row for each tag, with its `type_pos`."""
     return f"""(SELECT * EXCLUDE (type), unnest({tags("type")}) AS type,
         generate_subscripts({tags("type")}, 1)::INT - 1 AS type_pos FROM {rows})"""
 
 
 def last_rows(rows: str, order: str = LAST_ARRIVAL, key: str = "ticket_id") -> str:
+    """The row of each key that `order` puts on top."""
     return f"(SELECT * FROM {rows} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1)"
 
 
 def first_field(conditions: Iterable[str]) -> str:
+    """The name of the first field whose condition holds."""
     return f"({FIELD_NAMES})[list_position([{', '.join(conditions)}], true)]"
 
 
@@ -75,14 +82,17 @@ SCREENED_DELTAS = f"""(
 
 
 def with_coordinates(rows: str) -> str:
+    """The rows with `coords` split."""
     return f"(SELECT *, {LATITUDE} AS latitude, {LONGITUDE} AS longitude FROM {rows})"
 
 
 def store_and(rows: str) -> str:
+    """The stored tickets together with delivered rows."""
     return f"(SELECT * FROM ticket_store UNION ALL BY NAME SELECT * FROM {with_coordinates(rows)})"
 
 
 def resolved(stored: str) -> str:
+    """The completed, complete and readable tickets, with their hours."""
     filled = " AND ".join(f'"{field}" IS NOT NULL' for field in TICKET_FIELDS if field != "coords")
     return f"""(SELECT ticket_id, type, district, province, {HOURS} AS duration FROM {stored}
         WHERE {IS_COMPLETED} AND {filled} AND duration IS NOT NULL)"""

@@ -1,11 +1,12 @@
 """Queries that build, encode and split the examples that models learn from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketmill.functions.tickets import is_complete
 from ticketmill.jobs.features import build_features, refresh_examples, write_split
 from ticketmill.jobs.ingest import load
-from ticketmill.operators.encoding import Scaler, encode, learn_vocabulary
+from ticketmill.operators.encoding import Scaler, encode, learn_vocabulary, with_feature_vector
 from ticketmill.operators.examples import DAYS, EXAMPLE_KEY, examples, explode_tags
 from ticketmill.operators.ordinals import with_contiguous_folds
 from ticketmill.operators.splits import hold_out, with_validation_batches
@@ -28,6 +29,24 @@ def ticket_features_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_features(raw, scratch_folder(spark, "features"), DAYS).features.read()
 
 
+def features_and_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours table as the sparse matrix that a learner sees: a row for each entry that isn't 0, with its label."""
+    vectors = with_feature_vector(ticket_features_hours(spark, data_dir))
+    # MLlib stores a vector densely, without size and indices, if most of it isn't 0.
+    return (
+        vectors.withColumn("vector", F.unwrap_udt("features"))
+        .selectExpr("*", "posexplode(vector.values) AS (entry, value)")
+        .where("value <> 0")
+        .selectExpr(
+            *EXAMPLE_KEY,
+            "coalesce(vector.size, size(vector.values)) AS n_features",
+            "coalesce(vector.indices[entry], entry) AS feature_index",
+            "value",
+            "duration AS label",
+        )
+    )
+
+
 def explode_ticket_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per problem tag of every row of the export, open or completed."""
     tagged = explode_tags(read_table(spark, data_dir, "ticket_dump").where(is_complete(["type"])))

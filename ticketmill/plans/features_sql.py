@@ -28,6 +28,11 @@ SELECT ticket_id, type_pos, type, district, province, {_INDEXES}, duration FROM
 TICKET_FEATURES_DAYS = f"""{_with_vocabulary(sql.DAY_EXAMPLES)}
 SELECT row_id, type_pos, ticket_id, type, district, province, {_INDEXES}, count_reopen, duration FROM examples"""
 
+FEATURES_AND_LABEL = f"""
+SELECT ticket_id, type_pos, n_indicators AS n_features,
+    unnest([type_index, district_index, province_index]) AS feature_index, 1::DOUBLE AS value, duration AS label
+FROM ({TICKET_FEATURES_HOURS})"""
+
 CATEGORY_VOCABULARY = f"{_with_vocabulary(sql.HOUR_EXAMPLES)} SELECT * FROM vocabulary"
 
 ENCODE_NEW_TICKETS = f"""{_with_vocabulary(sql.HOUR_EXAMPLES)}

@@ -1,6 +1,8 @@
 """A table that takes upserts at a cost that follows the size of the change, not of the table."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,10 @@ class KeyedTable(Table):
         changes = self._change_sets(version.changes)
         return self._match(snapshot, changes, "left_anti").unionByName(self._surviving(changes, len(version.changes)))
 
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in `keys`. Only the keys are shuffled against a bucketed snapshot."""
+        return self._match(self.read(), keys, "left_semi")
+
     def replace(self, rows: DataFrame, expected_bytes: int = 0, **notes: Any) -> Self:
         """Publish `rows` as the whole table, in as many buckets as `expected_bytes` call for."""
         snapshot = self._stage_snapshot(rows, expected_bytes)
@@ -82,17 +88,19 @@ class KeyedTable(Table):
     def _change_sets(self, parts: list[str]) -> DataFrame:
         return self._scan(parts, self._schema(self.version).add("_deleted", "boolean").add("_version", "long"))
 
-    def _match(self, rows: DataFrame, changes: DataFrame, how: str, condition: str = "true") -> DataFrame:
-        """Semi- or anti-join `rows` to the keys of `changes`."""
-        aliases = {f"_key_{position}": key for position, key in enumerate(self.key_expressions)}
-        changed = changes.select(*named(**aliases, _changed_in="_version"))
-        same_key = all_of(f"{key} = {alias}" for alias, key in aliases.items())
-        return rows.join(changed, F.expr(f"{same_key} AND {condition}"), how)
+    def _match(self, rows: DataFrame, others: DataFrame, how: str, only_later: bool = False) -> DataFrame:
+        """Semi- or anti-join `rows` to the keys of `others`, or only to those that a later version wrote."""
+        columns = {f"_key_{position}": key for position, key in enumerate(self.key_expressions)}
+        conditions = [f"{key} = {alias}" for alias, key in columns.items()]
+        if only_later:
+            columns["_later_version"] = "_version"
+            conditions.append("_later_version > _version")
+        return rows.join(others.select(*named(**columns)), F.expr(all_of(conditions)), how)
 
     def _surviving(self, changes: DataFrame, n_sets: int) -> DataFrame:
         """The rows of some change sets that no later one among them replaces or deletes."""
         if n_sets > 1:
-            changes = self._match(changes, changes, "left_anti", "_changed_in > _version")
+            changes = self._match(changes, changes, "left_anti", only_later=True)
         return changes.where("NOT _deleted").drop("_deleted", "_version")
 
     def _stage_snapshot(self, rows: DataFrame, expected_bytes: int) -> dict[str, Any]:
@@ -104,22 +112,31 @@ class KeyedTable(Table):
     def _stage_bucketed(self, rows: DataFrame, buckets: int) -> str:
         part = self._new_part()
         writer = rows.repartition(buckets, *self.keys).write.bucketBy(buckets, *self.keys).sortBy(*self.keys)
-        writer.saveAsTable(_catalog_name(part), format="parquet", path=self._location(part))
+        with self._catalog_entry() as name:
+            writer.saveAsTable(name, format="parquet", path=self._location(part))
         return part
 
     def _snapshot(self, version: Version) -> DataFrame:
         schema = self._schema(version)
         if version.buckets <= 1:
             return self._scan(version.parts, schema)
-        # Spark learns about buckets only from the catalog, which needn't be that of the session that wrote them.
         (part,) = version.parts
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {_catalog_name(part)} ({schema.toNullable().toDDL()}) USING parquet
-                CLUSTERED BY ({listed(self.keys)}) INTO {version.buckets} BUCKETS LOCATION :folder""",
-            args={"folder": self._location(part)},
-        )
-        return self.spark.table(_catalog_name(part))
-
-
-def _catalog_name(part: str) -> str:
-    return f"ticketmill_{part}"
+        with self._catalog_entry() as name:
+            self.spark.sql(
+                f"""CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet
+                    CLUSTERED BY ({listed(self.keys)}) INTO {version.buckets} BUCKETS LOCATION :folder""",
+                args={"folder": self._location(part)},
+            )
+            return self.spark.table(name)
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """A name for a short-lived external table: Spark knows of buckets only through its catalog.
+
+        Dropping the entry touches no file, and a DataFrame made from it stays valid.
+        """
+        name = f"ticketmill_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
