@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import Stop, stop
 from ticketmill.session import materialize, shared_folder, side_by_side
+from ticketmill.sources.files import Folder, TemporaryFolder
 
 
 def test_intermediate_results_are_kept_in_the_configured_folder(spark):
@@ -25,6 +26,16 @@ def test_a_cluster_never_gets_a_machine_local_folder(master):
         shared_folder(cluster)
 
 
+def test_a_temporary_folder_takes_only_itself_away_even_after_a_failure(spark):
+    shared = Folder(spark, shared_folder(spark))
+    shared.create_text("trial.txt", "keep me")
+    with pytest.raises(Stop), TemporaryFolder(spark, "trial") as folder:
+        folder.create_text("a.txt", "text")
+        assert len(shared.names("trial-*")) == 1
+        stop()
+    assert shared.names("trial*") == ["trial.txt"]
+
+
 def test_steps_run_at_the_same_time_and_answer_in_order(spark):
     both_started = threading.Barrier(2, timeout=60)
 

@@ -1,5 +1,8 @@
 """Starting points that several queries share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.functions.tickets import is_complete
@@ -9,7 +12,7 @@ from ticketmill.schema import CATEGORIES
 from ticketmill.session import scratch_folder, side_by_side
 from ticketmill.sources.dataset import read_table
 from ticketmill.sources.extracts import Landing
-from ticketmill.sources.files import Folder
+from ticketmill.sources.files import Folder, TemporaryFolder
 from ticketmill.sources.ticket_table import TicketTable
 
 
@@ -20,11 +23,20 @@ def copy_of_store(spark: SparkSession, data_dir: str, collation: str | None = No
     return table.seed(read_table(spark, data_dir, "ticket_store"), size)
 
 
-def store_and_landed_extracts(spark: SparkSession, data_dir: str) -> tuple[TicketTable, Landing]:
-    """Such a copy, and a landing folder in scratch space that holds the daily extracts, unchanged, as CSV."""
-    landing, extracts = Landing(spark, scratch_folder(spark, "landing")), read_table(spark, data_dir, "ticket_deltas")
-    table, _ = side_by_side(spark, lambda: copy_of_store(spark, data_dir), lambda: landing.land_extracts(extracts))
-    return table, landing
+@contextmanager
+def temporary_landing(spark: SparkSession) -> Iterator[Landing]:
+    """An empty landing folder for the length of a `with` block."""
+    with TemporaryFolder(spark, "landing") as folder:
+        yield Landing(spark, folder.path)
+
+
+@contextmanager
+def store_and_landed_extracts(spark: SparkSession, data_dir: str) -> Iterator[tuple[TicketTable, Landing]]:
+    """A copy of the stored tickets, and a temporary landing folder with the daily extracts, unchanged, as CSV."""
+    extracts = read_table(spark, data_dir, "ticket_deltas")
+    with temporary_landing(spark) as landing:
+        table, _ = side_by_side(spark, lambda: copy_of_store(spark, data_dir), lambda: landing.land_extracts(extracts))
+        yield table, landing
 
 
 def scratch_home(spark: SparkSession) -> ModelHome:

@@ -6,29 +6,27 @@ from ticketmill.models.registry import latest_forest, latest_linear
 from ticketmill.plans.inputs import copy_of_store, scratch_home
 from ticketmill.session import scratch_folder
 from ticketmill.sources.dataset import read_table
+from ticketmill.sources.files import TemporaryFolder
 from ticketmill.sources.tables import Table
 from ticketmill.sources.ticket_table import TicketTable
 from ticketmill.streaming import ingest, scoring, summary
-from ticketmill.streaming.replay import Replay
+from ticketmill.streaming.replay import deliveries, replay
+from ticketmill.streaming.schedule import Schedule, catch_up
 
 _PREDICTION_COLUMNS = ("ticket_id", "type_pos", "type", "row_id", "version_no", "predicted")
 
 
-def _extracts(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(read_table(spark, data_dir, "ticket_deltas"))
-
-
 def stream_ingest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tickets after a stream of extracts has been upserted into them."""
-    path = copy_of_store(spark, data_dir).path
-    _extracts(spark, data_dir).run(lambda stream, schedule: ingest.start_ingest(stream, path, schedule))
+    extracts, path = read_table(spark, data_dir, "ticket_deltas"), copy_of_store(spark, data_dir).path
+    replay(extracts, lambda stream, schedule: ingest.start_ingest(stream, path, schedule))
     return TicketTable(spark, path).tickets()
 
 
 def stream_clean_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed row exactly once, from the clean folder or the quarantine, with what was wrong with it."""
-    path = scratch_folder(spark, "sorted")
-    _extracts(spark, data_dir).run(lambda stream, schedule: ingest.start_cleaning(stream, path, schedule))
+    extracts, path = read_table(spark, data_dir, "ticket_deltas"), scratch_folder(spark, "sorted")
+    replay(extracts, lambda stream, schedule: ingest.start_cleaning(stream, path, schedule))
     return ingest.read_cleaning_output(spark, path).selectExpr(
         "row_id", "extract_date", "ticket_id", "outcome", "first_bad_field", "longitude", "latitude"
     )
@@ -36,33 +34,35 @@ def stream_clean_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_resolution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean resolution hours by tag and district, after streamed rows have completed, corrected and reopened tickets."""
-    stored, path = read_table(spark, data_dir, "ticket_store"), scratch_folder(spark, "summary")
-    replay = _extracts(spark, data_dir)
-    replay.run(lambda stream, schedule: summary.start_resolution_summary(stream, stored, path, schedule))
+    stored, extracts = read_table(spark, data_dir, "ticket_store"), read_table(spark, data_dir, "ticket_deltas")
+    path = scratch_folder(spark, "summary")
+    replay(extracts, lambda stream, schedule: summary.start_resolution_summary(stream, stored, path, schedule))
     return summary.read_resolution_summary(spark, path)
 
 
 def stream_score_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest forest's predictions for the current row of every streamed ticket."""
-    latest, path = latest_forest(read_table(spark, data_dir, "model_versions")), scratch_folder(spark, "predictions")
-    replay = _extracts(spark, data_dir)
-    replay.run(lambda stream, schedule: scoring.start_ticket_scoring(stream, lambda: latest, path, schedule))
+    extracts, path = read_table(spark, data_dir, "ticket_deltas"), scratch_folder(spark, "predictions")
+    latest = latest_forest(read_table(spark, data_dir, "model_versions"))
+    replay(extracts, lambda stream, schedule: scoring.start_ticket_scoring(stream, lambda: latest, path, schedule))
     return scoring.prediction_table(spark, path).read().selectExpr(*_PREDICTION_COLUMNS)
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to a stream of scoring requests, one for each despite retries and late arrivals."""
-    latest, path = latest_linear(read_table(spark, data_dir, "model_versions")), scratch_folder(spark, "answers")
-    replay = Replay(read_table(spark, data_dir, "score_requests"), day="received_at")
-    replay.run(lambda stream, schedule: scoring.start_request_scoring(stream, latest, path, schedule))
+    requests, path = read_table(spark, data_dir, "score_requests"), scratch_folder(spark, "answers")
+    latest = latest_linear(read_table(spark, data_dir, "model_versions"))
+    replay(
+        requests, lambda stream, schedule: scoring.start_request_scoring(stream, latest, path, schedule), "received_at"
+    )
     return Table(spark, path).read()
 
 
 def stream_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest forest's error on streamed tickets, by the day on which they were completed."""
-    latest, path = latest_forest(read_table(spark, data_dir, "model_versions")), scratch_folder(spark, "errors")
-    replay = _extracts(spark, data_dir)
-    replay.run(lambda stream, schedule: scoring.start_error_tracking(stream, latest, path, schedule))
+    extracts, path = read_table(spark, data_dir, "ticket_deltas"), scratch_folder(spark, "errors")
+    latest = latest_forest(read_table(spark, data_dir, "model_versions"))
+    replay(extracts, lambda stream, schedule: scoring.start_error_tracking(stream, latest, path, schedule))
     return Table(spark, path).read()
 
 
@@ -75,15 +75,17 @@ def stream_retrain_and_publish(spark: SparkSession, data_dir: str, waves: int =
     """
     table, home, path = copy_of_store(spark, data_dir), scratch_home(spark), scratch_folder(spark, "predictions")
     scoring.retrain_on_table(table, home)
-    replay, scorer = Replay(read_table(spark, data_dir, "ticket_deltas"), waves=waves), None
-    try:
-        for stream in replay.deliveries():
-            scorer = scorer or scoring.start_ticket_scoring(
-                stream, lambda: latest_forest(home.registry.versions()), path, replay.schedule("scoring", "1 second")
-            )
-            scorer.processAllAvailable()
-            scoring.start_retraining(stream, table.path, home, replay.schedule("training")).awaitTermination()
-    finally:
-        if scorer:
-            scorer.stop()
+    with TemporaryFolder(spark, "replay") as folder:
+        always, per_wave = Schedule(f"{folder.path}/scoring", "200 milliseconds"), Schedule(f"{folder.path}/training")
+        scorer = None
+        try:
+            for stream in deliveries(read_table(spark, data_dir, "ticket_deltas"), folder, waves=waves):
+                scorer = scorer or scoring.start_ticket_scoring(
+                    stream, lambda: latest_forest(home.registry.versions()), path, always
+                )
+                catch_up(scorer)
+                scoring.start_retraining(stream, table.path, home, per_wave).awaitTermination()
+        finally:
+            if scorer:
+                scorer.stop()
     return scoring.prediction_table(spark, path).read().selectExpr(*_PREDICTION_COLUMNS)

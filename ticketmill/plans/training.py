@@ -77,8 +77,8 @@ def train_wine_elastic_net(spark: SparkSession, data_dir: str, alpha: float = 0.
 
 def ingest_retrain_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily cycle from landed extracts to the predictions of the newly published forest."""
-    table, landing = store_and_landed_extracts(spark, data_dir)
-    return run_daily_cycle(table, landing, scratch_home(spark), date.today()).read()
+    with store_and_landed_extracts(spark, data_dir) as (table, landing):
+        return run_daily_cycle(table, landing, scratch_home(spark), date.today()).read()
 
 
 def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """The few file operations that Spark has no API for, on any file system that Spark can read."""
 
 import uuid
+from typing import Self
 
 from pyspark.sql import SparkSession
 
+from ticketmill.session import scratch_folder
+
 
 class Folder:
-    """A folder on a Hadoop-compatible file system. Names are relative to it. Nothing here deletes."""
+    """A folder on a Hadoop-compatible file system. Names are relative to it. It can't delete anything."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -48,3 +51,22 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
+
+
+class TemporaryFolder(Folder):
+    """A new folder in shared scratch space, which is removed at the end of its `with` block."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, scratch_folder(spark, purpose))
+
+    def __enter__(self) -> Self:
+        self._files.mkdirs(self._root)
+        return self
+
+    def __exit__(self, *_exception) -> None:
+        self._files.delete(self._root, True)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Let a finished entry appear under a name that readers watch for."""
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")

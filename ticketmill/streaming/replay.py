@@ -1,42 +1,43 @@
-"""Replaying an archived table as a stream, to backfill a streaming job or rehearse its restarts."""
+"""Replaying an archived table as a stream, to backfill a streaming job or rehearse its restarts.
+
+All rows are delivered, unchanged, in waves of consecutive days. `day` names a date or timestamp column without nulls.
+"""
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ticketmill.session import scratch_folder
+from ticketmill.session import side_by_side
+from ticketmill.sources.files import TemporaryFolder
 from ticketmill.streaming.schedule import Schedule
 
 
-class Replay:
-    """Delivers all rows of an archive, unchanged, to a landing folder in waves of consecutive days."""
-
-    def __init__(self, archive: DataFrame, day: str = "extract_date", waves: int = 3):
-        """`day` is a date or timestamp column without nulls."""
-        self._archive = archive
-        self._day = day
-        self._waves = waves
-        self._folder = scratch_folder(archive.sparkSession, "replay")
-
-    def deliveries(self) -> Iterator[DataFrame]:
-        """Land one wave at each step, and yield the stream of the landing folder."""
-        day_no = f"unix_date(date({self._day}))"
-        first, last = self._archive.selectExpr(f"nvl(min({day_no}), 0)", f"nvl(max({day_no}), 0)").first()
-        starts = (first + math.ceil(wave * (last - first + 1) / self._waves) for wave in range(self._waves + 1))
-        landing = f"{self._folder}/landing"
-        for start, end in pairwise(f"date_from_unix_date({start})" for start in starts):
-            wave = self._archive.where(f"{self._day} >= {start} AND {self._day} < {end}")
-            wave.write.parquet(landing, mode="append")
-            yield self._archive.sparkSession.readStream.schema(self._archive.schema).parquet(landing)
-
-    def schedule(self, name: str, interval: str | None = None) -> Schedule:
-        """A schedule with its own checkpoint in this replay's folder."""
-        return Schedule(f"{self._folder}/checkpoints/{name}", interval)
-
-    def run(self, start: Callable[[DataFrame, Schedule], StreamingQuery]) -> None:
-        """After each wave, start the job from its checkpoint and wait until it has caught up and stopped."""
-        for stream in self.deliveries():
-            start(stream, self.schedule("job")).awaitTermination()
+def replay(
+    archive: DataFrame, start: Callable[[DataFrame, Schedule], StreamingQuery], day: str = "extract_date"
+) -> None:
+    """After each wave, start the job from its checkpoint and wait until it has caught up and stopped."""
+    with TemporaryFolder(archive.sparkSession, "replay") as folder:
+        for stream in deliveries(archive, folder, day):
+            start(stream, Schedule(f"{folder.path}/checkpoint")).awaitTermination()
+
+
+def deliveries(
+    archive: DataFrame, folder: TemporaryFolder, day: str = "extract_date", waves: int = 3
+) -> Iterator[DataFrame]:
+    """Land one more wave in `folder` at each step, and yield the stream of all that lands there."""
+    spark, day_no = archive.sparkSession, f"unix_date(date({day}))"
+    first, last = archive.selectExpr(f"nvl(min({day_no}), 0)", f"nvl(max({day_no}), 0)").first()
+    starts = [first + math.ceil(wave * (last - first + 1) / waves) for wave in range(waves + 1)]
+
+    def prepare(wave: int, start: int, end: int) -> None:
+        rows = archive.where(f"{day} >= date_from_unix_date({start}) AND {day} < date_from_unix_date({end})")
+        rows.write.parquet(f"{folder.path}/waiting-{wave}")
+
+    side_by_side(spark, *(partial(prepare, wave, *days) for wave, days in enumerate(pairwise(starts))))
+    for wave in range(waves):
+        folder.rename(f"waiting-{wave}", f"landed-{wave}")
+        yield spark.readStream.schema(archive.schema).parquet(f"{folder.path}/landed-*")

@@ -37,3 +37,10 @@ class Schedule:
             handle(with_record_numbers(batch), f"{query['id']}/{batch_no}")
 
         return self.writer(stream, output_mode).foreachBatch(handle_named).start()
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running stream has handled everything that has landed so far."""
+    # The first wait may be ended by a look for files that had begun just before the latest ones landed.
+    query.processAllAvailable()
+    query.processAllAvailable()
