@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import column_by_key, delivered, frame, ticket, write_csv
 from ticketmill.cli import COMMANDS, main
-from ticketmill.sources.extracts import Landing
+from ticketmill.sources.landing import Landing
 from ticketmill.sources.tables import CsvTable, Table
 from ticketmill.sources.ticket_table import read_tickets
 from ticketmill.sources.wine import WINE_FEATURES

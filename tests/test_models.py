@@ -26,8 +26,8 @@ from ticketmill.models.selection import important_features
 from ticketmill.models.terms import Terms
 from ticketmill.session import local_frame
 from ticketmill.sources.dataset import read_table
-from ticketmill.sources.extracts import Landing
 from ticketmill.sources.files import Folder
+from ticketmill.sources.landing import Landing
 from ticketmill.sources.tables import Table
 from ticketmill.sources.ticket_table import TicketTable
 

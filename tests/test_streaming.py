@@ -12,7 +12,7 @@ from ticketmill.models.parameters import TreeParameters
 from ticketmill.models.registry import Registered
 from ticketmill.plans.streams import stream_retrain_and_publish
 from ticketmill.sources.dataset import SCHEMAS, read_table
-from ticketmill.sources.extracts import Landing
+from ticketmill.sources.landing import Landing
 from ticketmill.sources.tables import Table
 from ticketmill.sources.ticket_table import TicketTable
 from ticketmill.streaming import ingest, scoring, summary

@@ -21,8 +21,8 @@ from ticketmill.session import build_session
 from ticketmill.sources.database import TicketDatabase
 from ticketmill.sources.dataset import SCHEMAS
 from ticketmill.sources.downloads import read_download_folder
-from ticketmill.sources.extracts import Landing
 from ticketmill.sources.files import Folder
+from ticketmill.sources.landing import Landing, well_formed
 from ticketmill.sources.tables import Table
 from ticketmill.sources.ticket_table import LOOSE_COLLATION, TicketTable, read_tickets
 from ticketmill.sources.wine import read_wine_files, wine_samples
@@ -154,7 +154,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 @command(*LANDING, "days", "output")
 def export_clean(spark: SparkSession, args: Namespace) -> None:
     """Write the complete rows of landed extracts as CSV."""
-    rows = _landing(spark, args).read_extracts(args.days)
+    rows = well_formed(_landing(spark, args).read_extracts(args.days))
     print(*exports.export_clean_csv(rows, args.output).locations())
 
 
@@ -168,7 +168,8 @@ def export_feed(spark: SparkSession, args: Namespace) -> None:
 @command(*LANDING, "days", "output")
 def export_pages(spark: SparkSession, args: Namespace) -> None:
     """Write landed changes in activity order as pages."""
-    print(*exports.export_pages(_landing(spark, args).read_extracts(args.days), args.output).locations())
+    rows = well_formed(_landing(spark, args).read_extracts(args.days))
+    print(*exports.export_pages(rows, args.output).locations())
 
 
 @command("table", "output")

@@ -14,7 +14,7 @@ from ticketmill.models.runs import Run
 from ticketmill.operators.examples import EXAMPLE_KEY
 from ticketmill.operators.splits import Split, hold_out
 from ticketmill.schema import CATEGORIES
-from ticketmill.sources.extracts import Landing
+from ticketmill.sources.landing import Landing
 from ticketmill.sources.tables import Table
 from ticketmill.sources.ticket_table import TicketTable
 

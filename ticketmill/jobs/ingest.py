@@ -18,7 +18,7 @@ from ticketmill.sources.current import DAY_RANGE
 from ticketmill.sources.database import TicketDatabase
 from ticketmill.sources.dataset import SCHEMAS
 from ticketmill.sources.downloads import download_records
-from ticketmill.sources.extracts import Landing
+from ticketmill.sources.landing import Landing
 from ticketmill.sources.tables import Table
 from ticketmill.sources.ticket_table import TicketTable
 

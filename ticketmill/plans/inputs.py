@@ -11,8 +11,8 @@ from ticketmill.operators.examples import explode_tags
 from ticketmill.schema import CATEGORIES
 from ticketmill.session import scratch_folder, side_by_side
 from ticketmill.sources.dataset import read_table
-from ticketmill.sources.extracts import Landing
 from ticketmill.sources.files import Folder, TemporaryFolder
+from ticketmill.sources.landing import Landing
 from ticketmill.sources.ticket_table import TicketTable
 
 

@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketmill.schema import STORED_COLUMNS, text_columns
-from ticketmill.sources.extracts import DUMP_SCHEMA, EXTRACT_SCHEMA
+from ticketmill.schema import STORED_COLUMNS, TICKET_FIELDS, text_columns
 
 LEAF_SCHEMA = "tree_no int, ones array<string>, zeros array<string>, leaf_value double"
 
 # Timestamps carry no zone and mean UTC.
 SCHEMAS = {
-    "ticket_dump": DUMP_SCHEMA,
-    "ticket_deltas": EXTRACT_SCHEMA,
+    "ticket_dump": f"row_id bigint, {text_columns(TICKET_FIELDS)}",
+    "ticket_deltas": f"row_id bigint, extract_date date, {text_columns(TICKET_FIELDS)}",
     "ticket_store": text_columns(STORED_COLUMNS),
     "extract_files": "file_id bigint, fetched_at timestamp_ntz, body string",
     "feed_responses": "response_id bigint, fetched_at timestamp_ntz, body string",

@@ -3,7 +3,9 @@
     <landing>/dump/*.csv                                the full export
     <landing>/extracts/extract_date=YYYY-MM-DD/*.csv    the changes of each day
 
-Every file starts with a header.
+Every file keeps to one kind of line ending and starts with a header; a header with other columns fails the read.
+A record with too few or too many fields stops nothing: its `outcome` is `malformed_record` and not `clean`, its text
+is in `raw`, and it has no `ticket_id`, so that no job takes it for a ticket.
 """
 
 from collections.abc import Iterable, Mapping
@@ -12,39 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.functions.sql import listed
-from ticketmill.schema import TICKET_FIELDS, text_columns
+from ticketmill.schema import CLEAN, TICKET_FIELDS, text_columns
+from ticketmill.sources.csv_format import READ_OPTIONS, RECORD_OPTIONS, WRITE_OPTIONS
+from ticketmill.sources.dataset import SCHEMAS
 from ticketmill.sources.files import Folder
 from ticketmill.sources.large_csv import records_of_lines
 
-DUMP_SCHEMA = f"row_id bigint, {text_columns(TICKET_FIELDS)}"
-EXTRACT_SCHEMA = f"row_id bigint, extract_date date, {text_columns(TICKET_FIELDS)}"
-
-# Quotes are doubled, values may span lines and nothing is trimmed, so every character survives a round trip.
-# A header or a record that doesn't fit the schema fails the read instead of shifting values between columns.
-_RECORD_OPTIONS = {
-    "escape": '"',
-    # This defaults to NUL, which the reader would then drop next to a quote or a line break.
-    "charToEscapeQuoteEscaping": '"',
-    "mode": "FAILFAST",
-}
-READ_OPTIONS = {**_RECORD_OPTIONS, "header": True, "multiLine": True, "enforceSchema": False}
-
-# A file whose values span lines is read by a single task, hence the bound on its records.
-WRITE_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "quoteAll": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "maxRecordsPerFile": 200_000,
-}
-
 # Letting many tasks read a file costs a shuffle. That pays if the file is larger than this,
 MAX_SINGLE_TASK_BYTES = 1 << 30
 # and also this many times larger than one core's share of all the files.
 STRAGGLER_FACTOR = 4
 
 _DAY_PREFIX = "extract_date="
+_DAY_COLUMN = "extract_date date"
+_KEEP_MALFORMED = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "raw"}
+_FILE_ID = "_metadata.file_path AS file_id"
+# One task reads a file from start to end, so the ids rise along it. They are only compared within a file.
+_RECORD_NO = "monotonically_increasing_id() AS record_no"
 
 
 class Landing:
@@ -56,78 +42,84 @@ class Landing:
 
     def __init__(self, spark: SparkSession, path: str, numbered: bool = True):
         self.spark = spark
-        self.path = path
         self.numbered = numbered
+        self._dump = f"{path}/dump"
+        self._extracts = f"{path}/extracts"
         self._header = ["row_id", *TICKET_FIELDS] if numbered else list(TICKET_FIELDS)
-        self._file_schema = DUMP_SCHEMA if numbered else text_columns(TICKET_FIELDS)
+        self._schema = f"{SCHEMAS['ticket_dump'] if numbered else text_columns(TICKET_FIELDS)}, raw string"
 
     def land_dump(self, rows: DataFrame) -> None:
         """Deliver the full export."""
-        rows.select(*self._header).write.options(**WRITE_OPTIONS).csv(f"{self.path}/dump")
+        rows.select(*self._header).write.options(**WRITE_OPTIONS).csv(self._dump)
 
     def land_extracts(self, rows: DataFrame) -> None:
         """Deliver rows to the folders of their extract dates. A large day is spread over many tasks and files."""
         writer = rows.select("extract_date", *self._header).hint("rebalance", "extract_date").write.mode("append")
-        writer.partitionBy("extract_date").options(**WRITE_OPTIONS).csv(f"{self.path}/extracts")
+        writer.partitionBy("extract_date").options(**WRITE_OPTIONS).csv(self._extracts)
 
     def extract_sizes(self, days: Iterable[str] | None = None) -> dict[str, int]:
         """The bytes landed for the given ISO dates, by default all. A day's size changes when a late file joins it."""
-        folder = Folder(self.spark, f"{self.path}/extracts")
+        folder = Folder(self.spark, self._extracts)
         if days is None:
             days = (name.removeprefix(_DAY_PREFIX) for name in folder.names(f"{_DAY_PREFIX}*"))
         return {day: folder.size_of(f"{_DAY_PREFIX}{day}") for day in days}
 
     def read_dump(self) -> DataFrame:
         """The full export. Its `extract_date` is null, which orders it before every extract."""
-        folder = f"{self.path}/dump"
-        rows = self._read(folder, {folder: Folder(self.spark, self.path).size_of("dump")})
+        rows = self._read(self._dump, {self._dump: Folder(self.spark, self._dump).size_of()})
         return rows.selectExpr("*", "CAST(NULL AS DATE) AS extract_date")
 
     def read_extracts(self, days: Iterable[str] | None = None) -> DataFrame:
         """The extracts of the given ISO dates, by default all."""
-        root = f"{self.path}/extracts"
-        folders = {f"{root}/{_DAY_PREFIX}{day}": size for day, size in self.extract_sizes(days).items()}
-        return self._read(root, folders, "extract_date date")
+        folders = {f"{self._extracts}/{_DAY_PREFIX}{day}": size for day, size in self.extract_sizes(days).items()}
+        return self._read(self._extracts, folders, _DAY_COLUMN)
 
     def stream_extracts(self, max_batch_bytes: int | None = None) -> DataFrame:
         """All extracts, present and future, as a stream. Unnumbered rows get their `record_no` in each batch."""
-        reader = self.spark.readStream.schema(f"{self._file_schema}, extract_date date").options(**READ_OPTIONS)
+        reader = self.spark.readStream.schema(f"{self._schema}, {_DAY_COLUMN}")
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-        return self._with_order(reader.csv(f"{self.path}/extracts"), "_metadata.file_path AS file_id")
+        return self._finish(reader.options(**READ_OPTIONS, **_KEEP_MALFORMED).csv(self._extracts), _FILE_ID)
 
     def _read(self, root: str, folders: Mapping[str, int], *partitions: str) -> DataFrame:
         """The files in `folders`, which come with their sizes, and the partition columns below `root`."""
-        reader = self.spark.read.schema(listed([self._file_schema, *partitions])).options(**READ_OPTIONS)
-        rows = reader.option("basePath", root).csv(list(folders)) if folders else reader.csv([])
-        # One task reads a file from start to end, so the ids rise along it. They are only compared within a file.
-        place = ("_metadata.file_path AS file_id", "monotonically_increasing_id() AS record_no")
+        base = {"basePath": root} if folders else {}
+        reader = self.spark.read.schema(listed([self._schema, *partitions]))
+        rows = reader.options(**READ_OPTIONS, **_KEEP_MALFORMED, **base).csv(list(folders))
         fair_share = sum(folders.values()) // self.spark.sparkContext.defaultParallelism
         limit = max(MAX_SINGLE_TASK_BYTES, STRAGGLER_FACTOR * fair_share)
         if max(folders.values(), default=0) <= limit:
-            return self._with_order(rows, *place)
-        is_large = f"_metadata.file_size > {limit}"
-        reader = self.spark.read.schema(listed(["value string", *partitions])).options(basePath=root)
-        large = self._parse(records_of_lines(reader.text(list(folders), lineSep="\n").where(is_large)))
-        small = self._with_order(rows.where(f"NOT {is_large}"), *place)
-        return small.unionByName(self._with_order(large, "file_path AS file_id").select(*small.columns))
+            return self._finish(rows, _FILE_ID, _RECORD_NO)
+
+        small = self._finish(rows.where(f"_metadata.file_size <= {limit}"), _FILE_ID, _RECORD_NO)
+        reader = self.spark.read.schema(listed(["value string", *partitions])).options(lineSep="\n", **base)
+        records = records_of_lines(reader.text(list(folders)).where(f"_metadata.file_size > {limit}"))
+        return small.union(self._finish(self._parse(records), "file_path AS file_id").select(*small.columns))
 
     def _parse(self, records: DataFrame) -> DataFrame:
         """Check and drop the headers, drop blank lines, and add the fields of the other records."""
-        names = F.from_csv("record", text_columns(self._header), _RECORD_OPTIONS)
+        names = F.from_csv("record", text_columns(self._header), RECORD_OPTIONS | {"mode": "FAILFAST"})
         complaint = F.concat(F.lit("unexpected CSV header in "), "file_path")
         checked = F.assert_true(names == F.expr(f"struct({listed(map(repr, self._header))})"), complaint)
         return (
             records.where(F.when(F.col("record_no") == 0, checked.isNotNull()).otherwise(F.col("record") != ""))
-            .withColumn("fields", F.from_csv("record", self._file_schema, _RECORD_OPTIONS))
+            .withColumn("fields", F.from_csv("record", self._schema, RECORD_OPTIONS | _KEEP_MALFORMED))
             .select("*", "fields.*")
         )
 
-    def _with_order(self, rows: DataFrame, *place: str) -> DataFrame:
-        return rows if self.numbered else rows.selectExpr("*", "CAST(NULL AS BIGINT) AS row_id", *place)
+    def _finish(self, rows: DataFrame, *place: str) -> DataFrame:
+        """Mark the malformed records, and add the `place` of unnumbered rows."""
+        order = () if self.numbered else ("CAST(NULL AS BIGINT) AS row_id", *place)
+        marked = rows.selectExpr("*", f"IF(raw IS NULL, '{CLEAN}', 'malformed_record') AS outcome", *order)
+        return marked.withColumn("ticket_id", F.expr("IF(raw IS NULL, ticket_id, NULL)"))
+
+
+def well_formed(rows: DataFrame) -> DataFrame:
+    """Landed rows without the malformed records and the columns that tell of them."""
+    return rows.where(f"outcome = '{CLEAN}'").drop("raw", "outcome")
 
 
 def with_record_numbers(batch: DataFrame) -> DataFrame:
     """Complete the order of a batch of unnumbered files. Only a batch, not its stream, can number rows."""
     unnumbered = "file_id" in batch.columns and "record_no" not in batch.columns
-    return batch.selectExpr("*", "monotonically_increasing_id() AS record_no") if unnumbered else batch
+    return batch.selectExpr("*", _RECORD_NO) if unnumbered else batch

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ticketmill.schema import CLEAN
-from ticketmill.sources.extracts import READ_OPTIONS, WRITE_OPTIONS
+from ticketmill.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS
 from ticketmill.sources.files import Folder
 
 # Appends that are each smaller than this are merged once there are more than `MAX_SMALL_PARTS` in a row.
@@ -142,7 +142,8 @@ class CsvTable(Table):
         return part
 
     def _scan(self, parts: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).options(**READ_OPTIONS).csv(list(map(self._location, parts)))
+        reader = self.spark.read.schema(schema).options(**READ_OPTIONS, mode="FAILFAST")
+        return reader.csv(list(map(self._location, parts)))
 
 
 class ScreenedTable(Table):

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from ticketmill.jobs.ingest import LoadRules, load
 from ticketmill.operators.cleaning import screen, with_coordinates
 from ticketmill.schema import CLEAN, text_columns
-from ticketmill.sources.extracts import EXTRACT_SCHEMA
+from ticketmill.sources.dataset import SCHEMAS
 from ticketmill.sources.ticket_table import TicketTable
 from ticketmill.streaming.schedule import Schedule
 
-_SORTED_SCHEMA = f"{EXTRACT_SCHEMA}, {text_columns(['outcome', 'first_bad_field', 'longitude', 'latitude', 'area'])}"
+_ADDED_COLUMNS = ("raw", "outcome", "first_bad_field", "longitude", "latitude", "area")
+_SORTED_SCHEMA = f"{SCHEMAS['ticket_deltas']}, {text_columns(_ADDED_COLUMNS)}"
 
 
 def start_cleaning(extracts: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ticketmill.sources.extracts import with_record_numbers
 from ticketmill.sources.files import Folder
+from ticketmill.sources.landing import with_record_numbers
 
 
 @dataclass(frozen=True)
