@@ -18,6 +18,9 @@ START_SETTINGS = {
     "spark.ui.enabled": "false",
     # A stream would otherwise keep the intermediate results of all its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs and stream batches repeat the same plans; with these two they share the code generated for them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
