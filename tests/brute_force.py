@@ -39,10 +39,10 @@ def tree(x, y, depth, min_leaf):
     return fitted
 
 
-def boosting(x, y, depth, min_leaf, rounds):
+def boosting(x, y, depth, min_leaf, n_trees):
     """The boosted prediction for each training row, at a learning rate of 0.1."""
     fitted = np.full(len(y), y.mean())
-    for _ in range(rounds):
+    for _ in range(n_trees):
         fitted += 0.1 * tree(x, y - fitted, depth, min_leaf)
     return fitted
 

@@ -12,7 +12,13 @@ from ticketmill.operators import lookup, splits
 from ticketmill.operators.cleaning import with_coordinates
 from ticketmill.operators.encoding import Scaler, encode, learn_vocabulary
 from ticketmill.operators.examples import examples
-from ticketmill.operators.ordinals import first_rows, with_contiguous_folds, with_ordinal, with_predecessor
+from ticketmill.operators.ordinals import (
+    contiguous_fold_of,
+    first_rows,
+    with_contiguous_folds,
+    with_ordinal,
+    with_predecessor,
+)
 from ticketmill.operators.profiling import estimate_distinct
 from ticketmill.operators.quantiles import describe_exactly
 from ticketmill.operators.splits import hold_out, with_validation_batches
@@ -36,6 +42,7 @@ def test_ordinals_have_no_gaps_and_spread_a_hot_key(spark):
 def test_contiguous_folds_put_the_larger_ones_first(spark, size, expected):
     folds = column_by_key(with_contiguous_folds(spark.range(size), ["id"]), "fold_no", "id")
     assert [folds[key] for key in range(size)] == [fold for fold, count in enumerate(expected) for _ in range(count)]
+    assert dict(spark.range(size).selectExpr("id", contiguous_fold_of(spark.range(size), "id")).collect()) == folds
 
 
 @pytest.mark.parametrize("size, count", [(20_000, 40), (45, 40), (3, 40), (0, 40), (9, 0)])

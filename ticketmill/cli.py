@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketmill.jobs import cycle, exports, features, ingest, scoring, training
+from ticketmill.jobs import cycle, exports, features, ingest, scoring, training, wine
 from ticketmill.models.home import ModelHome
 from ticketmill.models.linear import Penalty
 from ticketmill.models.registry import FOREST_NAME, WINE_NAME, latest_forest, latest_linear, read_versions
@@ -212,14 +212,14 @@ def train_boosting(spark: SparkSession, args: Namespace) -> None:
 def train_wine(spark: SparkSession, args: Namespace) -> None:
     """Fit, evaluate and publish the elastic net on laboratory samples."""
     penalty = Penalty(args.alpha, args.l1_ratio)
-    training.train_wine_model(read_wine_files(spark, args.files), ModelHome(spark, args.models), args.date, penalty)
+    wine.train_wine_model(read_wine_files(spark, args.files), ModelHome(spark, args.models), args.date, penalty)
 
 
 @command("files", "models", "date")
 def tune_wine(spark: SparkSession, args: Namespace) -> None:
     """Choose the elastic net's penalties by cross-validation, and publish the winner."""
     samples = wine_samples(read_wine_files(spark, args.files))
-    training.publish_tuned_wine_model(samples, ModelHome(spark, args.models), args.date)
+    wine.tune_wine_model(samples, ModelHome(spark, args.models), args.date)
 
 
 @command("table", "registry", "model-name", "output")

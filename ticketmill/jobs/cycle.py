@@ -4,7 +4,7 @@ from datetime import date
 
 from ticketmill.jobs.features import build_features
 from ticketmill.jobs.ingest import load_dump, load_extracts
-from ticketmill.jobs.training import evaluate
+from ticketmill.models.evaluation import evaluate
 from ticketmill.models.forest import fit_forest
 from ticketmill.models.home import ModelHome
 from ticketmill.models.parameters import FOREST, TreeParameters

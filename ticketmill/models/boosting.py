@@ -6,7 +6,6 @@ model: its first tree keeps full weight, and its later ones fit twice the residu
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -24,6 +23,17 @@ from ticketmill.session import materialize
 TREES_PER_CHECKPOINT = 10
 
 
+@dataclass(frozen=True)
+class Step:
+    """One more tree, the fall in squared error that each of its splits gave, and the errors of the ensemble so far."""
+
+    n_trees: int
+    leaves: list[Leaf]
+    gains: list[tuple[str, float]]
+    train_mse: float
+    test_mse: float | None
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
     """Predicts the sum of the matching leaves, the first of which is the training mean and matches every row."""
@@ -45,29 +55,33 @@ def fit_boosting(pool: Pool, parameters: TreeParameters = BOOSTING) -> BoostedTr
     """Boost trees on the whole pool. A feature's importance is its share of the fall in squared error."""
     leaves = [constant_leaf(pool.mean, tree_no=-1)]
     gains = dict.fromkeys([*pool.indicators, pool.bins.column] if pool.bins else pool.indicators, 0.0)
-    for tree in boost(pool, parameters):
-        leaves += tree["leaves"]
-        for split in tree["gains"]:
-            gains[split["feature"] if split["feature"] in gains else pool.bins.column] += split["gain"]
+    for step in boost(pool, parameters):
+        leaves += step.leaves
+        for feature, gain in step.gains:
+            gains[feature if feature in pool.indicators else pool.bins.column] += gain
     whole = sum(gains.values()) or 1.0
     return BoostedTrees(pool.bins, leaves, {name: gain / whole for name, gain in gains.items()})
 
 
-def boost(pool: Pool, parameters: TreeParameters, held_out: int = NO_FOLD) -> list[dict[str, Any]]:
-    """Each tree's `leaves` and `gains`, and the `train_mse` and `test_mse` (on the held-out fold) after it."""
+def boost(pool: Pool, parameters: TreeParameters, held_out: int = NO_FOLD) -> list[Step]:
+    """Boost on all folds but `held_out`, on which `test_mse` is measured."""
     if not fits_in_task(pool):
         return list(_boost_with_mllib(pool, parameters, held_out))
     every_size = Grid((parameters.max_depth,), (parameters.min_leaf,), tuple(range(1, parameters.n_trees + 1)))
-    trees = trace_boosting(pool, every_size, [held_out], with_trees=True)
-    return trees.toArrow().sort_by("n_trees").to_pylist()
+    trace = trace_boosting(pool, every_size, [held_out], with_trees=True).toArrow().sort_by("n_trees")
+    return [
+        Step(row["n_trees"], row["leaves"], [*zip(row["splits"], row["gains"])], row["train_mse"], row["test_mse"])
+        for row in trace.to_pylist()
+    ]
 
 
-def _boost_with_mllib(pool: Pool, parameters: TreeParameters, held_out: int) -> Iterator[dict[str, Any]]:
+def _boost_with_mllib(pool: Pool, parameters: TreeParameters, held_out: int) -> Iterator[Step]:
     """The same trees for a pool of any size: each is a distributed MLlib tree, fitted to the residuals."""
     training = pool.without_fold(held_out)
     if not training.examples:
         return
-    names = list(training.indicators)
+    # MLlib wants an input even if there is nothing to split on.
+    names = training.splittable(parameters.min_leaf) or [min(training.indicators)]
     numbers, n_bins = (["bin"], len(pool.bins.edges) + 1) if pool.bins else ([], 0)
     can_split = training.examples >= 2 * parameters.min_leaf
     learner = DecisionTreeRegressor(
@@ -92,13 +106,9 @@ def _boost_with_mllib(pool: Pool, parameters: TreeParameters, held_out: int) ->
         )
         earlier_mse, (train_mse, test_mse) = train_mse, rows.selectExpr(*errors).first()
         shares = zip([*names, *numbers], tree.featureImportances.toArray().tolist())
-        yield {
-            "n_trees": tree_no + 1,
-            "train_mse": train_mse,
-            "test_mse": test_mse,
-            "gains": [{"feature": name, "gain": share * (earlier_mse - train_mse)} for name, share in shares if share],
-            "leaves": [
-                {**leaf, "tree_no": tree_no, "leaf_value": LEARNING_RATE * leaf["leaf_value"]}
-                for leaf in leaves_of(tree, names, n_bins)
-            ],
-        }
+        gains = [(name, share * (earlier_mse - train_mse) * training.examples) for name, share in shares if share]
+        leaves = [
+            {**leaf, "tree_no": tree_no, "leaf_value": LEARNING_RATE * leaf["leaf_value"]}
+            for leaf in leaves_of(tree, names, n_bins)
+        ]
+        yield Step(tree_no + 1, leaves, gains, train_mse, test_mse)

@@ -75,14 +75,15 @@ class Cells:
         inside[:, self.first_bin :] = inside[:, self.first_bin :].cumsum(axis=1)
         return inside, np.bincount(node, values, n_nodes)[:, None] - inside
 
-    def describe(self, tree: Tree, values: np.ndarray, tree_no: int) -> dict[str, list]:
-        """The tree's `leaves` in the registry's form, and the `gains` of its splits."""
+    def describe(self, tree: Tree, values: np.ndarray, tree_no: int) -> dict[str, Any]:
+        """The tree's `leaves` in the registry's form, and the features and `gains` of its `splits`."""
         leaves = [
             {"tree_no": tree_no, "leaf_value": values[leaf], **self._conditions(tree, leaf)}
             for leaf in np.unique(tree.leaf_of_cell)
         ]
-        splits = zip(np.concatenate(tree.features), np.concatenate(tree.gains))
-        return {"leaves": leaves, "gains": [(self.names[k], gain) for k, gain in splits if k != NO_SPLIT]}
+        features, gains = np.concatenate(tree.features), np.concatenate(tree.gains)
+        made = features != NO_SPLIT
+        return {"leaves": leaves, "splits": [self.names[feature] for feature in features[made]], "gains": gains[made]}
 
     def _conditions(self, tree: Tree, node: int) -> dict[str, list[str]]:
         """The indicators that are 1 and 0 on the way to a leaf. A split on bins rules out those on its other side."""

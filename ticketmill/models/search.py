@@ -59,7 +59,7 @@ def search_boosting(pool: Pool, grid: Grid = Grid()) -> Search:
         return Search.of(grid, _traced_errors(trace_boosting(pool, grid, range(FOLDS))))
 
     def fold_errors(largest: TreeParameters, fold: int) -> list[FoldError]:
-        return [(replace(largest, n_trees=tree["n_trees"]), tree["test_mse"]) for tree in boost(pool, largest, fold)]
+        return [(replace(largest, n_trees=step.n_trees), step.test_mse) for step in boost(pool, largest, fold)]
 
     return Search.of(grid, _fitted_errors(pool, replace(grid, n_trees=(max(grid.n_trees),)), fold_errors))
 

@@ -23,7 +23,7 @@ from ticketmill.sources.dataset import LEAF_SCHEMA
 MAX_TASK_ROWS = 1_000_000
 
 _ERRORS = "held_out int, max_depth int, min_leaf int, n_trees int, train_mse double, test_mse double"
-_TREES = f"leaves array<struct<{LEAF_SCHEMA}>>, gains array<struct<feature string, gain double>>"
+_TREES = f"leaves array<struct<{LEAF_SCHEMA}>>, splits array<string>, gains array<double>"
 
 # The helper travels with its tasks, so this package needn't be installed on the executors.
 cloudpickle.register_pickle_by_value(growing)
@@ -41,7 +41,7 @@ def trace_forests(pool: Pool, grid: Grid, folds: Sequence[int]) -> DataFrame:
 
 
 def trace_boosting(pool: Pool, grid: Grid, folds: Sequence[int], with_trees: bool = False) -> DataFrame:
-    """The same for boosted trees, and optionally the `leaves` and `gains` of each ensemble's last tree."""
+    """The same for boosted trees, and optionally the `leaves`, `splits` and `gains` of each ensemble's last tree."""
     settings = {"depths": grid.max_depth, "sizes": grid.n_trees, "rate": LEARNING_RATE, "with_trees": with_trees}
     schema = f"{_ERRORS}, {_TREES}" if with_trees else _ERRORS
     return _in_tasks(pool, folds, grid.min_leaf, partial(growing.boosted, **settings), schema)

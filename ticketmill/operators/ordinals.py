@@ -54,6 +54,13 @@ def with_contiguous_folds(rows: DataFrame, order: Sequence[str], folds: int = 5)
     return numbered.selectExpr("*", f"CAST({fold} AS INT) AS fold_no")
 
 
+def contiguous_fold_of(rows: DataFrame, key: str, folds: int = 5) -> str:
+    """An expression for that same fold by a unique whole-number key. Only the keys are sorted, not the rows."""
+    folded = with_contiguous_folds(rows.select(key), [key], folds)
+    starts = folded.where("fold_no > 0").groupBy("fold_no").agg(F.min(key)).collect()
+    return " + ".join(["int(0)", *(f"int({key} >= {start}L)" for _, start in starts)])
+
+
 def with_pages(rows: DataFrame, order: Sequence[str], page_size: int) -> DataFrame:
     """Add `page_no` and `page_pos`, both from 0. Only the last page may be short."""
     numbered, _ = with_ordinal(rows, order, "_ordinal")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.functions.sql import double
 from ticketmill.functions.text import indicator
-from ticketmill.jobs import training
+from ticketmill.jobs import training, wine
 from ticketmill.jobs.cycle import run_daily_cycle
 from ticketmill.jobs.training import TuningReport
 from ticketmill.models.boosting import boost, fit_boosting
@@ -70,7 +70,7 @@ def train_resolution_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_wine_elastic_net(spark: SparkSession, data_dir: str, alpha: float = 0.5, l1_ratio: float = 0.5) -> DataFrame:
     """The whole linear training job: each sample's side and predicted quality, and the held-out metrics."""
     lines = read_table(spark, data_dir, "wine_lines")
-    scored, metrics = training.train_wine_model(lines, scratch_home(spark), date.today(), Penalty(alpha, l1_ratio))
+    scored, metrics = wine.train_wine_model(lines, scratch_home(spark), date.today(), Penalty(alpha, l1_ratio))
     errors = (f"{double(metrics[name])} AS {name}" for name in ("rmse", "mae", "r2"))
     return scored.selectExpr("line_id", "split", "quality", "predicted", *errors)
 
@@ -94,15 +94,15 @@ def boosting_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFram
     return fit_boosting(pool).predict(split.rows)
 
 
-def boosting_error_by_round(spark: SparkSession, data_dir: str, rounds: int = 200) -> DataFrame:
+def boosting_error_by_round(spark: SparkSession, data_dir: str, n_trees: int = 200) -> DataFrame:
     """Training and held-out error after each boosted tree, which shows how many are worth fitting."""
     split = _day_split(spark, data_dir)
     pool = Pool.of(split.rows, Bins.learn(split.train, "count_reopen"), fold="IF(split = 'test', 1, 0)")
-    trees = boost(pool, replace(BOOSTING, n_trees=rounds), held_out=1)
-    best = min(trees, key=lambda tree: tree["test_mse"], default=None)
+    steps = boost(pool, replace(BOOSTING, n_trees=n_trees), held_out=1)
+    best = min(steps, key=lambda step: step.test_mse, default=None)
     rows = (
-        {**tree, "round_no": tree["n_trees"], "test_tickets": split.test_keys, "is_best": tree is best}
-        for tree in trees
+        {**vars(step), "round_no": step.n_trees, "test_tickets": split.test_keys, "is_best": step is best}
+        for step in steps
     )
     schema = "round_no int, test_tickets bigint, train_mse double, test_mse double, is_best boolean"
     return local_frame(spark, rows, schema)
@@ -141,7 +141,7 @@ def elastic_net_coefficients(spark: SparkSession, data_dir: str, penalty: Penalt
 def elastic_net_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-fold error of nine pairs of penalties on the laboratory samples."""
     samples = wine_samples(read_table(spark, data_dir, "wine_lines"))
-    search = training.publish_tuned_wine_model(samples, scratch_home(spark), date.today())
+    search = wine.tune_wine_model(samples, scratch_home(spark), date.today())
     rows = (
         {"candidate_no": number, **asdict(penalty), "cv_mse": mse, "is_best": penalty == search.best}
         for number, (penalty, mse) in enumerate(search.cv_mse.items() if search else ())

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from ticketmill.functions.sql import all_of, listed, named
 from ticketmill.sources.tables import Table, Version
 
-# Change sets are folded into the snapshot when there are more than this many,
+# Change sets are merged with each other when there are more than this many.
 MAX_CHANGE_SETS = 32
-# or when they outgrow both this share of the snapshot and one bucket.
+# The snapshot is rewritten only when they outgrow both this share of it and one bucket.
 MAX_CHANGE_SHARE = 0.25
 BUCKET_BYTES = 512 << 20
 # Spark's default limit on the buckets of a table.
@@ -44,8 +44,8 @@ class KeyedTable(Table):
         snapshot = self._snapshot(version)
         if not version.changes:
             return snapshot
-        changes = self._change_sets(version.changes)
-        return self._match(snapshot, changes, "left_anti").unionByName(self._surviving(changes, len(version.changes)))
+        untouched = self._match(snapshot, self._change_sets(version.changes), "left_anti")
+        return untouched.unionByName(self._rows_left_by(version.changes))
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in `keys`. Only the keys are shuffled against a bucketed snapshot."""
@@ -64,7 +64,7 @@ class KeyedTable(Table):
             *self._schema(self.version).names, f"{delete_if} AS _deleted", f"{self.version.number + 1}L AS _version"
         )
         self._publish("upsert", notes, changes=[*self.version.changes, self._stage(change_set)])
-        return self.compact() if self._needs_compaction() else self
+        return self._tidy()
 
     def compact(self) -> Self:
         """Fold the change sets into a new snapshot. The rows stay the same."""
@@ -76,14 +76,20 @@ class KeyedTable(Table):
         if any(version.operation == "replace" for version in versions):
             return self.read(as_of=number), self.read()
         parts = [version.changes[-1] for version in versions if version.operation == "upsert"]
-        written = self._change_sets(parts)
-        return self._match(self.read(as_of=number), written, "left_semi"), self._surviving(written, len(parts))
-
-    def _needs_compaction(self) -> bool:
-        if len(self.version.changes) > MAX_CHANGE_SETS:
-            return True
-        changed_bytes = self._size_of(self.version.changes)
-        return changed_bytes > BUCKET_BYTES and changed_bytes > MAX_CHANGE_SHARE * self._size_of(self.version.parts)
+        return self._match(self.read(as_of=number), self._change_sets(parts), "left_semi"), self._rows_left_by(parts)
+
+    def _tidy(self) -> Self:
+        """Keep reads cheap without letting frequent small upserts rewrite a large snapshot."""
+        snapshot, changes = self.version.parts, self.version.changes
+        changed_bytes = self._size_of(changes)
+        if changed_bytes > BUCKET_BYTES and changed_bytes > MAX_CHANGE_SHARE * self._size_of(snapshot):
+            return self.compact()
+        if len(changes) <= MAX_CHANGE_SETS:
+            return self
+        # A snapshot whose size wasn't known beforehand gets its buckets now.
+        if not self.version.buckets and self._buckets_for(self._size_of(snapshot)):
+            return self.compact()
+        return self._publish("merge", {}, changes=[self._stage(self._last_changes(changes))])
 
     def _change_sets(self, parts: list[str]) -> DataFrame:
         return self._scan(parts, self._schema(self.version).add("_deleted", "boolean").add("_version", "long"))
@@ -97,16 +103,22 @@ class KeyedTable(Table):
             conditions.append("_later_version > _version")
         return rows.join(others.select(*named(**columns)), F.expr(all_of(conditions)), how)
 
-    def _surviving(self, changes: DataFrame, n_sets: int) -> DataFrame:
-        """The rows of some change sets that no later one among them replaces or deletes."""
-        if n_sets > 1:
-            changes = self._match(changes, changes, "left_anti", only_later=True)
-        return changes.where("NOT _deleted").drop("_deleted", "_version")
+    def _last_changes(self, parts: list[str]) -> DataFrame:
+        """The rows of some change sets, deletions included, that no later one among them overrides."""
+        changes = self._change_sets(parts)
+        return self._match(changes, changes, "left_anti", only_later=True) if len(parts) > 1 else changes
+
+    def _rows_left_by(self, parts: list[str]) -> DataFrame:
+        return self._last_changes(parts).where("NOT _deleted").drop("_deleted", "_version")
+
+    def _buckets_for(self, size_bytes: int) -> int:
+        """0 for a table that is too small for two, or whose key is collated, which Spark can't bucket."""
+        buckets = min(size_bytes // BUCKET_BYTES, MAX_BUCKETS)
+        return 0 if self.collation or buckets < 2 else buckets
 
     def _stage_snapshot(self, rows: DataFrame, expected_bytes: int) -> dict[str, Any]:
-        # Spark can't bucket by a collated key.
-        buckets = 0 if self.collation else min(expected_bytes // BUCKET_BYTES, MAX_BUCKETS)
-        part = self._stage_bucketed(rows, buckets) if buckets > 1 else self._stage(rows)
+        buckets = self._buckets_for(expected_bytes)
+        part = self._stage_bucketed(rows, buckets) if buckets else self._stage(rows)
         return {"schema": rows.schema.jsonValue(), "parts": [part], "changes": [], "buckets": buckets}
 
     def _stage_bucketed(self, rows: DataFrame, buckets: int) -> str:
@@ -118,7 +130,7 @@ class KeyedTable(Table):
 
     def _snapshot(self, version: Version) -> DataFrame:
         schema = self._schema(version)
-        if version.buckets <= 1:
+        if not version.buckets:
             return self._scan(version.parts, schema)
         (part,) = version.parts
         with self._catalog_entry() as name:
