@@ -156,7 +156,7 @@ def test_a_median_importance_of_zero_keeps_every_feature():
     assert important_features(dict(zip("abcd", [0, 0.1, 0.3, 0.6]))) == ["c", "d"]
 
 
-@pytest.mark.parametrize("alpha, l1_ratio", [(0.5, 0.5), (0.05, 0.9), (2.0, 0.0)])
+@pytest.mark.parametrize("alpha, l1_ratio", [(0.5, 0.5), (0.05, 0.9), (2.0, 0.0), (5.0, 0.8), (900.0, 0.5)])
 def test_both_elastic_nets_find_the_minimiser(spark, examples, alpha, l1_ratio):
     sparse = fit_on_indicators(Pool.of(examples), Penalty(alpha, l1_ratio))
     _, x = brute_force.one_hot(EXAMPLES, sparse.input_columns)

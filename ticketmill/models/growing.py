@@ -22,24 +22,27 @@ class Tree(NamedTuple):
 class Cells:
     """A pool with one fold held out. A cell is a distinct combination of inputs, whose rows no tree can part.
 
-    Features are numbered column by column. Bins, if there are any, come last, and "having" one means lying in
-    it or in a lower one.
+    Features are numbered column by column. A column's values that are too rare to fill a leaf share one feature,
+    which has no name and is never split on. Bins, if there are any, come last, and "having" one means lying in it
+    or in a lower one.
     """
 
-    def __init__(self, pool: pa.Table, columns: Sequence[str], held_out: int):
+    def __init__(self, pool: pa.Table, columns: Sequence[str], held_out: int, min_leaf: int):
         pool = pool.sort_by([(column, "ascending") for column in (*columns, "fold")])
+        self.n, self.label, self.spread = (pool[name].to_numpy() for name in ("n", "label", "spread"))
+        self.in_training = pool["fold"].to_numpy() != held_out
+        self.min_leaf = min_leaf
         self.names, column_of, features = [], [], []
         for position, column in enumerate(columns):
             values, codes = np.unique(pool[column].to_numpy(), return_inverse=True)
-            features.append(codes + len(self.names))
-            column_of += [position] * len(values)
-            self.names += [f"{column}_{value}" for value in values]
-        self.column_of = np.array(column_of)
-        self.first_bin = column_of.index(columns.index("bin")) if "bin" in columns else len(column_of)
+            common = (np.bincount(codes, self.n * self.in_training) >= min_leaf) | (column == "bin")
+            features.append(len(self.names) + (common.cumsum() * common)[codes])
+            column_of += [position] * (1 + common.sum())
+            self.names += [None, *(f"{column}_{value}" for value in values[common])]
+        self.column_of, self.is_rare = np.array(column_of), np.array([name is None for name in self.names])
+        self.first_bin = column_of.index(columns.index("bin")) + 1 if "bin" in columns else len(column_of)
         self.features, self.cell_of_row = np.unique(np.stack(features), axis=1, return_inverse=True)
         self.size = self.features.shape[1]
-        self.n, self.label, self.spread = (pool[name].to_numpy() for name in ("n", "label", "spread"))
-        self.in_training = pool["fold"].to_numpy() != held_out
 
     def training_sums(self, values: np.ndarray) -> np.ndarray:
         """For each cell, the sum of `values` over its training rows."""
@@ -54,13 +57,13 @@ class Cells:
         sides = {"train_mse": self.in_training, "test_mse": ~self.in_training}
         return {name: squares[side].sum() / self.n[side].sum() for name, side in sides.items() if side.any()}
 
-    def grow(self, weight: np.ndarray, total: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
+    def grow(self, weight: np.ndarray, total: np.ndarray, max_depth: int) -> Tree:
         """The greedy least-squares tree for cells that hold `weight` examples whose targets add up to `total`."""
         node, cells, features, gains = np.zeros(self.size, int), np.arange(self.size), [], []
         for depth in range(max_depth):
             (n_in, n_out), (sum_in, sum_out) = (self._both_sides(x, node, 2**depth) for x in (weight, total))
             gain = (sum_in * n_out - sum_out * n_in) ** 2 / np.maximum(n_in * n_out * (n_in + n_out), 1)
-            gain[np.minimum(n_in, n_out) < min_leaf] = 0
+            gain[(np.minimum(n_in, n_out) < self.min_leaf) | self.is_rare] = 0
             gains.append(gain.max(axis=1))
             features.append(np.where(gains[-1] > MIN_GAIN, gain.argmax(axis=1), NO_SPLIT))
             asked = features[-1][node]
@@ -103,7 +106,7 @@ def _node_means(node: np.ndarray, weight: np.ndarray, total: np.ndarray) -> np.n
 
 
 def boosted(
-    cells: Cells, min_leaf: int, depths: Sequence[int], sizes: Sequence[int], rate: float, with_trees: bool = False
+    cells: Cells, depths: Sequence[int], sizes: Sequence[int], rate: float, with_trees: bool = False
 ) -> Iterator[dict[str, Any]]:
     """The errors of boosted ensembles of each depth and size, and optionally the last tree of each."""
     weight, labels = cells.training_sums(cells.n), cells.training_sums(cells.n * cells.label)
@@ -111,7 +114,7 @@ def boosted(
         fitted = np.full(cells.size, cells.training_mean())
         for tree_no in range(max(sizes)):
             residuals = labels - weight * fitted
-            tree = cells.grow(weight, residuals, max_depth, min_leaf)
+            tree = cells.grow(weight, residuals, max_depth)
             values = rate * _node_means(tree.leaf_of_cell, weight, residuals)
             fitted += values[tree.leaf_of_cell]
             if tree_no + 1 in sizes:
@@ -119,16 +122,14 @@ def boosted(
                 yield {"max_depth": max_depth, "n_trees": tree_no + 1, **cells.errors(fitted), **described}
 
 
-def bagged(
-    cells: Cells, min_leaf: int, depths: Sequence[int], sizes: Sequence[int], seed: int
-) -> Iterator[dict[str, Any]]:
+def bagged(cells: Cells, depths: Sequence[int], sizes: Sequence[int], seed: int) -> Iterator[dict[str, Any]]:
     """The errors of forests of each depth and size. A shallow tree is the top of a deep one, so only those grow."""
     random, mean = np.random.default_rng(seed), cells.training_mean()
     sums = {max_depth: np.zeros(cells.size) for max_depth in depths}
     for n_trees in range(1, max(sizes) + 1):
         drawn = cells.n * random.poisson(size=len(cells.n))
         weight, total = cells.training_sums(drawn), cells.training_sums(drawn * (cells.label - mean))
-        tree = cells.grow(weight, total, max(depths), min_leaf)
+        tree = cells.grow(weight, total, max(depths))
         for max_depth in depths:
             node = tree.leaf_of_cell >> (max(depths) - max_depth)
             sums[max_depth] += _node_means(node, weight, total)[node]

@@ -171,10 +171,12 @@ def cross_validate(folds: Mapping[object, Moments], penalty: Penalty) -> float:
 
 def fit_on_indicators(pool: Pool, penalty: Penalty = Penalty()) -> LinearModel:
     """Fit one weight per tag, district and province with MLlib, which copes with a vocabulary of any width."""
-    names = list(pool.indicators)
+    weights = dict.fromkeys(pool.indicators, 0.0)
     variance = pool.rows.selectExpr(f"sum(n * pow(label - {double(pool.mean)}, 2)) / sum(n)").first()[0]
-    if not variance or variance <= (TOLERANCE * pool.mean) ** 2:
-        return LinearModel(names, pool.mean, [0.0] * len(names))
+    # The errors can't pull on a weight harder than this root, so a rare indicator below the L1 penalty stays 0.
+    names = [name for name, n in pool.indicators.items() if math.sqrt(variance * n / pool.examples) >= penalty.l1]
+    if not names or variance <= (TOLERANCE * pool.mean) ** 2:
+        return LinearModel(list(weights), pool.mean, list(weights.values()))
     # MLlib divides the L2 term by the deviation of the labels that it is given, so that term is scaled up to match.
     strength = penalty.l1 + penalty.l2 * math.sqrt(variance)
     learner = LinearRegression(
@@ -186,4 +188,5 @@ def fit_on_indicators(pool: Pool, penalty: Penalty = Penalty()) -> LinearModel:
         tol=TOLERANCE,
     )
     model = learner.fit(with_indicator_vector(pool.rows, names))
-    return LinearModel(names, model.intercept, model.coefficients.toArray().tolist())
+    weights.update(zip(names, model.coefficients.toArray().tolist()))
+    return LinearModel(list(weights), model.intercept, list(weights.values()))

@@ -55,8 +55,8 @@ def _in_tasks(
 
     def run_task(rows: pa.Table) -> pa.Table:
         held_out, min_leaf = settings[rows["task"][0].as_py()]
-        cells = growing.Cells(rows, columns, held_out)
-        results = grow(cells, min_leaf) if cells.in_training.any() else ()
+        cells = growing.Cells(rows, columns, held_out, min_leaf)
+        results = grow(cells) if cells.in_training.any() else ()
         setting = {"held_out": held_out, "min_leaf": min_leaf}
         return pa.Table.from_pylist([setting | result for result in results], arrow_schema)
 
