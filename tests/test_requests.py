@@ -33,7 +33,7 @@ def parse(body):
     return (columns, data) if numeric else None
 
 
-def judge(body, model):
+def check(body, model):
     if not (parsed := parse(body)):
         return {"status": "malformed", "missing_columns": None, "n_extra": None, "n_rows": None}, []
     (columns, data), signature = parsed, model["input_columns"]
@@ -49,17 +49,17 @@ def judge(body, model):
     return {"status": status, "missing_columns": ",".join(lacking), "n_extra": extra, "n_rows": len(data)}, predictions
 
 
-def judged_requests(data_dir):
+def checked_requests(data_dir):
     return [
-        (request, model, *judge(request["body"], model))
+        (request, model, *check(request["body"], model))
         for model in run_sql(data_dir, LATEST_MODEL)
         for request in run_sql(data_dir, "SELECT DISTINCT * FROM score_requests")
     ]
 
 
 def test_signature_check(spark, data_dir):
-    judged = judged_requests(data_dir)
-    expected = [{"request_id": request["request_id"], **verdict} for request, _, verdict, _ in judged]
+    checked = checked_requests(data_dir)
+    expected = [{"request_id": request["request_id"], **finding} for request, _, finding, _ in checked]
     assert_same_rows(check_request_signatures(spark, data_dir), expected)
 
 
@@ -71,7 +71,7 @@ def test_batch_answers(spark, data_dir):
             "version_no": model["version_no"],
             "predicted": value,
         }
-        for request, model, _, predictions in judged_requests(data_dir)
+        for request, model, _, predictions in checked_requests(data_dir)
         for position, value in enumerate(predictions)
     ]
     assert_same_rows(score_json_requests(spark, data_dir), expected)
@@ -86,8 +86,8 @@ def test_streamed_answers(spark, data_dir):
             "accepted": position >= 0,
             "predicted": value,
         }
-        for request, _, verdict, predictions in judged_requests(data_dir)
-        for position, value in (enumerate(predictions) if verdict["status"] == "ok" else [(-1, None)])
+        for request, _, finding, predictions in checked_requests(data_dir)
+        for position, value in (enumerate(predictions) if finding["status"] == "ok" else [(-1, None)])
     ]
     assert_same_rows(stream_score_requests(spark, data_dir), expected)
 
@@ -97,9 +97,9 @@ def test_rejected_requests_are_quarantined_once_with_their_reason(spark, awkward
     score_requests(*tables, str(tmp_path))
     quarantine = ScreenedTable(spark, f"{tmp_path}/received").quarantine()
     assert column_by_key(quarantine, "reason", "request_id") == {
-        request["request_id"]: verdict["status"]
-        for request, _, verdict, _ in judged_requests(awkward_dir)
-        if verdict["status"] != "ok"
+        request["request_id"]: finding["status"]
+        for request, _, finding, _ in checked_requests(awkward_dir)
+        if finding["status"] != "ok"
     }
 
 

@@ -5,6 +5,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketmill.functions.text import indicator
+from ticketmill.operators.lookup import Lookup
+from ticketmill.schema import CATEGORIES
 from ticketmill.session import local_frame
 
 
@@ -19,3 +22,11 @@ def importance_table(spark: SparkSession, importances: Mapping[str, float]) -> D
     kept = set(important_features(importances))
     rows = ({"feature_name": name, "importance": importances[name], "selected": name in kept} for name in importances)
     return local_frame(spark, rows, "feature_name string, importance double, selected boolean")
+
+
+def with_kept_flags(rows: DataFrame, importances: Mapping[str, float]) -> DataFrame:
+    """Add `type_kept`, `district_kept` and `province_kept`: whether the row's indicator is selected."""
+    selection = Lookup.of(importance_table(rows.sparkSession, importances).withColumnRenamed("feature_name", "key"))
+    for column in CATEGORIES:
+        rows = selection.attach(rows, indicator(column), **{f"{column}_kept": "selected"})
+    return rows.fillna(False, [f"{column}_kept" for column in CATEGORIES])

@@ -81,7 +81,7 @@ def explode_tags(rows: DataFrame, only_if: str = "true") -> DataFrame:
 
 
 def examples_of_graded(graded: DataFrame, rule: ExampleRule) -> DataFrame:
-    """The examples of rows that `grade` has judged."""
+    """The examples of rows that `grade` has prepared."""
     return explode_tags(graded, only_if=f"outcome = '{CLEAN}'").selectExpr(
         rule.identifiers[0], "type_pos", *rule.identifiers[1:], *CATEGORIES, *rule.numbers, "duration"
     )

@@ -4,10 +4,8 @@ from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ticketmill.functions.sql import double
-from ticketmill.functions.text import indicator
 from ticketmill.jobs import training, wine
 from ticketmill.jobs.cycle import run_daily_cycle
 from ticketmill.jobs.training import TuningReport
@@ -18,12 +16,11 @@ from ticketmill.models.parameters import BOOSTING, FOREST
 from ticketmill.models.pool import SINGLE_FOLD, Bins, Pool
 from ticketmill.models.registry import FOREST_NAME, latest_forest
 from ticketmill.models.runs import METRICS, evaluate_runs, search_winners
-from ticketmill.models.selection import importance_table, important_features
+from ticketmill.models.selection import importance_table, important_features, with_kept_flags
 from ticketmill.operators.encoding import count_categories
 from ticketmill.operators.examples import DAYS, added_examples, examples
 from ticketmill.operators.splits import Split, hold_out
 from ticketmill.plans.inputs import new_ticket_tags, scratch_home, store_and_landed_extracts
-from ticketmill.schema import CATEGORIES
 from ticketmill.session import local_frame, materialize, side_by_side
 from ticketmill.sources.dataset import read_table
 from ticketmill.sources.wine import WINE_FIELDS, wine_samples
@@ -127,9 +124,9 @@ def refit_on_selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
     split = hold_out(materialize(_hour_examples(spark, data_dir)))
     pool = Pool.of(split.train)
     full = fit_forest(pool)
-    kept = set(important_features(full.importances))
-    rows = split.rows.withColumns({f"{column}_kept": F.expr(indicator(column)).isin(kept) for column in CATEGORIES})
-    return fit_forest(pool, only=kept).predict(full.predict(rows, "predicted_all"), "predicted_selected")
+    refitted = fit_forest(pool, only=set(important_features(full.importances)))
+    rows = with_kept_flags(split.rows, full.importances)
+    return refitted.predict(full.predict(rows, "predicted_all"), "predicted_selected")
 
 
 def elastic_net_coefficients(spark: SparkSession, data_dir: str, penalty: Penalty = Penalty()) -> DataFrame:

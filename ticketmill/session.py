@@ -86,7 +86,10 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     shared_folder(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        try:
+            return [step.result() for step in running]
+        finally:
+            threads.shutdown(cancel_futures=True)
 
 
 def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -41,10 +41,15 @@ def start_ticket_scoring(
 
     `current_model` is asked for every batch, so a newly published version takes over without a restart.
     """
+    in_use = None
 
     def score_batch(batch: DataFrame, _batch_name: str) -> None:
-        table = prediction_table(batch.sparkSession, path)
-        table.absorb(batch, lambda changed: current_model().predict(explode_tags(changed)))
+        nonlocal in_use
+        latest = current_model()
+        # An unchanged version keeps the lookup table that it has prepared.
+        if in_use is None or latest.version_no != in_use.version_no:
+            in_use = latest
+        prediction_table(batch.sparkSession, path).absorb(batch, lambda changed: in_use.predict(explode_tags(changed)))
 
     inputs = ("ticket_id", *CATEGORIES)
     scorable = extracts.where(is_complete(inputs)).select(*inputs, *delivery_order(extracts))
