@@ -34,8 +34,7 @@ _PADDING = f"(?<![^,]){_SPACE}++|{_SPACE}++(?![^,])"
 
 def is_missing(text: str) -> str:
     """True for null and for the missing-value tokens, compared without trimming. Never null."""
-    longest = max(map(len, MISSING_TOKENS))
-    return f"coalesce(octet_length({text}) <= {longest} AND {text} IN ({listed(map(repr, MISSING_TOKENS))}), true)"
+    return f"(coalesce({text}, '') IN ({listed(map(repr, MISSING_TOKENS))}))"
 
 
 def present(text: str) -> str:
