@@ -11,6 +11,11 @@ from ticketmill.session import materialize, shared_folder, side_by_side
 from ticketmill.sources.files import Folder, TemporaryFolder
 
 
+def test_defaults_yield_to_given_settings(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/Los_Angeles"
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "8"
+
+
 def test_intermediate_results_are_kept_in_the_configured_folder(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(folder.glob("*/rdd-*"))
