@@ -24,6 +24,18 @@ def elastic_net(x, y, alpha=0.5, l1_ratio=0.5):
             return y.mean() - x.mean(axis=0) @ weights, weights
 
 
+def elastic_net_on_codes(codes, y, alpha=0.5, l1_ratio=0.5):
+    """The same for 0/1 inputs too wide for a matrix: each row of `codes` numbers the three inputs that are 1."""
+    weights, step = np.zeros(codes.max() + 1), 1 / (3 + alpha)
+    while True:
+        errors = weights[codes].sum(axis=1) - y
+        slope = np.bincount(codes.ravel(), np.repeat(errors - errors.mean(), 3)) / len(y)
+        moved = weights - step * (slope + alpha * (1 - l1_ratio) * weights)
+        before, weights = weights, np.sign(moved) * np.maximum(np.abs(moved) - step * alpha * l1_ratio, 0)
+        if np.abs(weights - before).max() < 1e-9:
+            return -errors.mean(), weights
+
+
 def tree(x, y, depth, min_leaf):
     """A greedy regression tree's prediction for each of its own rows."""
     best, best_gain = None, 1e-9
@@ -40,9 +52,9 @@ def tree(x, y, depth, min_leaf):
 
 
 def boosting(x, y, depth, min_leaf, n_trees):
-    """The boosted prediction for each training row, at a learning rate of 0.1."""
-    fitted = np.full(len(y), y.mean())
-    for _ in range(n_trees):
+    """The boosted prediction for each training row, at a learning rate of 0.1 for all trees but the first."""
+    fitted = tree(x, y, depth, min_leaf)
+    for _ in range(n_trees - 1):
         fitted += 0.1 * tree(x, y - fitted, depth, min_leaf)
     return fitted
 

@@ -11,19 +11,22 @@ from tests import brute_force
 from tests.support import Stop, column_by_key, delivered, frame, records, stop
 from ticketmill.jobs.cycle import run_daily_cycle
 from ticketmill.jobs.training import train_forest
-from ticketmill.models import tracing
+from ticketmill.models import forest as forests
 from ticketmill.models.boosting import fit_boosting
 from ticketmill.models.forest import fit_forest
 from ticketmill.models.home import ModelHome
 from ticketmill.models.linear import LinearModel, Moments, Penalty, fit_on_indicators
 from ticketmill.models.mllib import leaves_of, with_indicator_vector
 from ticketmill.models.parameters import Grid, TreeParameters
-from ticketmill.models.pool import MAX_BINS, TICKET_FOLD, Bins, Pool
+from ticketmill.models.pool import TICKET_FOLD, Pool
 from ticketmill.models.registry import Registry, latest_forest, latest_linear
 from ticketmill.models.runs import PARAMETERS, evaluate_runs
 from ticketmill.models.search import Search, search_boosting, search_forest
-from ticketmill.models.selection import important_features
+from ticketmill.models.selection import Selection, median_importance
 from ticketmill.models.terms import Terms
+from ticketmill.operators.examples import examples as examples_of
+from ticketmill.operators.splits import hold_out
+from ticketmill.schema import CATEGORIES
 from ticketmill.session import local_frame
 from ticketmill.sources.dataset import read_table
 from ticketmill.sources.files import Folder
@@ -63,10 +66,11 @@ def examples(spark):
     return local_frame(spark, EXAMPLES, schema)
 
 
-@pytest.fixture(params=["in tasks", "with MLlib"])
-def either_learner(request, monkeypatch):
-    if request.param == "with MLlib":
-        monkeypatch.setattr(tracing, "MAX_TASK_ROWS", 0)
+def numbered_examples(spark, count, tag, duration, reopens="0"):
+    """Examples of one place, whose other columns are expressions over `id`."""
+    inputs = (f"{tag} AS type", "'North' AS district", "'Capital' AS province", f"double({reopens}) AS count_reopen")
+    rows = spark.range(count).selectExpr("id", "string(id) AS ticket_id", *inputs)
+    return rows.selectExpr("*", f"double({duration}) AS duration")
 
 
 def predictions(scored):
@@ -92,9 +96,8 @@ def test_a_forest_refuses_input_without_a_signature_column(examples):
         fit_forest(Pool.of(examples.limit(3))).predict(examples.drop("province"))
 
 
-@pytest.mark.usefixtures("either_learner")
 def test_boosting_on_the_pool_equals_boosting_on_the_examples(examples):
-    model = fit_boosting(Pool.of(examples, Bins.learn(examples, "count_reopen")), SMALL)
+    model = fit_boosting(Pool.of(examples, ["count_reopen"]), SMALL)
     x = np.column_stack([brute_force.one_hot(EXAMPLES)[1], [row["count_reopen"] for row in EXAMPLES]])
     assert predictions(model.predict(examples)) == pytest.approx(brute_force.boosting(x, LABELS, 3, 5, 4), abs=1e-8)
     assert sum(model.importances.values()) == pytest.approx(1)
@@ -102,27 +105,41 @@ def test_boosting_on_the_pool_equals_boosting_on_the_examples(examples):
     assert set(most_important) == {"type_flood", "count_reopen", "district_South"}
 
 
-@pytest.mark.usefixtures("either_learner")
-def test_cross_validated_boosting_error_is_that_of_separate_fits(examples):
-    parameters, folded = TreeParameters(1, 5, 2), examples.selectExpr("*", f"{TICKET_FOLD} AS fold")
-    errors = [
-        fit_boosting(Pool.of(folded.where(f"fold <> {fold}")), parameters)
-        .predict(folded.where(f"fold = {fold}"))
-        .selectExpr("avg(pow(predicted - duration, 2))")
-        .first()[0]
-        for fold in range(5)
-    ]
-    search = search_boosting(Pool.of(examples), Grid.only(parameters))
-    assert search.cv_mse == {parameters: pytest.approx(np.mean(errors))}
+@pytest.mark.parametrize("fit, search", [(fit_forest, search_forest), (fit_boosting, search_boosting)])
+def test_cross_validated_error_is_that_of_separate_fits(examples, monkeypatch, fit, search):
+    monkeypatch.setattr(forests, "GROVE_TREES", 2)
+    grid, folded = Grid((2,), (5,), (2, 5)), examples.selectExpr("*", f"{TICKET_FOLD} AS fold")
+    pools = [Pool.of(folded.where(f"fold <> {fold}"), ["count_reopen"]) for fold in range(5)]
+
+    def error(candidate, fold):
+        scored = fit(pools[fold], candidate).predict(folded.where(f"fold = {fold}"))
+        return scored.selectExpr("avg(pow(predicted - duration, 2))").first()[0]
+
+    expected = {candidate: np.mean([error(candidate, fold) for fold in range(5)]) for candidate in grid.candidates}
+    assert search(Pool.of(examples, ["count_reopen"]), grid).cv_mse == pytest.approx(expected)
+
+
+def test_trees_vary_as_bootstrap_samples_of_single_examples_do(spark):
+    # Labels that follow the tickets' folds would make draws of whole folds vary many times more.
+    rows = numbered_examples(spark, 4_000, "string(id % 2)", f"1000 * (id % 2) + 10 * {TICKET_FOLD}")
+    values = [leaf["leaf_value"] for leaf in fit_forest(Pool.of(rows), TreeParameters(1, 10, 200)).leaves]
+    labels = [row.duration for row in rows.where("type = '0'").collect()]
+    assert np.std([value for value in values if value < 500]) == pytest.approx(np.std(labels) / 2_000**0.5, rel=0.2)
+    assert len(set(values)) > 390
+
+
+def test_outliers_do_not_merge_the_common_reopen_counts(spark):
+    rows = numbered_examples(spark, 40_000, "'road'", "10 * least(count_reopen, 3)", "IF(id % 100 = 99, id, id % 3)")
+    scored = fit_boosting(Pool.of(rows, ["count_reopen"]), SMALL).predict(rows.where("id < 3"))
+    assert column_by_key(scored, "predicted", "count_reopen") == pytest.approx({0: 0, 1: 10, 2: 20}, abs=1e-6)
 
 
-def test_both_forest_searches_agree(examples, monkeypatch):
-    pool, grid = Pool.of(examples), Grid(max_depth=(1, 2), min_leaf=(5,), n_trees=(30,))
-    in_tasks = search_forest(pool, grid)
-    monkeypatch.setattr(tracing, "MAX_TASK_ROWS", 0)
-    with_mllib = search_forest(pool, grid)
-    assert in_tasks.best == with_mllib.best == TreeParameters(2, 5, 30)
-    assert in_tasks.cv_mse == pytest.approx(with_mllib.cv_mse, rel=0.03)
+@pytest.mark.parametrize("fit", [fit_forest, fit_boosting])
+def test_one_off_categories_never_leave_spark(spark, fit):
+    pool = Pool.of(numbered_examples(spark, 30_000, "IF(id % 3 = 0, 'road', string(id))", "IF(id % 3 = 0, 9, 1)"))
+    importances = fit(pool, SMALL).importances
+    assert importances == {"type_road": 1}
+    assert Selection.of(pool, importances).table().where("selected").count() == 20_003
 
 
 @pytest.mark.parametrize("search", [search_forest, search_boosting])
@@ -146,14 +163,20 @@ def test_constant_labels_give_constant_models(examples):
     assert not any(forest.importances.values()) and not any(boosted.importances.values())
 
 
-def test_many_distinct_numbers_share_a_bounded_set_of_bins(spark):
-    numbers = spark.range(1_000).selectExpr("double(id) AS x")
-    assert Bins.learn(numbers, "x").apply(numbers).select("bin").distinct().count() == MAX_BINS
+@pytest.mark.parametrize("n_features", range(3, 9))
+def test_unlisted_features_count_as_zero_towards_the_median(n_features):
+    importances = {"a": 0.1, "b": 0.3, "c": 0.6}
+    assert median_importance(importances, n_features) == np.median([0.1, 0.3, 0.6] + [0] * (n_features - 3))
 
 
-def test_a_median_importance_of_zero_keeps_every_feature():
-    assert important_features(dict(zip("abcde", [0, 0, 0, 0.4, 0.6]))) == list("abcde")
-    assert important_features(dict(zip("abcd", [0, 0.1, 0.3, 0.6]))) == ["c", "d"]
+def test_a_wide_elastic_net_with_one_heavy_cell_finds_the_minimiser(spark):
+    rows = numbered_examples(spark, 19_000, "IF(id % 3 = 0, 'road', string(id % 4211))", "pmod(hash(type), 900)")
+    model, table = fit_on_indicators(Pool.of(rows)), records(rows)
+    names, codes = np.unique([[f"{name}_{row[name]}" for name in CATEGORIES] for row in table], return_inverse=True)
+    intercept, weights = brute_force.elastic_net_on_codes(codes, np.array([row["duration"] for row in table]))
+    assert len(model.input_columns) > 4_096 and np.abs(weights).max() > 10
+    assert dict(zip(model.input_columns, model.weights)) == pytest.approx(dict(zip(names, weights)), abs=0.005)
+    assert model.intercept == pytest.approx(intercept, abs=0.005)
 
 
 @pytest.mark.parametrize("alpha, l1_ratio", [(0.5, 0.5), (0.05, 0.9), (2.0, 0.0), (5.0, 0.8), (900.0, 0.5)])
@@ -207,11 +230,15 @@ def test_forest_training_records_one_run_and_publishes_one_version(spark, awkwar
     (run,) = home.runs.read().collect()
     assert (run.run_name, run.parameters["max_depth"]) == ("resolution_forest-2024-07-01", "3")
     assert set(run.parameters) < set(PARAMETERS)
-    selected = Table(spark, f"{tmp_path}/importances/resolution_forest").read().where("selected")
-    assert {row.feature_name for row in selected.collect()} == set(report.important_features)
-    assert run.metrics == report.metrics and report.metrics["train_neg_mse"] < 0
     published = latest_forest(home.registry.versions())
-    assert published.version_no == 1 and set() < set(report.important_features) <= set(published.model.input_columns)
+    ranked = records(Table(spark, f"{tmp_path}/importances/resolution_forest").read())
+    median = np.median([row["importance"] for row in ranked])
+    assert all(row["selected"] == (row["importance"] >= median) for row in ranked)
+    used = {row["feature_name"] for row in ranked if row["importance"]}
+    assert published.version_no == 1 and set() < used <= set(published.model.input_columns)
+    trained_on = records(published.predict(hold_out(examples_of(stored)).train))
+    train_mse = np.mean([(row["predicted"] - row["duration"]) ** 2 for row in trained_on])
+    assert run.metrics == report.metrics and report.metrics["train_neg_mse"] == pytest.approx(-train_mse)
 
 
 def test_a_stopped_cycle_is_finished_by_a_rerun_without_a_second_version(spark, tmp_path, monkeypatch):

@@ -1,114 +1,95 @@
-"""Gradient-boosted trees with squared loss.
+"""Gradient-boosted trees with squared loss, fitted by MLlib on the weighted pool.
 
-The ensemble starts from the mean, and the learning rate shrinks every tree. MLlib's `GBTRegressor` is a different
-model: its first tree keeps full weight, and its later ones fit twice the residual.
+As always in MLlib, the first tree keeps its full weight and the learning rate shrinks the later ones. Numeric inputs
+go in as they are; where one has more than `MAX_SPLIT_POINTS` values, MLlib spaces the points by the examples' weight.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 
-from ticketmill.functions.sql import double
-from ticketmill.models.mllib import leaf_share, leaves_of, with_indicator_vector
-from ticketmill.models.parameters import BOOSTING, LEARNING_RATE, Grid, TreeParameters
-from ticketmill.models.pool import MAX_BINS, NO_FOLD, Bins, Pool, pooled_mse
-from ticketmill.models.terms import Leaf, Terms, constant_leaf
-from ticketmill.models.tracing import fits_in_task, trace_boosting
+from ticketmill.functions.metrics import repeatable_sum
+from ticketmill.functions.sql import double, named
+from ticketmill.models.mllib import MIN_VARIANCE_GAIN, in_fixed_layout, with_features
+from ticketmill.models.parameters import BOOSTING, LEARNING_RATE, SEED, TreeParameters
+from ticketmill.models.pool import Pool, pooled_mse
 from ticketmill.schema import CATEGORIES, require_columns
-from ticketmill.session import materialize
+from ticketmill.session import materialize, measured
 
-TREES_PER_CHECKPOINT = 10
+MAX_SPLIT_POINTS = 255
 
 
 @dataclass(frozen=True)
-class Step:
-    """One more tree, the fall in squared error that each of its splits gave, and the errors of the ensemble so far."""
+class BoostedTrees:
+    """Predicts the training `mean` plus what the `model` adds. There is no model if no tree could split."""
 
+    indicators: Sequence[str]
+    numbers: Sequence[str]
+    mean: float | None
     n_trees: int
-    leaves: list[Leaf]
-    gains: list[tuple[str, float]]
-    train_mse: float
-    test_mse: float | None
-
+    model: GBTRegressionModel | None
 
-@dataclass(frozen=True)
-class BoostedTrees:
-    """Predicts the sum of the matching leaves, the first of which is the training mean and matches every row."""
-
-    bins: Bins | None
-    leaves: list[Leaf]
-    importances: dict[str, float]
+    @property
+    def importances(self) -> dict[str, float]:
+        """Each input's share of what the splits gained."""
+        shares = self.model.featureImportances.toArray().tolist() if self.model else []
+        return dict(zip([*self.indicators, *self.numbers], shares))
 
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         """Add the prediction to rows of one tag each. Unknown categories set no indicator."""
-        require_columns(rows, [*CATEGORIES, self.bins.column] if self.bins else CATEGORIES, "the model's input")
-        if not self.bins:
-            return Terms(rows.sparkSession, self.leaves).leaf_sum(rows, output)
-        terms = Terms(rows.sparkSession, self.leaves, [*CATEGORIES, "bin"])
-        return terms.leaf_sum(self.bins.apply(rows), output).drop("bin")
+        require_columns(rows, [*CATEGORIES, *self.numbers], "the model's input")
+        if not self.model:
+            return rows.selectExpr("*", f"{double(self.mean)} AS {output}")
+        scored = self.model.transform(with_features(rows, self.indicators, self.numbers))
+        return scored.selectExpr("* EXCEPT (features, prediction)", f"{double(self.mean)} + prediction AS {output}")
+
+    def errors_by_round(self, pool_rows: DataFrame) -> list[float | None]:
+        """The mean squared error on the examples of some pool rows after each tree; None if there are none."""
+        within_rows, of_mean = pool_rows.selectExpr(pooled_mse("label"), pooled_mse(double(self.mean))).first()
+        if not self.model or of_mean is None:
+            return [of_mean] * self.n_trees
+        centred = pool_rows.selectExpr("* EXCEPT (label)", f"label - {double(self.mean)} AS label")
+        vectors = with_features(centred, self.indicators, self.numbers)
+        return [within_rows + error for error in self.model.evaluateEachIteration(vectors, "squared")]
+
+
+class Booster:
+    """A pool, encoded once for any number of fits that keep `min_leaf` examples in a leaf."""
+
+    def __init__(self, pool: Pool, min_leaf: int):
+        self._pool, self._min_leaf = pool, min_leaf
+        self._indicators = pool.splittable(min_leaf)
+        centred = f"{repeatable_sum('n * label')} / sum(n) - {double(pool.mean)}"
+        cells = pool.rows.groupBy(*CATEGORIES, *pool.numbers).agg(*named(n="sum(n)", label=centred))
+        watched, totals = measured(cells, size="count(*)", varies="min(label) < max(label)")
+        cells = materialize(watched)
+        self._vectors = None
+        if totals()["varies"] and pool.examples >= 2 * min_leaf and (self._indicators or pool.numbers):
+            vectors = with_features(in_fixed_layout(cells, totals()["size"]), self._indicators, pool.numbers)
+            self._vectors = materialize(vectors.select("features", "label", "n"))
+
+    def fit(self, max_depth: int, n_trees: int) -> BoostedTrees:
+        """Boost `n_trees`. Fewer would give the first of these same trees."""
+        model = None if self._vectors is None else self._learner(max_depth, n_trees).fit(self._vectors)
+        return BoostedTrees(self._indicators, self._pool.numbers, self._pool.mean, n_trees, model)
+
+    def _learner(self, max_depth: int, n_trees: int) -> GBTRegressor:
+        return GBTRegressor(
+            weightCol="n",
+            maxDepth=max_depth,
+            maxIter=n_trees,
+            # MLlib's trees fit twice the residual.
+            stepSize=LEARNING_RATE / 2,
+            # Half an example less, so that rounding can't refuse a leaf.
+            minWeightFractionPerNode=(self._min_leaf - 0.5) / self._pool.examples,
+            minInfoGain=MIN_VARIANCE_GAIN,
+            maxBins=MAX_SPLIT_POINTS + 1,
+            seed=SEED,
+        )
 
 
 def fit_boosting(pool: Pool, parameters: TreeParameters = BOOSTING) -> BoostedTrees:
-    """Boost trees on the whole pool. A feature's importance is its share of the fall in squared error."""
-    leaves = [constant_leaf(pool.mean, tree_no=-1)]
-    gains = dict.fromkeys([*pool.indicators, pool.bins.column] if pool.bins else pool.indicators, 0.0)
-    for step in boost(pool, parameters):
-        leaves += step.leaves
-        for feature, gain in step.gains:
-            gains[feature if feature in pool.indicators else pool.bins.column] += gain
-    whole = sum(gains.values()) or 1.0
-    return BoostedTrees(pool.bins, leaves, {name: gain / whole for name, gain in gains.items()})
-
-
-def boost(pool: Pool, parameters: TreeParameters, held_out: int = NO_FOLD) -> list[Step]:
-    """Boost on all folds but `held_out`, on which `test_mse` is measured."""
-    if not fits_in_task(pool):
-        return list(_boost_with_mllib(pool, parameters, held_out))
-    every_size = Grid((parameters.max_depth,), (parameters.min_leaf,), tuple(range(1, parameters.n_trees + 1)))
-    trace = trace_boosting(pool, every_size, [held_out], with_trees=True).toArrow().sort_by("n_trees")
-    return [
-        Step(row["n_trees"], row["leaves"], [*zip(row["splits"], row["gains"])], row["train_mse"], row["test_mse"])
-        for row in trace.to_pylist()
-    ]
-
-
-def _boost_with_mllib(pool: Pool, parameters: TreeParameters, held_out: int) -> Iterator[Step]:
-    """The same trees for a pool of any size: each is a distributed MLlib tree, fitted to the residuals."""
-    training = pool.without_fold(held_out)
-    if not training.examples:
-        return
-    # MLlib wants an input even if there is nothing to split on.
-    names = training.splittable(parameters.min_leaf) or [min(training.indicators)]
-    numbers, n_bins = (["bin"], len(pool.bins.edges) + 1) if pool.bins else ([], 0)
-    can_split = training.examples >= 2 * parameters.min_leaf
-    learner = DecisionTreeRegressor(
-        labelCol="residual",
-        weightCol="n",
-        maxDepth=parameters.max_depth if can_split else 0,
-        minWeightFractionPerNode=leaf_share(parameters.min_leaf, training.examples) if can_split else 0.0,
-        maxBins=MAX_BINS,
-    )
-    errors = (pooled_mse("fitted", f"fold <> {held_out}"), pooled_mse("fitted", f"fold = {held_out}"))
-    assembler = VectorAssembler(inputCols=["indicators", *numbers], outputCol="features")
-    rows = assembler.transform(with_indicator_vector(pool.rows, names, "indicators")).selectExpr(
-        "features", "fold", "n", "label", "spread", f"{double(training.mean)} AS fitted"
-    )
-    train_mse, _ = rows.selectExpr(*errors).first()
-    for tree_no in range(parameters.n_trees):
-        if tree_no % TREES_PER_CHECKPOINT == 0:
-            rows = materialize(rows)
-        tree = learner.fit(rows.where(f"fold <> {held_out}").selectExpr("*", "label - fitted AS residual"))
-        rows = tree.transform(rows).selectExpr(
-            "* EXCEPT (fitted, prediction)", f"fitted + {double(LEARNING_RATE)} * prediction AS fitted"
-        )
-        earlier_mse, (train_mse, test_mse) = train_mse, rows.selectExpr(*errors).first()
-        shares = zip([*names, *numbers], tree.featureImportances.toArray().tolist())
-        gains = [(name, share * (earlier_mse - train_mse) * training.examples) for name, share in shares if share]
-        leaves = [
-            {**leaf, "tree_no": tree_no, "leaf_value": LEARNING_RATE * leaf["leaf_value"]}
-            for leaf in leaves_of(tree, names, n_bins)
-        ]
-        yield Step(tree_no + 1, leaves, gains, train_mse, test_mse)
+    """Boost trees on the whole pool."""
+    return Booster(pool, parameters.min_leaf).fit(parameters.max_depth, parameters.n_trees)

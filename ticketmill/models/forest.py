@@ -1,30 +1,30 @@
-"""Random forests over tag, district and province, fitted by MLlib."""
+"""Random forests over tag, district and province, fitted by MLlib on bootstrap samples of single examples."""
 
-import math
-from collections.abc import Collection
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.regression import RandomForestRegressor
+import numpy as np
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from ticketmill.functions.sql import double
-from ticketmill.models.mllib import leaf_share, leaves_of, with_indicator_vector
+from ticketmill.models.mllib import MIN_VARIANCE_GAIN, in_fixed_layout, leaves_of, with_indicator_vector
 from ticketmill.models.parameters import FOREST, SEED, TreeParameters
-from ticketmill.models.pool import Pool
+from ticketmill.models.pool import Pool, pooled_mse
 from ticketmill.models.terms import Leaf, Terms, constant_leaf
 from ticketmill.schema import CATEGORIES, require_columns
+from ticketmill.session import materialize
 
-# Every task sends statistics for all nodes of all trees, so tasks grow only with the root of the pool's size.
-ROWS_IN_FIRST_TASK = 128
-MAX_TASKS = 2_000
-
-# A smaller fall in a node's variance is rounding noise.
-MIN_VARIANCE_GAIN = 1e-10
+# Trees grow in groves of this many, each with a seed of its own, so that a larger forest extends a smaller one.
+GROVE_TREES = 100
 
 
 @dataclass
 class Forest:
-    """A forest as the registry holds it. Its leaves name their indicators, so it needs no separate encoder."""
+    """A forest as the registry holds it. Its leaves name their indicators, so it needs no separate encoder.
+
+    `input_columns` are the indicators that its trees could choose from.
+    """
 
     input_columns: list[str]
     leaves: list[Leaf]
@@ -38,37 +38,61 @@ class Forest:
         return self._terms.leaf_mean(rows, output)
 
 
-def fit_forest(
-    pool: Pool, parameters: TreeParameters = FOREST, only: Collection[str] | None = None, seed: int = SEED
-) -> Forest:
-    """Fit a forest that may use every indicator, or `only` some, at every split.
+class Forester:
+    """A pool's examples, encoded once for any number of forests that keep `min_leaf` draws in a leaf."""
 
-    Bootstrap samples draw pool rows, that is, all examples of one fold with equal inputs at a time.
-    """
-    importances = {name: 0.0 for name in pool.indicators if only is None or name in only}
-    usable = [name for name in pool.splittable(parameters.min_leaf) if name in importances]
-    if not usable:
-        return Forest(list(importances), [constant_leaf(pool.mean)], importances)
-    learner = RandomForestRegressor(
-        weightCol="n",
-        numTrees=parameters.n_trees,
-        maxDepth=parameters.max_depth,
-        minWeightFractionPerNode=leaf_share(parameters.min_leaf, pool.examples),
-        minInfoGain=MIN_VARIANCE_GAIN,
-        featureSubsetStrategy="all",
-        seed=seed,
-    )
-    model = learner.fit(with_indicator_vector(_in_fixed_layout(pool), usable))
-    importances.update(zip(usable, model.featureImportances.toArray().tolist()))
-    leaves = [{**leaf, "leaf_value": pool.mean + leaf["leaf_value"]} for leaf in leaves_of(model, usable)]
-    return Forest(list(importances), leaves, importances)
-
-
-def _in_fixed_layout(pool: Pool) -> DataFrame:
-    """The centred pool rows. MLlib's draws follow partitions and row order, so only the data may decide those."""
-    tasks = min(math.ceil(math.sqrt(pool.size / ROWS_IN_FIRST_TASK)), MAX_TASKS)
-    return (
-        pool.rows.selectExpr(*CATEGORIES, "fold", "n", f"label - {double(pool.mean)} AS label")
-        .repartition(tasks, *CATEGORIES, "fold")
-        .sortWithinPartitions(*CATEGORIES, "fold")
-    )
+    def __init__(self, pool: Pool, min_leaf: int, only: Callable[[str], bool] | None = None, seed: int = SEED):
+        self._mean, self._min_leaf, self._seed = pool.mean, min_leaf, seed
+        self._indicators = list(filter(only, pool.splittable(min_leaf)))
+        if self._indicators:
+            centred = pool.source.selectExpr("ticket_id", *CATEGORIES, f"duration - {double(pool.mean)} AS label")
+            vectors = with_indicator_vector(in_fixed_layout(centred, pool.examples), self._indicators)
+            self._vectors = materialize(vectors.select("features", "label"))
+
+    def fit(self, max_depth: int, n_trees: int) -> Forest:
+        """A forest that may use each of the indicators at every split."""
+        if not self._indicators:
+            return Forest([], [constant_leaf(self._mean)])
+        leaves, shares = [], np.zeros(len(self._indicators))
+        for trees in _groves(n_trees):
+            grove = self._grow(max_depth, trees)
+            shares += len(trees) * grove.featureImportances.toArray()
+            leaves += (
+                {**leaf, "tree_no": trees[leaf["tree_no"]], "leaf_value": self._mean + leaf["leaf_value"]}
+                for leaf in leaves_of(grove, self._indicators)
+            )
+        return Forest(self._indicators, leaves, dict(zip(self._indicators, (shares / (shares.sum() or 1)).tolist())))
+
+    def errors(self, max_depth: int, sizes: Sequence[int], pool_rows: DataFrame) -> list[float | None]:
+        """The mean squared error that `fit` would have on some pool rows, for each of several numbers of trees."""
+        parts = {}
+        if self._indicators:
+            pool_rows = with_indicator_vector(pool_rows, self._indicators)
+            for trees in {trees for size in sizes for trees in _groves(size)}:
+                column = f"trees_{trees.start}_to_{trees.stop}"
+                pool_rows = self._grow(max_depth, trees).setPredictionCol(column).transform(pool_rows)
+                parts[trees] = f"{len(trees)} * {column}"
+        totals = {size: " + ".join(parts.get(trees, "0") for trees in _groves(size)) for size in sizes}
+        errors = (pooled_mse(f"{double(self._mean)} + ({totals[size]}) / {size}") for size in sizes)
+        return list(pool_rows.selectExpr(*errors).first())
+
+    def _grow(self, max_depth: int, trees: range) -> RandomForestRegressionModel:
+        learner = RandomForestRegressor(
+            numTrees=len(trees),
+            maxDepth=max_depth,
+            minInstancesPerNode=self._min_leaf,
+            minInfoGain=MIN_VARIANCE_GAIN,
+            featureSubsetStrategy="all",
+            # MLlib adds each partition's number to the seed, so the groves' seeds must lie far apart.
+            seed=self._seed + (trees.start << 16),
+        )
+        return learner.fit(self._vectors)
+
+
+def _groves(n_trees: int) -> list[range]:
+    return [range(first, min(first + GROVE_TREES, n_trees)) for first in range(0, n_trees, GROVE_TREES)]
+
+
+def fit_forest(pool: Pool, parameters: TreeParameters = FOREST, only: Callable[[str], bool] | None = None) -> Forest:
+    """Fit a forest on all the pool's examples, and on every indicator or `only` those that pass a test."""
+    return Forester(pool, parameters.min_leaf, only).fit(parameters.max_depth, parameters.n_trees)

@@ -12,8 +12,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.functions.sql import double, listed, named
 from ticketmill.functions.text import indicator
@@ -28,6 +29,7 @@ log = logging.getLogger(__name__)
 MAX_SWEEPS = 1_000
 MAX_ITERATIONS = 20_000
 TOLERANCE = 1e-13
+RIDGE_ROW_WEIGHT = 1e-10
 
 
 @dataclass(frozen=True)
@@ -170,23 +172,42 @@ def cross_validate(folds: Mapping[object, Moments], penalty: Penalty) -> float:
 
 
 def fit_on_indicators(pool: Pool, penalty: Penalty = Penalty()) -> LinearModel:
-    """Fit one weight per tag, district and province with MLlib, which copes with a vocabulary of any width."""
-    weights = dict.fromkeys(pool.indicators, 0.0)
+    """Fit one weight per tag, district and province, with the same MLlib solver at any width.
+
+    The model lists only the indicators whose weight could differ from 0.
+    """
     variance = pool.rows.selectExpr(f"sum(n * pow(label - {double(pool.mean)}, 2)) / sum(n)").first()[0]
+    if not pool.examples or variance <= (TOLERANCE * pool.mean) ** 2:
+        return LinearModel([], pool.mean, [])
     # The errors can't pull on a weight harder than this root, so a rare indicator below the L1 penalty stays 0.
-    names = [name for name, n in pool.indicators.items() if math.sqrt(variance * n / pool.examples) >= penalty.l1]
-    if not names or variance <= (TOLERANCE * pool.mean) ** 2:
-        return LinearModel(list(weights), pool.mean, list(weights.values()))
-    # MLlib divides the L2 term by the deviation of the labels that it is given, so that term is scaled up to match.
-    strength = penalty.l1 + penalty.l2 * math.sqrt(variance)
-    learner = LinearRegression(
+    names = pool.indicators(f"sqrt({double(variance / pool.examples)} * n_examples) >= {double(penalty.l1)}")
+    if not names:
+        return LinearModel([], pool.mean, [])
+    rows = with_indicator_vector(pool.rows, names).selectExpr("features", f"label - {double(pool.mean)} AS label", "n")
+    lasso = LinearRegression(
         weightCol="n",
-        regParam=strength,
-        elasticNetParam=penalty.l1 / strength if strength else 0.0,
+        regParam=penalty.l1,
+        elasticNetParam=1.0,
         standardization=False,
+        solver="l-bfgs",
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    model = learner.fit(with_indicator_vector(pool.rows, names))
-    weights.update(zip(names, model.coefficients.toArray().tolist()))
-    return LinearModel(list(weights), model.intercept, list(weights.values()))
+    model = lasso.fit(rows.union(_ridge_rows(rows.sparkSession, len(names), penalty.l2 * pool.examples)))
+    return LinearModel(names, pool.mean + model.intercept, model.coefficients.toArray().tolist())
+
+
+def _ridge_rows(spark: SparkSession, width: int, strength: float) -> DataFrame:
+    """Two rows for each input, whose squared errors add up to `strength` times the square of its weight.
+
+    They turn an elastic net into a lasso (Zou and Hastie, 2005) and are too light to move the intercept. MLlib's own
+    L2 term depends on the labels' deviation, and makes its solver crawl if some indicators are rare.
+    """
+    size = math.sqrt(strength / (2 * RIDGE_ROW_WEIGHT))
+    places = spark.range(width, numPartitions=1).withMetadata("id", {"ml_attr": {"type": "nominal", "num_vals": width}})
+    units = OneHotEncoder(inputCol="id", outputCol="unit", dropLast=False).fit(places).transform(places)
+    up, down = (
+        ElementwiseProduct(scalingVec=[value] * width, inputCol="unit", outputCol="features").transform(units)
+        for value in (size, -size)
+    )
+    return up.union(down).selectExpr("features", "0D AS label", f"{double(RIDGE_ROW_WEIGHT)} AS n")

@@ -1,10 +1,11 @@
-"""Passing indicators to MLlib as vectors, and reading its trees back as leaves."""
+"""Passing examples to MLlib as vectors, and reading its forests back as leaves."""
 
+import math
 import re
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame
 
 from ticketmill.functions.sql import listed
@@ -12,9 +13,11 @@ from ticketmill.functions.text import indicator
 from ticketmill.models.terms import Leaf
 from ticketmill.schema import CATEGORIES
 
-_BRANCH = re.compile(
-    r"(?P<indent> *)(?:If|Else) \(feature (?P<feature>\d+) (?P<test>in|not in|<=|>) \{?(?P<value>[^})]+)"
-)
+# A smaller fall in a node's variance is rounding noise.
+MIN_VARIANCE_GAIN = 1e-10
+ROWS_IN_FIRST_TASK = 2_000
+
+_BRANCH = re.compile(r"(?P<indent> *)(?:If|Else) \(feature (?P<feature>\d+) (?P<test>in|not in) \{(?P<value>[^}]+)")
 _LEAF = re.compile(r" *Predict: (?P<value>\S+)")
 _TREE = re.compile(r" *Tree (?P<number>\d+) ")
 
@@ -28,15 +31,24 @@ def with_indicator_vector(rows: DataFrame, names: Sequence[str], output: str = "
     return encoded.drop("_indicators").withMetadata(output, {"ml_attr": attributes})
 
 
-def leaf_share(min_leaf: int, examples: int) -> float:
-    """The least leaf size as a share of all examples; half an example less, so that rounding can't refuse a leaf."""
-    return (min_leaf - 0.5) / examples
+def with_features(rows: DataFrame, names: Sequence[str], numbers: Sequence[str]) -> DataFrame:
+    """Add `features`: the indicators `names`, followed by the columns `numbers` as they are."""
+    encoded = with_indicator_vector(rows, names, "_vector") if names else rows
+    assembler = VectorAssembler(inputCols=["_vector", *numbers] if names else list(numbers), outputCol="features")
+    return assembler.transform(encoded).drop("_vector")
+
 
+def in_fixed_layout(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Partition and order rows by their values alone, because MLlib's random draws follow the layout.
+
+    Every task sends statistics for all nodes of all trees, so the number of tasks grows with the root of the rows.
+    """
+    tasks = max(2, math.ceil(math.sqrt(n_rows / ROWS_IN_FIRST_TASK)))
+    return rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
 
-def leaves_of(
-    model: RandomForestRegressionModel | DecisionTreeRegressionModel, names: Sequence[str], n_bins: int = 0
-) -> list[Leaf]:
-    """The leaves of a model fitted on the indicators `names`, which a bin number may follow.
+
+def leaves_of(model: RandomForestRegressionModel, names: Sequence[str]) -> list[Leaf]:
+    """The leaves of a forest fitted on the indicators `names`.
 
     The description is the only form in which MLlib hands a whole ensemble to Python.
     """
@@ -45,18 +57,9 @@ def leaves_of(
         if tree := _TREE.match(line):
             tree_no, path = int(tree["number"]), []
         elif branch := _BRANCH.match(line):
-            depth = len(branch["indent"])
-            path = [step for step in path if step[0] < depth] + [(depth, *_conditions(branch, names, n_bins))]
+            depth, is_set = len(branch["indent"]), (float(branch["value"]) == 1) == (branch["test"] == "in")
+            path = [step for step in path if step[0] < depth] + [(depth, names[int(branch["feature"])], is_set)]
         elif leaf := _LEAF.match(line):
-            ones, zeros = ([name for step in path for name in step[side]] for side in (1, 2))
+            ones, zeros = ([name for _, name, is_set in path if is_set == side] for side in (True, False))
             leaves.append({"tree_no": tree_no, "ones": ones, "zeros": zeros, "leaf_value": float(leaf["value"])})
     return leaves
-
-
-def _conditions(branch: re.Match, names: Sequence[str], n_bins: int) -> tuple[list[str], list[str]]:
-    """The indicators that are 1, and those that are 0, for the rows that take a branch."""
-    test, value = branch["test"], float(branch["value"])
-    if test in ("<=", ">"):
-        return [], [f"bin_{number}" for number in range(n_bins) if (number <= value) != (test == "<=")]
-    name = names[int(branch["feature"])]
-    return ([name], []) if (value == 1) == (test == "in") else ([], [name])

@@ -1,114 +1,78 @@
 """Training examples, pre-aggregated.
 
-A model that minimises squared error needs only the count, mean and spread of the labels that share its inputs.
-The inputs here are a few categories, so one aggregation turns any number of examples into a table whose size
-follows the vocabulary. Every fit, fold and boosted tree then reads that table and not the examples.
+Squared error depends only on the count, mean and spread of the labels that share their inputs. The inputs here are
+a few categories and small counts, so one aggregation turns any number of examples into a much smaller table.
+Boosting, the linear model and all fold errors read that table; only bootstrap samples need the examples themselves.
 """
 
-import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from ticketmill.functions.metrics import repeatable_sum
-from ticketmill.functions.sql import double, listed, named
+from ticketmill.functions.sql import named
 from ticketmill.operators.encoding import count_categories
 from ticketmill.operators.splits import draw
 from ticketmill.schema import CATEGORIES
 from ticketmill.session import materialize, measured
 
 FOLDS = 5
-NO_FOLD = -1
 # Deals whole tickets into folds, independently of any train and test split.
 TICKET_FOLD = f"CAST(pmod({draw(0, repr('fold'), 'ticket_id')}, {FOLDS}) AS INT)"
-# For fits that neither cross-validate nor resample.
+# For fits that don't cross-validate.
 SINGLE_FOLD = "0"
 
-MAX_BINS = 64
-# A model lists its inputs, so there can't be more of them than fit in one registry row.
-MAX_INDICATORS = 1_000_000
-
-
-@dataclass(frozen=True)
-class Bins:
-    """Cuts a numeric input into ordered bins, between which trees may split. Up to `MAX_BINS` values get one each."""
-
-    column: str
-    edges: tuple[float, ...]
-
-    @classmethod
-    def learn(cls, rows: DataFrame, column: str) -> "Bins":
-        """Place the edges evenly among the column's distinct values."""
-        shares = listed(double((position + 0.5) / MAX_BINS) for position in range(MAX_BINS))
-        (starts,) = rows.select(column).distinct().selectExpr(f"percentile_approx({column}, array({shares}))").first()
-        return cls(column, tuple(sorted(set(starts or []))[1:]))
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add each row's `bin`, counted from 0."""
-        if not self.edges:
-            return rows.selectExpr("*", "0 AS bin")
-        binned = Bucketizer(splits=[-math.inf, *self.edges, math.inf], inputCol=self.column, outputCol="_bin")
-        return binned.transform(rows).selectExpr("* EXCEPT (_bin)", "CAST(_bin AS INT) AS bin")
-
 
 @dataclass(frozen=True)
 class Pool:
-    """One row for each combination of inputs and `fold`.
+    """The examples in `source`, and in `rows` one row for each combination of categories, `numbers` and `fold`.
 
     `n` counts the row's examples, `label` is their mean duration, and `spread` is their sum of squares around it.
     """
 
+    source: DataFrame
     rows: DataFrame
-    bins: Bins | None
-    size: int
+    numbers: Sequence[str]
     examples: int
     mean: float | None
 
     @classmethod
-    def of(cls, examples: DataFrame, bins: Bins | None = None, fold: str = TICKET_FOLD) -> "Pool":
+    def of(cls, examples: DataFrame, numbers: Sequence[str] = (), fold: str = TICKET_FOLD) -> "Pool":
         """Aggregate the examples. Their order changes no label, and so no choice between equally good splits."""
-        inputs = bins.apply(examples) if bins else examples
+        source = examples.selectExpr("ticket_id", *CATEGORIES, *numbers, "duration", f"{fold} AS fold")
         statistics = named(
             n="count(*)", label=f"{repeatable_sum('duration')} / count(*)", spread="var_pop(duration) * count(*)"
         )
-        return cls._measure(inputs.groupBy(*_input_columns(bins), *named(fold=fold)).agg(*statistics), bins)
+        return cls._measure(source, source.groupBy(*CATEGORIES, *numbers, "fold").agg(*statistics), numbers)
 
     @classmethod
-    def _measure(cls, rows: DataFrame, bins: Bins | None) -> "Pool":
-        watched, totals = measured(
-            rows, size="count(*)", examples="coalesce(sum(n), 0)", mean=f"{repeatable_sum('n * label')} / sum(n)"
-        )
-        return cls(materialize(watched), bins, **totals())
+    def _measure(cls, source: DataFrame, rows: DataFrame, numbers: Sequence[str]) -> "Pool":
+        watched, totals = measured(rows, examples="coalesce(sum(n), 0)", mean=f"{repeatable_sum('n * label')} / sum(n)")
+        return cls(source, materialize(watched), numbers, **totals())
 
     @property
-    def columns(self) -> tuple[str, ...]:
-        """The input columns of `rows`."""
-        return _input_columns(self.bins)
-
-    @cached_property
-    def indicators(self) -> dict[str, int]:
-        """The number of examples that set each indicator, in the order of the encoding."""
-        categories = count_categories(self.rows, "n").limit(MAX_INDICATORS + 1).collect()
-        if len(categories) > MAX_INDICATORS:
-            raise ValueError(f"the examples have more than {MAX_INDICATORS} categories; are the columns mixed up?")
-        return {row.feature_name: row.n_examples for row in sorted(categories)}
+    def vocabulary(self) -> DataFrame:
+        """Every indicator's `feature_name` and `n_examples`. Categories are free text, so this may be of any size."""
+        return count_categories(self.rows, "n")
+
+    def indicators(self, condition: str) -> list[str]:
+        """The names in the vocabulary's rows that meet `condition`, in the order of the encoding."""
+        return [row.feature_name for row in sorted(self.vocabulary.where(condition).collect())]
 
     def splittable(self, min_leaf: int) -> list[str]:
-        """The indicators that can fill a leaf on both sides. No tree could use the others."""
-        return [name for name, count in self.indicators.items() if min_leaf <= count <= self.examples - min_leaf]
+        """The indicators with enough examples to fill a leaf on both sides."""
+        return self.indicators(f"n_examples BETWEEN {min_leaf} AND {self.examples - min_leaf}")
+
+    def fold_rows(self, fold: int) -> DataFrame:
+        """The rows of one fold."""
+        return self.rows.where(f"fold = {fold}")
 
     def without_fold(self, fold: int) -> "Pool":
         """The pool of the other folds."""
-        return self if fold == NO_FOLD else self._measure(self.rows.where(f"fold <> {fold}"), self.bins)
-
-
-def _input_columns(bins: Bins | None) -> tuple[str, ...]:
-    return (*CATEGORIES, "bin") if bins else CATEGORIES
+        return self._measure(self.source.where(f"fold <> {fold}"), self.rows.where(f"fold <> {fold}"), self.numbers)
 
 
-def pooled_mse(predicted: str, condition: str = "true") -> str:
-    """An aggregate over pool rows: the mean squared error on the examples of those that meet `condition`."""
-    squares = f"spread + n * pow(label - {predicted}, 2)"
-    return f"sum(IF({condition}, {squares}, NULL)) / sum(IF({condition}, n, NULL))"
+def pooled_mse(predicted: str) -> str:
+    """An aggregate over pool rows: the mean squared error on their examples."""
+    return f"sum(spread + n * pow(label - ({predicted}), 2)) / sum(n)"

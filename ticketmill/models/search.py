@@ -3,17 +3,16 @@
 import statistics
 from collections import defaultdict
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import product
 
 from pyspark.sql import DataFrame
 
-from ticketmill.models.boosting import boost
-from ticketmill.models.forest import fit_forest
+from ticketmill.models.boosting import Booster
+from ticketmill.models.forest import Forester
 from ticketmill.models.parameters import Grid, TreeParameters
-from ticketmill.models.pool import FOLDS, Pool, pooled_mse
-from ticketmill.models.tracing import fits_in_task, trace_boosting, trace_forests
+from ticketmill.models.pool import FOLDS, Pool
 from ticketmill.session import side_by_side
 
 FoldError = tuple[TreeParameters, float | None]
@@ -41,37 +40,38 @@ class Search:
 
 
 def search_forest(pool: Pool, grid: Grid = Grid()) -> Search:
-    """Cross-validate random forests."""
-    if fits_in_task(pool):
-        return Search.of(grid, _traced_errors(trace_forests(pool, grid, range(FOLDS))))
-    training = [pool.without_fold(fold) for fold in range(FOLDS)]
-
-    def fold_errors(candidate: TreeParameters, fold: int) -> list[FoldError]:
-        scored = fit_forest(training[fold], candidate).predict(pool.rows.where(f"fold = {fold}"))
-        return [(candidate, scored.selectExpr(pooled_mse("predicted")).first()[0])]
-
-    return Search.of(grid, _fitted_errors(pool, grid, fold_errors))
+    """Cross-validate the forests that `fit_forest` would give. Those of different sizes share their trees."""
+    return _search(pool, grid, Forester, lambda forester, depth, rows: forester.errors(depth, grid.n_trees, rows))
 
 
 def search_boosting(pool: Pool, grid: Grid = Grid()) -> Search:
-    """Cross-validate boosted trees. A smaller ensemble is the start of a larger one, so only the largest grow."""
-    if fits_in_task(pool):
-        return Search.of(grid, _traced_errors(trace_boosting(pool, grid, range(FOLDS))))
-
-    def fold_errors(largest: TreeParameters, fold: int) -> list[FoldError]:
-        return [(replace(largest, n_trees=step.n_trees), step.test_mse) for step in boost(pool, largest, fold)]
-
-    return Search.of(grid, _fitted_errors(pool, replace(grid, n_trees=(max(grid.n_trees),)), fold_errors))
-
-
-def _traced_errors(trace: DataFrame) -> list[FoldError]:
-    """A trace has one row for each candidate and fold."""
-    return [(TreeParameters(row.max_depth, row.min_leaf, row.n_trees), row.test_mse) for row in trace.collect()]
-
-
-def _fitted_errors(
-    pool: Pool, grid: Grid, fold_errors: Callable[[TreeParameters, int], list[FoldError]]
-) -> Iterable[FoldError]:
-    """Run a distributed fit for each candidate and fold, several at a time."""
-    fits = (partial(fold_errors, candidate, fold) for candidate in grid.candidates for fold in range(FOLDS))
-    return chain.from_iterable(side_by_side(pool.rows.sparkSession, *fits))
+    """Cross-validate what `fit_boosting` would give. A smaller ensemble is the start of the largest one."""
+
+    def errors(booster: Booster, max_depth: int, held_out: DataFrame) -> list[float | None]:
+        by_round = booster.fit(max_depth, max(grid.n_trees)).errors_by_round(held_out)
+        return [by_round[n_trees - 1] for n_trees in grid.n_trees]
+
+    return _search(pool, grid, Booster, errors)
+
+
+def _search[Learner](
+    pool: Pool,
+    grid: Grid,
+    prepare: Callable[[Pool, int], Learner],
+    errors: Callable[[Learner, int, DataFrame], list[float | None]],
+) -> Search:
+    """Encode the training side of each fold once for each leaf size, then run the distributed fits side by side."""
+    spark = pool.rows.sparkSession
+    training = side_by_side(spark, *(partial(pool.without_fold, fold) for fold in range(FOLDS)))
+    inputs = list(product(range(FOLDS), grid.min_leaf))
+    prepared = side_by_side(spark, *(partial(prepare, training[fold], min_leaf) for fold, min_leaf in inputs))
+    fits = list(product(sorted(grid.max_depth, reverse=True), zip(inputs, prepared)))
+    results = side_by_side(
+        spark, *(partial(errors, learner, depth, pool.fold_rows(fold)) for depth, ((fold, _), learner) in fits)
+    )
+    fold_errors = (
+        (TreeParameters(depth, min_leaf, n_trees), mse)
+        for (depth, ((_, min_leaf), _)), by_size in zip(fits, results)
+        for n_trees, mse in zip(grid.n_trees, by_size)
+    )
+    return Search.of(grid, fold_errors)

@@ -2,31 +2,53 @@
 
 import statistics
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from ticketmill.functions.sql import double
 from ticketmill.functions.text import indicator
+from ticketmill.models.pool import Pool
 from ticketmill.operators.lookup import Lookup
 from ticketmill.schema import CATEGORIES
 from ticketmill.session import local_frame
 
 
-def important_features(importances: Mapping[str, float]) -> list[str]:
+@dataclass(frozen=True)
+class Selection:
     """The features of at least median importance. If most are unused, the median is 0 and all of them are kept."""
-    median = statistics.median(importances.values()) if importances else 0.0
-    return [name for name, importance in importances.items() if importance >= median]
 
-
-def importance_table(spark: SparkSession, importances: Mapping[str, float]) -> DataFrame:
-    """Each `feature_name` with its `importance`, and whether it is `selected`."""
-    kept = set(important_features(importances))
-    rows = ({"feature_name": name, "importance": importances[name], "selected": name in kept} for name in importances)
-    return local_frame(spark, rows, "feature_name string, importance double, selected boolean")
-
-
-def with_kept_flags(rows: DataFrame, importances: Mapping[str, float]) -> DataFrame:
-    """Add `type_kept`, `district_kept` and `province_kept`: whether the row's indicator is selected."""
-    selection = Lookup.of(importance_table(rows.sparkSession, importances).withColumnRenamed("feature_name", "key"))
-    for column in CATEGORIES:
-        rows = selection.attach(rows, indicator(column), **{f"{column}_kept": "selected"})
-    return rows.fillna(False, [f"{column}_kept" for column in CATEGORIES])
+    features: DataFrame
+    importances: Mapping[str, float]
+    median: float
+
+    @classmethod
+    def of(cls, pool: Pool, importances: Mapping[str, float]) -> "Selection":
+        """Select among all the pool's features. Those that `importances` lacks count as 0, and stay in Spark."""
+        numbers = local_frame(pool.rows.sparkSession, ({"name": name} for name in pool.numbers), "name string")
+        features = pool.vocabulary.select("feature_name").union(numbers)
+        return cls(features, importances, median_importance(importances, features.count()))
+
+    def keeps(self, name: str) -> bool:
+        """Whether one of the features is selected."""
+        return self.importances.get(name, 0.0) >= self.median
+
+    def table(self) -> DataFrame:
+        """Each `feature_name` with its `importance`, and whether it is `selected`."""
+        rows = ({"feature_name": name, "importance": value} for name, value in self.importances.items())
+        used = local_frame(self.features.sparkSession, rows, "feature_name string, importance double")
+        ranked = self.features.join(used, "feature_name", "left").fillna(0.0, "importance")
+        return ranked.selectExpr("*", f"importance >= {double(self.median)} AS selected")
+
+    def with_kept_flags(self, rows: DataFrame) -> DataFrame:
+        """Add `type_kept`, `district_kept` and `province_kept`: whether the row's indicator is selected."""
+        selection = Lookup.of(self.table().withColumnRenamed("feature_name", "key"))
+        for column in CATEGORIES:
+            rows = selection.attach(rows, indicator(column), **{f"{column}_kept": "selected"})
+        return rows.fillna(False, [f"{column}_kept" for column in CATEGORIES])
+
+
+def median_importance(importances: Mapping[str, float], n_features: int) -> float:
+    """The median over `n_features`, of which all but the listed ones have importance 0."""
+    descending = dict(enumerate(sorted(importances.values(), reverse=True)))
+    return statistics.fmean(descending.get(place, 0.0) for place in ((n_features - 1) // 2, n_features // 2))

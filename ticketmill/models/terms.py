@@ -27,12 +27,12 @@ Leaf = Mapping[str, Any]
 _CONSTANT_KEY = "0L"
 
 
-def constant_leaf(value: float | None, tree_no: int = 0) -> Leaf:
+def constant_leaf(value: float | None) -> Leaf:
     """The only leaf of a tree without splits, which every row matches."""
-    return {"tree_no": tree_no, "ones": [], "zeros": [], "leaf_value": value}
+    return {"tree_no": 0, "ones": [], "zeros": [], "leaf_value": value}
 
 
-def leaf_terms(leaves: DataFrame, columns: Sequence[str] = CATEGORIES, by: Sequence[str] = ()) -> DataFrame:
+def leaf_terms(leaves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The terms of the ensembles that `by` tells apart.
 
     Over the terms whose `key` a row sets, `total` adds up to the sum of the values of its matching leaves, and
@@ -41,10 +41,10 @@ def leaf_terms(leaves: DataFrame, columns: Sequence[str] = CATEGORIES, by: Seque
     products = leaves.selectExpr(
         *by, "leaf_value", "coalesce(ones, array()) AS ones", "array_distinct(coalesce(zeros, array())) AS zeros"
     ).where("leaf_value IS NOT NULL AND NOT isnan(leaf_value) AND forall(ones, name -> name IS NOT NULL)")
-    for column in columns:
+    for column in CATEGORIES:
         choices = f"concat(array(string(NULL)), filter(zeros, name -> startswith(name, '{column}_')))"
         products = products.selectExpr("*", f"explode({choices}) AS {column}")
-    negated = f"array_compact(array({listed(columns)}))"
+    negated = f"array_compact(array({listed(CATEGORIES)}))"
     signed = products.selectExpr(
         *by,
         "leaf_value",
@@ -54,24 +54,23 @@ def leaf_terms(leaves: DataFrame, columns: Sequence[str] = CATEGORIES, by: Seque
     return signed.groupBy(*by, "key").agg(*named(total="sum(sign * leaf_value)", matches="sum(sign)"))
 
 
-def _with_hashes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    hashes = (f"nvl2({column}, xxhash64({indicator(column)}), NULL) AS _{column}_hash" for column in columns)
+def _with_hashes(rows: DataFrame) -> DataFrame:
+    hashes = (f"nvl2({column}, xxhash64({indicator(column)}), NULL) AS _{column}_hash" for column in CATEGORIES)
     return rows.selectExpr("*", *hashes)
 
 
-def _term_keys(columns: Sequence[str]) -> list[str]:
+def _term_keys() -> list[str]:
     """The keys of the terms that a row with hashes sets, other than the constant one."""
-    subsets = (subset for size in range(1, len(columns) + 1) for subset in combinations(columns, size))
+    subsets = (subset for size in range(1, len(CATEGORIES) + 1) for subset in combinations(CATEGORIES, size))
     return [f"({' ^ '.join(f'_{column}_hash' for column in subset)})" for subset in subsets]
 
 
 class Terms:
     """One ensemble, ready to score rows or a stream in the JVM, in one pass and without a shuffle."""
 
-    def __init__(self, spark: SparkSession, leaves: Sequence[Leaf], columns: Sequence[str] = CATEGORIES):
-        self._columns = columns
+    def __init__(self, spark: SparkSession, leaves: Sequence[Leaf]):
         self._lookup = Lookup.of(
-            leaf_terms(local_frame(spark, leaves, LEAF_SCHEMA), columns),
+            leaf_terms(local_frame(spark, leaves, LEAF_SCHEMA)),
             total=f"coalesce(sum(IF(key = {_CONSTANT_KEY}, total, 0)), 0)",
             matches=f"coalesce(sum(IF(key = {_CONSTANT_KEY}, matches, 0)), 0)",
         )
@@ -80,15 +79,10 @@ class Terms:
         """Add the mean value of each row's matching leaves; null if none matches."""
         return self._with_sums(rows).selectExpr(*_quoted(rows), f"try_divide(_total, _matches) AS {output}")
 
-    def leaf_sum(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the sum of the values of each row's matching leaves; null for an ensemble without leaves."""
-        total = "_total" if self._lookup.totals["size_bytes"] else double(None)
-        return self._with_sums(rows).selectExpr(*_quoted(rows), f"{total} AS {output}")
-
     def _with_sums(self, rows: DataFrame) -> DataFrame:
         totals, matches = [double(self._lookup.totals["total"])], [str(self._lookup.totals["matches"])]
-        rows = _with_hashes(rows, self._columns)
-        for position, key in enumerate(_term_keys(self._columns)):
+        rows = _with_hashes(rows)
+        for position, key in enumerate(_term_keys()):
             rows = self._lookup.attach(rows, key, **{f"_total{position}": "total", f"_matches{position}": "matches"})
             totals.append(f"coalesce(_total{position}, 0)")
             matches.append(f"coalesce(_matches{position}, 0)")
@@ -106,8 +100,8 @@ def predict_with_each(rows: DataFrame, versions: DataFrame) -> DataFrame:
     """
     terms = leaf_terms(versions.selectExpr("version_no", "inline(leaves)"), by=["version_no"])
     combination = f"array({listed(CATEGORIES)})"
-    wanted = _with_hashes(rows.select(*CATEGORIES).distinct(), CATEGORIES).selectExpr(
-        f"{combination} AS key", f"explode(array({listed([_CONSTANT_KEY, *_term_keys(CATEGORIES)])})) AS term"
+    wanted = _with_hashes(rows.select(*CATEGORIES).distinct()).selectExpr(
+        f"{combination} AS key", f"explode(array({listed([_CONSTANT_KEY, *_term_keys()])})) AS term"
     )
     predictions = (
         Lookup.of(terms)

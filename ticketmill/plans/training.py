@@ -9,15 +9,14 @@ from ticketmill.functions.sql import double
 from ticketmill.jobs import training, wine
 from ticketmill.jobs.cycle import run_daily_cycle
 from ticketmill.jobs.training import TuningReport
-from ticketmill.models.boosting import boost, fit_boosting
+from ticketmill.models.boosting import fit_boosting
 from ticketmill.models.forest import fit_forest
 from ticketmill.models.linear import LinearModel, Moments, Penalty, fit_on_indicators
 from ticketmill.models.parameters import BOOSTING, FOREST
-from ticketmill.models.pool import SINGLE_FOLD, Bins, Pool
+from ticketmill.models.pool import SINGLE_FOLD, Pool
 from ticketmill.models.registry import FOREST_NAME, latest_forest
 from ticketmill.models.runs import METRICS, evaluate_runs, search_winners
-from ticketmill.models.selection import importance_table, important_features, with_kept_flags
-from ticketmill.operators.encoding import count_categories
+from ticketmill.models.selection import Selection
 from ticketmill.operators.examples import DAYS, added_examples, examples
 from ticketmill.operators.splits import Split, hold_out
 from ticketmill.plans.inputs import new_ticket_tags, scratch_home, store_and_landed_extracts
@@ -87,19 +86,20 @@ def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example's actual days beside the prediction of boosted trees fitted on the training side."""
     split = _day_split(spark, data_dir)
-    pool = Pool.of(split.train, Bins.learn(split.train, "count_reopen"), fold=SINGLE_FOLD)
-    return fit_boosting(pool).predict(split.rows)
+    return fit_boosting(Pool.of(split.train, DAYS.numbers, SINGLE_FOLD)).predict(split.rows)
 
 
 def boosting_error_by_round(spark: SparkSession, data_dir: str, n_trees: int = 200) -> DataFrame:
     """Training and held-out error after each boosted tree, which shows how many are worth fitting."""
     split = _day_split(spark, data_dir)
-    pool = Pool.of(split.rows, Bins.learn(split.train, "count_reopen"), fold="IF(split = 'test', 1, 0)")
-    steps = boost(pool, replace(BOOSTING, n_trees=n_trees), held_out=1)
-    best = min(steps, key=lambda step: step.test_mse, default=None)
+    pool = Pool.of(split.rows, DAYS.numbers, fold="IF(split = 'test', 1, 0)")
+    model = fit_boosting(pool.without_fold(1), replace(BOOSTING, n_trees=n_trees))
+    train, test = (model.errors_by_round(pool.fold_rows(fold)) if split.train_keys else [] for fold in (0, 1))
+    best = min(range(len(test)), key=test.__getitem__, default=None)
     rows = (
-        {**vars(step), "round_no": step.n_trees, "test_tickets": split.test_keys, "is_best": step is best}
-        for step in steps
+        {"round_no": at + 1, "test_tickets": split.test_keys, "is_best": at == best}
+        | {"train_mse": train[at], "test_mse": test[at]}
+        for at in range(len(test))
     )
     schema = "round_no int, test_tickets bigint, train_mse double, test_mse double, is_best boolean"
     return local_frame(spark, rows, schema)
@@ -107,16 +107,15 @@ def boosting_error_by_round(spark: SparkSession, data_dir: str, n_trees: int = 2
 
 def select_important_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each indicator's importance in a forest, and whether it reaches the median."""
-    pool = Pool.of(_hour_examples(spark, data_dir))
-    counts = count_categories(pool.rows, "n").select("feature_name", "n_examples")
-    return counts.join(importance_table(spark, fit_forest(pool).importances), "feature_name")
+    pool = Pool.of(materialize(_hour_examples(spark, data_dir)))
+    ranked = Selection.of(pool, fit_forest(pool).importances).table()
+    return pool.vocabulary.select("feature_name", "n_examples").join(ranked, "feature_name")
 
 
 def select_boosting_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same for boosted trees, whose features include the reopen count."""
-    labelled = materialize(examples(read_table(spark, data_dir, "ticket_dump"), DAYS))
-    pool = Pool.of(labelled, Bins.learn(labelled, "count_reopen"), fold=SINGLE_FOLD)
-    return importance_table(spark, fit_boosting(pool).importances)
+    pool = Pool.of(examples(read_table(spark, data_dir, "ticket_dump"), DAYS), DAYS.numbers, SINGLE_FOLD)
+    return Selection.of(pool, fit_boosting(pool).importances).table()
 
 
 def refit_on_selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +123,9 @@ def refit_on_selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
     split = hold_out(materialize(_hour_examples(spark, data_dir)))
     pool = Pool.of(split.train)
     full = fit_forest(pool)
-    refitted = fit_forest(pool, only=set(important_features(full.importances)))
-    rows = with_kept_flags(split.rows, full.importances)
-    return refitted.predict(full.predict(rows, "predicted_all"), "predicted_selected")
+    selection = Selection.of(pool, full.importances)
+    refitted = fit_forest(pool, only=selection.keeps)
+    return refitted.predict(full.predict(selection.with_kept_flags(split.rows), "predicted_all"), "predicted_selected")
 
 
 def elastic_net_coefficients(spark: SparkSession, data_dir: str, penalty: Penalty = Penalty()) -> DataFrame:
@@ -149,12 +148,13 @@ def elastic_net_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def elastic_net_ticket_hours(spark: SparkSession, data_dir: str, penalty: Penalty = Penalty()) -> DataFrame:
     """The hours that each tag, district and province adds, according to a sparse linear model."""
     pool = Pool.of(_hour_examples(spark, data_dir), fold=SINGLE_FOLD)
-    return _coefficient_table(spark, fit_on_indicators(pool, penalty) if pool.examples else None)
+    fitted = _coefficient_table(spark, fit_on_indicators(pool, penalty) if pool.examples else None)
+    return pool.vocabulary.selectExpr("feature_name AS term").join(fitted, "term", "full").fillna(0.0, "coefficient")
 
 
 def publish_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """New rows as scored by a forest before it was published after a shallower one, and by the reloaded latest."""
-    pool, registry = Pool.of(_hour_examples(spark, data_dir)), scratch_home(spark).registry
+    pool, registry = Pool.of(materialize(_hour_examples(spark, data_dir))), scratch_home(spark).registry
     shallow, deep = side_by_side(
         spark, lambda: fit_forest(pool, replace(FOREST, max_depth=2)), lambda: fit_forest(pool, FOREST)
     )
