@@ -1,4 +1,4 @@
-"""Slow and plain learners on dense matrices, for the distributed ones to be held against."""
+"""Slow and plain learners and readers, for the distributed ones to be held against."""
 
 import numpy as np
 
@@ -64,3 +64,22 @@ def errors(actual, predicted):
     error = np.asarray(predicted) - np.asarray(actual)
     mse = np.mean(error**2)
     return {"rmse": np.sqrt(mse), "mae": np.abs(error).mean(), "r2": 1 - mse / np.var(actual)}
+
+
+def csv_records(text):
+    """The fields of each record that isn't blank, read character by character; None for one with an open quote."""
+    found, fields, state, is_blank = [], [""], "start", True
+    text = text.removeprefix("\ufeff").removesuffix("\n") + "\n"
+    for at, sign in enumerate(text):
+        if state == "quoted":
+            state, fields[-1] = ("closed", fields[-1]) if sign == '"' else ("quoted", fields[-1] + sign)
+        elif sign == "\n":
+            found += [] if is_blank else [fields]
+            fields, state, is_blank = [""], "start", True
+        elif sign == ",":
+            fields, state, is_blank = [*fields, ""], "start", False
+        elif sign == '"' and state != "plain":
+            state, is_blank, fields[-1] = "quoted", False, fields[-1] + '"' * (state == "closed")
+        elif not text.startswith("\r\n", at):
+            state, is_blank, fields[-1] = "plain", False, fields[-1] + sign
+    return found + [None] * (state == "quoted")

@@ -2,6 +2,7 @@
 
 import csv
 import math
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 
 import duckdb
@@ -21,6 +22,7 @@ _FILE_SCHEMAS = {
     "ticket_deltas": {"row_id": _LONG, "extract_date": pa.date32(), **_TICKET},
     "ticket_store": dict.fromkeys(STORED_COLUMNS, _TEXT),
     "extract_files": {"file_id": _LONG, "fetched_at": _TIME, "body": _TEXT},
+    "dump_lines": {"line_id": _LONG, "line_text": _TEXT},
     "feed_responses": {"response_id": _LONG, "fetched_at": _TIME, "body": _TEXT},
     "ingest_cursor": {"last_update": _TIME},
     "wine_lines": {"line_id": _LONG, "line_text": _TEXT},
@@ -127,6 +129,18 @@ def assert_same_rows(result, expected, tolerance=1e-8):
         assert ours | close == theirs
 
 
+@contextmanager
+def settings(spark, values):
+    """Change session settings that are otherwise left at their defaults."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 def plan_of(rows):
     """The physical plan of a DataFrame as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

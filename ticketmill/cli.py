@@ -36,6 +36,7 @@ OPTIONS = {
     "unnumbered": {"action": "store_true", "help": "the landed files have no row_id column"},
     "table": {"required": True, "help": "folder of the ticket table"},
     "source": {"required": True, "help": "Parquet with the 18 stored columns"},
+    "file": {"required": True, "help": "one CSV file with a header"},
     "files": {"required": True, "help": "folder of raw files"},
     "requests": {"required": True, "help": "Parquet folder with request_id, received_at and body"},
     "cursor": {"required": True, "help": "folder in which the cursor is kept"},
@@ -112,9 +113,21 @@ def load_dump(spark: SparkSession, args: Namespace) -> None:
     ingest.load_dump(_table(spark, args), _landing(spark, args), _rules(args))
 
 
+@command("file", *LOADING)
+def load_dump_file(spark: SparkSession, args: Namespace) -> None:
+    """Create the ticket table from one large CSV file, unless it exists."""
+    ingest.load_dump_file(_table(spark, args), args.file, _rules(args))
+
+
+@command("files", *LOADING)
+def load_files(spark: SparkSession, args: Namespace) -> None:
+    """Load a folder of CSV files in the order of their names, binding each by its own header."""
+    ingest.load_files(_table(spark, args), args.files, _rules(args))
+
+
 @command("files", *LOADING)
 def load_downloads(spark: SparkSession, args: Namespace) -> None:
-    """Load raw CSV downloads, whatever the order of their columns."""
+    """Load small raw CSV downloads in the order in which they were fetched, whatever their columns."""
     ingest.load_downloads(_table(spark, args), read_download_folder(spark, args.files), _rules(args))
 
 

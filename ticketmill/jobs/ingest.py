@@ -14,7 +14,8 @@ from ticketmill.operators.latest import last_per_key, unless_superseded
 from ticketmill.operators.windows import active_between
 from ticketmill.schema import ARRIVAL, CLEAN, STORED_COLUMNS, TICKET_FIELDS, delivery_order
 from ticketmill.session import local_frame, measured
-from ticketmill.sources.current import DAY_RANGE
+from ticketmill.sources.csv_files import read_csv_files
+from ticketmill.sources.current import BEFORE_ALL_EXTRACTS, DAY_RANGE
 from ticketmill.sources.database import TicketDatabase
 from ticketmill.sources.dataset import SCHEMAS
 from ticketmill.sources.downloads import download_records
@@ -107,6 +108,21 @@ def load_dump_or_extracts(table: TicketTable, landing: Landing, rules: LoadRules
     return report
 
 
+def load_dump_file(table: TicketTable, path: str, rules: LoadRules = LoadRules()) -> LoadReport | None:
+    """Create the table from one CSV file of any size, whose last record of a ticket wins. Does nothing if it exists."""
+    return None if table.exists else load_files(table, path, rules)
+
+
+def load_files(table: TicketTable, path: str, rules: LoadRules = LoadRules()) -> LoadReport:
+    """Load the CSV files at or under `path`, each by its own header, in the order of their names and records.
+
+    They carry no date, so they count as the end of the latest extract in the table and replace what it holds.
+    """
+    arrival = (f"DATE'{table.last_day}' AS extract_date", f"{2**63 - 1}L AS row_id")
+    rows = read_csv_files(table.spark, [path]).selectExpr("*", *(arrival if table.last_day else BEFORE_ALL_EXTRACTS))
+    return load(table, rows, rules)
+
+
 def load_downloads(table: TicketTable, files: DataFrame, rules: LoadRules = LoadRules()) -> LoadReport:
     """Load raw CSV downloads in the order in which they were fetched, quarantining bad files and records."""
     micros_into_day = "timestampdiff(MICROSECOND, CAST(date(fetched_at) AS TIMESTAMP_NTZ), fetched_at)"

@@ -1,5 +1,6 @@
 """Session set-up, shared scratch space and reliable intermediate results."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -7,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +33,7 @@ SQL_DEFAULTS = {
 }
 
 MAX_CONCURRENT_STEPS = 8
+STAGED_ROW_GROUP_BYTES = 32 << 20
 
 
 def build_session(app_name: str = "ticketmill", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -72,6 +74,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """The same as Parquet, so that readers pay only for the columns that they use."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.option("parquet.block.size", STAGED_ROW_GROUP_BYTES).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's or package's functions along with the jobs that call them, so executors need not import it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
     """Let the next action on the returned rows also compute `aggregates`, saving a pass over the data.
 

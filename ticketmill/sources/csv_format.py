@@ -3,16 +3,17 @@
 Quotes are doubled, values may span lines and nothing is trimmed, so every character survives a round trip.
 """
 
-RECORD_OPTIONS = {
+READ_OPTIONS = {
+    "header": True,
+    "multiLine": True,
     "escape": '"',
     # This defaults to NUL, which the reader would then drop next to a quote or a line break.
     "charToEscapeQuoteEscaping": '"',
+    # A header that doesn't fit the schema fails the read instead of shifting values between columns.
+    "enforceSchema": False,
 }
 
-# A header that doesn't fit the schema fails the read instead of shifting values between columns.
-READ_OPTIONS = {**RECORD_OPTIONS, "header": True, "multiLine": True, "enforceSchema": False}
-
-# A file whose values span lines is read by a single task, hence the bound on its records.
+# Spark's own reader gives a file whose values span lines to a single task, hence the bound on its records.
 WRITE_OPTIONS = {
     "header": True,
     "escape": '"',

@@ -12,6 +12,7 @@ SCHEMAS = {
     "ticket_deltas": f"row_id bigint, extract_date date, {text_columns(TICKET_FIELDS)}",
     "ticket_store": text_columns(STORED_COLUMNS),
     "extract_files": "file_id bigint, fetched_at timestamp_ntz, body string",
+    "dump_lines": "line_id bigint, line_text string",
     "feed_responses": "response_id bigint, fetched_at timestamp_ntz, body string",
     "ingest_cursor": "last_update timestamp_ntz",
     "wine_lines": "line_id bigint, line_text string",

@@ -11,33 +11,10 @@ from ticketmill.functions.text import is_integer, number, present
 from ticketmill.operators.lookup import Lookup
 from ticketmill.schema import CLEAN, TICKET_FIELDS
 from ticketmill.session import materialize
+from ticketmill.sources.csv_fields import QUOTED, bound_values, fields_of, is_well_formed, with_header
 
-# A quote opens a field only at its start. One that is never closed takes the rest of the file.
-_QUOTED = r'"(?:[^"]++|"")*+'
-# Quoted fields, plain text, stray quotes and carriage returns that end no line.
-_RECORD = rf'(?:(?<![^,\n]){_QUOTED}(?:"|\z)|[^"\r\n]++|"|\r(?!\n|\z))++'
-_FIELD_IN_RECORD = rf',((?:{_QUOTED}(?:"|\z))?+[^,]*+)'
-_UNCLOSED = rf"\A{_QUOTED}\z"
-_ENCLOSED = r'\A"((?:[^"]++|"")*+)"'
-
-_FIELD_NAMES = f"array({listed(map(repr, TICKET_FIELDS))})"
-
-
-def _fields(record: str) -> str:
-    return f"regexp_extract_all(concat(',', {record}), r'{_FIELD_IN_RECORD}', 1)"
-
-
-def _unquoted(field: str) -> str:
-    enclosed = f"regexp_replace({field}, r'{_ENCLOSED}', '$1')"
-    return f"""IF(startswith({field}, '"'), replace({enclosed}, '""', '"'), {field})"""
-
-
-def _closes_quotes(fields: str) -> str:
-    return f"(element_at({fields}, -1) NOT RLIKE r'{_UNCLOSED}')"
-
-
-def _is_well_formed(fields: str) -> str:
-    return f"(size({fields}) = width AND {_closes_quotes(fields)})"
+# Quoted fields, plain text, stray quotes and carriage returns that end no line. An open quote takes the rest.
+_RECORD = rf'(?:(?<![^,\n]){QUOTED}(?:"|\z)|[^"\r\n]++|"|\r(?!\n|\z))++'
 
 
 def read_download_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -50,20 +27,13 @@ def read_download_folder(spark: SparkSession, path: str) -> DataFrame:
 def _with_headers(files: DataFrame) -> DataFrame:
     """Add each file's `status`, its `records` after the header, its `width` and the `positions` of the 16 fields."""
     text = r"IF(startswith(body, '\uFEFF'), substring(body, 2), coalesce(body, ''))"
-    each_once = f"forall({_FIELD_NAMES}, name -> size(array_remove(header, name)) = size(header) - 1)"
-    return (
-        files.selectExpr("*", f"regexp_extract_all({text}, r'{_RECORD}', 0) AS lines")
-        .selectExpr("*", f"{_fields('get(lines, 0)')} AS first_line")
-        .selectExpr("*", f"transform(first_line, name -> {_unquoted('name')}) AS header")
-        .selectExpr(
-            *files.columns,
-            f"""CASE WHEN size(lines) = 0 THEN 'empty'
-                     WHEN {each_once} THEN 'ok'
-                     ELSE 'bad_header' END AS status""",
-            "slice(lines, 2, size(lines)) AS records",
-            "size(header) AS width",
-            f"transform({_FIELD_NAMES}, name -> CAST(array_position(header, name) AS INT)) AS positions",
-        )
+    cut = files.selectExpr("*", f"regexp_extract_all({text}, r'{_RECORD}', 0) AS lines")
+    return with_header(cut, "get(lines, 0)", TICKET_FIELDS).selectExpr(
+        *files.columns,
+        "CASE WHEN size(lines) = 0 THEN 'empty' WHEN is_usable THEN 'ok' ELSE 'bad_header' END AS status",
+        "slice(lines, 2, size(lines)) AS records",
+        "width",
+        "positions",
     )
 
 
@@ -74,19 +44,17 @@ def download_records(files: DataFrame) -> DataFrame:
     keep their text in `raw`. Other columns of `files` are copied.
     """
     identifiers = [column for column in files.columns if column != "body"]
-    picked = "transform(positions, position -> element_at(fields, position))"
-    values = f"transform({picked}, field -> nullif({_unquoted('field')}, ''))"
     return (
         _with_headers(files)
         .selectExpr("*", "posexplode(IF(status = 'ok', records, array(body))) AS (record_pos, record)")
-        .selectExpr("*", f"IF(status = 'ok', {_fields('record')}, NULL) AS fields")
+        .selectExpr("*", f"IF(status = 'ok', {fields_of('record')}, NULL) AS fields")
         .selectExpr(
             "*",
             f"""CASE WHEN status <> 'ok' THEN status
-                     WHEN {_is_well_formed("fields")} THEN '{CLEAN}'
+                     WHEN {is_well_formed("fields")} THEN '{CLEAN}'
                      ELSE 'malformed_record' END AS outcome""",
         )
-        .selectExpr("*", f"IF(outcome = '{CLEAN}', {values}, NULL) AS ticket")
+        .selectExpr("*", f"IF(outcome = '{CLEAN}', {bound_values('fields')}, NULL) AS ticket")
         .selectExpr(
             *identifiers,
             "IF(status = 'ok', record_pos + 1, NULL) AS record_no",
@@ -99,7 +67,7 @@ def download_records(files: DataFrame) -> DataFrame:
 
 def audit_downloads(files: DataFrame) -> DataFrame:
     """One row per file: its status, what its header lacks, its good and bad records, and the file that it repeats."""
-    well_formed = f"size(filter(transform(records, line -> {_fields('line')}), cut -> {_is_well_formed('cut')}))"
+    well_formed = f"size(filter(transform(records, line -> {fields_of('line')}), cut -> {is_well_formed('cut')}))"
     audited = materialize(
         _with_headers(files).selectExpr(
             "file_id",

@@ -3,41 +3,31 @@
     <landing>/dump/*.csv                                the full export
     <landing>/extracts/extract_date=YYYY-MM-DD/*.csv    the changes of each day
 
-Every file keeps to one kind of line ending and starts with a header; a header with other columns fails the read.
-A record with too few or too many fields stops nothing: its `outcome` is `malformed_record` and not `clean`, its text
-is in `raw`, and it has no `ticket_id`, so that no job takes it for a ticket.
+Every file starts with a header. Batch reads share a file among many tasks and bind its columns by name. A file that
+lacks a field and a record with too few or too many fields stop nothing: they give a row whose `outcome` isn't `clean`,
+whose text is in `raw`, and which has no `ticket_id`, so that no job takes it for a ticket.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketmill.functions.sql import listed
 from ticketmill.schema import CLEAN, TICKET_FIELDS, text_columns
-from ticketmill.sources.csv_format import READ_OPTIONS, RECORD_OPTIONS, WRITE_OPTIONS
+from ticketmill.sources.csv_files import read_csv_files
+from ticketmill.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS
 from ticketmill.sources.dataset import SCHEMAS
 from ticketmill.sources.files import Folder
-from ticketmill.sources.large_csv import records_of_lines
-
-# Letting many tasks read a file costs a shuffle. That pays if the file is larger than this,
-MAX_SINGLE_TASK_BYTES = 1 << 30
-# and also this many times larger than one core's share of all the files.
-STRAGGLER_FACTOR = 4
 
 _DAY_PREFIX = "extract_date="
-_DAY_COLUMN = "extract_date date"
-_KEEP_MALFORMED = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "raw"}
-_FILE_ID = "_metadata.file_path AS file_id"
-# One task reads a file from start to end, so the ids rise along it. They are only compared within a file.
-_RECORD_NO = "monotonically_increasing_id() AS record_no"
+_NO_ROW_ID = "CAST(NULL AS BIGINT) AS row_id"
 
 
 class Landing:
     """A landing folder. Its files have `row_id`, which rises in the order of delivery, and then the 16 fields.
 
     Files that aren't `numbered` have just the 16 fields, and were delivered in the order of file name and line.
-    Their rows get a null `row_id`, and `file_id` and `record_no` in its place.
+    Their rows get a null `row_id`, so that `file_id` and `record_no` decide.
     """
 
     def __init__(self, spark: SparkSession, path: str, numbered: bool = True):
@@ -46,7 +36,6 @@ class Landing:
         self._dump = f"{path}/dump"
         self._extracts = f"{path}/extracts"
         self._header = ["row_id", *TICKET_FIELDS] if numbered else list(TICKET_FIELDS)
-        self._schema = f"{SCHEMAS['ticket_dump'] if numbered else text_columns(TICKET_FIELDS)}, raw string"
 
     def land_dump(self, rows: DataFrame) -> None:
         """Deliver the full export."""
@@ -66,53 +55,32 @@ class Landing:
 
     def read_dump(self) -> DataFrame:
         """The full export. Its `extract_date` is null, which orders it before every extract."""
-        rows = self._read(self._dump, {self._dump: Folder(self.spark, self._dump).size_of()})
-        return rows.selectExpr("*", "CAST(NULL AS DATE) AS extract_date")
+        return self._read([self._dump]).selectExpr("*", "CAST(NULL AS DATE) AS extract_date")
 
     def read_extracts(self, days: Iterable[str] | None = None) -> DataFrame:
         """The extracts of the given ISO dates, by default all."""
-        folders = {f"{self._extracts}/{_DAY_PREFIX}{day}": size for day, size in self.extract_sizes(days).items()}
-        return self._read(self._extracts, folders, _DAY_COLUMN)
+        rows = self._read([f"{self._extracts}/{_DAY_PREFIX}{day}" for day in self.extract_sizes(days)])
+        return rows.selectExpr("*", f"date(left(substring_index(file_id, '/{_DAY_PREFIX}', -1), 10)) AS extract_date")
 
     def stream_extracts(self, max_batch_bytes: int | None = None) -> DataFrame:
-        """All extracts, present and future, as a stream. Unnumbered rows get their `record_no` in each batch."""
-        reader = self.spark.readStream.schema(f"{self._schema}, {_DAY_COLUMN}")
+        """All extracts, present and future, as a stream. Unnumbered rows get their `record_no` in each batch.
+
+        A stream's schema is fixed, so a file whose header has other columns, or another order, stops it.
+        """
+        columns = SCHEMAS["ticket_dump"] if self.numbered else text_columns(TICKET_FIELDS)
+        reader = self.spark.readStream.schema(f"{columns}, raw string, extract_date date")
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-        return self._finish(reader.options(**READ_OPTIONS, **_KEEP_MALFORMED).csv(self._extracts), _FILE_ID)
-
-    def _read(self, root: str, folders: Mapping[str, int], *partitions: str) -> DataFrame:
-        """The files in `folders`, which come with their sizes, and the partition columns below `root`."""
-        base = {"basePath": root} if folders else {}
-        reader = self.spark.read.schema(listed([self._schema, *partitions]))
-        rows = reader.options(**READ_OPTIONS, **_KEEP_MALFORMED, **base).csv(list(folders))
-        fair_share = sum(folders.values()) // self.spark.sparkContext.defaultParallelism
-        limit = max(MAX_SINGLE_TASK_BYTES, STRAGGLER_FACTOR * fair_share)
-        if max(folders.values(), default=0) <= limit:
-            return self._finish(rows, _FILE_ID, _RECORD_NO)
-
-        small = self._finish(rows.where(f"_metadata.file_size <= {limit}"), _FILE_ID, _RECORD_NO)
-        reader = self.spark.read.schema(listed(["value string", *partitions])).options(lineSep="\n", **base)
-        records = records_of_lines(reader.text(list(folders)).where(f"_metadata.file_size > {limit}"))
-        return small.union(self._finish(self._parse(records), "file_path AS file_id").select(*small.columns))
-
-    def _parse(self, records: DataFrame) -> DataFrame:
-        """Check and drop the headers, drop blank lines, and add the fields of the other records."""
-        names = F.from_csv("record", text_columns(self._header), RECORD_OPTIONS | {"mode": "FAILFAST"})
-        complaint = F.concat(F.lit("unexpected CSV header in "), "file_path")
-        checked = F.assert_true(names == F.expr(f"struct({listed(map(repr, self._header))})"), complaint)
-        return (
-            records.where(F.when(F.col("record_no") == 0, checked.isNotNull()).otherwise(F.col("record") != ""))
-            .withColumn("fields", F.from_csv("record", self._schema, RECORD_OPTIONS | _KEEP_MALFORMED))
-            .select("*", "fields.*")
-        )
-
-    def _finish(self, rows: DataFrame, *place: str) -> DataFrame:
-        """Mark the malformed records, and add the `place` of unnumbered rows."""
-        order = () if self.numbered else ("CAST(NULL AS BIGINT) AS row_id", *place)
+        rows = reader.options(**READ_OPTIONS, mode="PERMISSIVE", columnNameOfCorruptRecord="raw").csv(self._extracts)
+        order = () if self.numbered else (_NO_ROW_ID, "_metadata.file_path AS file_id")
         marked = rows.selectExpr("*", f"IF(raw IS NULL, '{CLEAN}', 'malformed_record') AS outcome", *order)
         return marked.withColumn("ticket_id", F.expr("IF(raw IS NULL, ticket_id, NULL)"))
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        if self.numbered:
+            return read_csv_files(self.spark, folders, self._header, whole_numbers=["row_id"])
+        return read_csv_files(self.spark, folders).selectExpr("*", _NO_ROW_ID)
+
 
 def well_formed(rows: DataFrame) -> DataFrame:
     """Landed rows without the malformed records and the columns that tell of them."""
@@ -122,4 +90,5 @@ def well_formed(rows: DataFrame) -> DataFrame:
 def with_record_numbers(batch: DataFrame) -> DataFrame:
     """Complete the order of a batch of unnumbered files. Only a batch, not its stream, can number rows."""
     unnumbered = "file_id" in batch.columns and "record_no" not in batch.columns
-    return batch.selectExpr("*", _RECORD_NO) if unnumbered else batch
+    # One task reads a file from start to end, so the ids rise along it. They are only compared within a file.
+    return batch.selectExpr("*", "monotonically_increasing_id() AS record_no") if unnumbered else batch
