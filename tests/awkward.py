@@ -34,6 +34,8 @@ TYPES = [
     *("{ｗifi,🚧}", "{café,café}", "{​road}", "{it's}", "{a\\b}", "{two words\n}"),
 ]
 COORDS = ["100.5", "100.5,", ",13.7", ",", "1,2,3", " 100.5 , 13.7 ", "13.7,100.5", "180,-90", "181,91", "east,north"]
+# Endings with which a JSON body tries to break out of whatever it is wrapped in.
+JSON_ESCAPES = ['],"x":[1', '],"closed":true} x', ',"closed":true} x', ',"x":1', '],"content":[[]']
 ODD_VALUES = {
     "type": TYPES,
     "comment": [*TEXTS, "😢" * 10_000, "x" * 10_001],
@@ -106,6 +108,7 @@ def _responses(draw):
         json.dumps([ticket(comment=text) for text in TEXTS], indent=2, ensure_ascii=False),
         *(json.dumps(mixed), json.dumps(ticket()), " [ ] ", "[{}, 1]", "[{}, null]", "[[{}]]", '[{}, ""]', '["a"]'),
         *("[{'ticket_id': 'A'}]", "null", "", None),
+        *('[{"ticket_id":"A"}]' + escape for escape in JSON_ESCAPES),
     ]
 
 
@@ -139,6 +142,7 @@ REQUEST_BODIES = [
         for odd in ("[[1]]", "[[1, 2, 3]]", "[null]", "[1, 2]", "null", '""')
     ),
     *('{"columns": ["a", "b c"], "data": [[1, 2]]} x', '[{"columns": ["a", "b c"], "data": [[1, 2]]}]'),
+    *('{"columns":["a","b c"],"data":[[1,2]]}' + escape for escape in JSON_ESCAPES),
     *('{"columns": ["a", "b c"], "data": [[1, 2]]', '{"columns": "a", "data": []}', '{"data": []}', "{}", "", None),
 ]
 

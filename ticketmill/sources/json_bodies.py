@@ -12,12 +12,14 @@ def _with_document(rows: DataFrame, data_type: str) -> DataFrame:
     """Add `document`: the body as `data_type`, or null unless all of the body is one JSON value of that type.
 
     On its own, `from_json` ignores text after the first value and takes a lone object for an array of one.
-    It does neither inside an envelope, whose last key is only reached if the body ended where it should.
+    It does neither inside an envelope, whose last key is only reached if the body ended where it should. A body
+    could close its envelope and forge that key, but not both a square bracket and a brace, so it gets one of each.
     """
-    envelope = """concat('{"content":[', body, '],"length":', octet_length(body), '}')"""
-    schema = f"content array<{data_type}>, length int, broken string"
-    whole = "_parsed.broken IS NULL AND _parsed.length = octet_length(body) AND size(_parsed.content) = 1"
-    return rows.selectExpr("*", f"from_json({envelope}, '{schema}', {_STRICT}) AS _parsed").selectExpr(
+    listed_schema = f"content array<{data_type}>, closed boolean, broken string"
+    in_brackets = f"""from_json(concat('{{"content":[', body, '],"closed":true}}'), '{listed_schema}', {_STRICT})"""
+    in_braces = f"""from_json(concat('{{"content":', body, ',"closed":true}}'), 'closed boolean', {_STRICT})"""
+    whole = f"_parsed.broken IS NULL AND _parsed.closed AND size(_parsed.content) = 1 AND {in_braces}.closed"
+    return rows.selectExpr("*", f"{in_brackets} AS _parsed").selectExpr(
         "* EXCEPT (_parsed)", f"IF({whole}, _parsed.content[0], NULL) AS document"
     )
 
