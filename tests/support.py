@@ -2,8 +2,10 @@
 
 import csv
 import math
+import re
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from itertools import pairwise
 
 import duckdb
 import pyarrow as pa
@@ -146,6 +148,28 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that, after the `with` block, holds the final plan of each query that ran in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_id():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = last_id()
+    with settings(spark, {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": 5_000}):
+        yield plans
+    descriptions = (store.execution(at + 1).get().physicalPlanDescription() for at in range(before, last_id()))
+    plans += (description.partition("== Initial Plan ==")[0] for description in descriptions)
+
+
+def shuffled_scans(plan):
+    """The lines of the file scans in a plan whose rows reach a shuffle before any join or aggregate."""
+    steps = [line for line in plan.splitlines() if re.search("FileScan|Exchange|Join|Aggregate|Union", line)]
+    return [scan for above, scan in pairwise(steps) if "FileScan" in scan and "Exchange hashpartitioning" in above]
+
+
 class Stop(Exception):
     """Stands in for a job being killed."""
 

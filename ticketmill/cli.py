@@ -24,7 +24,7 @@ from ticketmill.sources.downloads import read_download_folder
 from ticketmill.sources.files import Folder
 from ticketmill.sources.landing import Landing, well_formed
 from ticketmill.sources.tables import Table
-from ticketmill.sources.ticket_table import LOOSE_COLLATION, TicketTable, read_tickets
+from ticketmill.sources.ticket_table import TicketTable, read_tickets
 from ticketmill.sources.wine import read_wine_files, wine_samples
 from ticketmill.streaming import ingest as stream_ingest
 from ticketmill.streaming import scoring as stream_scoring
@@ -82,7 +82,7 @@ def _landing(spark: SparkSession, args: Namespace) -> Landing:
 
 
 def _table(spark: SparkSession, args: Namespace) -> TicketTable:
-    return TicketTable(spark, args.table, LOOSE_COLLATION if args.loose_keys else None)
+    return TicketTable(spark, args.table, args.loose_keys)
 
 
 def _rules(args: Namespace) -> ingest.LoadRules:

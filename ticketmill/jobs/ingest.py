@@ -12,7 +12,7 @@ from ticketmill.functions.tickets import ACTIVITY_AT, is_loadable
 from ticketmill.operators.cleaning import null_missing, screen, with_coordinates
 from ticketmill.operators.latest import last_per_key, unless_superseded
 from ticketmill.operators.windows import active_between
-from ticketmill.schema import ARRIVAL, CLEAN, STORED_COLUMNS, TICKET_FIELDS, delivery_order
+from ticketmill.schema import CLEAN, PLACE_IN_FILES, STORED_COLUMNS, TICKET_FIELDS, delivery_order
 from ticketmill.session import local_frame, measured
 from ticketmill.sources.csv_files import read_csv_files
 from ticketmill.sources.current import BEFORE_ALL_EXTRACTS, DAY_RANGE
@@ -66,9 +66,9 @@ def load(table: TicketTable, rows: DataFrame, rules: LoadRules = LoadRules(), **
     )
     received = table.received(run).replace(screened)
     seen = measures()
-    candidates = received.clean().selectExpr(*STORED_COLUMNS, *delivery_order(rows))
+    candidates = table.with_keys(received.clean().selectExpr(*STORED_COLUMNS, *delivery_order(rows)))
     winners = last_per_key(candidates, table.key, rules.order(candidates))
-    changes = winners.selectExpr(*STORED_COLUMNS, *ARRIVAL, f"{run} AS loaded_by_run")
+    changes = winners.drop(*PLACE_IN_FILES).selectExpr("*", f"{run} AS loaded_by_run")
     notes |= {"runs": run, "last_load": run, "last_day": max(seen["last_day"], table.last_day)}
     if not table.exists:
         table.replace(changes, received.size_bytes(), **notes)

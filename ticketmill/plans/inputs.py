@@ -16,9 +16,9 @@ from ticketmill.sources.landing import Landing
 from ticketmill.sources.ticket_table import TicketTable
 
 
-def copy_of_store(spark: SparkSession, data_dir: str, collation: str | None = None) -> TicketTable:
+def copy_of_store(spark: SparkSession, data_dir: str, loose_keys: bool = False) -> TicketTable:
     """A ticket table in scratch space that starts as a copy of the folder's stored tickets."""
-    table = TicketTable(spark, scratch_folder(spark, "tickets"), collation)
+    table = TicketTable(spark, scratch_folder(spark, "tickets"), loose_keys)
     size = Folder(spark, f"{data_dir}/ticket_store.parquet").size_of()
     return table.seed(read_table(spark, data_dir, "ticket_store"), size)
 

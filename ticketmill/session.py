@@ -2,9 +2,11 @@
 
 import sys
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -35,6 +37,9 @@ SQL_DEFAULTS = {
 MAX_CONCURRENT_STEPS = 8
 STAGED_ROW_GROUP_BYTES = 32 << 20
 
+_SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+_SHUFFLE_SETTING_LOCK = threading.RLock()
+
 
 def build_session(app_name: str = "ticketmill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master and cluster sizes come from `spark-submit` unless `settings` names them."""
@@ -95,6 +100,18 @@ def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Callable[[]
     return rows.observe(observation, *named(**aggregates)), lambda: observation.get
 
 
+@contextmanager
+def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Let the session's queries shuffle into this many partitions, for the length of a `with` block."""
+    with _SHUFFLE_SETTING_LOCK:
+        before = spark.conf.get(_SHUFFLE_SETTING)
+        spark.conf.set(_SHUFFLE_SETTING, partitions)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_SETTING, before)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of independent steps, whose Spark jobs run at the same time so that small ones share the cluster."""
     shared_folder(spark)

@@ -20,13 +20,13 @@ DAY_RANGE = {"first_day": "nvl(string(min(extract_date)), '')", "last_day": "nvl
 class CurrentRows(KeyedTable):
     """Rows by `ticket_id`, each with the `extract_date` and `row_id` of the delivery that it stems from."""
 
-    def __init__(self, spark: SparkSession, path: str, collation: str | None = None):
-        super().__init__(spark, path, ["ticket_id"], collation)
+    def __init__(self, spark: SparkSession, path: str, loose_keys: bool = False):
+        super().__init__(spark, path, ["ticket_id"], loose_keys)
 
     @property
     def key(self) -> str:
-        """The ticket id as this table compares it."""
-        return self.key_expressions[0]
+        """The column with the ticket id as this table compares it; see `with_keys`."""
+        return self.keys[0]
 
     @property
     def last_day(self) -> str:
@@ -46,7 +46,7 @@ class CurrentRows(KeyedTable):
 
     def absorb(self, rows: DataFrame, derive: Callable[[DataFrame], DataFrame] = lambda winners: winners) -> Self:
         """For each ticket whose last delivered row is among `rows`, store what `derive` makes of that row."""
-        last = last_per_key(rows, self.key, delivery_order(rows)).drop(*PLACE_IN_FILES)
+        last = last_per_key(self.with_keys(rows), self.key, delivery_order(rows)).drop(*PLACE_IN_FILES)
         watched, days = measured(last, **DAY_RANGE)
         last = materialize(watched)
         winners = self.unless_overtaken(last, days()["first_day"])

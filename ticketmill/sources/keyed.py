@@ -8,7 +8,9 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketmill.functions.keys import loose_key
 from ticketmill.functions.sql import all_of, listed, named
+from ticketmill.session import shuffling_into
 from ticketmill.sources.tables import Table, Version
 
 # Change sets are merged with each other when there are more than this many.
@@ -27,16 +29,20 @@ class KeyedTable(Table):
     shuffles it, however many keys have changed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], collation: str | None = None):
-        """A `collation` says which keys are equal. It counts when the table is created and is remembered."""
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], loose_keys: bool = False):
+        """`loose_keys` ignore case, accents and trailing spaces. That counts when the table is created and is kept.
+
+        Such a table stores each key's plain form in a further column, and `keys` then names those columns.
+        """
         super().__init__(spark, path)
-        self.keys = list(keys)
-        self.collation = self.notes.get("collation", collation)
+        self.loose_keys = self.notes.get("loose_keys", loose_keys)
+        self._plain_forms = {f"loose_{key}": loose_key(key) for key in keys if self.loose_keys}
+        self.keys = list(self._plain_forms or keys)
 
-    @property
-    def key_expressions(self) -> list[str]:
-        """The keys as they are compared."""
-        return [f"collate({key}, '{self.collation}')" if self.collation else key for key in self.keys]
+    def with_keys(self, rows: DataFrame) -> DataFrame:
+        """Add whichever of the columns `keys` the rows don't have yet."""
+        absent = {name: form for name, form in self._plain_forms.items() if name not in rows.columns}
+        return rows.select("*", *named(**absent)) if absent else rows
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those of the version numbered `as_of`."""
@@ -49,18 +55,24 @@ class KeyedTable(Table):
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in `keys`. Only the keys are shuffled against a bucketed snapshot."""
-        return self._match(self.read(), keys, "left_semi")
+        return self._match(self.read(), self.with_keys(keys), "left_semi")
 
-    def replace(self, rows: DataFrame, expected_bytes: int = 0, **notes: Any) -> Self:
-        """Publish `rows` as the whole table, in as many buckets as `expected_bytes` call for."""
-        snapshot = self._stage_snapshot(rows, expected_bytes)
-        return self._publish("replace", notes | {"collation": self.collation}, **snapshot)
+    def replace(self, rows: DataFrame, expected_bytes: int | None = None, **notes: Any) -> Self:
+        """Publish `rows` as the whole table, in as many buckets as their size calls for.
+
+        Without `expected_bytes` they are written once to learn that size, and again if they turn out to need buckets.
+        """
+        rows = self.with_keys(rows)
+        snapshot = self._stage_snapshot(rows, expected_bytes or 0)
+        if expected_bytes is None and self._buckets_for(size := self._size_of(snapshot["parts"])):
+            snapshot = self._stage_snapshot(self._scan(snapshot["parts"], rows.schema), size)
+        return self._publish("replace", notes | {"loose_keys": self.loose_keys}, **snapshot)
 
     def upsert(self, changes: DataFrame, delete_if: str = "false", **notes: Any) -> Self:
         """Publish `changes` in place of the rows with the same keys. Those that meet `delete_if` only remove."""
         if not self.exists:
             return self.replace(changes.where(f"NOT ({delete_if})"), **notes)
-        change_set = changes.selectExpr(
+        change_set = self.with_keys(changes).selectExpr(
             *self._schema(self.version).names, f"{delete_if} AS _deleted", f"{self.version.number + 1}L AS _version"
         )
         self._publish("upsert", notes, changes=[*self.version.changes, self._stage(change_set)])
@@ -86,7 +98,7 @@ class KeyedTable(Table):
             return self.compact()
         if len(changes) <= MAX_CHANGE_SETS:
             return self
-        # A snapshot whose size wasn't known beforehand gets its buckets now.
+        # A snapshot that came out larger than expected gets its buckets now.
         if not self.version.buckets and self._buckets_for(self._size_of(snapshot)):
             return self.compact()
         return self._publish("merge", {}, changes=[self._stage(self._last_changes(changes))])
@@ -96,7 +108,7 @@ class KeyedTable(Table):
 
     def _match(self, rows: DataFrame, others: DataFrame, how: str, only_later: bool = False) -> DataFrame:
         """Semi- or anti-join `rows` to the keys of `others`, or only to those that a later version wrote."""
-        columns = {f"_key_{position}": key for position, key in enumerate(self.key_expressions)}
+        columns = {f"_key_{position}": key for position, key in enumerate(self.keys)}
         conditions = [f"{key} = {alias}" for alias, key in columns.items()]
         if only_later:
             columns["_later_version"] = "_version"
@@ -112,9 +124,9 @@ class KeyedTable(Table):
         return self._last_changes(parts).where("NOT _deleted").drop("_deleted", "_version")
 
     def _buckets_for(self, size_bytes: int) -> int:
-        """0 for a table that is too small for two, or whose key is collated, which Spark can't bucket."""
+        """0 for a table that is too small for two."""
         buckets = min(size_bytes // BUCKET_BYTES, MAX_BUCKETS)
-        return 0 if self.collation or buckets < 2 else buckets
+        return 0 if buckets < 2 else buckets
 
     def _stage_snapshot(self, rows: DataFrame, expected_bytes: int) -> dict[str, Any]:
         buckets = self._buckets_for(expected_bytes)
@@ -124,7 +136,8 @@ class KeyedTable(Table):
     def _stage_bucketed(self, rows: DataFrame, buckets: int) -> str:
         part = self._new_part()
         writer = rows.repartition(buckets, *self.keys).write.bucketBy(buckets, *self.keys).sortBy(*self.keys)
-        with self._catalog_entry() as name:
+        # Rows that were just grouped by key then already lie by bucket, and Spark drops the second shuffle.
+        with self._catalog_entry() as name, shuffling_into(rows.sparkSession, buckets):
             writer.saveAsTable(name, format="parquet", path=self._location(part))
         return part
 

@@ -10,9 +10,6 @@ from ticketmill.schema import STORED_COLUMNS, require_columns
 from ticketmill.sources.current import BEFORE_ALL_EXTRACTS, CurrentRows
 from ticketmill.sources.tables import ScreenedTable
 
-# The key equality of a typical SQL store: letter case, accents and trailing spaces don't matter.
-LOOSE_COLLATION = "UNICODE_CI_AI_RTRIM"
-
 
 class TicketTable(CurrentRows):
     """The 18 text columns of each ticket, plus the `extract_date`, `row_id` and `loaded_by_run` that brought it."""
@@ -26,17 +23,17 @@ class TicketTable(CurrentRows):
         """The current tickets."""
         return self.read().selectExpr(*STORED_COLUMNS, *further_columns)
 
-    def seed(self, stored: DataFrame, expected_bytes: int = 0) -> Self:
+    def seed(self, stored: DataFrame, expected_bytes: int | None = None) -> Self:
         """Create the table, unless it exists, as a copy of tickets kept elsewhere with one row for each id.
 
-        Of several ids that the collation takes for one, the greatest is kept.
+        Of several ids that loose keys take for one, the greatest is kept.
         """
         if self.exists:
             return self
         require_columns(stored, STORED_COLUMNS, "the table to copy")
         rows = stored.selectExpr(*STORED_COLUMNS)
-        if self.collation:
-            rows = last_per_key(rows, self.key, ["ticket_id"])
+        if self.loose_keys:
+            rows = last_per_key(self.with_keys(rows), self.key, ["ticket_id"])
         return self.replace(rows.selectExpr("*", *BEFORE_ALL_EXTRACTS, "0 AS loaded_by_run"), expected_bytes)
 
     def received(self, run: int) -> ScreenedTable:
