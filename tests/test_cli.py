@@ -14,6 +14,7 @@ from ticketmill.sources.tables import CsvTable, Table
 from ticketmill.sources.ticket_table import read_tickets
 from ticketmill.sources.wine import WINE_FEATURES
 from ticketmill.streaming.ingest import read_cleaning_output
+from ticketmill.streaming.scoring import answer_table
 
 
 @pytest.fixture
@@ -111,7 +112,7 @@ def test_from_sample_files_to_answered_requests(spark, run, count, tmp_path):
     run("tune-wine --files @samples.csv --models @models")
     run("score-requests --requests @requests --registry @models/registry --output @answers")
     run("stream-requests --requests @requests --registry @models/registry --output @streamed --checkpoint @progress")
-    assert count("answers") == count("streamed") == count("models/registry") == 2
+    assert count("answers") == count("streamed", answer_table) == count("models/registry") == 2
 
 
 def test_feed_export_and_named_query(run, count, tmp_path, awkward_dir):

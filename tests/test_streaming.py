@@ -1,10 +1,12 @@
 """The streaming jobs under replayed batches, lost checkpoints and rows that come out of order."""
 
+import re
 from datetime import datetime
 
 import pytest
 
-from tests.support import column_by_key, delivered, frame, ticket, write_csv
+from tests.support import column_by_key, delivered, executed_plans, frame, ticket, write_csv
+from ticketmill.jobs.ingest import load
 from ticketmill.models.forest import Forest
 from ticketmill.models.home import ModelHome
 from ticketmill.models.linear import LinearModel
@@ -133,7 +135,32 @@ def test_a_request_retried_in_a_later_batch_is_answered_once(spark, rehearsal):
         frame(spark, "score_requests", requests).write.parquet(log, mode="append")
         stream = spark.readStream.schema(SCHEMAS["score_requests"]).parquet(log)
         rehearsal.run(lambda schedule: scoring.start_request_scoring(stream, model, rehearsal.output, schedule))
-    assert column_by_key(Table(spark, rehearsal.output).read(), "predicted", "request_id") == {1: 7.0, 2: None, 3: 9.0}
+    answers = scoring.answer_table(spark, rehearsal.output).read()
+    assert column_by_key(answers, "predicted", "request_id") == {1: 7.0, 2: None, 3: 9.0}
+
+
+def test_a_late_retry_reads_only_the_answers_of_its_own_day(spark, tmp_path):
+    log, path, model = str(tmp_path / "requests"), str(tmp_path / "answers"), Registered(1, LinearModel([], 1.0, []))
+    for days in ([1, 2, 3, 4], [2, 9]):
+        requests = [{"request_id": day, "received_at": datetime(2024, 5, day)} for day in days]
+        frame(spark, "score_requests", requests).write.parquet(log, mode="append")
+        stream = spark.readStream.schema(SCHEMAS["score_requests"]).parquet(log)
+        with executed_plans(spark) as plans:
+            scoring.start_request_scoring(stream, model, path, Schedule(f"{path}-at")).awaitTermination()
+    assert set(re.findall("day=([0-9-]+)", "".join(plans))) == {"2024-05-02"}
+    assert sorted(row.request_id for row in scoring.answer_table(spark, path).read().collect()) == [1, 2, 3, 4, 9]
+
+
+def test_retraining_parses_only_the_changed_tickets(spark, tmp_path):
+    table = TicketTable(spark, str(tmp_path / "tickets")).seed(frame(spark, "ticket_store", map(ticket, "ABCDEF")))
+    home, (snapshot,) = ModelHome(spark, str(tmp_path / "models")), table.locations()
+    scoring.retrain_on_table(table, home)
+    load(table, frame(spark, "ticket_deltas", [delivered(1, 1, last_activity="2024-06-01 00:00:00")]))
+    with executed_plans(spark) as plans:
+        scoring.retrain_on_table(table, home)
+    scans = [line for line in "\n".join(plans).splitlines() if snapshot in line]
+    assert scans and not any("last_activity" in scan or "comment" in scan for scan in scans)
+    assert sorted(row.metrics["mse"] > 0 for row in home.runs.read().collect()) == [False, True]
 
 
 def test_each_batch_publishes_exactly_one_version(spark, rehearsal):

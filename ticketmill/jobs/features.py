@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.operators.encoding import encode, learn_vocabulary
 from ticketmill.operators.examples import (
@@ -70,19 +70,24 @@ def write_split(labelled: DataFrame, path: str, share: float = 0.3, seed: int =
     return Table(labelled.sparkSession, path, partition_by="split").replace(split.rows)
 
 
+def example_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that `refresh_examples` keeps."""
+    return KeyedTable(spark, path, EXAMPLE_KEY)
+
+
 def refresh_examples(tickets: TicketTable, path: str) -> DataFrame:
     """Bring the example table at `path` up to date with the ticket table, and return the changes that it merged.
 
-    The first call writes the table whole. Later ones look only at the tickets written since the call before.
+    The first call for a ticket table writes all examples. Later ones parse only the tickets written since the call
+    before; of the others they read just the id and the tags.
     """
-    table = KeyedTable(tickets.spark, path, EXAMPLE_KEY)
-    current = tickets.version.number
-    if not table.exists:
-        table.replace(examples(tickets.read()), tickets_version=current)
+    table, current = example_table(tickets.spark, path), tickets.version.number
+    if table.notes.get("tickets_path") != tickets.path:
+        table.replace(examples(tickets.read()), tickets_path=tickets.path, tickets_version=current)
         return example_changes(table.read().limit(0), table.read())
     if table.notes["tickets_version"] == current:
         return example_changes(table.read(), table.read()).limit(0)
     before, after = tickets.changed_since(table.notes["tickets_version"])
-    changes = materialize(example_changes(examples(before), examples(after)))
+    changes = materialize(example_changes(table.rows_for(explode_tags(before)), examples(after)))
     table.upsert(changes, delete_if="change = 'delete'", tickets_version=current)
     return changes

@@ -55,7 +55,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(
         requests, lambda stream, schedule: scoring.start_request_scoring(stream, latest, path, schedule), "received_at"
     )
-    return Table(spark, path).read()
+    return scoring.answer_table(spark, path).read()
 
 
 def stream_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,3 +159,25 @@ class ScreenedTable(Table):
     def quarantine(self) -> DataFrame:
         """The rows that didn't pass, with the `reason`."""
         return self.read().where(f"outcome <> '{CLEAN}'").withColumnRenamed("outcome", "reason")
+
+
+class DailyTable(Table):
+    """A table whose writes have a folder for each value of a date column, so that days can be read alone."""
+
+    def __init__(self, spark: SparkSession, path: str, day_column: str):
+        super().__init__(spark, path, partition_by="day")
+        self._day = f"nvl(string({day_column}), 'unknown') AS day"
+
+    def days_of(self, rows: DataFrame) -> DataFrame:
+        """The table's rows on the days that occur in `rows`. No file of another day is listed or opened."""
+        days = ",".join(row.day for row in rows.selectExpr(self._day).distinct().collect())
+        folders = []
+        for part in self.version.parts:
+            folders += (f"{part}/{name}" for name in self._folder.names(f"data/{part}/day={{{days}}}"))
+        return self._scan(folders, self._schema(self.version))
+
+    def _stage(self, rows: DataFrame) -> str:
+        return super()._stage(rows.selectExpr("*", self._day))
+
+    def _scan(self, parts: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(self._location, parts), recursiveFileLookup=True)

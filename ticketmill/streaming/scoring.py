@@ -4,26 +4,26 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketmill.functions.sql import named
 from ticketmill.functions.tickets import ACTIVITY_AT, IS_COMPLETED, OPENED_AT, is_complete
 from ticketmill.functions.times import hours, micros_between, utc_date
 from ticketmill.jobs.cycle import retrain
+from ticketmill.jobs.features import example_table, refresh_examples
 from ticketmill.models.forest import Forest
 from ticketmill.models.home import ModelHome
 from ticketmill.models.linear import LinearModel
 from ticketmill.models.monitoring import ERROR_SUMMARY
 from ticketmill.models.parameters import FOREST, TreeParameters
-from ticketmill.models.registry import Registered
+from ticketmill.models.registry import FOREST_NAME, Registered
 from ticketmill.models.requests import answer_requests
-from ticketmill.operators.examples import examples, explode_tags
+from ticketmill.operators.examples import explode_tags
 from ticketmill.operators.splits import hold_out
 from ticketmill.schema import CATEGORIES, delivery_order
-from ticketmill.session import materialize, measured
+from ticketmill.session import materialize
 from ticketmill.sources.current import CurrentRows
-from ticketmill.sources.tables import Table
+from ticketmill.sources.tables import DailyTable, Table
 from ticketmill.sources.ticket_table import TicketTable
 from ticketmill.streaming.ingest import start_ingest
 from ticketmill.streaming.schedule import Schedule
@@ -56,6 +56,11 @@ def start_ticket_scoring(
     return schedule.for_each_batch(scorable, score_batch)
 
 
+def answer_table(spark: SparkSession, path: str) -> DailyTable:
+    """The table that `start_request_scoring` keeps, filed by the day on which the requests were received."""
+    return DailyTable(spark, path, "received_on")
+
+
 def start_request_scoring(
     requests: DataFrame, latest: Registered[LinearModel], path: str, schedule: Schedule
 ) -> StreamingQuery:
@@ -66,7 +71,7 @@ def start_request_scoring(
     """
 
     def answer_batch(batch: DataFrame, _batch_name: str) -> None:
-        table = Table(batch.sparkSession, path)
+        table = answer_table(batch.sparkSession, path)
         table.append(
             answer_requests(_unanswered(batch.dropDuplicates(["request_id"]), table), latest.model)
             .selectExpr("*", f"status = 'ok' AND {latest.version_no is not None} AS accepted")
@@ -83,14 +88,13 @@ def start_request_scoring(
     return schedule.for_each_batch(requests, answer_batch)
 
 
-def _unanswered(requests: DataFrame, answers: Table) -> DataFrame:
-    """The requests that have no answer yet. Parquet statistics skip the answers outside the range of their ids."""
+def _unanswered(requests: DataFrame, answers: DailyTable) -> DataFrame:
+    """The requests that have no answer yet. A retry repeats its `received_at`, so only the batch's days are read."""
     if not answers.exists:
         return requests
-    watched, ids = measured(requests, low="min(request_id)", high="max(request_id)")
-    requests = materialize(watched)
-    nearby = answers.read().where(F.col("request_id").between(ids()["low"], ids()["high"]))
-    return requests.join(nearby.where("row_pos <= 0"), "request_id", "left_anti")
+    requests = materialize(requests)
+    same_days = answers.days_of(requests.selectExpr("date(received_at) AS received_on"))
+    return requests.join(same_days.where("row_pos <= 0"), "request_id", "left_anti")
 
 
 def start_error_tracking(
@@ -115,9 +119,14 @@ def start_error_tracking(
 
 
 def retrain_on_table(table: TicketTable, home: ModelHome, parameters: TreeParameters = FOREST) -> None:
-    """Publish a forest for the table's current load, dated by its latest extract or else today."""
+    """Publish a forest for the table's current load, dated by its latest extract or else today.
+
+    It learns from an example table in `home`, for which only the tickets that changed since the last call are parsed.
+    """
     day = date.fromisoformat(table.last_day) if table.last_day else date.today()
-    retrain(table, hold_out(materialize(examples(table.read()))), home, day, parameters)
+    path = f"{home.inputs_path(FOREST_NAME)}/examples"
+    refresh_examples(table, path)
+    retrain(table, hold_out(example_table(table.spark, path).read()), home, day, parameters)
 
 
 def start_retraining(
