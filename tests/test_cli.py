@@ -91,7 +91,7 @@ def test_streams_exports_and_features(spark, run, count, tmp_path):
 
 
 @pytest.mark.usefixtures("landed")
-def test_through_a_database_without_showing_its_settings(spark, run, tmp_path, caplog, capsys):
+def test_through_a_database_without_showing_its_settings(spark, run, count, tmp_path, caplog, capsys):
     # The password is made up for the test; the in-memory database checks none.
     settings = {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "properties": {"password": "made-up-word"}}
     (tmp_path / "connection.json").write_text(json.dumps(settings))
@@ -100,10 +100,16 @@ def test_through_a_database_without_showing_its_settings(spark, run, tmp_path, c
     run("import-database --connection @connection.json --table @tickets")
     stars = column_by_key(read_tickets(spark, str(tmp_path / "tickets")), "star")
     assert (len(stars), stars["T0"]) == (11, "1")
+    with pytest.raises(FileExistsError):
+        run("import-database --connection @connection.json --table @tickets")
+    run("features-hours --connection @connection.json --output @features")
+    run("train-forest --connection @connection.json --models @models")
+    run("score --connection @connection.json --registry @models/registry --version 1 --output @scores")
+    assert count("features/features") == count("scores") == 10
     assert "made-up-word" not in caplog.text + "".join(capsys.readouterr())
 
 
-def test_from_sample_files_to_answered_requests(spark, run, count, tmp_path):
+def test_from_sample_files_to_answered_requests(spark, run, count, tmp_path, capsys):
     (tmp_path / "samples.csv").write_text("\n".join(";".join([str(n)] * 12) for n in range(20)))
     body = json.dumps({"columns": WINE_FEATURES, "data": [[1] * 11, [2] * 11]})
     request = {"request_id": 1, "received_at": datetime(2024, 5, 1), "body": body}
@@ -114,6 +120,11 @@ def test_from_sample_files_to_answered_requests(spark, run, count, tmp_path):
     run("stream-requests --requests @requests --registry @models/registry --output @streamed --checkpoint @progress")
     assert count("answers") == count("streamed", answer_table) == count("models/registry") == 2
 
+    run("list-runs --models @models")
+    first, _ = map(json.loads, capsys.readouterr().out.splitlines())
+    run(f"score-requests --requests @requests --registry @models/registry --run {first['run_id']} --output @answers")
+    assert {row.version_no for row in Table(spark, str(tmp_path / "answers")).read().collect()} == {1}
+
 
 def test_feed_export_and_named_query(run, count, tmp_path, awkward_dir):
     (tmp_path / "response.json").write_text(json.dumps([ticket("A"), ticket("B")]))

@@ -13,6 +13,7 @@ from tests.support import assert_same_rows, column_by_key, records, run_sql, tic
 from ticketmill.plans import common_sql as sql
 from ticketmill.plans import features, profiles, training
 from ticketmill.plans.catalog import named_queries
+from ticketmill.plans.ingest_sql import EXAMPLES_AFTER_EACH_LOOSE_LOAD
 from ticketmill.schema import CATEGORIES, TICKET_FIELDS
 from ticketmill.sources.wine import WINE_FEATURES, WINE_FIELDS
 
@@ -114,6 +115,14 @@ def test_daily_cycle(spark, sample_dir):
     assert_good_predictions(rows)
 
 
+def test_training_and_scoring_follow_the_database(spark, sample_dir):
+    rows = records(training.database_train_and_score(spark, sample_dir))
+    assert_covers(rows, run_sql(sample_dir, EXAMPLES_AFTER_EACH_LOOSE_LOAD))
+    assert all((row["split"] is None) == (row["load_no"] == 2) for row in rows)
+    assert_split_by_ticket(rows)
+    assert_good_predictions(rows)
+
+
 def test_error_by_round(spark, sample_dir):
     rows = records(training.boosting_error_by_round(spark, sample_dir))
     assert values(rows, "round_no").tolist() == list(range(1, 201))

@@ -19,7 +19,7 @@ from ticketmill.models.linear import LinearModel, Moments, Penalty, fit_on_indic
 from ticketmill.models.mllib import leaves_of, with_indicator_vector
 from ticketmill.models.parameters import Grid, TreeParameters
 from ticketmill.models.pool import TICKET_FOLD, Pool
-from ticketmill.models.registry import Registry, latest_forest, latest_linear
+from ticketmill.models.registry import Choice, Registry, load_forest, load_linear
 from ticketmill.models.runs import PARAMETERS, evaluate_runs
 from ticketmill.models.search import Search, search_boosting, search_forest
 from ticketmill.models.selection import Selection, median_importance
@@ -212,11 +212,25 @@ def test_versions_are_numbered_by_name_and_a_half_written_one_is_never_the_lates
     monkeypatch.setattr(Folder, "create_text", stop)
     with pytest.raises(Stop):
         registry.publish("a", models[0], DAY)
-    latest = latest_linear(Registry(spark, str(tmp_path)).versions(), "a")
+    latest = load_linear(Registry(spark, str(tmp_path)).versions(), "a")
     assert (latest.version_no, latest.model) == (2, models[2])
     assert sorted(row.intercept for row in registry.versions().collect()) == [0, 1, 2]
 
 
+def test_runs_and_versions_find_each_other_from_storage(spark, tmp_path):
+    runs = [Run("a", DAY, {}, {"rmse": float(n)}) for n in range(3)]
+    for run, model in zip(runs, [LinearModel([], 0.0, []), None, LinearModel([], 2.0, [])]):
+        ModelHome(spark, str(tmp_path)).release(run, model)
+    home = ModelHome(spark, str(tmp_path))
+    published = column_by_key(home.lineage(), "version_no", "run_id")
+    assert published == {runs[0].run_id: 1, runs[1].run_id: None, runs[2].run_id: 2}
+    for choice in (Choice(run_id=runs[0].run_id), Choice(version_no=1)):
+        assert load_linear(home.registry.versions(), "a", choice).model.intercept == 0
+    for choice in (Choice(run_id=runs[1].run_id), Choice(version_no=3)):
+        with pytest.raises(LookupError):
+            load_linear(home.registry.versions(), "a", choice)
+
+
 def test_past_runs_are_recorded_once_with_their_non_null_parameters(spark, awkward_dir, tmp_path):
     log, runs = ModelHome(spark, str(tmp_path)).runs, read_table(spark, awkward_dir, "model_runs")
     for _ in range(2):
@@ -230,7 +244,7 @@ def test_forest_training_records_one_run_and_publishes_one_version(spark, awkwar
     (run,) = home.runs.read().collect()
     assert (run.run_name, run.parameters["max_depth"]) == ("resolution_forest-2024-07-01", "3")
     assert set(run.parameters) < set(PARAMETERS)
-    published = latest_forest(home.registry.versions())
+    published = load_forest(home.registry.versions())
     ranked = records(Table(spark, f"{tmp_path}/importances/resolution_forest").read())
     median = np.median([row["importance"] for row in ranked])
     assert all(row["selected"] == (row["importance"] >= median) for row in ranked)

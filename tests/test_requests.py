@@ -4,16 +4,20 @@ import json
 import math
 from datetime import datetime
 
+import numpy as np
 import pytest
 
+from tests import brute_force
 from tests.support import assert_same_rows, column_by_key, frame, records, run_sql
 from ticketmill.jobs.scoring import score_requests
 from ticketmill.models.linear import LinearModel
 from ticketmill.models.requests import answer_requests
-from ticketmill.plans.scoring import check_request_signatures, score_json_requests
+from ticketmill.plans.common_sql import WINE_SAMPLES
+from ticketmill.plans.scoring import check_request_signatures, score_json_requests, score_with_chosen_run
 from ticketmill.plans.streams import stream_score_requests
 from ticketmill.sources.dataset import read_table
 from ticketmill.sources.tables import ScreenedTable
+from ticketmill.sources.wine import WINE_FEATURES
 
 LATEST_MODEL = "SELECT * FROM model_versions WHERE model_name = 'wine_elastic_net' ORDER BY version_no DESC LIMIT 1"
 
@@ -77,6 +81,22 @@ def test_batch_answers(spark, data_dir):
     assert_same_rows(score_json_requests(spark, data_dir), expected)
 
 
+def test_answers_by_a_chosen_run_and_a_chosen_version(spark, data_dir):
+    samples, expected = np.array([row["numbers"] for row in run_sql(data_dir, f"FROM {WINE_SAMPLES}")]), []
+    for chosen_by, version_no, alpha in [("run", 1, 0.42), ("version", 2, 0.5)] if len(samples) else []:
+        x, y = samples[:, :-1], samples[:, -1]
+        intercept, weights = brute_force.elastic_net(x, y, alpha)
+        model = {"input_columns": WINE_FEATURES, "intercept": intercept, "weights": weights}
+        rmse = brute_force.errors(y, intercept + x @ weights)["rmse"]
+        expected += [
+            {"chosen_by": chosen_by, "request_id": request["request_id"], "row_pos": position}
+            | {"version_no": version_no, "alpha": alpha, "train_rmse": rmse, "predicted": value}
+            for request in run_sql(data_dir, "SELECT DISTINCT * FROM score_requests")
+            for position, value in enumerate(check(request["body"], model)[1])
+        ]
+    assert_same_rows(score_with_chosen_run(spark, data_dir), expected)
+
+
 def test_streamed_answers(spark, data_dir):
     expected = [
         {

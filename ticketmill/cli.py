@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketmill.jobs import cycle, exports, features, ingest, scoring, training, wine
 from ticketmill.models.home import ModelHome
 from ticketmill.models.linear import Penalty
-from ticketmill.models.registry import FOREST_NAME, WINE_NAME, latest_forest, latest_linear, read_versions
+from ticketmill.models.registry import FOREST_NAME, WINE_NAME, Choice, load_forest, load_linear, read_versions
 from ticketmill.operators.examples import DAYS
 from ticketmill.plans.catalog import named_queries
 from ticketmill.schema import TICKET_FIELDS
@@ -44,6 +44,8 @@ OPTIONS = {
     "models": {"required": True, "help": "folder of the registry, the run log and the reports"},
     "registry": {"required": True, "help": "<models>/registry, or a Parquet export of a registry"},
     "model-name": {"help": "the registered name to score with"},
+    "version": {"type": int, "help": "the version to score with (default: the latest)"},
+    "run": {"type": int, "help": "score with the version that this run published; see list-runs"},
     "output": {"required": True, "help": "folder to publish the result in"},
     "date": {"type": date.fromisoformat, "default": date.today(), "help": "the day of the run (default: today)"},
     "days": {"nargs": "+", "help": "the extract dates to read (default: all)"},
@@ -62,12 +64,15 @@ OPTIONS = {
 LANDING = ("landing", "unnumbered")
 LOADING = ("table", "loose-keys", "required", "newest-activity-wins")
 STREAMING = ("checkpoint", "interval", "batch-bytes")
+# Of the options in a list, at most one may be given.
+TICKETS = ["table", "connection"]
+MODEL = ("registry", "model-name", ["version", "run"])
 
 Handler = Callable[[SparkSession, Namespace], None]
-COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
+COMMANDS: dict[str, tuple[Handler, Sequence[str | list[str]]]] = {}
 
 
-def command(*options: str) -> Callable[[Handler], Handler]:
+def command(*options: str | list[str]) -> Callable[[Handler], Handler]:
     """Make a function the command of its name. Its docstring is the command's help."""
 
     def register(handler: Handler) -> Handler:
@@ -85,6 +90,12 @@ def _table(spark: SparkSession, args: Namespace) -> TicketTable:
     return TicketTable(spark, args.table, args.loose_keys)
 
 
+def _new_table(spark: SparkSession, args: Namespace) -> TicketTable:
+    if (table := _table(spark, args)).exists:
+        raise FileExistsError(f"{table.path} already holds a ticket table")
+    return table
+
+
 def _rules(args: Namespace) -> ingest.LoadRules:
     return ingest.LoadRules(tuple(args.required), args.newest_activity_wins)
 
@@ -93,6 +104,15 @@ def _database(spark: SparkSession, args: Namespace) -> TicketDatabase:
     return TicketDatabase(spark, **json.loads(args.connection.read_text()))
 
 
+def _tickets(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The current rows of the ticket table or of the SQL table."""
+    return _database(spark, args).read() if args.connection else read_tickets(spark, args.table)
+
+
+def _model(args: Namespace, default_name: str) -> tuple[str, Choice]:
+    return args.model_name or default_name, Choice(args.version, args.run)
+
+
 def _extract_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return _landing(spark, args).stream_extracts(args.batch_bytes)
 
@@ -138,24 +158,24 @@ def load_from_cursor(spark: SparkSession, args: Namespace) -> None:
     ingest.load_from_cursor(_table(spark, args), rows, Table(spark, args.cursor), args.date, _rules(args))
 
 
-@command(*LANDING, "dump", "days", "connection")
+@command(*LANDING, "dump", "days", "connection", "loose-keys")
 def load_database(spark: SparkSession, args: Namespace) -> None:
     """Upsert landed rows into a SQL table."""
     landing = _landing(spark, args)
     rows = landing.read_dump() if args.dump else landing.read_extracts(args.days)
-    ingest.load_into_database(_database(spark, args), rows)
+    ingest.load_into_database(_database(spark, args), rows, args.loose_keys)
 
 
 @command("source", "table", "loose-keys")
 def import_parquet(spark: SparkSession, args: Namespace) -> None:
     """Create the ticket table as a copy of tickets kept in Parquet."""
-    _table(spark, args).seed(read_tickets(spark, args.source), Folder(spark, args.source).size_of())
+    _new_table(spark, args).seed(read_tickets(spark, args.source), Folder(spark, args.source).size_of())
 
 
 @command("connection", "table", "loose-keys")
 def import_database(spark: SparkSession, args: Namespace) -> None:
-    """Create the ticket table as a copy of a SQL table."""
-    _table(spark, args).seed(_database(spark, args).read())
+    """Create the ticket table as a copy of a SQL table. Features, training and scoring can also read that directly."""
+    _new_table(spark, args).seed(_database(spark, args).read())
 
 
 @command("table")
@@ -185,16 +205,16 @@ def export_pages(spark: SparkSession, args: Namespace) -> None:
     print(*exports.export_pages(rows, args.output).locations())
 
 
-@command("table", "output")
+@command(TICKETS, "output")
 def export_typed(spark: SparkSession, args: Namespace) -> None:
     """Write the tickets with real times and numbers."""
-    print(*exports.export_typed_tickets(read_tickets(spark, args.table), args.output).locations())
+    print(*exports.export_typed_tickets(_tickets(spark, args), args.output).locations())
 
 
-@command("table", "output")
+@command(TICKETS, "output")
 def features_hours(spark: SparkSession, args: Namespace) -> None:
     """Build the feature table, labelled in hours, from the stored tickets."""
-    features.build_features(read_tickets(spark, args.table), args.output)
+    features.build_features(_tickets(spark, args), args.output)
 
 
 @command(*LANDING, "output")
@@ -209,10 +229,10 @@ def refresh_examples(spark: SparkSession, args: Namespace) -> None:
     features.refresh_examples(TicketTable(spark, args.table), args.output)
 
 
-@command("table", "models", "date")
+@command(TICKETS, "models", "date")
 def train_forest(spark: SparkSession, args: Namespace) -> None:
     """Tune, evaluate and publish the random forest."""
-    training.train_forest(read_tickets(spark, args.table), ModelHome(spark, args.models), args.date)
+    training.train_forest(_tickets(spark, args), ModelHome(spark, args.models), args.date)
 
 
 @command(*LANDING, "models", "date")
@@ -235,25 +255,33 @@ def tune_wine(spark: SparkSession, args: Namespace) -> None:
     wine.tune_wine_model(samples, ModelHome(spark, args.models), args.date)
 
 
-@command("table", "registry", "model-name", "output")
+@command("models")
+def list_runs(spark: SparkSession, args: Namespace) -> None:
+    """Print a line of JSON for each training run: its id, parameters and metrics, and the version that it published."""
+    runs = ModelHome(spark, args.models).lineage().orderBy("model_name", "version_no", "run_name")
+    for run in runs.toLocalIterator():
+        print(json.dumps(run.asDict()))
+
+
+@command(TICKETS, *MODEL, "output")
 def score(spark: SparkSession, args: Namespace) -> None:
-    """Predict the hours of completed tickets with the latest forest, and show ten of them."""
-    tickets, versions = read_tickets(spark, args.table), read_versions(spark, args.registry)
-    scoring.score_completed(tickets, versions, args.output, args.model_name or FOREST_NAME).read().show(10)
+    """Predict the hours of completed tickets with a registered forest, and show ten of them."""
+    tickets, versions = _tickets(spark, args), read_versions(spark, args.registry)
+    scoring.score_completed(tickets, versions, args.output, *_model(args, FOREST_NAME)).read().show(10)
 
 
-@command(*LANDING, "registry", "model-name", "output")
+@command(*LANDING, *MODEL, "output")
 def score_open(spark: SparkSession, args: Namespace) -> None:
-    """Predict the hours of the full export's open tickets with the latest forest."""
+    """Predict the hours of the full export's open tickets with a registered forest."""
     raw, versions = _landing(spark, args).read_dump(), read_versions(spark, args.registry)
-    scoring.score_open(raw, versions, args.output, args.model_name or FOREST_NAME)
+    scoring.score_open(raw, versions, args.output, *_model(args, FOREST_NAME))
 
 
-@command("requests", "registry", "model-name", "output")
+@command("requests", *MODEL, "output")
 def score_requests(spark: SparkSession, args: Namespace) -> None:
-    """Answer logged JSON requests with the latest linear model."""
+    """Answer logged JSON requests with a registered linear model."""
     requests = spark.read.schema(SCHEMAS["score_requests"]).parquet(args.requests)
-    scoring.score_requests(requests, read_versions(spark, args.registry), args.output, args.model_name or WINE_NAME)
+    scoring.score_requests(requests, read_versions(spark, args.registry), args.output, *_model(args, WINE_NAME))
 
 
 @command(*LANDING, "table", "loose-keys", "models", "date")
@@ -283,29 +311,29 @@ def stream_summary(spark: SparkSession, args: Namespace) -> None:
     start_resolution_summary(_extract_stream(spark, args), stored, args.output, _schedule(args)).awaitTermination()
 
 
-@command(*LANDING, "registry", "model-name", "output", *STREAMING)
+@command(*LANDING, *MODEL, "output", *STREAMING)
 def stream_score(spark: SparkSession, args: Namespace) -> None:
-    """Keep each ticket's predictions current, always with the latest forest."""
+    """Keep each ticket's predictions current, always with the latest forest unless one is chosen."""
     stream_scoring.start_ticket_scoring(
         _extract_stream(spark, args),
-        lambda: latest_forest(read_versions(spark, args.registry), args.model_name or FOREST_NAME),
+        lambda: load_forest(read_versions(spark, args.registry), *_model(args, FOREST_NAME)),
         args.output,
         _schedule(args),
     ).awaitTermination()
 
 
-@command("requests", "registry", "model-name", "output", "checkpoint", "interval")
+@command("requests", *MODEL, "output", "checkpoint", "interval")
 def stream_requests(spark: SparkSession, args: Namespace) -> None:
     """Answer JSON requests once each as they are logged."""
     requests = spark.readStream.schema(SCHEMAS["score_requests"]).parquet(args.requests)
-    latest = latest_linear(read_versions(spark, args.registry), args.model_name or WINE_NAME)
+    latest = load_linear(read_versions(spark, args.registry), *_model(args, WINE_NAME))
     stream_scoring.start_request_scoring(requests, latest, args.output, _schedule(args)).awaitTermination()
 
 
-@command(*LANDING, "registry", "model-name", "output", *STREAMING)
+@command(*LANDING, *MODEL, "output", *STREAMING)
 def stream_errors(spark: SparkSession, args: Namespace) -> None:
-    """Track the latest forest's error by day of completion."""
-    latest = latest_forest(read_versions(spark, args.registry), args.model_name or FOREST_NAME)
+    """Track a registered forest's error by day of completion."""
+    latest = load_forest(read_versions(spark, args.registry), *_model(args, FOREST_NAME))
     extracts = _extract_stream(spark, args)
     stream_scoring.start_error_tracking(extracts, latest, args.output, _schedule(args)).awaitTermination()
 
@@ -331,10 +359,19 @@ def parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         subparser.set_defaults(handler=handler)
         for option in options:
-            subparser.add_argument(f"--{option}", **OPTIONS[option])
+            _add_option(subparser, option)
     return root
 
 
+def _add_option(subparser: argparse.ArgumentParser, option: str | list[str]) -> None:
+    if isinstance(option, str):
+        subparser.add_argument(f"--{option}", **OPTIONS[option])
+        return
+    group = subparser.add_mutually_exclusive_group(required=all(OPTIONS[name].get("required") for name in option))
+    for name in option:
+        group.add_argument(f"--{name}", **OPTIONS[name] | {"required": False})
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, in the active session if there is one."""
     args = parser().parse_args(argv)

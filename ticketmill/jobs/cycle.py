@@ -4,13 +4,10 @@ from datetime import date
 
 from ticketmill.jobs.features import build_features
 from ticketmill.jobs.ingest import load_dump, load_extracts
-from ticketmill.models.evaluation import evaluate
-from ticketmill.models.forest import fit_forest
+from ticketmill.jobs.training import publish_forest
 from ticketmill.models.home import ModelHome
 from ticketmill.models.parameters import FOREST, TreeParameters
-from ticketmill.models.pool import Pool
-from ticketmill.models.registry import FOREST_NAME, latest_forest
-from ticketmill.models.runs import Run
+from ticketmill.models.registry import FOREST_NAME, load_forest
 from ticketmill.operators.examples import EXAMPLE_KEY
 from ticketmill.operators.splits import Split, hold_out
 from ticketmill.schema import CATEGORIES
@@ -25,13 +22,7 @@ def retrain(table: TicketTable, split: Split, home: ModelHome, day: date, parame
     The run is identified by the table's state and the parameters, so repeating it adds no record and no version.
     """
     run_key = f"{table.path} after run {table.notes.get('last_load', 0)}, {parameters}"
-    if not split.train_keys or home.registry.version_from(FOREST_NAME, run_key):
-        return
-    pool = Pool.of(split.train)
-    forest = fit_forest(pool, parameters)
-    metrics = evaluate(forest.predict(split.rows), "duration", pool.mean)
-    home.runs.record(Run(FOREST_NAME, day, parameters.as_logged(), metrics, run_key))
-    home.registry.publish(FOREST_NAME, forest, day, run_key)
+    publish_forest(split, home, day, parameters, run_key)
 
 
 def run_daily_cycle(
@@ -43,6 +34,6 @@ def run_daily_cycle(
     features = build_features(table.tickets(), home.inputs_path(FOREST_NAME)).features
     split = hold_out(features.read().selectExpr(*EXAMPLE_KEY, *CATEGORIES, "duration"))
     retrain(table, split, home, day, parameters)
-    published = latest_forest(home.registry.versions())
+    published = load_forest(home.registry.versions())
     scored = published.model.predict(split.rows)
     return home.predictions(FOREST_NAME).replace(scored, model_version=published.version_no)

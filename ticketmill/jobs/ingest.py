@@ -141,8 +141,11 @@ def load_from_cursor(
     return report
 
 
-def load_into_database(database: TicketDatabase, rows: DataFrame) -> None:
-    """Upsert each ticket's last loadable row into a SQL table, whose key ignores trailing spaces; ids lose them."""
+def load_into_database(database: TicketDatabase, rows: DataFrame, loose_keys: bool = False) -> None:
+    """Upsert each ticket's last loadable row into a SQL table, whose key ignores trailing spaces; ids lose them.
+
+    If the table has yet to be created, `loose_keys` lets its key ignore letter case and accents too.
+    """
     loadable = rows.where(is_loadable()).withColumn("ticket_id", F.expr("rtrim(ticket_id)"))
-    database.create_if_absent()
-    database.upsert(with_coordinates(last_per_key(loadable, "ticket_id", delivery_order(rows))))
+    database.create_if_absent(loose_keys)
+    database.upsert(with_coordinates(last_per_key(loadable, database.key, delivery_order(rows))))

@@ -1,6 +1,7 @@
 """Training and tuning the elastic net that rates wine from laboratory samples."""
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -52,12 +53,22 @@ def train_wine_model(
     scored = model.predict(split.rows)
     metrics = evaluate(scored, WINE_LABEL, moments.means[-1] if moments else None)
     log.info("%s: %s", penalty, metrics)
-    home.runs.record(Run(name, day, asdict(penalty), metrics))
-    if moments:
-        home.registry.publish(name, model, day)
+    home.release(Run(name, day, asdict(penalty), metrics), model if moments else None)
     return scored, metrics
 
 
+def publish_wine_models(
+    samples: DataFrame, home: ModelHome, day: date, penalties: Sequence[Penalty], name: str = WINE_NAME
+) -> list[Run]:
+    """Make a run for each penalty, which fits all samples and publishes a version. Together they take one pass."""
+    moments, runs = Moments.of(samples, WINE_FIELDS), []
+    for penalty in penalties if moments else ():
+        model = moments.fit(penalty)
+        runs.append(Run(name, day, asdict(penalty), {"train_rmse": math.sqrt(moments.mse(model))}))
+        home.release(runs[-1], model)
+    return runs
+
+
 def tune_wine_model(
     samples: DataFrame, home: ModelHome, day: date, penalties: Sequence[Penalty] = PENALTY_GRID, name: str = WINE_NAME
 ) -> PenaltySearch | None:
@@ -73,6 +84,5 @@ def tune_wine_model(
     best = next(penalty for penalty, mse in errors.items() if mse <= min(errors.values()) * (1 + TIE_TOLERANCE))
     log.info("best of %d penalties: %s", len(errors), best)
     model = Moments.merged(list(folds.values())).fit(best)
-    home.runs.record(Run(name, day, asdict(best), {"cv_mse": errors[best]}))
-    home.registry.publish(name, model, day)
+    home.release(Run(name, day, asdict(best), {"cv_mse": errors[best]}), model)
     return PenaltySearch(errors, best, model)

@@ -1,7 +1,7 @@
 """The model registry: a table with one row for each version of each named model."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +18,27 @@ FOREST_NAME = "resolution_forest"
 BOOSTING_NAME = "resolution_boosting"
 WINE_NAME = "wine_elastic_net"
 
-_SCHEMA = SCHEMAS["model_versions"]
+_SCHEMA = f"{SCHEMAS['model_versions']}, run_id bigint"
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Choice:
+    """Which version of a model to use: the one with a number, the one that a run published, or else the highest."""
+
+    version_no: int | None = None
+    run_id: int | None = None
+
+    def among(self, versions: DataFrame) -> DataFrame:
+        """The rows that fit."""
+        for column, value in asdict(self).items():
+            versions = versions if value is None else versions.where(F.col(column) == value)
+        return versions
+
+
+LATEST = Choice()
+
+
 @dataclass(frozen=True)
 class Registered[Model: (Forest, LinearModel)]:
     """A model and its version number. If nothing is registered, the number is None and the model is empty."""
@@ -43,30 +60,32 @@ def versions_of(versions: DataFrame, name: str) -> DataFrame:
     return versions.where(F.col("model_name") == name)
 
 
-def _latest(versions: DataFrame, name: str, *columns: str) -> dict:
-    named = versions_of(versions, name).selectExpr("version_no", "input_columns", *columns)
-    newest = named.orderBy(F.desc("version_no")).limit(1).toArrow().to_pylist()
-    if not newest:
-        log.warning("no model is registered as %s", name)
-    return newest[0] if newest else {"version_no": None, "input_columns": []}
+def _version(versions: DataFrame, name: str, choice: Choice, *columns: str) -> dict:
+    candidates = choice.among(versions_of(versions, name)).selectExpr("version_no", "input_columns", *columns)
+    if newest := candidates.orderBy(F.desc("version_no")).limit(1).toArrow().to_pylist():
+        return newest[0]
+    if choice != LATEST:
+        raise LookupError(f"{name} has no version that fits {choice}")
+    log.warning("no model is registered as %s", name)
+    return {"version_no": None, "input_columns": []}
 
 
-def latest_forest(versions: DataFrame, name: str = FOREST_NAME) -> Registered[Forest]:
-    """The highest version of a forest."""
-    row = _latest(versions, name, "leaves")
+def load_forest(versions: DataFrame, name: str = FOREST_NAME, choice: Choice = LATEST) -> Registered[Forest]:
+    """A version of a forest, by default the latest. Raises LookupError for an unknown version or run."""
+    row = _version(versions, name, choice, "leaves")
     leaves = [leaf for leaf in row.get("leaves") or [] if leaf]
     return Registered(row["version_no"], Forest(row["input_columns"], leaves))
 
 
-def latest_linear(versions: DataFrame, name: str = WINE_NAME) -> Registered[LinearModel]:
-    """The highest version of a linear model."""
-    row = _latest(versions, name, "intercept", "weights")
+def load_linear(versions: DataFrame, name: str = WINE_NAME, choice: Choice = LATEST) -> Registered[LinearModel]:
+    """The same for a linear model."""
+    row = _version(versions, name, choice, "intercept", "weights")
     model = LinearModel(row["input_columns"], row.get("intercept"), row.get("weights") or [])
     return Registered(row["version_no"], model)
 
 
 class Registry:
-    """A registry that jobs publish to. A version's row holds the model, its encoding and its signature together.
+    """A registry that jobs publish to. A version's row holds the model, its encoding, its signature and its run.
 
     Every call looks at storage afresh, so a long-running job sees what others publish.
     """
@@ -80,13 +99,13 @@ class Registry:
         table = Table(self.spark, self.path)
         return table.read() if table.exists else local_frame(self.spark, [], _SCHEMA)
 
-    def version_from(self, name: str, run_key: str) -> int | None:
-        """The latest version of a name, if the run with this key published it."""
+    def version_from(self, name: str, run_id: int) -> int | None:
+        """The latest version of a name, if this run published it."""
         latest = Table(self.spark, self.path).notes.get("latest", {}).get(name, {})
-        return latest["version_no"] if latest.get("run_key") == run_key else None
+        return latest["version_no"] if latest.get("run_id") == run_id else None
 
-    def publish(self, name: str, model: Forest | LinearModel, day: date, run_key: str | None = None) -> int:
-        """Add the model as the next version of `name`, whole or not at all, and return its number."""
+    def publish(self, name: str, model: Forest | LinearModel, day: date, run_id: int | None = None) -> int:
+        """Add the model of a run as the next version of `name`, whole or not at all, and return its number."""
         table = Table(self.spark, self.path)
         latest = table.notes.get("latest", {})
         version_no = latest.get(name, {}).get("version_no", 0) + 1
@@ -95,10 +114,11 @@ class Registry:
             "model_id": table.version.number + 1,
             "model_name": name,
             "version_no": version_no,
+            "run_id": run_id,
             "created_at": datetime.combine(day, time()),
             **{column: getattr(model, column) for column in ("input_columns", *content)},
         }
-        published = {name: {"version_no": version_no, "run_key": run_key}}
+        published = {name: {"version_no": version_no, "run_id": run_id}}
         table.append(local_frame(self.spark, [row], _SCHEMA), latest=latest | published)
         log.info("published %s version %d", name, version_no)
         return version_no

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ticketmill.functions.sql import listed
@@ -20,11 +20,15 @@ MAX_FINALISTS = 10_000
 
 @dataclass(frozen=True)
 class Split:
-    """Rows with a `split` column of `train` or `test`, and how many distinct keys each side has."""
+    """Rows with a `split` column of `train` or `test`, and how many distinct keys each side has.
+
+    `side` is that column's expression, which also works on other rows with the same keys.
+    """
 
     rows: DataFrame
     train_keys: int
     test_keys: int
+    side: Column
 
     @property
     def train(self) -> DataFrame:
@@ -56,7 +60,8 @@ def hold_out(rows: DataFrame, key: str = "ticket_id", share: float = 0.3, seed:
         last = _key_at_rank(keys, wanted, histogram, shift)
         drawn = F.expr(draw(seed, key))
         held = (drawn < last.draw) | ((drawn == last.draw) & (F.col(key) <= last.key))
-    return Split(rows.withColumn("split", F.when(held, "test").otherwise("train")), total - wanted, wanted)
+    side = F.when(held, "test").otherwise("train")
+    return Split(rows.withColumn("split", side), total - wanted, wanted, side)
 
 
 def _histogram(keys: DataFrame, shift: int) -> list[Row]:

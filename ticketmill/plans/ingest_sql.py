@@ -34,3 +34,8 @@ INGEST_KEEP_UNRATED = f"{_TABLE} FROM {sql.last_rows(sql.store_and(_RELAXED))}"
 
 _TRIMMED_KEYS = f"(SELECT * REPLACE (rtrim(ticket_id, ' ') AS ticket_id) FROM {_DUMP_AND_DELTAS})"
 DATABASE_TICKET_UPSERT = f"{_TABLE} FROM {sql.last_rows(sql.with_coordinates(_TRIMMED_KEYS))}"
+
+EXAMPLES_AFTER_EACH_LOOSE_LOAD = " UNION ALL ".join(
+    f"SELECT {load_no} AS load_no, * FROM {sql.per_tag(sql.resolved(sql.last_rows(rows, key=_LOOSE_KEY)))}"
+    for load_no, rows in enumerate([f"(FROM {_TRIMMED_KEYS} WHERE extract_date IS NULL)", _TRIMMED_KEYS], 1)
+)

@@ -1,15 +1,22 @@
 """Queries that apply and watch the registered models. Without a model of the given name they return no rows."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.jobs import scoring
+from ticketmill.jobs.wine import publish_wine_models
 from ticketmill.models import monitoring
-from ticketmill.models.registry import FOREST_NAME, WINE_NAME, latest_forest, latest_linear, versions_of
+from ticketmill.models.linear import Penalty
+from ticketmill.models.registry import FOREST_NAME, LATEST, WINE_NAME, Choice, load_forest, load_linear, versions_of
 from ticketmill.models.requests import answer_requests
 from ticketmill.operators.examples import examples
+from ticketmill.operators.lookup import Lookup
+from ticketmill.plans.inputs import scratch_home
 from ticketmill.schema import CATEGORIES
-from ticketmill.session import scratch_folder
+from ticketmill.session import scratch_folder, side_by_side
 from ticketmill.sources.dataset import read_table
+from ticketmill.sources.wine import wine_samples
 
 
 def _with_versions(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, DataFrame]:
@@ -34,10 +41,29 @@ def score_json_requests(spark: SparkSession, data_dir: str, name: str = WINE_NAM
     return scoring.score_requests(requests, versions, scratch_folder(spark, "answers"), name).read()
 
 
+def score_with_chosen_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests as answered by the first of three runs' models, and by version 2, with facts from those runs."""
+    home, requests = scratch_home(spark), read_table(spark, data_dir, "score_requests")
+    samples = wine_samples(read_table(spark, data_dir, "wine_lines"))
+    runs = publish_wine_models(samples, home, date.today(), [Penalty(alpha) for alpha in (0.42, 0.5, 1.0)])
+    by_run, by_version = (Choice(run_id=runs[0].run_id), Choice(version_no=2)) if runs else (LATEST, LATEST)
+
+    def answers(chosen_by: str, choice: Choice) -> DataFrame:
+        path = scratch_folder(spark, "answers")
+        written = scoring.score_requests(requests, home.registry.versions(), path, choice=choice)
+        return written.read().selectExpr(f"'{chosen_by}' AS chosen_by", "*")
+
+    first, second = side_by_side(spark, lambda: answers("run", by_run), lambda: answers("version", by_version))
+    facts = {"alpha": "double(parameters.alpha)", "train_rmse": "metrics.train_rmse"}
+    records = Lookup.of(home.lineage().withColumnRenamed("version_no", "key"))
+    linked = records.attach(first.union(second), "version_no", **facts)
+    return linked.select("chosen_by", "request_id", "row_pos", "version_no", *facts, "predicted")
+
+
 def check_request_signatures(spark: SparkSession, data_dir: str, name: str = WINE_NAME) -> DataFrame:
     """For each scoring request, what is wrong with it under the latest linear model's signature."""
     requests, versions = _with_versions(spark, data_dir, "score_requests")
-    latest = latest_linear(versions, name)
+    latest = load_linear(versions, name)
     checked = latest.stamp(answer_requests(requests, latest.model))
     return checked.selectExpr("request_id", "status", "missing_columns", "n_extra", "n_rows").distinct()
 
@@ -45,7 +71,7 @@ def check_request_signatures(spark: SparkSession, data_dir: str, name: str = WIN
 def prediction_error_by_segment(spark: SparkSession, data_dir: str, name: str = FOREST_NAME) -> DataFrame:
     """The latest forest's error by problem tag, by district, by province and overall."""
     stored, versions = _with_versions(spark, data_dir, "ticket_store")
-    return monitoring.errors_by_segment(latest_forest(versions, name).predict(examples(stored)))
+    return monitoring.errors_by_segment(load_forest(versions, name).predict(examples(stored)))
 
 
 def compare_model_versions(spark: SparkSession, data_dir: str, name: str = FOREST_NAME) -> DataFrame:
@@ -57,5 +83,5 @@ def compare_model_versions(spark: SparkSession, data_dir: str, name: str = FORES
 def unseen_categories(spark: SparkSession, data_dir: str, name: str = FOREST_NAME) -> DataFrame:
     """The tags and places in the extracts that the latest forest doesn't know, which are a sign to retrain."""
     extracts, versions = _with_versions(spark, data_dir, "ticket_deltas")
-    latest = latest_forest(versions, name)
+    latest = load_forest(versions, name)
     return latest.stamp(monitoring.unknown_indicators(extracts, latest.model)).drop("version_no")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketmill.models.registry import latest_forest, latest_linear
+from ticketmill.models.registry import load_forest, load_linear
 from ticketmill.plans.inputs import copy_of_store, scratch_home
 from ticketmill.session import scratch_folder
 from ticketmill.sources.dataset import read_table
@@ -43,7 +43,7 @@ def stream_resolution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest forest's predictions for the current row of every streamed ticket."""
     extracts, path = read_table(spark, data_dir, "ticket_deltas"), scratch_folder(spark, "predictions")
-    latest = latest_forest(read_table(spark, data_dir, "model_versions"))
+    latest = load_forest(read_table(spark, data_dir, "model_versions"))
     replay(extracts, lambda stream, schedule: scoring.start_ticket_scoring(stream, lambda: latest, path, schedule))
     return scoring.prediction_table(spark, path).read().selectExpr(*_PREDICTION_COLUMNS)
 
@@ -51,7 +51,7 @@ def stream_score_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to a stream of scoring requests, one for each despite retries and late arrivals."""
     requests, path = read_table(spark, data_dir, "score_requests"), scratch_folder(spark, "answers")
-    latest = latest_linear(read_table(spark, data_dir, "model_versions"))
+    latest = load_linear(read_table(spark, data_dir, "model_versions"))
     replay(
         requests, lambda stream, schedule: scoring.start_request_scoring(stream, latest, path, schedule), "received_at"
     )
@@ -61,7 +61,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest forest's error on streamed tickets, by the day on which they were completed."""
     extracts, path = read_table(spark, data_dir, "ticket_deltas"), scratch_folder(spark, "errors")
-    latest = latest_forest(read_table(spark, data_dir, "model_versions"))
+    latest = load_forest(read_table(spark, data_dir, "model_versions"))
     replay(extracts, lambda stream, schedule: scoring.start_error_tracking(stream, latest, path, schedule))
     return Table(spark, path).read()
 
@@ -81,7 +81,7 @@ def stream_retrain_and_publish(spark: SparkSession, data_dir: str, waves: int =
         try:
             for stream in deliveries(read_table(spark, data_dir, "ticket_deltas"), folder, waves=waves):
                 scorer = scorer or scoring.start_ticket_scoring(
-                    stream, lambda: latest_forest(home.registry.versions()), path, always
+                    stream, lambda: load_forest(home.registry.versions()), path, always
                 )
                 catch_up(scorer)
                 scoring.start_retraining(stream, table.path, home, per_wave).awaitTermination()

@@ -3,24 +3,29 @@
 from dataclasses import asdict, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketmill.functions.sql import double
 from ticketmill.jobs import training, wine
 from ticketmill.jobs.cycle import run_daily_cycle
+from ticketmill.jobs.ingest import load_into_database
+from ticketmill.jobs.scoring import score_completed
 from ticketmill.jobs.training import TuningReport
 from ticketmill.models.boosting import fit_boosting
 from ticketmill.models.forest import fit_forest
 from ticketmill.models.linear import LinearModel, Moments, Penalty, fit_on_indicators
 from ticketmill.models.parameters import BOOSTING, FOREST
 from ticketmill.models.pool import SINGLE_FOLD, Pool
-from ticketmill.models.registry import FOREST_NAME, latest_forest
+from ticketmill.models.registry import FOREST_NAME, load_forest
 from ticketmill.models.runs import METRICS, evaluate_runs, search_winners
 from ticketmill.models.selection import Selection
-from ticketmill.operators.examples import DAYS, added_examples, examples
+from ticketmill.operators.examples import DAYS, EXAMPLE_KEY, added_examples, examples
 from ticketmill.operators.splits import Split, hold_out
 from ticketmill.plans.inputs import new_ticket_tags, scratch_home, store_and_landed_extracts
-from ticketmill.session import local_frame, materialize, side_by_side
+from ticketmill.schema import CATEGORIES
+from ticketmill.session import local_frame, materialize, scratch_folder, side_by_side
+from ticketmill.sources.database import TicketDatabase
 from ticketmill.sources.dataset import read_table
 from ticketmill.sources.wine import WINE_FIELDS, wine_samples
 
@@ -77,6 +82,26 @@ def ingest_retrain_score(spark: SparkSession, data_dir: str) -> DataFrame:
         return run_daily_cycle(table, landing, scratch_home(spark), date.today()).read()
 
 
+def database_train_and_score(spark: SparkSession, data_dir: str, database: TicketDatabase | None = None) -> DataFrame:
+    """The examples of a SQL table with loose keys after each of two loads, scored by a forest fitted on the first.
+
+    Without a `database` this uses one in the session's own memory, which only a local session can reach.
+    """
+    database, home = database or TicketDatabase.in_memory(spark), scratch_home(spark)
+
+    def scored(load_no: int, side: Column) -> DataFrame:
+        written = score_completed(database.read(), home.registry.versions(), scratch_folder(spark, "predictions"))
+        columns = (*EXAMPLE_KEY, *CATEGORIES, "duration", side.alias("split"), "predicted")
+        return written.read().select(F.lit(load_no).alias("load_no"), *columns)
+
+    load_into_database(database, read_table(spark, data_dir, "ticket_dump"), loose_keys=True)
+    split = hold_out(materialize(examples(database.read())))
+    training.publish_forest(split, home, date.today())
+    first = scored(1, split.side)
+    load_into_database(database, read_table(spark, data_dir, "ticket_deltas"))
+    return first.union(scored(2, F.lit(None).cast("string")))
+
+
 def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example's actual hours beside the prediction of a forest fitted on the training side."""
     split = hold_out(materialize(_hour_examples(spark, data_dir)))
@@ -160,7 +185,7 @@ def publish_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     for forest in (shallow, deep):
         registry.publish(FOREST_NAME, forest, date.today())
-    reloaded = latest_forest(registry.versions())
+    reloaded = load_forest(registry.versions())
     rows = reloaded.stamp(new_ticket_tags(spark, data_dir))
     return reloaded.model.predict(deep.predict(rows, "predicted_before"))
 
