@@ -20,7 +20,7 @@ from ticketmill.models.mllib import leaves_of, with_indicator_vector
 from ticketmill.models.parameters import Grid, TreeParameters
 from ticketmill.models.pool import TICKET_FOLD, Pool
 from ticketmill.models.registry import Choice, Registry, load_forest, load_linear
-from ticketmill.models.runs import PARAMETERS, evaluate_runs
+from ticketmill.models.runs import PARAMETERS, Run, evaluate_runs
 from ticketmill.models.search import Search, search_boosting, search_forest
 from ticketmill.models.selection import Selection, median_importance
 from ticketmill.models.terms import Terms
@@ -182,14 +182,15 @@ def test_a_wide_elastic_net_with_one_heavy_cell_finds_the_minimiser(spark):
 @pytest.mark.parametrize("alpha, l1_ratio", [(0.5, 0.5), (0.05, 0.9), (2.0, 0.0), (5.0, 0.8), (900.0, 0.5)])
 def test_both_elastic_nets_find_the_minimiser(spark, examples, alpha, l1_ratio):
     sparse = fit_on_indicators(Pool.of(examples), Penalty(alpha, l1_ratio))
-    _, x = brute_force.one_hot(EXAMPLES, sparse.input_columns)
+    names, x = brute_force.one_hot(EXAMPLES)
     columns = [f"c{position}" for position in range(x.shape[1] + 1)]
     matrix = [dict(zip(columns, line)) for line in np.column_stack([x, LABELS])]
     rows = local_frame(spark, matrix, ", ".join(f"{column} double" for column in columns))
     dense = Moments.of(rows, columns).fit(Penalty(alpha, l1_ratio))
     intercept, weights = brute_force.elastic_net(x, LABELS, alpha, l1_ratio)
     assert [dense.intercept, *dense.weights] == pytest.approx([intercept, *weights], abs=1e-7)
-    assert [sparse.intercept, *sparse.weights] == pytest.approx([intercept, *weights], abs=1e-4)
+    listed = dict.fromkeys(names, 0.0) | dict(zip(sparse.input_columns, sparse.weights))
+    assert [sparse.intercept, *listed.values()] == pytest.approx([intercept, *weights], abs=1e-4)
 
 
 @pytest.mark.parametrize("alpha, l1_ratio", [(0.5, 0.5), (0.1, 0.9), (0.3, 1.0), (0.0, 0.0)])
