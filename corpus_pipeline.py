@@ -18,8 +18,8 @@ from ticketmill.llm.corpus import (
 )
 from ticketmill.llm.mixing import mix_sources
 from ticketmill.llm.sanitising import sanitise
-from ticketmill.llm.staging import stage
 from ticketmill.llm.text_dedup import drop_near_duplicates
+from ticketmill.session import stage
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
