@@ -3,9 +3,6 @@
 Nothing else in the library imports this subpackage.
 """
 
-import sys
+from ticketmill.session import ship_with_tasks
 
-from pyspark import cloudpickle
-
-# Task code travels with each job, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)

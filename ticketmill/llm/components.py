@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.llm.staging import Counted, stage
+from ticketmill.llm.staging import Counted
+from ticketmill.session import stage
 
 MAX_LINKS_IN_TASK = 1 << 20
 

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from ticketmill.functions.sql import named
 from ticketmill.llm.arrays import owners, run_offsets
 from ticketmill.llm.components import smallest_reachable
-from ticketmill.llm.staging import Counted, stage
+from ticketmill.llm.staging import Counted
 from ticketmill.operators.lookup import Lookup
+from ticketmill.session import stage
 
 # Says for pairs of row numbers whether those rows are similar. It is prepared for some rows by a `Comparer`.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]

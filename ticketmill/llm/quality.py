@@ -63,12 +63,14 @@ class Features:
     def of(cls, texts: pa.Array, n_weights: int) -> "Features":
         words = Words.of(texts)
         spellings = words.hashes()
-        pairs = _pair_hashes(spellings, words.offsets)
-        is_repeat = pd.Index(pairs + owners(words.offsets).view(np.uint64)).duplicated()
+        before = _previous(spellings, words.offsets)
+        pairs = mix(before * GOLDEN + spellings)
+        repeats_pair = pd.Index(pairs + owners(words.offsets).view(np.uint64)).duplicated()
+        repetition = np.where(spellings == before, np.uint8(2), repeats_pair)
         classes = np.frombuffer(words.data.translate(_BYTE_CLASSES), np.uint8)
-        outline = [classes[words.starts], classes[(words.starts + words.ends) // 2], classes[words.ends - 1], is_repeat]
-        shapes = mix(np.column_stack(outline).view("<u4").ravel() + GOLDEN)
-        of_words = np.stack([spellings, pairs, shapes, _pair_hashes(shapes, words.offsets)])
+        outline = [classes[at] for at in (words.starts, (words.starts + words.ends) // 2, words.ends - 1)]
+        shapes = mix(np.column_stack([*outline, repetition]).view("<u4").ravel() + GOLDEN)
+        of_words = np.stack([spellings, pairs, shapes, mix(_previous(shapes, words.offsets) * GOLDEN + shapes)])
         magnitudes = np.frexp(words.counts)[1].astype(np.uint64)
         of_texts = mix(np.stack([np.zeros_like(magnitudes), magnitudes + 1]))
         return cls(of_texts.view(np.int64) & (n_weights - 1), of_words.view(np.int64) & (n_weights - 1), words.offsets)
@@ -154,11 +156,11 @@ def _learn(settings: Ftrl, state: np.ndarray, batches: Iterator[pa.RecordBatch])
     yield pa.record_batch({"number": touched, "z": z[touched], "n": n[touched]})
 
 
-def _pair_hashes(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A hash of each word together with the one before it in its text."""
+def _previous(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each word, the hash of the one before it in its text."""
     before = np.concatenate([np.zeros(1, np.uint64), hashes])
     before[offsets] = 1
-    return mix(before[:-1] * GOLDEN + hashes)
+    return before[:-1]
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from ticketmill.functions.sql import double, named
 from ticketmill.llm.arrays import GOLDEN, distinct_by_row, mix, offsets_of, portioned, tally
 from ticketmill.llm.identifiers import Span, entity_of, find_identifiers
-from ticketmill.llm.staging import Counted, stage
+from ticketmill.llm.staging import Counted
 from ticketmill.llm.words import ALPHANUMERIC, Words
+from ticketmill.session import stage
 
 GENERALISED, REMOVED = "generalised", "removed"
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"

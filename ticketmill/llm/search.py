@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.llm.ball_tree import NO_SCORE, Search
-from ticketmill.llm.staging import Counted, stage
+from ticketmill.llm.staging import Counted
 from ticketmill.llm.vectors import is_finite, matrix_of
+from ticketmill.session import stage
 
 WAVE_GROWTH = 16
 _FOUND_SCHEMA = pa.schema(dict.fromkeys(["query_id", "id", "score"], pa.int64()))

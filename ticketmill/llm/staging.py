@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder, which outlive any executor."""
+"""Intermediate tables whose size is known, so that a join can tell whether they may be broadcast."""
 
 from dataclasses import dataclass
 
@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.operators.lookup import MAX_BROADCAST_BYTES, ROW_OVERHEAD_BYTES
-from ticketmill.session import scratch_folder
-
-
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write `rows` as Parquet and read them back. Unlike with a checkpoint, readers pay only for their columns."""
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.option("parquet.block.size", 32 << 20).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+from ticketmill.session import stage
 
 
 @dataclass(frozen=True)

@@ -17,8 +17,9 @@ from ticketmill.llm.arrays import offsets_of, portioned, ranges, run_offsets
 from ticketmill.llm.components import connected_components
 from ticketmill.llm.linking import PairTest, link_within_groups
 from ticketmill.llm.setsketch import estimate_jaccard, sketch_sets
-from ticketmill.llm.staging import Counted, stage
+from ticketmill.llm.staging import Counted
 from ticketmill.llm.words import shingle_sets
+from ticketmill.session import stage
 
 REGISTER_BYTES = 2
 SHINGLES_PER_ROW = 1000

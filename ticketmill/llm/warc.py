@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ticketmill.functions.sql import named
-from ticketmill.llm.staging import Counted, stage
+from ticketmill.llm.staging import Counted
 from ticketmill.llm.warc_format import HEADERS, Chunk, DamagedArchive, compress_record, read_chunks
+from ticketmill.session import stage
 
 CHUNK_BYTES = 1 << 16
 ARCHIVE_BYTES = 1 << 27
