@@ -4,6 +4,8 @@ Every stage takes `(spark, docs, sf_dir)` and works on all rows of `docs`. Colum
 dropped, whatever their names. Texts of any length are used whole, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from ticketmill.llm.corpus import (
 from ticketmill.llm.mixing import mix_sources
 from ticketmill.llm.sanitising import sanitise
 from ticketmill.llm.text_dedup import drop_near_duplicates
-from ticketmill.session import stage
+from ticketmill.session import build_session, stage
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,3 +86,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     use_small_batches(spark)
     return docs.select(*DOCUMENT_COLUMNS)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
