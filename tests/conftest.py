@@ -48,6 +48,8 @@ def many_partitions(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A few thousand realistic tickets: enough for models to beat the mean."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
