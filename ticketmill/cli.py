@@ -22,7 +22,7 @@ from ticketmill.sources.database import TicketDatabase
 from ticketmill.sources.dataset import SCHEMAS
 from ticketmill.sources.downloads import read_download_folder
 from ticketmill.sources.files import Folder
-from ticketmill.sources.landing import Landing, well_formed
+from ticketmill.sources.landing import Landing
 from ticketmill.sources.tables import Table
 from ticketmill.sources.ticket_table import TicketTable, read_tickets
 from ticketmill.sources.wine import read_wine_files, wine_samples
@@ -187,7 +187,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 @command(*LANDING, "days", "output")
 def export_clean(spark: SparkSession, args: Namespace) -> None:
     """Write the complete rows of landed extracts as CSV."""
-    rows = well_formed(_landing(spark, args).read_extracts(args.days))
+    rows = _landing(spark, args).read_well_formed(args.days)
     print(*exports.export_clean_csv(rows, args.output).locations())
 
 
@@ -201,7 +201,7 @@ def export_feed(spark: SparkSession, args: Namespace) -> None:
 @command(*LANDING, "days", "output")
 def export_pages(spark: SparkSession, args: Namespace) -> None:
     """Write landed changes in activity order as pages."""
-    rows = well_formed(_landing(spark, args).read_extracts(args.days))
+    rows = _landing(spark, args).read_well_formed(args.days)
     print(*exports.export_pages(rows, args.output).locations())
 
 

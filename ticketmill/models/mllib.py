@@ -16,6 +16,7 @@ from ticketmill.schema import CATEGORIES
 # A smaller fall in a node's variance is rounding noise.
 MIN_VARIANCE_GAIN = 1e-10
 ROWS_IN_FIRST_TASK = 2_000
+MAX_ROWS_IN_TASK = 250_000
 
 _BRANCH = re.compile(r"(?P<indent> *)(?:If|Else) \(feature (?P<feature>\d+) (?P<test>in|not in) \{(?P<value>[^}]+)")
 _LEAF = re.compile(r" *Predict: (?P<value>\S+)")
@@ -41,9 +42,10 @@ def with_features(rows: DataFrame, names: Sequence[str], numbers: Sequence[str])
 def in_fixed_layout(rows: DataFrame, n_rows: int) -> DataFrame:
     """Partition and order rows by their values alone, because MLlib's random draws follow the layout.
 
-    Every task sends statistics for all nodes of all trees, so the number of tasks grows with the root of the rows.
+    Every task sends statistics for all nodes of all trees, so the number of tasks grows only with the root of the
+    rows until those would no longer fit in memory.
     """
-    tasks = max(2, math.ceil(math.sqrt(n_rows / ROWS_IN_FIRST_TASK)))
+    tasks = math.ceil(max(2, math.sqrt(n_rows / ROWS_IN_FIRST_TASK), n_rows / MAX_ROWS_IN_TASK))
     return rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
 
 

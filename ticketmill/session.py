@@ -1,5 +1,6 @@
 """Session set-up, shared scratch space and reliable intermediate results."""
 
+import atexit
 import sys
 import tempfile
 import threading
@@ -57,17 +58,23 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a local session may leave that setting out; it then gets a temporary folder, which goes when the process ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ticketmill-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="ticketmill-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketmill.schema import CLEAN, TICKET_FIELDS, text_columns
+from ticketmill.schema import CLEAN, PLACE_IN_FILES, TICKET_FIELDS, text_columns
 from ticketmill.sources.csv_files import read_csv_files
 from ticketmill.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS
 from ticketmill.sources.dataset import SCHEMAS
@@ -62,6 +62,11 @@ class Landing:
         rows = self._read([f"{self._extracts}/{_DAY_PREFIX}{day}" for day in self.extract_sizes(days)])
         return rows.selectExpr("*", f"date(left(substring_index(file_id, '/{_DAY_PREFIX}', -1), 10)) AS extract_date")
 
+    def read_well_formed(self, days: Iterable[str] | None = None) -> DataFrame:
+        """The same without what couldn't be read, and without the columns that only serve to report that."""
+        rows = self.read_extracts(days).where(f"outcome = '{CLEAN}'").drop("raw", "outcome")
+        return rows.drop(*PLACE_IN_FILES) if self.numbered else rows
+
     def stream_extracts(self, max_batch_bytes: int | None = None) -> DataFrame:
         """All extracts, present and future, as a stream. Unnumbered rows get their `record_no` in each batch.
 
@@ -82,11 +87,6 @@ class Landing:
         return read_csv_files(self.spark, folders).selectExpr("*", _NO_ROW_ID)
 
 
-def well_formed(rows: DataFrame) -> DataFrame:
-    """Landed rows without the malformed records and the columns that tell of them."""
-    return rows.where(f"outcome = '{CLEAN}'").drop("raw", "outcome")
-
-
 def with_record_numbers(batch: DataFrame) -> DataFrame:
     """Complete the order of a batch of unnumbered files. Only a batch, not its stream, can number rows."""
     unnumbered = "file_id" in batch.columns and "record_no" not in batch.columns
