@@ -32,7 +32,7 @@ def plain_identifiers(text):
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda match: 16 <= len(digits(match)) <= 19 and luhn(match) % 10 == 0),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (rule, passes) in rules.items() for m in re.finditer(rule, text) if passes(m[0])]
+    return [(kind, *m.span()) for kind, (rule, fits) in rules.items() for m in re.finditer(rule, text) if fits(m[0])]
 
 
 def plain_added_spans(texts, limits):

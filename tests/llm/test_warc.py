@@ -86,13 +86,12 @@ def test_a_missing_chunk_publishes_nothing(spark, tmp_path):
 
 
 def test_damaged_archives_fail_or_are_reported(spark, tmp_path):
-    files = {"whole": RESOURCE * 2, "cut": (RESOURCE * 2)[:-7], "cut.gz": gzip.compress(RESOURCE)[:-30], "other": b"<p>"}
+    files = {"whole": RESOURCE * 2, "cut": (RESOURCE * 2)[:-7], "cut.gz": gzip.compress(RESOURCE)[:-30], "html": b"<p>"}
     for name, data in files.items():
         (tmp_path / name).write_bytes(data)
     archives = table(spark, [(None,), *((str(tmp_path / name),) for name in files)], "path string")
     found = read_archives(archives, strict=False).selectExpr("substring_index(archive, '/', -1)", "string(data)")
-    assert sorted(found.collect(), key=str) == [
-        ("cut", "hello"), ("cut", None), ("cut.gz", None), ("other", None), ("whole", "hello"), ("whole", "hello")
-    ]
+    damaged = [("cut", "hello"), ("cut", None), ("cut.gz", None), ("html", None)]
+    assert sorted(found.collect(), key=str) == damaged + [("whole", "hello")] * 2
     with pytest.raises(PythonException, match="DamagedArchive"):
         read_archives(archives).collect()

@@ -105,7 +105,7 @@ class SuffixTree:
         keyed = texts.withColumn("row_key", F.xxhash64("text"))
         walk = partial(_score, [known.keys for known in self.sequences], self.sequences[0].counts, self.levels)
         walked = stage(keyed.mapInArrow(walk, _SCORED_SCHEMA), "token-scores")
-        rare = walked.selectExpr("id", "row_key", "inline(rare)").join(self.vocabulary.hint("shuffle_hash"), "key")
+        rare = walked.selectExpr("id", "row_key", "inline(rare)").join(self.vocabulary, "key")
         parts = walked.selectExpr("* EXCEPT (rare)", "1 AS copies").unionByName(
             rare.selectExpr("id", "row_key", "times AS n_frequent", "times * log10(n + 1) AS log_counts"),
             allowMissingColumns=True,

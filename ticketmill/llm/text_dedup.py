@@ -61,7 +61,7 @@ def near_duplicate_groups(
     null component. Rows that repeat an id stay separate rows in one component. Other columns are ignored, and an
     empty table gives an empty result.
 
-    Only the texts that have a likely partner are shuffled. Pairs exist only inside tasks; see `linking`.
+    Only the texts that have a likely partner are compared, and pairs exist only inside tasks; see `linking`.
     """
     sketches, components = _find_components(docs, rule, id_column, text_column)
     joined = sketches.join(components.join_side(16), "id", "left")
