@@ -56,9 +56,9 @@ def assert_good_predictions(rows, column="predicted", inputs=CATEGORIES):
     assert len(combinations) == len({combination[:-1] for combination in combinations})
 
 
-def winner_of(rows, tickets, metrics):
+def winner_of(rows, tickets, metrics, n_trees=(100, 200)):
     assert [(row["max_depth"], row["min_leaf"], row["n_trees"]) for row in rows] == [
-        *product((2, 3, 6), (2, 5, 10), (100, 200))
+        *product((2, 3, 6), (2, 5, 10), n_trees)
     ]
     (best,) = [row for row in rows if row["is_best"]]
     assert best is min(rows, key=lambda row: row["cv_mse"])
@@ -74,10 +74,11 @@ def test_forest_training(spark, sample_dir):
     assert best["mae"] <= best["rmse"] < 0.95 * best["baseline_rmse"]
 
 
-def test_boosting_training(spark, sample_dir):
+@pytest.mark.parametrize("n_trees", [(5, 10), pytest.param(Grid().n_trees, marks=pytest.mark.slow)])
+def test_boosting_training(spark, sample_dir, n_trees):
     tickets = len(set(values(run_sql(sample_dir, DAY_EXAMPLES), "ticket_id")))
-    rows = records(training.train_resolution_boosting(spark, sample_dir))
-    best = winner_of(rows, tickets, ["mse", "r2", "baseline_mse"])
+    rows = records(training.train_resolution_boosting(spark, sample_dir, Grid(n_trees=n_trees)))
+    best = winner_of(rows, tickets, ["mse", "r2", "baseline_mse"], n_trees)
     assert best["mse"] < 0.9 * best["baseline_mse"]
 
 

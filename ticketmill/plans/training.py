@@ -15,7 +15,7 @@ from ticketmill.jobs.training import TuningReport
 from ticketmill.models.boosting import fit_boosting
 from ticketmill.models.forest import fit_forest
 from ticketmill.models.linear import LinearModel, Moments, Penalty, fit_on_indicators
-from ticketmill.models.parameters import BOOSTING, FOREST
+from ticketmill.models.parameters import BOOSTING, FOREST, Grid
 from ticketmill.models.pool import SINGLE_FOLD, Pool
 from ticketmill.models.registry import FOREST_NAME, load_forest
 from ticketmill.models.runs import METRICS, evaluate_runs, search_winners
@@ -56,15 +56,17 @@ def _coefficient_table(spark: SparkSession, model: LinearModel | None) -> DataFr
     return local_frame(spark, rows, "term string, coefficient double")
 
 
-def train_resolution_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_resolution_forest(spark: SparkSession, data_dir: str, grid: Grid = Grid()) -> DataFrame:
     """The whole forest training job: each candidate's cross-validated error, and the winner's held-out metrics."""
-    report = training.train_forest(read_table(spark, data_dir, "ticket_store"), scratch_home(spark), date.today())
+    stored = read_table(spark, data_dir, "ticket_store")
+    report = training.train_forest(stored, scratch_home(spark), date.today(), grid)
     return _candidate_table(spark, report, "rmse", "mae", "r2", "baseline_rmse")
 
 
-def train_resolution_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_resolution_boosting(spark: SparkSession, data_dir: str, grid: Grid = Grid()) -> DataFrame:
     """The whole boosting experiment: each candidate's cross-validated error, and the winner's held-out metrics."""
-    report = training.train_boosting(read_table(spark, data_dir, "ticket_dump"), scratch_home(spark), date.today())
+    raw = read_table(spark, data_dir, "ticket_dump")
+    report = training.train_boosting(raw, scratch_home(spark), date.today(), grid)
     return _candidate_table(spark, report, "mse", "r2", "baseline_mse")
 
 
