@@ -32,11 +32,16 @@ class Lookup:
         watched, totals = measured(table, size_bytes=size, **aggregates)
         return cls(materialize(watched), totals())
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether `attach` leaves the rows where they are, and in their order."""
+        return self.totals["size_bytes"] <= MAX_BROADCAST_BYTES
+
     def attach(self, rows: DataFrame, key: str, **columns: str) -> DataFrame:
         """Left-join on the expression `key`, adding `columns`: new names for expressions over this table."""
         side = self.table.select(*named(_lookup_key="key", **columns))
         matches = f"{key} = _lookup_key"
-        if self.totals["size_bytes"] <= MAX_BROADCAST_BYTES:
+        if self.is_broadcast:
             return rows.join(F.broadcast(side), F.expr(matches), "left").drop("_lookup_key")
         copies = side.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _copy")
         salted = rows.selectExpr("*", f"pmod(hash(*), {SALTS}) AS _salt")

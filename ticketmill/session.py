@@ -38,8 +38,7 @@ SQL_DEFAULTS = {
 MAX_CONCURRENT_STEPS = 8
 STAGED_ROW_GROUP_BYTES = 32 << 20
 
-_SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
-_SHUFFLE_SETTING_LOCK = threading.RLock()
+_SETTING_LOCKS = {}
 
 
 def build_session(app_name: str = "ticketmill", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -108,15 +107,18 @@ def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Callable[[]
 
 
 @contextmanager
-def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Let the session's queries shuffle into this many partitions, for the length of a `with` block."""
-    with _SHUFFLE_SETTING_LOCK:
-        before = spark.conf.get(_SHUFFLE_SETTING)
-        spark.conf.set(_SHUFFLE_SETTING, partitions)
+def temporary_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a setting for the length of a `with` block. Other threads that want to change it wait."""
+    with _SETTING_LOCKS.setdefault(name, threading.RLock()):
+        before = spark.conf.get(name, None)
+        spark.conf.set(name, value)
         try:
             yield
         finally:
-            spark.conf.set(_SHUFFLE_SETTING, before)
+            if before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

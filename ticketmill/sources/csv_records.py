@@ -32,6 +32,8 @@ _UP_TO_OPEN_QUOTE = f'(?:(?:"{_IN_QUOTES}")?{_PLAIN},)*"'
 _OPENS = f"^{_UP_TO_OPEN_QUOTE}{_IN_QUOTES}$"
 _STAYS_OPEN = f'^(?:{_IN_QUOTES}"{_PLAIN},{_UP_TO_OPEN_QUOTE})?{_IN_QUOTES}$'
 
+_MIN_BLOCKS = "spark.sql.files.minPartitionNum"
+_PIECES_SCHEMA = "file_id string, block long, record_no long, whole binary, edge binary"
 _BLOCK_KEY = "struct(file_id, block)"
 _ALONG_FILE = "OVER (PARTITION BY file_id ORDER BY block)"
 
@@ -48,10 +50,12 @@ def records_of_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "_metadata.file_block_length < _metadata.file_size AS is_split",
         "binary(value) AS line",
     )
-    starts = Lookup.of(_block_starts(placed.where("is_split")))
-    started = starts.attach(placed, _BLOCK_KEY, starts_open="starts_open", records_before="records_before")
-    schema = "file_id string, block long, record_no long, whole binary, edge binary"
-    pieces = stage(started.mapInArrow(_join_lines, schema), "csv-records")
+    spark = lines.sparkSession
+    # Both passes must cut the files alike, even if executors come and go in between.
+    n_blocks = spark.conf.get(_MIN_BLOCKS, None) or spark.sparkContext.defaultParallelism
+    with temporary_setting(spark, _MIN_BLOCKS, n_blocks):
+        started = _with_starts(placed, Lookup.of(_block_starts(placed.where("is_split"))))
+        pieces = stage(started.mapInArrow(_join_lines, _PIECES_SCHEMA), "csv-records")
     edges = _finish(_join_edges(pieces.where("edge IS NOT NULL")))
     whole = _finish(pieces.where("whole IS NOT NULL").selectExpr("file_id", "record_no", "string(whole) AS text"))
     firsts = edges.groupBy("file_id").agg(*named(record_no="min(record_no)", record="min_by(record, record_no)"))
@@ -72,6 +76,15 @@ def _block_starts(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_starts(lines: DataFrame, starts: Lookup) -> DataFrame:
+    """Tell each line how its block starts, keeping the lines of a block together and in order."""
+    numbered = lines.selectExpr("*", "monotonically_increasing_id() AS serial")
+    started = starts.attach(numbered, _BLOCK_KEY, starts_open="starts_open", records_before="records_before")
+    if starts.is_broadcast:
+        return started.drop("serial")
+    return started.repartition("file_id", "block").sortWithinPartitions("file_id", "block", "serial")
+
+
 def _join_edges(pieces: DataFrame) -> DataFrame:
     """Join the pieces of each record, having first dropped those of oversized ones, so that no group is large."""
     record_key = "struct(file_id, record_no)"

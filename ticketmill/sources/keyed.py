@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.functions.keys import loose_key
 from ticketmill.functions.sql import all_of, listed, named
-from ticketmill.session import shuffling_into
+from ticketmill.session import temporary_setting
 from ticketmill.sources.tables import Table, Version
 
 # Change sets are merged with each other when there are more than this many.
@@ -21,6 +21,8 @@ BUCKET_BYTES = 512 << 20
 # Spark's default limit on the buckets of a table.
 MAX_BUCKETS = 100_000
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class KeyedTable(Table):
     """A snapshot and the change sets written since. A change set replaces all earlier rows of its keys.
@@ -137,7 +139,7 @@ class KeyedTable(Table):
         part = self._new_part()
         writer = rows.repartition(buckets, *self.keys).write.bucketBy(buckets, *self.keys).sortBy(*self.keys)
         # Rows that were just grouped by key then already lie by bucket, and Spark drops the second shuffle.
-        with self._catalog_entry() as name, shuffling_into(rows.sparkSession, buckets):
+        with temporary_setting(rows.sparkSession, _SHUFFLE_PARTITIONS, buckets), self._catalog_entry() as name:
             writer.saveAsTable(name, format="parquet", path=self._location(part))
         return part
 
