@@ -10,6 +10,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, column_by_key, records, run_sql, ticket, write_tables
+from ticketmill.models.parameters import Grid
 from ticketmill.plans import common_sql as sql
 from ticketmill.plans import features, profiles, training
 from ticketmill.plans.catalog import named_queries

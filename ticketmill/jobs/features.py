@@ -14,6 +14,7 @@ from ticketmill.operators.examples import (
     example_changes,
     examples,
     examples_of_graded,
+    explode_tags,
     grade,
 )
 from ticketmill.operators.splits import hold_out

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from ticketmill.functions.sql import named
 from ticketmill.operators.lookup import Lookup
-from ticketmill.session import ship_with_tasks, stage
+from ticketmill.session import ship_with_tasks, stage, temporary_setting
 
 ship_with_tasks(__name__)
 
