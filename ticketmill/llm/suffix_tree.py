@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.sql import double, named
-from ticketmill.llm.arrays import distinct_by_row, offsets_of, owners, portioned, ranges, tally
+from ticketmill.llm.arrays import distinct_by_row, offsets_of, portioned, ranges, tally
 from ticketmill.llm.words import Words
 from ticketmill.session import stage
 
