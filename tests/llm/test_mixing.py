@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import read_corpus, table, with_clashing_columns, words_of
 from tests.support import plan_of, records
+from ticketmill.llm import mixing
 from ticketmill.llm.corpus import TRAINING_MIXTURE
 from ticketmill.llm.mixing import Mixture, Tier, leaf_budgets, mix_sources
 from ticketmill.llm.queries import training_mixture
@@ -35,11 +36,12 @@ def test_shortages_go_to_siblings_before_ancestors(spark, total, max_epochs, exp
     assert {" ".join(row["path"]): row["budget"] for row in records(budgets)} == dict(zip(LEAVES, expected))
 
 
-def test_each_leaf_gives_the_shortest_prefix_of_its_seeded_epochs(spark, many_partitions):
+def test_each_leaf_gives_the_shortest_prefix_of_its_seeded_epochs(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(mixing, "BITS_PER_PASS", 3)
     draw = random.Random(0)
     leaves = [("web", "en", "b")] * 12 + [("web", "en", "a"), ("web", None, "a"), ("books", "en", None), (None,) * 3]
     rows = [(at, *draw.choice(leaves), draw.randint(1, 90)) for at in range(800)]
-    docs, mixture = table(spark, rows, DOCS), Mixture(TIERS, corpus_share=0.9, max_epochs=3, tokens="n", range_docs=16)
+    docs, mixture = table(spark, rows, DOCS), Mixture(TIERS, corpus_share=0.9, max_epochs=3, tokens="n")
     epochs = docs.withColumn("epoch", F.explode(F.lit([0, 1, 2]).cast("array<long>")))
     missing = {tuple(row["path"]): row["budget"] for row in records(leaf_budgets(docs, mixture))}
     expected = set()
@@ -77,7 +79,8 @@ def test_query_meets_the_domain_weights_without_python_or_a_shuffle_of_documents
     sizes = {row["doc_id"]: len(words_of(row["text"])) + 1 for row in read_corpus(sample_dir, "documents")}
     drawn, tokens = training_mixture(spark, sample_dir), defaultdict(int)
     for row in records(drawn):
-        tokens[row["domain"]] += sizes[row["doc_id"]]
+        assert row["n_tokens"] == sizes[row["doc_id"]]
+        tokens[row["domain"]] += row["n_tokens"]
     shares = {domain: n / sum(tokens.values()) for domain, n in tokens.items()}
     assert shares == pytest.approx(TRAINING_MIXTURE.tiers[0].weights, abs=0.03)
     assert not any(step in plan_of(drawn) for step in ("Python", "Arrow", "hashpartitioning", "rangepartitioning"))

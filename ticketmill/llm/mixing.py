@@ -16,6 +16,9 @@ from ticketmill.functions.sql import named
 from ticketmill.operators.lookup import Lookup
 from ticketmill.session import stage
 
+# Each counting pass tells this many more bits of the draw at which a leaf's last epoch ends.
+BITS_PER_PASS = 8
+
 
 @dataclass(frozen=True)
 class Tier:
@@ -43,8 +46,7 @@ class Tier:
 class Mixture:
     """What to draw: `total_tokens`, or else `corpus_share` of all tokens, reading no leaf over `max_epochs` times.
 
-    `tokens` is a SQL expression for a document's size, by default its words and one end. `range_docs` only sizes
-    the tasks' work.
+    `tokens` is a SQL expression for a document's size, by default its words and one end.
     """
 
     tiers: Sequence[Tier]
@@ -53,7 +55,6 @@ class Mixture:
     max_epochs: float = 1.0
     seed: int = 1
     tokens: str = r"regexp_count(text, '[^\\x20\\x09-\\x0D]+') + 1"
-    range_docs: int = 4096
 
 
 def leaf_budgets(docs: DataFrame, mixture: Mixture, id_column: str = "doc_id") -> DataFrame:
@@ -75,16 +76,11 @@ def mix_sources(docs: DataFrame, mixture: Mixture, id_column: str = "doc_id", ep
     Only ids and sizes are shuffled: each leaf's prefix is reduced to its last key, with which documents compare theirs.
     """
     sizes = _sizes(docs, mixture, id_column)
-    shares = _budgets(sizes, mixture).selectExpr(
-        "path AS key",
-        "budget DIV n_tokens AS full_epochs",
-        "budget % n_tokens AS remainder",
-        f"int(least(63, 64 - ceil(log2(n_docs / {mixture.range_docs})))) AS range_bits",
-    )
-    leaves = Lookup.of(shares)
+    shares = named(key="path", full_epochs="budget DIV n_tokens", remainder="budget % n_tokens")
+    leaves = Lookup.of(_budgets(sizes, mixture).select("n_docs", *shares), most_docs="nvl(max(n_docs), 0)")
     draw = f"xxhash64({mixture.seed}, full_epochs, id)"
-    placed = leaves.attach(sizes, "path", full_epochs="full_epochs", remainder="remainder", range_bits="range_bits")
-    last_draws = _last_draws(placed.where("remainder > 0").withColumn("draw", F.expr(draw)))
+    placed = leaves.attach(sizes, "path", full_epochs="full_epochs", remainder="remainder").where("remainder > 0")
+    last_draws = _last_draws(placed.withColumn("draw", F.expr(draw)), leaves.totals["most_docs"])
     plan = Lookup.of(leaves.table.join(last_draws, "key", "left"))
     rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), _path(mixture))
     planned = plan.attach(rows, "path", full_epochs="full_epochs", last_draw="last_draw")
@@ -137,15 +133,18 @@ def _divide(children: DataFrame) -> DataFrame:
     return children.withColumn("level", level).select("path", F.least("supply", share).alias("budget"))
 
 
-def _last_draws(placed: DataFrame) -> DataFrame:
+def _last_draws(placed: DataFrame, most_docs: int) -> DataFrame:
     """`key, last_draw`: where each leaf's last epoch ends.
 
-    Totals by ranges of draws find the range in which the remainder is reached, and only that range is sorted.
+    Totals by ever narrower ranges of draws find the range in which the remainder is reached, until even that of the
+    largest leaf holds only a few hundred documents. So no task sorts more than that, whatever the leaf's size.
     """
-    ranged = placed.withColumn("range_no", F.expr("shiftright(draw, range_bits)"))
-    last_ranges = Lookup.of(_reaching(ranged, "range_no"))
-    marked = last_ranges.attach(ranged.drop("remainder"), "path", last_range="range_no", remainder="remainder")
-    return _reaching(marked.where("range_no = last_range"), "draw").selectExpr("key", "draw AS last_draw")
+    for known_bits in range(BITS_PER_PASS, most_docs.bit_length(), BITS_PER_PASS):
+        ranged = placed.withColumn("range_no", F.shiftright("draw", 64 - known_bits))
+        last_ranges = Lookup.of(_reaching(ranged, "range_no"))
+        marked = last_ranges.attach(ranged.drop("remainder"), "path", last_range="range_no", remainder="remainder")
+        placed = marked.where("range_no = last_range").drop("last_range")
+    return _reaching(placed, "draw").selectExpr("key", "draw AS last_draw")
 
 
 def _reaching(sizes: DataFrame, step: str) -> DataFrame:

@@ -116,7 +116,8 @@ def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents the training mixture draws, with a row for each epoch that reads one."""
     drawn = mix_sources(read_table(spark, data_dir, "documents"), TRAINING_MIXTURE)
-    return drawn.select("doc_id", "epoch", F.expr(DOMAIN).alias("domain"), "lang", "source")
+    n_tokens = f"bigint(greatest({TRAINING_MIXTURE.tokens}, 1)) AS n_tokens"
+    return drawn.selectExpr("doc_id", "epoch", f"{DOMAIN} AS domain", "lang", "source", n_tokens)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
