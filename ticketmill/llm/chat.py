@@ -5,13 +5,17 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketmill.functions.sql import listed
+from ticketmill.operators.lookup import Lookup
 from ticketmill.operators.ordinals import with_ordinal
-from ticketmill.session import stage
 
 # The ChatML markers around a message.
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 UNKNOWN_SPEAKER = "unknown"
 
+_TURN_ORDER = ("turn IS NULL", "turn", "speaker", "xxhash64(text)")
+_MESSAGES = f"sort_array(array_distinct(collect_list(struct({listed(_TURN_ORDER)}, text)))) AS messages"
+
 
 def rotate_perspectives(
     turns: DataFrame,
@@ -42,21 +46,15 @@ def rotate_perspectives(
         F.col(order_column).alias("turn"),
         F.col(speaker_column).cast("string").alias("speaker"),
         F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"),
-    )
-    order = ["conversation", "turn IS NULL", "turn", "speaker", "xxhash64(text)"]
-    numbered, _ = with_ordinal(given.where("conversation IS NOT NULL").distinct(), order, "ordinal")
-    beginnings = stage(numbered.groupBy("conversation").agg(F.min("ordinal").alias("first")), "beginnings")
-    narrates = F.col("speaker").isin(list(narrators))
-    message = F.struct("ordinal", "speaker", _role_as_other(narrates).alias("role"), _defused("text").alias("text"))
-    parts = (
-        numbered.join(beginnings, "conversation")
-        .groupBy("conversation", F.expr(f"(ordinal - first) DIV {turns_per_part}").alias("part"))
-        .agg(F.sort_array(F.collect_list(message)).alias("messages"))
-    )
-    speakers = numbered.where(F.col("speaker").isNotNull() & ~narrates)
-    participants = speakers.select("conversation", F.col("speaker").alias("perspective")).distinct()
-    views = stage(parts, "dialogue-parts").join(participants, "conversation")
-    return views.withColumn("messages", F.transform("messages", _as_seen)).select(
+    ).where("conversation IS NOT NULL")
+    sizes = given.groupBy(F.col("conversation").alias("key")).count()
+    long = Lookup.of(sizes.where(F.col("count") > turns_per_part), n_conversations="count(*)")
+    marked = long.attach(given, "conversation", n_rows="count")
+    views = _single_parts(marked.where("n_rows IS NULL"))
+    if long.totals["n_conversations"]:
+        views = views.unionByName(_several_parts(marked.where("n_rows IS NOT NULL"), turns_per_part))
+    played = views.where(F.col("perspective").isNotNull() & ~F.col("perspective").isin(list(narrators)))
+    return played.withColumn("messages", F.transform("messages", lambda m: _as_seen(m, narrators))).select(
         F.col("conversation").alias(conversation_column),
         "perspective",
         "part",
@@ -66,19 +64,35 @@ def rotate_perspectives(
     )
 
 
-def _defused(text: Column | str) -> Column:
-    return F.replace(text, F.lit("<|"), F.lit("< |"))
+def _single_parts(turns: DataFrame) -> DataFrame:
+    """The `messages` of conversations that fit into one part, once for each speaker. This takes one shuffle."""
+    whole = turns.groupBy("conversation").agg(F.expr(_MESSAGES))
+    return whole.selectExpr("*", "0L AS part", "explode(array_distinct(messages.speaker)) AS perspective")
 
 
-def _role_as_other(narrates: Column) -> Column:
-    name = _defused(F.regexp_replace(F.coalesce("speaker", F.lit(UNKNOWN_SPEAKER)), r"\s", "_"))
-    return F.when(narrates, "system").otherwise(F.concat(F.lit("user name="), name))
+def _several_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The same for conversations of any length, whose turns a range sort numbers across tasks."""
+    numbered, _ = with_ordinal(turns.distinct(), ["conversation", *_TURN_ORDER], "ordinal")
+    by_key = numbered.withColumnRenamed("conversation", "key")
+    beginnings = Lookup.of(by_key.groupBy("key").agg(F.min("ordinal").alias("first")))
+    placed = beginnings.attach(numbered, "conversation", first="first")
+    part = F.expr(f"(ordinal - first) DIV {turns_per_part} AS part")
+    parts = placed.groupBy("conversation", part).agg(F.expr(_MESSAGES))
+    return Lookup.of(by_key.select("key", "speaker").distinct()).attach(parts, "conversation", perspective="speaker")
+
+
+def _defused(text: Column) -> Column:
+    return F.replace(text, F.lit("<|"), F.lit("< |"))
 
 
-def _as_seen(message: Column) -> Column:
-    is_own = message["speaker"].eqNullSafe(F.col("perspective"))
-    head = F.concat(F.lit(OPEN), F.when(is_own, "assistant").otherwise(message["role"]), F.lit("\n"))
-    return F.struct(is_own.alias("is_own"), head.alias("head"), F.concat(message["text"], F.lit(CLOSE)).alias("body"))
+def _as_seen(message: Column, narrators: Collection[str]) -> Column:
+    speaker = message["speaker"]
+    is_own = speaker.eqNullSafe(F.col("perspective"))
+    name = _defused(F.regexp_replace(F.coalesce(speaker, F.lit(UNKNOWN_SPEAKER)), r"\s", "_"))
+    as_other = F.when(speaker.isin(list(narrators)), "system").otherwise(F.concat(F.lit("user name="), name))
+    head = F.concat(F.lit(OPEN), F.when(is_own, "assistant").otherwise(as_other), F.lit("\n"))
+    body = F.concat(_defused(message["text"]), F.lit(CLOSE))
+    return F.struct(is_own.alias("is_own"), head.alias("head"), body.alias("body"))
 
 
 def _loss_spans(messages: Column) -> Column:
