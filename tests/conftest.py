@@ -24,6 +24,10 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            # With the default sizes, tiny tasks spend most of their time clearing buffers.
+            "spark.buffer.pageSize": "1m",
+            "spark.broadcast.blockSize": "256k",
+            "spark.shuffle.checksum.enabled": "false",
             "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.stream.error.file={folder / 'derby.log'}",
             # No result may depend on the session's zone, so the tests run in one far from UTC.
             "spark.sql.session.timeZone": "America/Los_Angeles",

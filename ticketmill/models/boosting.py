@@ -19,6 +19,7 @@ from ticketmill.schema import CATEGORIES, require_columns
 from ticketmill.session import materialize, measured
 
 MAX_SPLIT_POINTS = 255
+TREES_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -86,6 +87,8 @@ class Booster:
             minWeightFractionPerNode=(self._min_leaf - 0.5) / self._pool.examples,
             minInfoGain=MIN_VARIANCE_GAIN,
             maxBins=MAX_SPLIT_POINTS + 1,
+            # Every task receives the trees since the last checkpoint.
+            checkpointInterval=TREES_PER_CHECKPOINT,
             seed=SEED,
         )
 
