@@ -7,7 +7,9 @@ import pytest
 
 from tests.llm.support import components_of, read_corpus, table, with_clashing_columns
 from tests.support import assert_same_rows, column_by_key
+from ticketmill.llm import embedding_dedup
 from ticketmill.llm.embedding_dedup import NearVectors, near_duplicate_vectors
+from ticketmill.llm.linking import in_tiles
 from ticketmill.llm.quantisation import fit_index, learn_rotation
 from ticketmill.llm.queries import embedding_duplicates
 from ticketmill.llm.vectors import unit_rows
@@ -51,12 +53,24 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, shift):
 def test_large_buckets_are_searched_whole_and_pairs_count_once(spark, many_partitions):
     random = np.random.default_rng(1)
     scattered = random.normal(size=(300, 32))
-    crowd = scattered[0] + random.normal(size=(150, 32)) * 0.05
+    crowd = scattered[0] + random.normal(size=(150, 32)) * random.choice([0.02, 0.02, 0.2], (150, 1))
     vectors = dict(enumerate(random.permutation(np.vstack([scattered, crowd, crowd[:20], scattered[:9]])).tolist()))
     rows = with_clashing_columns(table(spark, vectors.items(), VECTORS))
     assert_same_rows(near_duplicate_vectors(rows, NearVectors(bucket_rows=16, slice_rows=40)), brute_force(vectors))
 
 
+def test_a_huge_group_of_close_vectors_is_not_compared_pair_by_pair(spark, monkeypatch):
+    def checked_tiles(entries, is_inner):
+        tiles = in_tiles(entries, is_inner)
+        assert tiles.count() < 2 * entries.count()
+        return tiles
+
+    monkeypatch.setattr(embedding_dedup, "in_tiles", checked_tiles)
+    vector = "transform(sequence(1, 32), at -> hash(IF(id % 3 = 0, id, 1), at) + hash(at, id) / 1e3) AS embedding"
+    result = near_duplicate_vectors(spark.range(6_000).selectExpr("id AS vec_id", vector), NearVectors(slice_rows=128))
+    assert result.where("n_links > 0").groupBy("component_id", "n_links").count().collect() == [(1, 3_999, 4_000)]
+
+
 def test_null_ids_repeated_rows_and_extreme_magnitudes(spark):
     rows = [(None, [1.0, 1.0]), (4, [1e300, 1e300]), (4, [1e300, 1e300]), (3, [1e-300, 1e-300])]
     result = near_duplicate_vectors(table(spark, rows, VECTORS)).orderBy("vec_id").collect()

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from ticketmill.functions.sql import named
 from ticketmill.llm.components import connected_components, smallest_reachable
-from ticketmill.llm.linking import tiles_of
+from ticketmill.llm.linking import in_tiles
 from ticketmill.llm.quantisation import HammingIndex, fit_index
+from ticketmill.llm.staging import Counted
 from ticketmill.llm.vectors import is_finite, matrix_of, unit_rows
 from ticketmill.operators.lookup import Lookup
 from ticketmill.session import stage
 
+ROUNDING = 1e-9
 _LINKED_SCHEMA = "id long, other long, n_links long"
 
 
@@ -45,7 +47,8 @@ def near_duplicate_vectors(
     a null id, which is kept and has a null component. Shorter vectors count as filled up with zeros. Repeated rows
     are copies that link with each other. Other columns are ignored, and an empty table gives an empty result.
 
-    Equal vectors are indexed once. Pairs exist only inside tasks, which send on counts and a spanning forest.
+    Equal vectors are indexed once, and a large group of very close ones costs work in proportion to its size. Pairs
+    exist only inside tasks, which send on counts and a spanning forest.
     """
     vector = F.col(vector_column)
     is_usable = F.col(id_column).isNotNull() & is_finite(vector) & F.exists(vector, lambda value: value != 0)
@@ -72,7 +75,7 @@ def near_duplicate_vectors(
 
 
 def _link(distinct: DataFrame, rule: NearVectors) -> DataFrame:
-    """For each vector and each tile that links it: how many rows it links there, and one vector it can reach."""
+    """For each vector and each tile or clique that links it: how many rows it links there, and one it can reach."""
     n_vectors, width = distinct.selectExpr("count(*)", "max(size(vector))").first()
     if not n_vectors:
         return distinct.selectExpr("id", "id AS other", "copies AS n_links")
@@ -80,18 +83,48 @@ def _link(distinct: DataFrame, rule: NearVectors) -> DataFrame:
     key_bits = max(1, math.ceil(math.log2(n_vectors / rule.bucket_rows)))
     units = unit_rows(matrix_of(sample.toArrow()["vector"], width))
     index = fit_index(units, key_bits, rule.min_cosine, rule.recall, rule.seed)
-    coded = stage(distinct.select("id", "copies", "vector", _keys(index).alias("keys")), "codes")
-    entries = coded.selectExpr("*", "posexplode(keys) AS (table_no, code)")
-    bucket = "shiftleft(bigint(table_no), 32) + code"
-    sizes = entries.groupBy(F.expr(f"{bucket} AS key")).agg(F.expr(f"ceil(count(*) / {rule.slice_rows}) AS n_slices"))
-    sliced = Lookup.of(sizes.where("n_slices > 1")).attach(entries, bucket, n_slices="n_slices").fillna(1, "n_slices")
-    tiles = sliced.withColumn("slice", F.expr("pmod(xxhash64(id), n_slices)")).selectExpr(
-        "* EXCEPT (keys, n_slices)",
-        "slice(keys, 1, table_no) AS earlier_keys",
-        f"{tiles_of('slice', 'n_slices')} AS tile",
+    coded = stage(distinct.withColumn("keys", _keys(index)), "codes")
+    members = Counted.of(_clique_members(coded, rule), "cliques")
+    totals = Lookup.of(members.rows.groupBy(F.col("clique").alias("key")).agg(F.sum("copies").alias("total")))
+    within = totals.attach(members.rows, "clique", total="total").selectExpr("id", "clique", "total - copies")
+    marked = coded.join(members.join_side(48).select("content", "clique"), "content", "left").drop("content")
+    by_tile = _tiles(marked, rule.slice_rows).groupBy("table_no", "code", "tile")
+    return by_tile.applyInArrow(lambda tile: _rerank(tile, rule.min_cosine), _LINKED_SCHEMA).union(within)
+
+
+def _clique_members(coded: DataFrame, rule: NearVectors) -> DataFrame:
+    """In the first table's crowded buckets, the vectors within half the linking angle of a pivot, the `clique`.
+
+    By the triangle inequality they all link with each other, so their pairs needn't be compared.
+    """
+
+    @F.arrow_udf("double")
+    def cosine(vectors: pa.Array, pivots: pa.Array) -> pa.Array:
+        left, right = np.split(unit_rows(matrix_of(pa.concat_arrays([vectors, pivots]))), 2)
+        return pa.array(np.sum(left * right, axis=1))
+
+    buckets = coded.groupBy(F.expr("keys[0] AS key")).agg(
+        *named(size="count(*)", pivot="min_by(struct(id, vector), xxhash64(id, vector))")
     )
-    by_tile = tiles.groupBy("table_no", "code", "tile")
-    return by_tile.applyInArrow(lambda tile: _rerank(tile, rule.min_cosine), _LINKED_SCHEMA)
+    placed = Lookup.of(buckets.where(F.col("size") > rule.slice_rows)).attach(coded, "keys[0]", pivot="pivot")
+    is_near = cosine("vector", F.coalesce("pivot.vector", "vector")) > math.sqrt((1 + rule.min_cosine) / 2) + ROUNDING
+    return placed.where("pivot IS NOT NULL").where(is_near).selectExpr("content", "id", "copies", "pivot.id AS clique")
+
+
+def _tiles(coded: DataFrame, slice_rows: int) -> DataFrame:
+    """Each vector once for each tile of its buckets. Slices of a bucket's largest clique don't meet each other."""
+    entries = coded.selectExpr("*", "posexplode(keys) AS (table_no, code)")
+    bucket, core_size = "shiftleft(bigint(table_no), 32) + code", "nvl2(clique, size, 0)"
+    parts = entries.groupBy(F.expr(f"{bucket} AS key"), "clique").agg(F.count("*").alias("size"))
+    cuts = {
+        "core": f"max_by(clique, struct({core_size}, clique))",
+        "n_inner": f"ceil(max({core_size}) / {slice_rows})",
+        "n_outer": f"ceil((sum(size) - max({core_size})) / {slice_rows})",
+    }
+    crowded = Lookup.of(parts.groupBy("key").agg(*named(**cuts)).where("n_inner + n_outer > 1"))
+    placed = crowded.attach(entries, bucket, core="core", n_inner="n_inner", n_outer="n_outer")
+    tiles = in_tiles(placed.fillna({"n_inner": 0, "n_outer": 1}), "clique = core")
+    return tiles.selectExpr("* EXCEPT (keys, core)", "slice(keys, 1, table_no) AS earlier_keys")
 
 
 def _keys(index: HammingIndex) -> Column:
@@ -109,7 +142,9 @@ def _rerank(tile: pa.Table, min_cosine: float) -> pa.Table:
     first_slice, second_slice = divmod(tile["tile"][0].as_py(), 1 << 32)
     first, second = np.flatnonzero(slices == first_slice), np.flatnonzero(slices == second_slice)
     units = unit_rows(matrix_of(tile["vector"]))
-    is_close = units[first] @ units[second].T >= min_cosine
+    cliques, is_member = tile["clique"].fill_null(0).to_numpy(), tile["clique"].is_valid().to_numpy()
+    is_known = (cliques[first, None] == cliques[second]) & is_member[first, None] & is_member[second]
+    is_close = (units[first] @ units[second].T >= min_cosine) & ~is_known
     rows, columns = np.nonzero(np.triu(is_close, 1) if first_slice == second_slice else is_close)
     left, right = first[rows], second[columns]
     for keys in matrix_of(tile["earlier_keys"]).T:

@@ -29,10 +29,17 @@ MEMBER_BYTES = 24
 WORK_BYTES = 1 << 20
 
 
-def tiles_of(own_slice: str, n_partners: str) -> str:
-    """SQL that gives a row for each tile in which `own_slice` meets one of the slices below `n_partners`."""
-    tile = f"shiftleft(bigint(least({own_slice}, partner)), 32) + greatest({own_slice}, partner)"
-    return f"explode(transform(sequence(0, {n_partners} - 1), partner -> {tile}))"
+def in_tiles(rows: DataFrame, is_inner: str) -> DataFrame:
+    """Deal a group's rows by `id` into a `slice`, and repeat them for each `tile` in which that meets a slice.
+
+    The rows that meet `is_inner` fill `n_inner` slices, which don't meet each other. The rest fill `n_outer` slices,
+    which meet all slices and themselves.
+    """
+    own_slice = f"IF({is_inner}, n_outer + pmod(xxhash64(id), n_inner), pmod(xxhash64(id), n_outer)) AS slice"
+    sliced = rows.selectExpr("*", own_slice, f"IF({is_inner}, n_outer, n_outer + n_inner) AS n_partners")
+    meetings = sliced.where("n_partners > 0").selectExpr("*", "explode(sequence(0, n_partners - 1)) AS partner")
+    tile = "shiftleft(least(slice, partner), 32) + greatest(slice, partner) AS tile"
+    return meetings.selectExpr("* EXCEPT (n_inner, n_outer, n_partners, partner)", tile)
 
 
 def link_within_groups(members: DataFrame, items: DataFrame, comparer: Comparer, slice_weight: int) -> DataFrame:
@@ -75,17 +82,9 @@ def _link_stragglers(members: DataFrame, items: DataFrame, comparer: Comparer, s
     )
     unfinished = Lookup.of(cores.where("n_outer > 0"))
     placed = unfinished.attach(members, "group", core="core", n_outer="n_outer", n_inner="n_inner")
-    slices = placed.where("core IS NOT NULL").selectExpr(
-        "group",
-        "id",
-        "root",
-        "root = core AS leads",
-        "IF(root = core, n_outer + pmod(xxhash64(id), n_inner), pmod(xxhash64(id), n_outer)) AS slice",
-        "IF(root = core, n_outer, n_outer + n_inner) AS n_partners",
-    )
-    joined = items.join(Counted.of(slices, "stragglers").join_side(2 * MEMBER_BYTES), "id")
-    tiles = joined.selectExpr("* EXCEPT (slice, n_partners)", f"{tiles_of('slice', 'n_partners')} AS tile")
-    return _connect_tiles(tiles, comparer).selectExpr("id", "root AS other")
+    open_members = placed.where("core IS NOT NULL").selectExpr("* EXCEPT (core, weight)", "root = core AS leads")
+    joined = items.join(Counted.of(open_members, "stragglers").join_side(2 * MEMBER_BYTES), "id")
+    return _connect_tiles(in_tiles(joined, "leads"), comparer).selectExpr("id", "root AS other")
 
 
 def _connect_tiles(tiles: DataFrame, comparer: Comparer, *kept: str) -> DataFrame:
