@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, column_by_key
 from ticketmill.llm import embedding_dedup
 from ticketmill.llm.embedding_dedup import NearVectors, near_duplicate_vectors
 from ticketmill.llm.linking import in_tiles
-from ticketmill.llm.quantisation import fit_index, learn_rotation
+from ticketmill.llm.quantisation import SIGNATURE_BITS, fit_index, hamming_distances, keys_of, learn_rotation
 from ticketmill.llm.queries import embedding_duplicates
 from ticketmill.llm.vectors import unit_rows
 
@@ -71,6 +71,40 @@ def test_a_huge_group_of_close_vectors_is_not_compared_pair_by_pair(spark, monke
     assert result.where("n_links > 0").groupBy("component_id", "n_links").count().collect() == [(1, 3_999, 4_000)]
 
 
+def test_vectors_are_fetched_only_for_tiles_in_which_they_have_a_candidate(spark, monkeypatch):
+    retrieved, candidates = [], embedding_dedup._candidates
+
+    def recorded_candidates(*arguments):
+        retrieved.append(candidates(*arguments))
+        return retrieved[-1]
+
+    monkeypatch.setattr(embedding_dedup, "_candidates", recorded_candidates)
+    random = np.random.default_rng(4)
+    units = unit_rows(random.normal(size=(2000, 64)))
+    vectors = np.vstack([units, at_cosine(units[:50], 0.99, random)])
+    result = near_duplicate_vectors(table(spark, enumerate(vectors.tolist()), VECTORS))
+    assert result.where("n_links = 1").count() == 100
+    assert retrieved[0].count() < 150
+
+
+@pytest.mark.parametrize("n_pairs", [1, 70])
+def test_small_tables_lose_no_close_pair(spark, n_pairs):
+    random = np.random.default_rng(n_pairs)
+    units = unit_rows(random.normal(size=(n_pairs, 64)))
+    vectors = dict(enumerate(np.vstack([units, at_cosine(units, 0.98, random)]).tolist()))
+    assert_same_rows(near_duplicate_vectors(table(spark, vectors.items(), VECTORS)), brute_force(vectors))
+
+
+def test_signatures_hold_the_first_keys_and_give_hamming_distances():
+    units = unit_rows(np.random.default_rng(5).normal(size=(400, 64)))
+    index = fit_index(units, 14, 0.9, 0.98, seed=0)
+    signatures = index.signatures(units)
+    bits = np.unpackbits(signatures.view(np.uint8), axis=1)
+    assert index.n_tables > SIGNATURE_BITS // 14
+    assert np.array_equal(keys_of(bits, 14, index.n_tables), index.keys(units)[:, : SIGNATURE_BITS // 14])
+    assert np.array_equal(hamming_distances(signatures[:9, None], signatures), (bits[:9, None] != bits).sum(axis=2))
+
+
 def test_null_ids_repeated_rows_and_extreme_magnitudes(spark):
     rows = [(None, [1.0, 1.0]), (4, [1e300, 1e300]), (4, [1e300, 1e300]), (3, [1e-300, 1e-300])]
     result = near_duplicate_vectors(table(spark, rows, VECTORS)).orderBy("vec_id").collect()

@@ -1,6 +1,7 @@
 """Near-duplicate vectors: learned binary codes retrieve the candidates, and the original vectors decide."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,13 +12,15 @@ from pyspark.sql import functions as F
 from ticketmill.functions.sql import named
 from ticketmill.llm.components import connected_components, smallest_reachable
 from ticketmill.llm.linking import in_tiles
-from ticketmill.llm.quantisation import HammingIndex, fit_index
+from ticketmill.llm.quantisation import HammingIndex, fit_index, hamming_distances, keys_of
 from ticketmill.llm.staging import Counted
-from ticketmill.llm.vectors import is_finite, matrix_of, unit_rows
+from ticketmill.llm.vectors import is_finite, lists_of, matrix_of, unit_rows
 from ticketmill.operators.lookup import Lookup
 from ticketmill.session import stage
 
 ROUNDING = 1e-9
+_TILE = ("table_no", "code", "tile")
+_CANDIDATE_SCHEMA = "row_no long, table_no int, code int, tile long, slice long"
 _LINKED_SCHEMA = "id long, other long, n_links long"
 
 
@@ -47,8 +50,9 @@ def near_duplicate_vectors(
     a null id, which is kept and has a null component. Shorter vectors count as filled up with zeros. Repeated rows
     are copies that link with each other. Other columns are ignored, and an empty table gives an empty result.
 
-    Equal vectors are indexed once, and a large group of very close ones costs work in proportion to its size. Pairs
-    exist only inside tasks, which send on counts and a spanning forest.
+    Equal vectors are indexed once, and a large group of very close ones costs work in proportion to its size. The
+    tables hold signatures of 32 bytes; a vector is sent only to the tiles in which it has a candidate. Pairs exist
+    only inside tasks, which send on counts and a spanning forest.
     """
     vector = F.col(vector_column)
     is_usable = F.col(id_column).isNotNull() & is_finite(vector) & F.exists(vector, lambda value: value != 0)
@@ -80,16 +84,22 @@ def _link(distinct: DataFrame, rule: NearVectors) -> DataFrame:
     if not n_vectors:
         return distinct.selectExpr("id", "id AS other", "copies AS n_links")
     sample = distinct.orderBy(F.xxhash64("content", F.lit(rule.seed))).limit(rule.sample_rows).select("vector")
-    key_bits = max(1, math.ceil(math.log2(n_vectors / rule.bucket_rows)))
+    key_bits = max(0, math.ceil(math.log2(n_vectors / rule.bucket_rows)))
     units = unit_rows(matrix_of(sample.toArrow()["vector"], width))
     index = fit_index(units, key_bits, rule.min_cosine, rule.recall, rule.seed)
-    coded = stage(distinct.withColumn("keys", _keys(index)), "codes")
+    # Ids may repeat, so the staged rows get numbers of their own.
+    numbered = distinct.select("*", F.monotonically_increasing_id().alias("row_no"), _codes(index).alias("codes"))
+    coded = stage(numbered.select("row_no", "id", "copies", "vector", "codes.*"), "codes")
     members = Counted.of(_clique_members(coded, rule), "cliques")
     totals = Lookup.of(members.rows.groupBy(F.col("clique").alias("key")).agg(F.sum("copies").alias("total")))
     within = totals.attach(members.rows, "clique", total="total").selectExpr("id", "clique", "total - copies")
-    marked = coded.join(members.join_side(48).select("content", "clique"), "content", "left").drop("content")
-    by_tile = _tiles(marked, rule.slice_rows).groupBy("table_no", "code", "tile")
-    return by_tile.applyInArrow(lambda tile: _rerank(tile, rule.min_cosine), _LINKED_SCHEMA).union(within)
+    marked = coded.join(members.join_side(32).select("row_no", "clique"), "row_no", "left")
+    candidates = Counted.of(_candidates(_tiles(marked, rule.slice_rows), index.key_bits, index.radius), "candidates")
+    fetched = marked.join(candidates.join_side(40), "row_no").selectExpr(
+        "* EXCEPT (row_no, keys, signature)", "slice(keys, 1, table_no) AS earlier_keys"
+    )
+    reranked = fetched.groupBy(*_TILE).applyInArrow(lambda tile: _rerank(tile, rule.min_cosine), _LINKED_SCHEMA)
+    return reranked.union(within)
 
 
 def _clique_members(coded: DataFrame, rule: NearVectors) -> DataFrame:
@@ -108,12 +118,12 @@ def _clique_members(coded: DataFrame, rule: NearVectors) -> DataFrame:
     )
     placed = Lookup.of(buckets.where(F.col("size") > rule.slice_rows)).attach(coded, "keys[0]", pivot="pivot")
     is_near = cosine("vector", F.coalesce("pivot.vector", "vector")) > math.sqrt((1 + rule.min_cosine) / 2) + ROUNDING
-    return placed.where("pivot IS NOT NULL").where(is_near).selectExpr("content", "id", "copies", "pivot.id AS clique")
+    return placed.where("pivot IS NOT NULL").where(is_near).selectExpr("row_no", "id", "copies", "pivot.id AS clique")
 
 
 def _tiles(coded: DataFrame, slice_rows: int) -> DataFrame:
-    """Each vector once for each tile of its buckets. Slices of a bucket's largest clique don't meet each other."""
-    entries = coded.selectExpr("*", "posexplode(keys) AS (table_no, code)")
+    """Each signature once for each tile of its buckets. Slices of a bucket's largest clique don't meet each other."""
+    entries = coded.selectExpr("row_no AS id", "clique", "signature", "posexplode(keys) AS (table_no, code)")
     bucket, core_size = "shiftleft(bigint(table_no), 32) + code", "nvl2(clique, size, 0)"
     parts = entries.groupBy(F.expr(f"{bucket} AS key"), "clique").agg(F.count("*").alias("size"))
     cuts = {
@@ -124,32 +134,58 @@ def _tiles(coded: DataFrame, slice_rows: int) -> DataFrame:
     crowded = Lookup.of(parts.groupBy("key").agg(*named(**cuts)).where("n_inner + n_outer > 1"))
     placed = crowded.attach(entries, bucket, core="core", n_inner="n_inner", n_outer="n_outer")
     tiles = in_tiles(placed.fillna({"n_inner": 0, "n_outer": 1}), "clique = core")
-    return tiles.selectExpr("* EXCEPT (keys, core)", "slice(keys, 1, table_no) AS earlier_keys")
+    return tiles.drop("core").withColumnRenamed("id", "row_no")
+
+
+def _codes(index: HammingIndex) -> Column:
+    @F.arrow_udf("struct<keys: array<int>, signature: array<long>>")
+    def codes(vectors: pa.Array) -> pa.Array:
+        units = unit_rows(matrix_of(vectors, len(index.mean)))
+        parts = [lists_of(index.keys(units)), lists_of(index.signatures(units))]
+        return pa.StructArray.from_arrays(parts, ["keys", "signature"])
+
+    return codes("vector")
 
 
-def _keys(index: HammingIndex) -> Column:
-    @F.arrow_udf("array<int>")
-    def table_keys(vectors: pa.Array) -> pa.Array:
-        keys = index.keys(unit_rows(matrix_of(vectors, len(index.mean))))
-        return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * index.n_tables, keys.ravel())
+def _candidates(tiles: DataFrame, key_bits: int, radius: int) -> DataFrame:
+    """Each tile's rows that have a partner within the Hamming radius, unless their signatures show an earlier key."""
 
-    return table_keys("vector")
+    def retrieve(tile: pa.Table) -> pa.Table:
+        signatures = matrix_of(tile["signature"])
+        earlier_keys = keys_of(np.unpackbits(signatures.view(np.uint8), axis=1), key_bits, tile["table_no"][0].as_py())
+
+        def are_close(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+            return hamming_distances(signatures[rows, None], signatures[others]) <= radius
+
+        return tile.select(["row_no", *_TILE, "slice"]).take(np.union1d(*_new_pairs(tile, earlier_keys, are_close)))
+
+    return tiles.groupBy(*_TILE).applyInArrow(retrieve, _CANDIDATE_SCHEMA)
 
 
 def _rerank(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Compare a tile's two slices, or its one slice with itself. A pair counts in the first table that holds it."""
-    ids, copies, slices = (tile[name].to_numpy() for name in ("id", "copies", "slice"))
+    """Compare the vectors of a tile's candidates, and reduce their links to counts and a spanning forest."""
+    ids, copies, units = tile["id"].to_numpy(), tile["copies"].to_numpy(), unit_rows(matrix_of(tile["vector"]))
+    left, right = _new_pairs(
+        tile, matrix_of(tile["earlier_keys"]), lambda rows, others: units[rows] @ units[others].T >= min_cosine
+    )
+    n_links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
+    reached = ids[smallest_reachable(len(ids), left, right)]
+    return pa.table({"id": ids, "other": reached, "n_links": n_links.astype(np.int64)}).filter(n_links > 0)
+
+
+def _new_pairs(
+    tile: pa.Table, earlier_keys: np.ndarray, are_close: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The close pairs between a tile's two slices, or within its one, that share no clique and no earlier key."""
+    slices = tile["slice"].to_numpy()
     first_slice, second_slice = divmod(tile["tile"][0].as_py(), 1 << 32)
     first, second = np.flatnonzero(slices == first_slice), np.flatnonzero(slices == second_slice)
-    units = unit_rows(matrix_of(tile["vector"]))
     cliques, is_member = tile["clique"].fill_null(0).to_numpy(), tile["clique"].is_valid().to_numpy()
     is_known = (cliques[first, None] == cliques[second]) & is_member[first, None] & is_member[second]
-    is_close = (units[first] @ units[second].T >= min_cosine) & ~is_known
+    is_close = are_close(first, second) & ~is_known
     rows, columns = np.nonzero(np.triu(is_close, 1) if first_slice == second_slice else is_close)
     left, right = first[rows], second[columns]
-    for keys in matrix_of(tile["earlier_keys"]).T:
+    for keys in earlier_keys.T:
         is_new = keys[left] != keys[right]
         left, right = left[is_new], right[is_new]
-    n_links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-    reached = ids[smallest_reachable(len(ids), left, right)]
-    return pa.table({"id": ids, "other": reached, "n_links": n_links.astype(np.int64)}).filter(n_links > 0)
+    return left, right

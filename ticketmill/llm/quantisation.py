@@ -1,7 +1,7 @@
 """Binary codes by iterative quantisation (Gong and Lazebnik, 2011), cut into the keys of multi-index tables."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -11,24 +11,48 @@ ITERATIONS = 20
 MAX_ROTATION_BITS = 64
 MAX_KEY_BITS = 31
 MAX_TABLES = 256
+SIGNATURE_BITS = 256
+MIN_PROBES = 2048
 
 
 @dataclass(frozen=True)
 class HammingIndex:
     """A code is the signs of a unit vector less `mean`, times `projection`. Each table takes `key_bits` of them.
 
-    Codes that differ in fewer bits than there are tables share a key for certain, and others by chance.
+    Codes that differ in fewer bits than there are tables share a key for certain, and others by chance. The first
+    `SIGNATURE_BITS` of a code are its signature. Vectors that share a key are candidates if their signatures differ
+    in at most `radius` bits.
     """
 
     mean: np.ndarray
     projection: np.ndarray
     key_bits: int
     n_tables: int
+    radius: int = SIGNATURE_BITS
 
     def keys(self, units: np.ndarray) -> np.ndarray:
         """For each unit vector, its key in every table."""
-        bits = (units - self.mean) @ self.projection[:, : self.n_tables * self.key_bits] > 0
-        return bits.reshape(len(units), self.n_tables, self.key_bits) @ (1 << np.arange(self.key_bits, dtype=np.int32))
+        return keys_of(self._bits(units, self.n_tables * self.key_bits), self.key_bits, self.n_tables)
+
+    def signatures(self, units: np.ndarray) -> np.ndarray:
+        """For each unit vector, its signature in 64-bit words."""
+        return np.packbits(self._bits(units, SIGNATURE_BITS), axis=1).view(np.int64)
+
+    def _bits(self, units: np.ndarray, n_bits: int) -> np.ndarray:
+        return (units - self.mean) @ self.projection[:, :n_bits] > 0
+
+
+def keys_of(bits: np.ndarray, key_bits: int, n_tables: int) -> np.ndarray:
+    """For each row of bits, its keys in the first `n_tables` tables, or in as many as it has the bits for."""
+    n_tables = min(n_tables, bits.shape[1] // key_bits) if key_bits else n_tables
+    by_table = bits[:, : n_tables * key_bits].reshape(len(bits), n_tables, key_bits)
+    return by_table @ (1 << np.arange(key_bits, dtype=np.int32))
+
+
+def hamming_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """In how many bits signatures differ. Their words lie along the last axis, and the other axes are broadcast."""
+    words = zip(*(np.moveaxis(side.view(np.uint64), -1, 0) for side in (left, right)))
+    return sum(np.bitwise_count(one ^ other).astype(np.int16) for one, other in words)
 
 
 def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -45,26 +69,31 @@ def fit_index(sample: np.ndarray, key_bits: int, min_cosine: float, recall: floa
 
     Half of the sampled unit vectors train rotations of their principal components, each from its own random start.
     The others get an artificial partner at the threshold, and tables are added until enough of those pairs share a
-    key. Keys are shortened where `MAX_TABLES` wouldn't do.
+    key. Keys are shortened where `MAX_TABLES` wouldn't do. The radius admits every one of those pairs.
     """
     random = np.random.default_rng(seed)
-    training, probes = sample[::2], sample[1::2]
+    training, held_out = sample[::2], sample[1::2]
     mean = training.mean(axis=0)
+    single_bucket = HammingIndex(mean, np.zeros((len(mean), SIGNATURE_BITS)), 0, 1)
+    if len(mean) < 2 or not len(held_out):
+        return single_bucket
     components = np.linalg.svd(training - mean, full_matrices=False)[2][:MAX_ROTATION_BITS].T
     points = (training - mean) @ components
+    probes = np.tile(held_out, (math.ceil(MIN_PROBES / len(held_out)), 1))
+    partners = _turned(probes, min_cosine, random)
     projection = np.empty((len(mean), 0))
-    has_angles = len(mean) > 1 and len(probes) > 0
-    for bits in range(min(key_bits, MAX_KEY_BITS) if has_angles else 0, 0, -1):
-        partners = _turned(probes, min_cosine, random)
+    for bits in range(min(key_bits, MAX_KEY_BITS), 0, -1):
         is_found = np.zeros(len(probes), bool)
         for n_tables in range(1, MAX_TABLES + 1):
-            while projection.shape[1] < n_tables * bits:
+            while projection.shape[1] < max(n_tables * bits, SIGNATURE_BITS):
                 projection = np.hstack([projection, components @ learn_rotation(points, random)])
             table = HammingIndex(mean, projection[:, (n_tables - 1) * bits :], bits, 1)
             is_found |= (table.keys(probes) == table.keys(partners)).ravel()
             if is_found.mean() >= recall:
-                return HammingIndex(mean, projection, bits, n_tables)
-    return HammingIndex(mean, projection[:, :0], 0, 1)
+                index = HammingIndex(mean, projection, bits, n_tables)
+                distances = hamming_distances(index.signatures(probes), index.signatures(partners))
+                return replace(index, radius=int(distances.max()))
+    return single_bucket
 
 
 def _turned(units: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:

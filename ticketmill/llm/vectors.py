@@ -21,6 +21,11 @@ def matrix_of(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) ->
     return matrix
 
 
+def lists_of(matrix: np.ndarray) -> pa.Array:
+    """A list for each row."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Rows that aren't zero, at length 1 in double precision. Extreme magnitudes don't overflow."""
     scaled = matrix / np.abs(matrix).max(axis=1, keepdims=True).astype(np.float64)
