@@ -1,8 +1,9 @@
 """Near-duplicate vectors: learned binary codes retrieve the candidates, and the original vectors decide."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.functions.sql import named
 from ticketmill.llm.components import connected_components, smallest_reachable
-from ticketmill.llm.linking import in_tiles
+from ticketmill.llm.linking import in_tiles, map_tiles, tile_offsets
 from ticketmill.llm.quantisation import HammingIndex, fit_index, hamming_distances, keys_of
 from ticketmill.llm.staging import Counted
 from ticketmill.llm.vectors import is_finite, lists_of, matrix_of, unit_rows
@@ -19,8 +20,7 @@ from ticketmill.operators.lookup import Lookup
 from ticketmill.session import stage
 
 ROUNDING = 1e-9
-_TILE = ("table_no", "code", "tile")
-_CANDIDATE_SCHEMA = "row_no long, table_no int, code int, tile long, slice long"
+_CANDIDATE_SCHEMA = "row_no long, group long, tile long, slice long"
 _LINKED_SCHEMA = "id long, other long, n_links long"
 
 
@@ -94,12 +94,9 @@ def _link(distinct: DataFrame, rule: NearVectors) -> DataFrame:
     totals = Lookup.of(members.rows.groupBy(F.col("clique").alias("key")).agg(F.sum("copies").alias("total")))
     within = totals.attach(members.rows, "clique", total="total").selectExpr("id", "clique", "total - copies")
     marked = coded.join(members.join_side(32).select("row_no", "clique"), "row_no", "left")
-    candidates = Counted.of(_candidates(_tiles(marked, rule.slice_rows), index.key_bits, index.radius), "candidates")
-    fetched = marked.join(candidates.join_side(40), "row_no").selectExpr(
-        "* EXCEPT (row_no, keys, signature)", "slice(keys, 1, table_no) AS earlier_keys"
-    )
-    reranked = fetched.groupBy(*_TILE).applyInArrow(lambda tile: _rerank(tile, rule.min_cosine), _LINKED_SCHEMA)
-    return reranked.union(within)
+    candidates = Counted.of(_candidates(_tiles(marked, rule.slice_rows), index), "candidates")
+    fetched = marked.join(candidates.join_side(40), "row_no").drop("row_no", "signature")
+    return map_tiles(fetched, lambda rows: _rerank(rows, rule.min_cosine), _LINKED_SCHEMA).union(within)
 
 
 def _clique_members(coded: DataFrame, rule: NearVectors) -> DataFrame:
@@ -122,17 +119,22 @@ def _clique_members(coded: DataFrame, rule: NearVectors) -> DataFrame:
 
 
 def _tiles(coded: DataFrame, slice_rows: int) -> DataFrame:
-    """Each signature once for each tile of its buckets. Slices of a bucket's largest clique don't meet each other."""
-    entries = coded.selectExpr("row_no AS id", "clique", "signature", "posexplode(keys) AS (table_no, code)")
-    bucket, core_size = "shiftleft(bigint(table_no), 32) + code", "nvl2(clique, size, 0)"
-    parts = entries.groupBy(F.expr(f"{bucket} AS key"), "clique").agg(F.count("*").alias("size"))
+    """Each signature once for each tile of its buckets. Slices of a bucket's largest clique don't meet each other.
+
+    A bucket's `group` holds the table's number in its upper half and the key in its lower.
+    """
+    entries = coded.selectExpr("*", "posexplode(keys) AS (table_no, code)").selectExpr(
+        "row_no AS id", "clique", "signature", "shiftleft(bigint(table_no), 32) + code AS group"
+    )
+    parts = entries.groupBy(F.col("group").alias("key"), "clique").agg(F.count("*").alias("size"))
+    core_size = "nvl2(clique, size, 0)"
     cuts = {
         "core": f"max_by(clique, struct({core_size}, clique))",
         "n_inner": f"ceil(max({core_size}) / {slice_rows})",
         "n_outer": f"ceil((sum(size) - max({core_size})) / {slice_rows})",
     }
     crowded = Lookup.of(parts.groupBy("key").agg(*named(**cuts)).where("n_inner + n_outer > 1"))
-    placed = crowded.attach(entries, bucket, core="core", n_inner="n_inner", n_outer="n_outer")
+    placed = crowded.attach(entries, "group", core="core", n_inner="n_inner", n_outer="n_outer")
     tiles = in_tiles(placed.fillna({"n_inner": 0, "n_outer": 1}), "clique = core")
     return tiles.drop("core").withColumnRenamed("id", "row_no")
 
@@ -147,45 +149,59 @@ def _codes(index: HammingIndex) -> Column:
     return codes("vector")
 
 
-def _candidates(tiles: DataFrame, key_bits: int, radius: int) -> DataFrame:
+def _candidates(tiles: DataFrame, index: HammingIndex) -> DataFrame:
     """Each tile's rows that have a partner within the Hamming radius, unless their signatures show an earlier key."""
+    key_bits, n_tables, radius = index.key_bits, index.n_tables, index.radius
 
-    def retrieve(tile: pa.Table) -> pa.Table:
-        signatures = matrix_of(tile["signature"])
-        earlier_keys = keys_of(np.unpackbits(signatures.view(np.uint8), axis=1), key_bits, tile["table_no"][0].as_py())
+    def retrieve(rows: pa.RecordBatch) -> pa.RecordBatch:
+        signatures, is_candidate = matrix_of(rows["signature"]), np.zeros(len(rows), bool)
+        first_keys = keys_of(np.unpackbits(signatures.view(np.uint8), axis=1), key_bits, n_tables)
 
-        def are_close(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-            return hamming_distances(signatures[rows, None], signatures[others]) <= radius
+        def are_close(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+            return hamming_distances(signatures[first, None], signatures[second]) <= radius
 
-        return tile.select(["row_no", *_TILE, "slice"]).take(np.union1d(*_new_pairs(tile, earlier_keys, are_close)))
+        for tile, left, right in _new_pairs(rows, first_keys, are_close):
+            is_candidate[tile[left]] = is_candidate[tile[right]] = True
+        return rows.select(["row_no", "group", "tile", "slice"]).filter(is_candidate)
 
-    return tiles.groupBy(*_TILE).applyInArrow(retrieve, _CANDIDATE_SCHEMA)
+    return map_tiles(tiles, retrieve, _CANDIDATE_SCHEMA)
 
 
-def _rerank(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Compare the vectors of a tile's candidates, and reduce their links to counts and a spanning forest."""
-    ids, copies, units = tile["id"].to_numpy(), tile["copies"].to_numpy(), unit_rows(matrix_of(tile["vector"]))
-    left, right = _new_pairs(
-        tile, matrix_of(tile["earlier_keys"]), lambda rows, others: units[rows] @ units[others].T >= min_cosine
-    )
-    n_links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-    reached = ids[smallest_reachable(len(ids), left, right)]
-    return pa.table({"id": ids, "other": reached, "n_links": n_links.astype(np.int64)}).filter(n_links > 0)
+def _rerank(rows: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch:
+    """Compare the vectors of each tile's candidates, and reduce their links to counts and a spanning forest."""
+    ids, copies, units = rows["id"].to_numpy(), rows["copies"].to_numpy(), unit_rows(matrix_of(rows["vector"]))
+    reached, n_links = ids.copy(), np.zeros_like(ids)
+
+    def are_close(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return units[first] @ units[second].T >= min_cosine
+
+    for tile, left, right in _new_pairs(rows, matrix_of(rows["keys"]), are_close):
+        np.add.at(n_links, tile[left], copies[tile[right]])
+        np.add.at(n_links, tile[right], copies[tile[left]])
+        reached[tile] = ids[tile[smallest_reachable(len(tile), left, right)]]
+    return pa.record_batch({"id": ids, "other": reached, "n_links": n_links}).filter(n_links > 0)
 
 
 def _new_pairs(
-    tile: pa.Table, earlier_keys: np.ndarray, are_close: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The close pairs between a tile's two slices, or within its one, that share no clique and no earlier key."""
-    slices = tile["slice"].to_numpy()
-    first_slice, second_slice = divmod(tile["tile"][0].as_py(), 1 << 32)
-    first, second = np.flatnonzero(slices == first_slice), np.flatnonzero(slices == second_slice)
-    cliques, is_member = tile["clique"].fill_null(0).to_numpy(), tile["clique"].is_valid().to_numpy()
-    is_known = (cliques[first, None] == cliques[second]) & is_member[first, None] & is_member[second]
-    is_close = are_close(first, second) & ~is_known
-    rows, columns = np.nonzero(np.triu(is_close, 1) if first_slice == second_slice else is_close)
-    left, right = first[rows], second[columns]
-    for keys in earlier_keys.T:
-        is_new = keys[left] != keys[right]
-        left, right = left[is_new], right[is_new]
-    return left, right
+    rows: pa.RecordBatch, keys: np.ndarray, are_close: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each tile's row numbers, and the places among those of its close pairs that share no clique and no earlier key.
+
+    A tile compares its two slices, or its one slice with itself.
+    """
+    groups, tiles, slices = (rows[name].to_numpy() for name in ("group", "tile", "slice"))
+    cliques = rows["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
+    for start, end in pairwise(tile_offsets(rows)):
+        first_slice, second_slice = divmod(tiles[start], 1 << 32)
+        first, second = (start + np.flatnonzero(slices[start:end] == no) for no in (first_slice, second_slice))
+        in_first, in_second = np.divmod(np.flatnonzero(are_close(first, second)), len(second))
+        left, right = first[in_first], second[in_second]
+        is_known = (cliques[left] == cliques[right]) & (cliques[left] >= 0)
+        is_new = ~is_known & (left < right) if first_slice == second_slice else ~is_known
+        for earlier in keys.T[: groups[start] >> 32]:
+            if not is_new.any():
+                break
+            left, right = left[is_new], right[is_new]
+            is_new = earlier[left] != earlier[right]
+        if is_new.any():
+            yield np.arange(start, end), left[is_new] - start, right[is_new] - start

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.sql import named
@@ -42,6 +42,19 @@ def in_tiles(rows: DataFrame, is_inner: str) -> DataFrame:
     return meetings.selectExpr("* EXCEPT (n_inner, n_outer, n_partners, partner)", tile)
 
 
+def map_tiles(
+    tiles: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, *order: Column
+) -> DataFrame:
+    """Apply `work` to the rows of each `group` and `tile`, in `order`. Small tiles come many in one call."""
+    ordered = tiles.repartition("group", "tile").sortWithinPartitions("group", "tile", *order)
+    return ordered.mapInArrow(lambda batches: map(work, _whole_tiles(batches)), schema)
+
+
+def tile_offsets(rows: pa.RecordBatch) -> np.ndarray:
+    """Where each tile starts among the rows that `map_tiles` hands over, and where the last one ends."""
+    return run_offsets(rows["group"].to_numpy(), rows["tile"].to_numpy())
+
+
 def link_within_groups(members: DataFrame, items: DataFrame, comparer: Comparer, slice_weight: int) -> DataFrame:
     """Links `id, other` that connect exactly what all similar pairs within the groups would connect.
 
@@ -90,17 +103,12 @@ def _link_stragglers(members: DataFrame, items: DataFrame, comparer: Comparer, s
 def _connect_tiles(tiles: DataFrame, comparer: Comparer, *kept: str) -> DataFrame:
     """Rows of a tile with equal `root` are connected. Give all that the tile connects their first row's id as root."""
 
-    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_tiles(batches):
-            roots = _connect(_tile_offsets(rows), rows["root"].to_numpy(), comparer(rows))
-            yield rows.select(["id", *kept]).append_column("root", rows["id"].take(roots))
-
-    ordered = tiles.repartition("group", "tile").sortWithinPartitions("group", "tile", F.desc("leads"), "id")
-    return ordered.mapInArrow(connect, ", ".join(f"`{name}` long" for name in ("id", *kept, "root")))
+    def connect(rows: pa.RecordBatch) -> pa.RecordBatch:
+        roots = _connect(tile_offsets(rows), rows["root"].to_numpy(), comparer(rows))
+        return rows.select(["id", *kept]).append_column("root", rows["id"].take(roots))
 
-
-def _tile_offsets(rows: pa.RecordBatch) -> np.ndarray:
-    return run_offsets(rows["group"].to_numpy(), rows["tile"].to_numpy())
+    schema = ", ".join(f"`{name}` long" for name in ("id", *kept, "root"))
+    return map_tiles(tiles, connect, schema, F.desc("leads"), F.col("id"))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +116,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rest = []
     for batch in batches:
         rows = pa.concat_batches([*rest, batch])
-        starts = _tile_offsets(rows)[:-1]
+        starts = tile_offsets(rows)[:-1]
         cuts = starts[run_offsets(starts * (rows.nbytes // len(rows)) // WORK_BYTES)[:-1]]
         yield from (rows[start:end] for start, end in zip(cuts, cuts[1:]))
         rest = [rows[cuts[-1] :]]
