@@ -7,6 +7,7 @@ from ticketmill.jobs.ingest import load
 from ticketmill.sources import keyed
 from ticketmill.sources.landing import Landing
 from ticketmill.sources.ticket_table import TicketTable
+from ticketmill.streaming.intake import follow_landing
 from ticketmill.streaming.schedule import Schedule
 from ticketmill.streaming.summary import read_resolution_summary, start_resolution_summary
 
@@ -35,8 +36,12 @@ def test_a_summary_batch_does_not_shuffle_the_stored_contributions(spark, tmp_pa
     landing, path = Landing(spark, str(tmp_path / "landing")), str(tmp_path / "summary")
     stored = frame(spark, "ticket_store", [ticket(f"T{n}") for n in range(99)]).coalesce(1)
     landing.land_extracts(frame(spark, "ticket_deltas", [delivered(1, 1, "T7", state="reopened")]))
+
+    def start(stream, schedule):
+        return start_resolution_summary(stream, stored, path, schedule)
+
     with executed_plans(spark) as plans:
-        start_resolution_summary(landing.stream_extracts(), stored, path, Schedule(f"{path}-at")).awaitTermination()
+        follow_landing(landing, start, Schedule(f"{path}-at")).awaitTermination()
     assert read_resolution_summary(spark, path).collect() == [("road", "North", 98, 24.0)]
     assert any("Bucketed: true" in plan for plan in plans)
     assert not any("Bucketed" in scan for plan in plans for scan in shuffled_scans(plan))

@@ -1,24 +1,28 @@
 """The streaming jobs under replayed batches, lost checkpoints and rows that come out of order."""
 
+import os
 import re
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import column_by_key, delivered, executed_plans, frame, ticket, write_csv
-from ticketmill.jobs.ingest import load
+from ticketmill.jobs.ingest import load, load_extracts
 from ticketmill.models.forest import Forest
 from ticketmill.models.home import ModelHome
 from ticketmill.models.linear import LinearModel
 from ticketmill.models.parameters import TreeParameters
 from ticketmill.models.registry import Registered
 from ticketmill.plans.streams import stream_retrain_and_publish
+from ticketmill.schema import TICKET_FIELDS
 from ticketmill.sources.dataset import SCHEMAS, read_table
 from ticketmill.sources.landing import Landing
 from ticketmill.sources.tables import Table
 from ticketmill.sources.ticket_table import TicketTable
 from ticketmill.streaming import ingest, scoring, summary
-from ticketmill.streaming.schedule import Schedule
+from ticketmill.streaming.intake import follow_landing
+from ticketmill.streaming.schedule import Schedule, catch_up
 
 
 def always(hours):
@@ -37,15 +41,15 @@ class Rehearsal:
     def run(self, start, checkpoint="checkpoint"):
         schedule = Schedule(str(self.folder / checkpoint))
         start(schedule).awaitTermination()
-        commits = self.folder / checkpoint / "commits"
-        last = max(commits.glob("[0-9]*"), key=lambda commit: int(commit.name))
-        last.unlink()
-        (commits / f".{last.name}.crc").unlink()
+        for commits in (self.folder / checkpoint).rglob("commits"):
+            last = max(commits.glob("[0-9]*"), key=lambda commit: int(commit.name))
+            last.unlink()
+            (commits / f".{last.name}.crc").unlink()
         start(schedule).awaitTermination()
 
     def deliver(self, start, *rows, checkpoint="checkpoint"):
         self.landing.land_extracts(frame(self.spark, "ticket_deltas", rows))
-        self.run(lambda schedule: start(self.landing.stream_extracts(), schedule), checkpoint)
+        self.run(lambda schedule: follow_landing(self.landing, start, schedule), checkpoint)
 
 
 @pytest.fixture
@@ -77,15 +81,72 @@ def test_unnumbered_files_are_streamed_in_the_order_of_day_name_and_line(spark,
     landing, scores = rehearsal.folder / "plain", str(rehearsal.folder / "scores")
     write_csv(landing / "extracts/extract_date=2024-05-02/b.csv", [ticket(type="{b}"), ticket(type="{last}")])
     write_csv(landing / "extracts/extract_date=2024-05-02/a.csv", [ticket(type="{a}")] * 9)
+    plain = Landing(spark, str(landing), numbered=False)
+
+    def start_loading(stream, schedule):
+        return ingest.start_ingest(stream, rehearsal.output, schedule)
+
+    def start_scoring(stream, schedule):
+        return scoring.start_ticket_scoring(stream, lambda: always(1.0), scores, schedule)
+
     for late in (ticket("B", type="{new}"), ticket(type="{old}")):
         write_csv(landing / f"extracts/extract_date=2024-05-01/{late['ticket_id']}.csv", [late])
-        stream = Landing(spark, str(landing), numbered=False).stream_extracts()
-        rehearsal.run(lambda schedule: ingest.start_ingest(stream, rehearsal.output, schedule))
-        rehearsal.run(lambda schedule: scoring.start_ticket_scoring(stream, lambda: always(1.0), scores, schedule), "s")
+        rehearsal.run(lambda schedule: follow_landing(plain, start_loading, schedule))
+        rehearsal.run(lambda schedule: follow_landing(plain, start_scoring, schedule), "s")
     assert column_by_key(TicketTable(spark, rehearsal.output).tickets(), "type") == {"A": "{last}", "B": "{new}"}
     assert column_by_key(scoring.prediction_table(spark, scores).read(), "type") == {"A": "last", "B": "new"}
 
 
+def test_a_running_stream_reads_drifting_and_broken_files_as_a_batch_load_does(spark, tmp_path):
+    landing, path = Landing(spark, str(tmp_path / "landing"), numbered=False), str(tmp_path / "streamed")
+    day = tmp_path / "waiting"
+    write_csv(day / "reversed [1] 5%.csv", [ticket("A", comment='two\nlines, "quoted"')], TICKET_FIELDS[::-1])
+    write_csv(day / "extra{}.csv", [ticket("B") | {"note": "x"}], ["note", *TICKET_FIELDS], "utf-8-sig")
+    write_csv(day / "lacking.csv", [ticket("C")], TICKET_FIELDS[:-1])
+    # The damaged record is made up for the test.
+    (day / "ragged.csv").write_text(f'{",".join(TICKET_FIELDS)}\nD,5" pipe\n')
+    (day / "empty.csv").touch()
+    for file in day.iterdir():
+        os.utime(file, (1e9, 1e9))
+
+    def start(stream, schedule):
+        return ingest.start_ingest(stream, path, schedule)
+
+    write_csv(tmp_path / "landing/extracts/extract_date=2024-05-02/a.csv", [ticket("E")])
+    query = follow_landing(landing, start, Schedule(f"{path}-at", "100 milliseconds"))
+    try:
+        catch_up(query)
+        day.rename(tmp_path / "landing/extracts/extract_date=2024-05-01")
+        catch_up(query)
+    finally:
+        query.stop()
+
+    streamed, loaded = TicketTable(spark, path), TicketTable(spark, str(tmp_path / "loaded"))
+    load_extracts(loaded, landing)
+    assert set(column_by_key(streamed.tickets(), "star")) == {"A", "B", "E"}
+    assert sorted(streamed.tickets().collect()) == sorted(loaded.tickets().collect())
+    assert sorted(row.reason for row in streamed.quarantine().collect()) == ["bad_header", "malformed_record"]
+
+
+def test_a_backlog_comes_in_batches_and_a_failed_job_gets_its_rows_once(spark, tmp_path):
+    landing, path = Landing(spark, str(tmp_path / "landing"), numbered=False), str(tmp_path / "sorted")
+    for name in "AB":
+        write_csv(tmp_path / f"landing/extracts/extract_date=2024-05-01/{name}.csv", [ticket(name)])
+    starts = []
+
+    def start(stream, schedule):
+        starts.append(schedule)
+        if len(starts) == 2:
+            raise RuntimeError("the job is down")
+        return ingest.start_cleaning(stream, path, schedule)
+
+    with pytest.raises(StreamingQueryException, match="the job is down"):
+        follow_landing(landing, start, Schedule(f"{path}-at"), max_batch_bytes=1).awaitTermination()
+    assert ingest.read_cleaning_output(spark, path).count() == 1
+    follow_landing(landing, start, Schedule(f"{path}-at"), max_batch_bytes=1).awaitTermination()
+    assert sorted(row.ticket_id for row in ingest.read_cleaning_output(spark, path).collect()) == ["A", "B"]
+
+
 def test_cleaning(spark, rehearsal):
     def start(stream, schedule):
         return ingest.start_cleaning(stream, rehearsal.output, schedule)

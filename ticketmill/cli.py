@@ -9,11 +9,21 @@ from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ticketmill.jobs import cycle, exports, features, ingest, scoring, training, wine
+from ticketmill.models.forest import Forest
 from ticketmill.models.home import ModelHome
 from ticketmill.models.linear import Penalty
-from ticketmill.models.registry import FOREST_NAME, WINE_NAME, Choice, load_forest, load_linear, read_versions
+from ticketmill.models.registry import (
+    FOREST_NAME,
+    WINE_NAME,
+    Choice,
+    Registered,
+    load_forest,
+    load_linear,
+    read_versions,
+)
 from ticketmill.operators.examples import DAYS
 from ticketmill.plans.catalog import named_queries
 from ticketmill.schema import TICKET_FIELDS
@@ -28,6 +38,7 @@ from ticketmill.sources.ticket_table import TicketTable, read_tickets
 from ticketmill.sources.wine import read_wine_files, wine_samples
 from ticketmill.streaming import ingest as stream_ingest
 from ticketmill.streaming import scoring as stream_scoring
+from ticketmill.streaming.intake import StartJob, follow_landing
 from ticketmill.streaming.schedule import Schedule
 from ticketmill.streaming.summary import start_resolution_summary
 
@@ -113,8 +124,8 @@ def _model(args: Namespace, default_name: str) -> tuple[str, Choice]:
     return args.model_name or default_name, Choice(args.version, args.run)
 
 
-def _extract_stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    return _landing(spark, args).stream_extracts(args.batch_bytes)
+def _follow(spark: SparkSession, args: Namespace, start: StartJob) -> None:
+    follow_landing(_landing(spark, args), start, _schedule(args), args.batch_bytes).awaitTermination()
 
 
 def _schedule(args: Namespace) -> Schedule:
@@ -294,32 +305,33 @@ def daily_cycle(spark: SparkSession, args: Namespace) -> None:
 def stream_load(spark: SparkSession, args: Namespace) -> None:
     """Upsert extracts into the ticket table as they land, after the full export if there is no table yet."""
     ingest.load_dump(_table(spark, args), _landing(spark, args), _rules(args))
-    extracts = _extract_stream(spark, args)
-    stream_ingest.start_ingest(extracts, args.table, _schedule(args), _rules(args)).awaitTermination()
+    _follow(spark, args, lambda rows, schedule: stream_ingest.start_ingest(rows, args.table, schedule, _rules(args)))
 
 
 @command(*LANDING, "output", *STREAMING)
 def stream_clean(spark: SparkSession, args: Namespace) -> None:
     """Sort rows into a clean folder and a quarantine as they land."""
-    stream_ingest.start_cleaning(_extract_stream(spark, args), args.output, _schedule(args)).awaitTermination()
+    _follow(spark, args, lambda rows, schedule: stream_ingest.start_cleaning(rows, args.output, schedule))
 
 
 @command(*LANDING, "table", "output", *STREAMING)
 def stream_summary(spark: SparkSession, args: Namespace) -> None:
     """Keep mean resolution hours by tag and district current."""
     stored = read_tickets(spark, args.table)
-    start_resolution_summary(_extract_stream(spark, args), stored, args.output, _schedule(args)).awaitTermination()
+    _follow(spark, args, lambda rows, schedule: start_resolution_summary(rows, stored, args.output, schedule))
 
 
 @command(*LANDING, *MODEL, "output", *STREAMING)
 def stream_score(spark: SparkSession, args: Namespace) -> None:
     """Keep each ticket's predictions current, always with the latest forest unless one is chosen."""
-    stream_scoring.start_ticket_scoring(
-        _extract_stream(spark, args),
-        lambda: load_forest(read_versions(spark, args.registry), *_model(args, FOREST_NAME)),
-        args.output,
-        _schedule(args),
-    ).awaitTermination()
+
+    def forest() -> Registered[Forest]:
+        return load_forest(read_versions(spark, args.registry), *_model(args, FOREST_NAME))
+
+    def start(rows: DataFrame, schedule: Schedule) -> StreamingQuery:
+        return stream_scoring.start_ticket_scoring(rows, forest, args.output, schedule)
+
+    _follow(spark, args, start)
 
 
 @command("requests", *MODEL, "output", "checkpoint", "interval")
@@ -334,15 +346,18 @@ def stream_requests(spark: SparkSession, args: Namespace) -> None:
 def stream_errors(spark: SparkSession, args: Namespace) -> None:
     """Track a registered forest's error by day of completion."""
     latest = load_forest(read_versions(spark, args.registry), *_model(args, FOREST_NAME))
-    extracts = _extract_stream(spark, args)
-    stream_scoring.start_error_tracking(extracts, latest, args.output, _schedule(args)).awaitTermination()
+
+    def start(rows: DataFrame, schedule: Schedule) -> StreamingQuery:
+        return stream_scoring.start_error_tracking(rows, latest, args.output, schedule)
+
+    _follow(spark, args, start)
 
 
 @command(*LANDING, "table", "models", *STREAMING)
 def stream_retrain(spark: SparkSession, args: Namespace) -> None:
     """Upsert extracts as they land, and publish a new forest after each batch."""
     home = ModelHome(spark, args.models)
-    stream_scoring.start_retraining(_extract_stream(spark, args), args.table, home, _schedule(args)).awaitTermination()
+    _follow(spark, args, lambda rows, schedule: stream_scoring.start_retraining(rows, args.table, home, schedule))
 
 
 @command("name", "data", "output")

@@ -3,24 +3,27 @@
     <landing>/dump/*.csv                                the full export
     <landing>/extracts/extract_date=YYYY-MM-DD/*.csv    the changes of each day
 
-Every file starts with a header. Batch reads share a file among many tasks and bind its columns by name. A file that
-lacks a field and a record with too few or too many fields stop nothing: they give a row whose `outcome` isn't `clean`,
-whose text is in `raw`, and which has no `ticket_id`, so that no job takes it for a ticket.
+Every file starts with a header. It is shared among many tasks, and its columns are bound by name. A file that lacks a
+field and a record with too few or too many fields stop nothing: they give a row whose `outcome` isn't `clean`, whose
+text is in `raw`, and which has no `ticket_id`, so that no job takes it for a ticket.
 """
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ticketmill.schema import CLEAN, PLACE_IN_FILES, TICKET_FIELDS, text_columns
+from ticketmill.schema import CLEAN, PLACE_IN_FILES, TICKET_FIELDS
 from ticketmill.sources.csv_files import read_csv_files
-from ticketmill.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS
-from ticketmill.sources.dataset import SCHEMAS
+from ticketmill.sources.csv_format import WRITE_OPTIONS
 from ticketmill.sources.files import Folder
 
 _DAY_PREFIX = "extract_date="
 _NO_ROW_ID = "CAST(NULL AS BIGINT) AS row_id"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# By default a stream skips a file that was last changed a week before the newest one, as a restored backup may be.
+_ANY_FILE_AGE = "36500d"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 class Landing:
@@ -59,36 +62,30 @@ class Landing:
 
     def read_extracts(self, days: Iterable[str] | None = None) -> DataFrame:
         """The extracts of the given ISO dates, by default all."""
-        rows = self._read([f"{self._extracts}/{_DAY_PREFIX}{day}" for day in self.extract_sizes(days)])
-        return rows.selectExpr("*", f"date(left(substring_index(file_id, '/{_DAY_PREFIX}', -1), 10)) AS extract_date")
+        return self._read_dated([f"{self._extracts}/{_DAY_PREFIX}{day}" for day in self.extract_sizes(days)])
+
+    def read_files(self, paths: Iterable[str]) -> DataFrame:
+        """The same for some of the files that `stream_files` names."""
+        return self._read_dated([_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths])
 
     def read_well_formed(self, days: Iterable[str] | None = None) -> DataFrame:
         """The same without what couldn't be read, and without the columns that only serve to report that."""
         rows = self.read_extracts(days).where(f"outcome = '{CLEAN}'").drop("raw", "outcome")
         return rows.drop(*PLACE_IN_FILES) if self.numbered else rows
 
-    def stream_extracts(self, max_batch_bytes: int | None = None) -> DataFrame:
-        """All extracts, present and future, as a stream. Unnumbered rows get their `record_no` in each batch.
-
-        A stream's schema is fixed, so a file whose header has other columns, or another order, stops it.
-        """
-        columns = SCHEMAS["ticket_dump"] if self.numbered else text_columns(TICKET_FIELDS)
-        reader = self.spark.readStream.schema(f"{columns}, raw string, extract_date date")
+    def stream_files(self, max_batch_bytes: int | None = None) -> DataFrame:
+        """The `path` of every file of the extracts, present and future, as a stream. No file is opened for it."""
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-        rows = reader.options(**READ_OPTIONS, mode="PERMISSIVE", columnNameOfCorruptRecord="raw").csv(self._extracts)
-        order = () if self.numbered else (_NO_ROW_ID, "_metadata.file_path AS file_id")
-        marked = rows.selectExpr("*", f"IF(raw IS NULL, '{CLEAN}', 'malformed_record') AS outcome", *order)
-        return marked.withColumn("ticket_id", F.expr("IF(raw IS NULL, ticket_id, NULL)"))
+        days = f"{self._extracts}/{_DAY_PREFIX}*"
+        return reader.load(days, recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE).select("path")
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        if self.numbered:
-            return read_csv_files(self.spark, folders, self._header, whole_numbers=["row_id"])
-        return read_csv_files(self.spark, folders).selectExpr("*", _NO_ROW_ID)
+    def _read_dated(self, paths: list[str]) -> DataFrame:
+        day = f"date(left(substring_index(file_id, '/{_DAY_PREFIX}', -1), 10))"
+        return self._read(paths).selectExpr("*", f"{day} AS extract_date")
 
-
-def with_record_numbers(batch: DataFrame) -> DataFrame:
-    """Complete the order of a batch of unnumbered files. Only a batch, not its stream, can number rows."""
-    unnumbered = "file_id" in batch.columns and "record_no" not in batch.columns
-    # One task reads a file from start to end, so the ids rise along it. They are only compared within a file.
-    return batch.selectExpr("*", "monotonically_increasing_id() AS record_no") if unnumbered else batch
+    def _read(self, paths: list[str]) -> DataFrame:
+        if self.numbered:
+            return read_csv_files(self.spark, paths, self._header, whole_numbers=["row_id"])
+        return read_csv_files(self.spark, paths).selectExpr("*", _NO_ROW_ID)

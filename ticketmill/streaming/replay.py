@@ -4,21 +4,19 @@ All rows are delivered, unchanged, in waves of consecutive days. `day` names a d
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from ticketmill.session import side_by_side
 from ticketmill.sources.files import TemporaryFolder
+from ticketmill.streaming.intake import StartJob
 from ticketmill.streaming.schedule import Schedule
 
 
-def replay(
-    archive: DataFrame, start: Callable[[DataFrame, Schedule], StreamingQuery], day: str = "extract_date"
-) -> None:
+def replay(archive: DataFrame, start: StartJob, day: str = "extract_date") -> None:
     """After each wave, start the job from its checkpoint and wait until it has caught up and stopped."""
     with TemporaryFolder(archive.sparkSession, "replay") as folder:
         for stream in deliveries(archive, folder, day):
