@@ -105,6 +105,18 @@ def test_signatures_hold_the_first_keys_and_give_hamming_distances():
     assert np.array_equal(hamming_distances(signatures[:9, None], signatures), (bits[:9, None] != bits).sum(axis=2))
 
 
+@pytest.mark.parametrize("n_factors", [16, 48, 200, 512])
+def test_recall_holds_for_wide_vectors_that_vary_in_fewer_directions(n_factors):
+    random = np.random.default_rng(6)
+    basis = np.linalg.qr(random.normal(size=(512, n_factors)))[0].T
+    factors = unit_rows(random.normal(size=(6000, n_factors)))
+    index = fit_index(factors[:4000] @ basis, 10, 0.9, 0.98, seed=0)
+    units, partners = factors[4000:] @ basis, at_cosine(factors[4000:], 0.9, random) @ basis
+    shares_key = (index.keys(units) == index.keys(partners)).any(axis=1)
+    is_near = hamming_distances(index.signatures(units), index.signatures(partners)) <= index.radius
+    assert np.mean(shares_key & is_near) >= 0.95
+
+
 def test_null_ids_repeated_rows_and_extreme_magnitudes(spark):
     rows = [(None, [1.0, 1.0]), (4, [1e300, 1e300]), (4, [1e300, 1e300]), (3, [1e-300, 1e-300])]
     result = near_duplicate_vectors(table(spark, rows, VECTORS)).orderBy("vec_id").collect()

@@ -13,6 +13,8 @@ MAX_KEY_BITS = 31
 MAX_TABLES = 256
 SIGNATURE_BITS = 256
 MIN_PROBES = 2048
+# Gives a probe a direction to turn in even if all sampled vectors lie on one line.
+JITTER = 1e-6
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,7 @@ def fit_index(sample: np.ndarray, key_bits: int, min_cosine: float, recall: floa
     components = np.linalg.svd(training - mean, full_matrices=False)[2][:MAX_ROTATION_BITS].T
     points = (training - mean) @ components
     probes = np.tile(held_out, (math.ceil(MIN_PROBES / len(held_out)), 1))
-    partners = _turned(probes, min_cosine, random)
+    partners = _turned(probes, min_cosine, held_out - mean, random)
     projection = np.empty((len(mean), 0))
     for bits in range(min(key_bits, MAX_KEY_BITS), 0, -1):
         is_found = np.zeros(len(probes), bool)
@@ -96,7 +98,12 @@ def fit_index(sample: np.ndarray, key_bits: int, min_cosine: float, recall: floa
     return single_bucket
 
 
-def _turned(units: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
-    noise = random.standard_normal(units.shape)
+def _turned(units: np.ndarray, cosine: float, deviations: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Partners at `cosine`, in random directions that vary as the `deviations` do.
+
+    Uniform directions would mostly miss the principal components of wide vectors, and make pairs look easy to find.
+    """
+    mixtures = random.standard_normal((len(units), len(deviations))) @ deviations
+    noise = mixtures + JITTER * random.standard_normal(units.shape)
     sideways = unit_rows(noise - units * np.sum(noise * units, axis=1, keepdims=True))
     return cosine * units + math.sqrt(1 - cosine**2) * sideways
