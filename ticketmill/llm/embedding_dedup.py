@@ -70,7 +70,8 @@ def near_duplicate_vectors(
         .selectExpr("content", "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(component_id, id) AS first")
     )
     component = F.coalesce("first", "id")
-    return rows.join(classes, "content", "left").select(
+    joined = Counted.of(classes, "classes").join_skewed(rows, ["content"], row_bytes=48, spread_by="id", how="left")
+    return joined.select(
         F.col("id").alias(id_column),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

@@ -84,15 +84,22 @@ def sanitise(
         F.col(text_column).cast("string").alias("text"),
     )
     holds_entity = _holds_identifier(F.col("text"))
-    holders = stage(rows.where(holds_entity).withColumn("text_key", F.xxhash64("text")), "personal-texts")
+    holders = _stage_numbered(rows.where(holds_entity).withColumn("text_key", F.xxhash64("text")), "personal-texts")
     telling = _telling_terms(rows.select("text"), holders, limits)
-    rewritten = holders.join(telling, "text_key", "left").select("row", _rewrite(limits, "text", "terms").alias("new"))
+    row_bytes = telling.rows.selectExpr("8 * (1 + nvl(ceil(avg(size(terms))), 0))").first()[0]
+    marked = telling.join_skewed(holders, ["text_key"], row_bytes, spread_by="row_no", how="left")
+    rewritten = marked.select("row", _rewrite(limits, "text", "terms").alias("new"))
     untouched = rows.where(~holds_entity).select("row", "text", F.array().cast(SPANS_TYPE))
     result = rewritten.select("row", "new.text", "new.spans").union(untouched)
     restored = [(F.col("text") if name == text_column else F.col("row")[name]).alias(name) for name in others.columns]
     return result.select(*restored, F.col("spans").alias(spans_column))
 
 
+def _stage_numbered(rows: DataFrame, purpose: str) -> DataFrame:
+    """Stage rows with a `row_no`, by which even equal ones can be dealt over tasks."""
+    return stage(rows.withColumn("row_no", F.monotonically_increasing_id()), purpose)
+
+
 def _holds_identifier(text: Column) -> Column:
     @F.arrow_udf("boolean")
     def holds_identifier(texts: pa.Array) -> pa.Array:
@@ -101,11 +108,12 @@ def _holds_identifier(text: Column) -> Column:
     return holds_identifier(text)
 
 
-def _telling_terms(texts: DataFrame, holders: DataFrame, limits: Disclosure) -> DataFrame:
+def _telling_terms(texts: DataFrame, holders: DataFrame, limits: Disclosure) -> Counted:
     """By `text_key`, the keys of the `terms` and stems that disclose too much of one of that text's entities."""
     schema = "text_key long, entity long, terms array<struct<term: long, context: long>>"
-    mentions = stage(holders.select("text_key", "text").mapInArrow(partial(_mentions, limits), schema), "mentions")
-    meetings = mentions.selectExpr("text_key", "entity", "inline(terms)")
+    by_entity = holders.select("text_key", "text").mapInArrow(partial(_mentions, limits), schema)
+    mentions = _stage_numbered(by_entity, "mentions")
+    meetings = mentions.selectExpr("row_no", "text_key", "entity", "inline(terms)")
     met = meetings.groupBy("entity", "term").agg(*named(n_both="count(*)", n_contexts="count(DISTINCT context)"))
     pairs = stage(met.where(F.col("n_contexts") >= limits.min_contexts), "term-pairs")
     n_docs = double(texts.count())
@@ -116,8 +124,8 @@ def _telling_terms(texts: DataFrame, holders: DataFrame, limits: Disclosure) ->
         f"{disclosed} > {double(limits.max_share)} * {content}"
     )
     telling = Counted.of(excessive.select("entity", "term"), "telling-pairs")
-    found = meetings.join(telling.join_side(16), ["entity", "term"])
-    return stage(found.groupBy("text_key").agg(F.collect_set("term").alias("terms")), "telling-terms")
+    found = telling.join_skewed(meetings, ["entity", "term"], row_bytes=16, spread_by="row_no")
+    return Counted.of(found.groupBy("text_key").agg(F.collect_set("term").alias("terms")), "telling-terms")
 
 
 def _mentions(limits: Disclosure, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

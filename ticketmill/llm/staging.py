@@ -1,4 +1,4 @@
-"""Intermediate tables whose size is known, so that a join can tell whether they may be broadcast."""
+"""Intermediate tables whose size is known, and joins with them that no frequent key can unbalance."""
 
 from dataclasses import dataclass
 
@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from ticketmill.operators.lookup import MAX_BROADCAST_BYTES, ROW_OVERHEAD_BYTES
 from ticketmill.session import stage
 
+ROWS_PER_SALT = 4096
+MAX_SALTS = 1 << 16
+# Bounds the broadcast list of frequent keys. A key that doesn't make the list has less than one in so many rows.
+MAX_SALTED_KEYS = 1 << 17
+
 
 @dataclass(frozen=True)
 class Counted:
@@ -23,6 +28,36 @@ class Counted:
         return cls(staged, staged.count())
 
     def join_side(self, row_bytes: int) -> DataFrame:
-        """The table, marked for broadcast if that is small enough with at most `row_bytes` in a row."""
-        is_small = self.count * (row_bytes + ROW_OVERHEAD_BYTES) <= MAX_BROADCAST_BYTES
-        return F.broadcast(self.rows) if is_small else self.rows
+        """The table, marked for broadcast if that is small enough with `row_bytes` in a row. For evenly used keys."""
+        return F.broadcast(self.rows) if self._is_small(row_bytes) else self.rows
+
+    def join_skewed(
+        self, rows: DataFrame, on: list[str], row_bytes: int, spread_by: str, how: str = "inner"
+    ) -> DataFrame:
+        """Join `rows`, any number of which may share a key, to this table: by broadcast, or else by `salted_join`."""
+        if self._is_small(row_bytes):
+            return rows.join(F.broadcast(self.rows), on, how)
+        return salted_join(rows, self.rows, on, spread_by, how)
+
+    def _is_small(self, row_bytes: int) -> bool:
+        return self.count * (row_bytes + ROW_OVERHEAD_BYTES) <= MAX_BROADCAST_BYTES
+
+
+def salted_join(rows: DataFrame, side: DataFrame, on: list[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner or left join that deals the `rows` of each frequent key, null included, over many tasks.
+
+    A counting pass gives a key one salt for every `ROWS_PER_SALT` rows, and a row picks its salt by the column
+    `spread_by`. Only the rows of `side` with such a key are repeated, so `side` may be as large as `rows`.
+    """
+    key_hash = F.xxhash64(*on).alias("_key_hash")
+    n_salts = F.expr(f"least(ceil(count(*) / {ROWS_PER_SALT}), {MAX_SALTS}) AS _n_salts")
+    frequent = rows.groupBy(key_hash).agg(n_salts).where("_n_salts > 1")
+    listed = stage(frequent.orderBy(F.desc("_n_salts")).limit(MAX_SALTED_KEYS), "frequent-keys")
+
+    def with_salt(table: DataFrame, salt: str) -> DataFrame:
+        marked = table.select("*", key_hash).join(F.broadcast(listed), "_key_hash", "left").fillna(1, ["_n_salts"])
+        return marked.selectExpr("* EXCEPT (_key_hash, _n_salts)", f"{salt} AS _salt")
+
+    dealt = with_salt(rows, f"pmod(xxhash64({spread_by}), _n_salts)")
+    repeated = with_salt(side, "explode(sequence(0, _n_salts - 1))")
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")

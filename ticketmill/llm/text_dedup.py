@@ -126,7 +126,8 @@ def _shared_buckets(sketches: DataFrame, rule: NearDuplicates) -> DataFrame:
     )
     distinct = filled.where("is_shared").groupBy("members").agg(F.min("group").alias("group"))
     shared = Counted.of(distinct.select("group"), "buckets")
-    return banded.join(shared.join_side(8), "group").distinct().selectExpr("group", "id", "1L AS weight")
+    members = shared.join_skewed(banded, ["group"], row_bytes=8, spread_by="id")
+    return members.distinct().selectExpr("group", "id", "1L AS weight")
 
 
 def _screen(rule: NearDuplicates, rows: pa.RecordBatch) -> PairTest:

@@ -72,7 +72,8 @@ def page_chunks(
     ).selectExpr("*", "bigint(length(payload)) AS size", "unhex(sha2(payload, 256)) AS content")
     copies = rows.where(F.col("size") >= min_revisit_bytes).groupBy("content")
     repeated = copies.agg(*named(first="min(id)", last="max(id)")).where("first < last").drop("last")
-    joined = rows.join(Counted.of(repeated, "repeated-payloads").join_side(48), "content", "left")
+    originals = Counted.of(repeated, "repeated-payloads")
+    joined = originals.join_skewed(rows, ["content"], row_bytes=48, spread_by="id", how="left")
     revisits = F.coalesce(F.col("id") > F.col("first"), F.lit(False))
     http_head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
     records = joined.withColumn("sha1", F.sha1("payload")).select(
