@@ -90,12 +90,12 @@ def test_slices_and_tiles_connect_what_all_pairs_would(spark, many_partitions):
     assert components_of(places, links.collect()) == components_of(places, close)
 
 
-@pytest.mark.parametrize("max_links_in_task", [60, 10_000])
-def test_components_of_chains_and_stars(spark, many_partitions, max_links_in_task):
+@pytest.mark.parametrize("portion_links", [1, 60, 10_000])
+def test_components_of_chains_and_stars(spark, many_partitions, portion_links):
     nodes = random.Random(0).sample(range(-500, 500), 400)
     star = [(nodes[150], node) for node in nodes[150:380]]
     links = [*pairwise(nodes[:150]), *star, *zip(nodes[380:390], nodes[390:])]
-    found = connected_components(table(spark, links + links[:5], "id long, other long"), max_links_in_task)
+    found = connected_components(table(spark, links + links[:5], "id long, other long"), portion_links)
     assert column_by_key(found, "component_id", "id") == components_of(nodes, links)
 
 

@@ -1,16 +1,18 @@
 """Connected components of a graph of any size."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketmill.llm.arrays import mix
 from ticketmill.llm.staging import Counted
-from ticketmill.session import stage
 
-MAX_LINKS_IN_TASK = 1 << 20
+PORTION_LINKS = 1 << 20
+PAIR_BYTES = 16
 
 
 def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -25,29 +27,30 @@ def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.nda
     return roots
 
 
-def connected_components(links: DataFrame, max_links_in_task: int = MAX_LINKS_IN_TASK) -> DataFrame:
+def connected_components(links: DataFrame, portion_links: int = PORTION_LINKS) -> DataFrame:
     """`id, component_id` for every id that `links` (`id, other`) join to another: the smallest id it can reach.
 
-    The graph is shrunk by local contraction (Łącki, Mirrokni and Włodarczyk, 2018): each node takes the name of
-    its first neighbour in a random order, which removes a constant share of the nodes even from a long chain.
-    That is an aggregate, so a node may have any number of neighbours. Once a count shows that at most
-    `max_links_in_task` links are left, one task finishes them.
+    The graph is shrunk by local contraction (after Łącki, Mirrokni and Włodarczyk, 2018) until no link is left.
+    Tasks connect their own links, `portion_links` at a time, and each node takes the name of the first node, in a
+    random order, that any task saw it reach. That removes a constant share of the nodes even from a long chain, and
+    as it is an aggregate, a node may have any number of neighbours.
     """
     renamings = []
     remaining = _distinct_links(links)
-    while remaining.count > max_links_in_task:
-        names = stage(_first_neighbours(remaining.rows, seed=len(renamings)), "contraction")
+    if not remaining.count:
+        return remaining.rows.toDF("id", "component_id")
+    while remaining.count:
+        contract = partial(_contract, len(renamings), portion_links)
+        reached = remaining.rows.mapInArrow(contract, "id long, name long, place long")
+        names = Counted.of(reached.groupBy("id").agg(F.min_by("name", "place").alias("name")), "contraction")
         renamings.append(names)
-        renamed = remaining.rows.join(names, "id").selectExpr("other AS id", "name AS other")
-        remaining = _distinct_links(renamed.join(names, "id").selectExpr("name AS id", "other"))
-    components = remaining.rows.repartition(1).mapInArrow(_finish, "id long, component_id long")
+        remaining = _distinct_links(_rename_and_turn(_rename_and_turn(remaining.rows, names), names))
+    final = renamings.pop()
     for names in reversed(renamings):
-        named = names.join(components.withColumnRenamed("id", "name"), "name", "left")
-        components = stage(named.selectExpr("id", "coalesce(component_id, name) AS component_id"), "components")
-    if not renamings:
-        return components
-    smallest = stage(components.groupBy("component_id").agg(F.min("id").alias("smallest")), "smallest-ids")
-    return components.join(smallest, "component_id").selectExpr("id", "smallest AS component_id")
+        followed = _rename_and_turn(names.rows.selectExpr("name AS id", "id AS other"), final)
+        final = Counted.of(followed.toDF("id", "name"), "components")
+    smallest = Counted.of(final.rows.groupBy("name").agg(F.min("id").alias("component_id")), "smallest-ids")
+    return smallest.join_skewed(final.rows, ["name"], PAIR_BYTES, spread_by="id").drop("name")
 
 
 def _distinct_links(links: DataFrame) -> Counted:
@@ -55,14 +58,28 @@ def _distinct_links(links: DataFrame) -> Counted:
     return Counted.of(ordered.distinct(), "links")
 
 
-def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    first = f"IF(xxhash64(id, {seed}) < xxhash64(other, {seed}), id, other)"
-    ends = links.selectExpr("explode(array(id, other)) AS id", f"{first} AS name")
-    return ends.groupBy("id").agg(F.expr(f"min_by(name, xxhash64(name, {seed})) AS name"))
+def _rename_and_turn(links: DataFrame, names: Counted) -> DataFrame:
+    """Give the `id` end of each link its new name, if it has one, and swap the ends."""
+    joined = names.join_skewed(links, ["id"], PAIR_BYTES, spread_by="other", how="left")
+    return joined.selectExpr("other AS id", "coalesce(name, id) AS other")
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.column_stack([batch["id"], batch["other"]]) for batch in batches]
-    if ends:
-        ids, nodes = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
-        yield pa.record_batch({"id": ids, "component_id": ids[smallest_reachable(len(ids), nodes[::2], nodes[1::2])]})
+def _contract(seed: int, portion_links: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of each portion, the first node that it reaches there, and that one's `place` in the order."""
+    for ends in _portions(batches, portion_links):
+        scrambled = mix(mix(ends.view(np.uint64)) + np.uint64(seed)).view(np.int64)
+        places, first_seen, nodes = np.unique(scrambled, return_index=True, return_inverse=True)
+        ids, roots = ends[first_seen], smallest_reachable(len(places), nodes[::2], nodes[1::2])
+        yield pa.record_batch({"id": ids, "name": ids[roots], "place": places[roots]})
+
+
+def _portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
+    """The ends of up to `size` links at a time, each link's two side by side."""
+    pending = np.empty(0, np.int64)
+    for batch in batches:
+        pending = np.append(pending, np.column_stack([batch["id"], batch["other"]]))
+        while len(pending) > 2 * size:
+            portion, pending = np.split(pending, [2 * size])
+            yield portion
+    if len(pending):
+        yield pending
