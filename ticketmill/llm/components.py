@@ -30,22 +30,23 @@ def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.nda
 def connected_components(links: DataFrame, portion_links: int = PORTION_LINKS) -> DataFrame:
     """`id, component_id` for every id that `links` (`id, other`) join to another: the smallest id it can reach.
 
-    The graph is shrunk by local contraction (after Łącki, Mirrokni and Włodarczyk, 2018) until no link is left.
-    Tasks connect their own links, `portion_links` at a time, and each node takes the name of the first node, in a
-    random order, that any task saw it reach. That removes a constant share of the nodes even from a long chain, and
-    as it is an aggregate, a node may have any number of neighbours.
+    The graph is shrunk by local contraction (after Łącki, Mirrokni and Włodarczyk, 2018). Tasks connect their own
+    links, `portion_links` at a time, and each node takes the name of the first node, in a random order, that any task
+    saw it reach. That removes a constant share of the nodes even from a long chain, and as it is an aggregate, a node
+    may have any number of neighbours. Once a count shows that a single portion is left, one task finishes it.
     """
     renamings = []
     remaining = _distinct_links(links)
-    if not remaining.count:
-        return remaining.rows.toDF("id", "component_id")
-    while remaining.count:
+    while remaining.count > portion_links:
         contract = partial(_contract, len(renamings), portion_links)
         reached = remaining.rows.mapInArrow(contract, "id long, name long, place long")
         names = Counted.of(reached.groupBy("id").agg(F.min_by("name", "place").alias("name")), "contraction")
         renamings.append(names)
         remaining = _distinct_links(_rename_and_turn(_rename_and_turn(remaining.rows, names), names))
-    final = renamings.pop()
+    finished = remaining.rows.repartition(1).mapInArrow(_finish, "id long, component_id long")
+    if not renamings:
+        return finished
+    final = Counted.of(finished.toDF("id", "name"), "components")
     for names in reversed(renamings):
         followed = _rename_and_turn(names.rows.selectExpr("name AS id", "id AS other"), final)
         final = Counted.of(followed.toDF("id", "name"), "components")
@@ -83,3 +84,10 @@ def _portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarr
             yield portion
     if len(pending):
         yield pending
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = [np.column_stack([batch["id"], batch["other"]]) for batch in batches]
+    if ends:
+        ids, nodes = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
+        yield pa.record_batch({"id": ids, "component_id": ids[smallest_reachable(len(ids), nodes[::2], nodes[1::2])]})
