@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, prose, read_corpus, table, with_clashing_columns, words_of
 from tests.support import assert_same_rows, column_by_key, records
+from ticketmill.llm import key_filter, staging, suffix_tree
 from ticketmill.llm.queries import language_model_scores
 from ticketmill.llm.suffix_tree import TreeGrowth, fit_suffix_tree
 
@@ -32,8 +33,7 @@ class PlainTree:
         return [(tokens[max(at - self.growth.max_depth, 0) : at], tokens[at]) for at in range(1, len(tokens))]
 
     def listed(self, context):
-        least = max(self.growth.min_count, self.growth.min_share * self.successors[()].total())
-        return [token for token, count in self.successors[context].items() if count >= least]
+        return [token for token, count in self.successors[context].items() if count >= self.growth.min_count]
 
     def diverges(self, context):
         own, suffix, listed = self.successors[context], self.successors[context[1:]], self.listed(context)
@@ -62,7 +62,7 @@ def phrases(seed):
     return " ".join(draw.choices(choices, k=draw.randrange(12)))
 
 
-@pytest.mark.parametrize("growth", [TreeGrowth(), TreeGrowth(max_depth=2, min_share=0.01, penalty=0.1)])
+@pytest.mark.parametrize("growth", [TreeGrowth(), TreeGrowth(max_depth=2, min_count=40, penalty=0.1)])
 def test_scores_are_those_of_a_plain_tree(spark, many_partitions, growth):
     training, texts = [phrases(at) for at in range(300)], [*map(phrases, range(280, 340)), *ODD_TEXTS]
     tree, plain = fit_suffix_tree(documents(spark, training), growth), PlainTree(training, growth)
@@ -75,6 +75,26 @@ def test_scores_are_those_of_a_plain_tree(spark, many_partitions, growth):
         assert sum(plain.chance(context, token) for token in [*plain.successors[()], "unseen"]) == pytest.approx(1)
 
 
+def test_a_rare_context_is_retained_among_millions_of_tokens(spark):
+    training = ["a " * 10_000] * 310 + ["red fox"] * 3
+    tree = fit_suffix_tree(documents(spark, training), TreeGrowth(max_depth=1))
+    assert tree.n_tokens > 3_000_000
+    expected = math.log10(2.25 / len(training)) + 2 * math.log10(2.25 / 3)
+    assert tree.score(documents(spark, ["red fox"])).first()["score"] == pytest.approx(expected)
+
+
+def test_scores_are_the_same_when_the_tree_is_too_large_to_send(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "MAX_SENT_WEIGHTS", 5)
+    monkeypatch.setattr(key_filter, "MAX_CELLS", 1)
+    monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", 0)
+    training, texts = [phrases(at) for at in range(300)], [*map(phrases, range(280, 340)), *ODD_TEXTS]
+    docs, plain = documents(spark, texts), PlainTree(training, TreeGrowth())
+    scored = fit_suffix_tree(documents(spark, training)).score(docs.union(docs))
+    known = [sum(token in plain.successors[()] for _, token in plain.events(text)) for text in texts]
+    expected = [{"doc_id": at, "n_known": known[at], "score": plain.score(text)} for at, text in enumerate(texts)]
+    assert_same_rows(scored.select("doc_id", "n_known", "score"), expected * 2)
+
+
 def test_contexts_are_retained_only_where_they_help(spark):
     unseen = documents(spark, [phrases(-at) for at in range(1, 100)])
     tree = fit_suffix_tree(documents(spark, [phrases(at + 0.5) for at in range(300)]))

@@ -6,14 +6,16 @@ contexts of the last few tokens. A context is retained if what follows it diverg
 and each token is predicted by the longest retained context before it.
 
 A node lists its frequent successors with discounted counts, and shares the remaining probability among all other
-tokens as its suffix would. At most 1 / `min_share` sequences of each length can be frequent, which bounds what is
-collected and sent to tasks at any corpus size.
+tokens as its suffix would. Counts, nodes and the fitted weights are all tables that grow with the corpus.
+
+A token's key is its hash. A longer sequence's key is a hash of the keys of its two parts: its context (all but the
+last token) and its suffix (all but the first).
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -22,14 +24,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.sql import double, named
-from ticketmill.llm.arrays import distinct_by_row, offsets_of, portioned, ranges, tally
+from ticketmill.llm.arrays import (
+    GOLDEN,
+    MAX_PENDING_KEYS,
+    distinct_by_row,
+    mix,
+    offsets_of,
+    owners,
+    portioned,
+    ranges,
+    run_offsets,
+    tally,
+)
+from ticketmill.llm.key_filter import KeyFilter
+from ticketmill.llm.staging import Counted
 from ticketmill.llm.words import Words
 from ticketmill.session import stage
 
 # The key of the token that ends a text. As a context it stands for the start of one.
 BOUNDARY = 0
-_PART_BITS = 31
-_SCORED_SCHEMA = """id long, row_key long, n_tokens long, n_frequent long, log_counts double, gain double,
+# Tasks are sent the weights of so many sequences, and the others are joined. No score depends on it.
+MAX_SENT_WEIGHTS = 1 << 20
+_HALF_BITS = 32
+_SCORED_SCHEMA = """id long, row_key long, n_tokens long, n_known long, log_counts double, gain double,
     rare array<struct<key: long, times: long>>"""
 
 
@@ -37,59 +54,51 @@ _SCORED_SCHEMA = """id long, row_key long, n_tokens long, n_frequent long, log_c
 class TreeGrowth:
     """How the tree is grown from exact counts over all training texts.
 
-    A sequence is frequent if it occurs `min_count` times and makes up `min_share` of the N tokens. A context of up
-    to `max_depth` tokens passes if twice its count times its Kullback-Leibler divergence from its suffix exceeds
-    `penalty` * ln N for each successor that it lists; 1 is the Bayesian information criterion.
+    A sequence is frequent if it occurs `min_count` times among the N tokens. A context of up to `max_depth` tokens
+    passes if twice its count times its Kullback-Leibler divergence from its suffix exceeds `penalty` * ln N for
+    each successor that it lists; 1 is the Bayesian information criterion.
     """
 
     max_depth: int = 3
     min_count: int = 3
-    min_share: float = 1e-6
     penalty: float = 1.0
     discount: float = 0.75
 
 
 @dataclass(frozen=True)
-class Sequences:
-    """The frequent sequences of one length, and how often they occur.
-
-    A token's key is its hash. A longer sequence's key holds the positions of its two parts among the sequences
-    that are one token shorter: its context (all but the last token) and its suffix (all but the first).
-    """
-
-    keys: np.ndarray
-    counts: np.ndarray
+class Level:
+    """The retained contexts of one length, and the frequent sequences that are one token longer."""
 
-    @property
-    def contexts(self) -> np.ndarray:
-        return self.keys >> _PART_BITS
+    contexts: Counted
+    successors: DataFrame
 
     @property
-    def suffixes(self) -> np.ndarray:
-        return self.keys & ((1 << _PART_BITS) - 1)
-
-
-@dataclass(frozen=True)
-class Level:
-    """What the contexts of one length add to a token's log10 probability under their suffixes.
+    def n_contexts(self) -> int:
+        return self.contexts.count
 
-    `listed` is by the sequence that the token completes, `unlisted` by the context. Both are 0 for a context that
-    was not retained, and end with a 0 for position -1.
-    """
+    def gains(self) -> DataFrame:
+        """`key, n, gain`: what each occurrence of a sequence adds to a text's log10 probability under the suffixes.
 
-    listed: np.ndarray
-    unlisted: np.ndarray
-    n_contexts: int
+        A context adds the gain of the tokens that it doesn't list, and a listed successor replaces that by its own.
+        """
+        unlisted = Counted(self.contexts.rows.select("context", "unlisted"), self.n_contexts)
+        listed = unlisted.join_skewed(self.successors, ["context"], row_bytes=16, spread_by="key")
+        return listed.selectExpr("key", "n", "log10(chance / suffix_chance) - unlisted AS gain").union(
+            self.contexts.rows.select("context", "n_context", "unlisted")
+        )
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model. `vocabulary` has the `key` and the count `n` of every training token."""
+    """A fitted model.
+
+    `weights` has the `key`, the count `n` and the `gain` of every training token, retained context and listed
+    sequence. `log_count` is log10(n + 1) for a single token, and otherwise 0.
+    """
 
-    vocabulary: DataFrame
+    weights: Counted
     n_tokens: int
     n_distinct: int
-    sequences: Sequence[Sequences]
     levels: Sequence[Level]
 
     def score(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -99,20 +108,23 @@ class SuffixTree:
         empty, and an empty one has just its end. Rows with null or repeated ids are scored like any other. Other
         columns are ignored, and an empty table gives an empty result.
 
-        Tasks know the counts of the frequent tokens, so only the rare ones are joined to the vocabulary.
+        Tasks know the weights of the commonest tokens and sequences, so only the rare ones are joined to the table.
         """
         texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
         keyed = texts.withColumn("row_key", F.xxhash64("text"))
-        walk = partial(_score, [known.keys for known in self.sequences], self.sequences[0].counts, self.levels)
+        weights = self.weights.rows
+        is_sent = F.col("n") > _largest_joined_count(weights)
+        sent = weights.where(is_sent).drop("n").toArrow()
+        walk = partial(_score, sent, KeyFilter.of(self.weights), len(self.levels))
         walked = stage(keyed.mapInArrow(walk, _SCORED_SCHEMA), "token-scores")
-        rare = walked.selectExpr("id", "row_key", "inline(rare)").join(self.vocabulary, "key")
+        rare = walked.selectExpr("id", "row_key", "inline(rare)").join(weights.where(~is_sent), "key")
+        joined = named(n_known="IF(log_count > 0, times, 0)", log_counts="times * log_count", gain="times * gain")
         parts = walked.selectExpr("* EXCEPT (rare)", "1 AS copies").unionByName(
-            rare.selectExpr("id", "row_key", "times AS n_frequent", "times * log10(n + 1) AS log_counts"),
-            allowMissingColumns=True,
+            rare.select("id", "row_key", *joined), allowMissingColumns=True
         )
         totals = parts.groupBy("id", "row_key").agg(
-            *named(copies="sum(copies)", n_tokens="max(n_tokens)", gain="max(gain)"),
-            *named(n_known="sum(n_frequent) DIV sum(copies)", log_counts="sum(log_counts) / sum(copies)"),
+            *named(copies="sum(copies)", n_tokens="max(n_tokens)", gain="sum(gain) / sum(copies)"),
+            *named(n_known="sum(n_known) DIV sum(copies)", log_counts="sum(log_counts) / sum(copies)"),
         )
         base = f"log_counts - n_tokens * {double(math.log10(self.n_tokens + self.n_distinct + 1))}"
         return totals.withColumn("copy", F.expr("explode(sequence(1, copies))")).select(
@@ -121,59 +133,69 @@ class SuffixTree:
 
 
 def fit_suffix_tree(docs: DataFrame, growth: TreeGrowth = TreeGrowth(), text_column: str = "text") -> SuffixTree:
-    """Count all texts once for each length, extending only sequences whose two parts are frequent, and prune.
+    """Count all texts once for each length, extending only sequences whose two parts may be frequent, and prune.
 
     A null text is empty and a repeated one counts again. Without any text every token has probability 1.
     """
     texts = docs.select(F.col(text_column).cast("string").alias("text"))
-    vocabulary = stage(_count_extensions(texts, []), "vocabulary")
+    vocabulary = stage(_count_tokens(texts), "vocabulary")
     n_tokens, n_distinct = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
-    is_frequent = F.col("n") >= max(growth.min_count, math.ceil(growth.min_share * n_tokens))
-    sequences = [_collect(vocabulary.where(is_frequent))]
-    while len(sequences) <= growth.max_depth and len(sequences[-1].keys):
-        sequences.append(_collect(_count_extensions(texts, [known.keys for known in sequences]).where(is_frequent)))
-    retained = _retained_contexts(sequences, n_tokens, growth.penalty)
-    root = (sequences[0].counts + 1) / (n_tokens + n_distinct + 1)
-    return SuffixTree(vocabulary, n_tokens, n_distinct, sequences, _smooth(sequences, retained, root, growth.discount))
-
-
-def _collect(frequent: DataFrame) -> Sequences:
-    table = frequent.toArrow().sort_by([("n", "descending"), ("key", "ascending")])
-    return Sequences(table["key"].to_numpy(), table["n"].to_numpy())
-
-
-def _retained_contexts(sequences: Sequence[Sequences], n_tokens: int, penalty: float) -> list[np.ndarray]:
-    """By length, which sequences pass the divergence test as contexts or are the suffix of a retained one.
-
-    The successors that a context doesn't list count as one outcome.
+    is_frequent = F.col("n") >= growth.min_count
+    root = named(share=f"n / {double(n_tokens)}", chance=f"(n + 1) / {double(n_tokens + n_distinct + 1)}")
+    shorter = Counted.of(vocabulary.where(is_frequent).select("*", *named(context="bigint(NULL)"), *root), "tokens")
+    filters, successors = [], []
+    while len(successors) < growth.max_depth and shorter.count:
+        filters.append(KeyFilter.of(shorter))
+        frequent = stage(_count_extensions(texts, filters, growth.min_count), "sequences")
+        shorter = Counted.of(_with_chances(frequent, shorter, growth.discount), "successors")
+        successors.append(shorter.rows)
+    levels = _prune(successors, n_tokens, growth.penalty)
+    gains = (level.gains().withColumn("log_count", F.lit(0.0)) for level in levels)
+    parts = reduce(DataFrame.unionByName, gains, vocabulary.selectExpr("*", "0D AS gain", "log10(n + 1) AS log_count"))
+    weights = parts.groupBy("key").agg(*named(n="max(n)", gain="sum(gain)", log_count="max(log_count)"))
+    return SuffixTree(Counted.of(weights, "weights"), n_tokens, n_distinct, levels)
+
+
+def _with_chances(sequences: DataFrame, shorter: Counted, discount: float) -> DataFrame:
+    """Add the plain `share` and the discounted `chance` of each last token, after its context and after its suffix."""
+    as_context = named(context="key", n_context="n")
+    as_suffix = named(suffix="key", parent="context", suffix_share="share", suffix_chance="chance")
+    for part, columns in (("context", as_context), ("suffix", as_suffix)):
+        side = Counted(shorter.rows.select(*columns), shorter.count)
+        sequences = side.join_skewed(sequences, [part], row_bytes=8 * len(columns), spread_by="key")
+    return sequences.select("*", *named(share="n / n_context", chance=f"(n - {double(discount)}) / n_context"))
+
+
+def _prune(successors: Sequence[DataFrame], n_tokens: int, penalty: float) -> list[Level]:
+    """By length, the contexts that pass the divergence test or are the suffix (`parent`) of a retained one.
+
+    The successors that a context doesn't list count as one outcome, so one that lists none can't diverge.
     """
-    retained = []
-    for depth, (contexts, extended) in enumerate(zip(sequences, sequences[1:])):
-        total = partial(np.bincount, extended.contexts, minlength=len(contexts.keys))
-        suffix_counts = sequences[depth - 1].counts[contexts.suffixes] if depth else n_tokens
-        expected = contexts.counts[extended.suffixes] * (contexts.counts / suffix_counts)[extended.contexts]
-        rest, expected_rest = np.maximum(contexts.counts - [total(extended.counts), total(expected)], 1e-9)
-        divergence = total(extended.counts * np.log(extended.counts / expected)) + rest * np.log(rest / expected_rest)
-        retained.append(2 * divergence > penalty * math.log(n_tokens) * np.maximum(total(), 1))
-    for depth in range(len(retained) - 1, 0, -1):
-        retained[depth - 1][sequences[depth].suffixes[retained[depth]]] = True
-    return retained
-
-
-def _smooth(
-    sequences: Sequence[Sequences], retained: Sequence[np.ndarray], chances: np.ndarray, discount: float
-) -> list[Level]:
+    rest, expected_rest = (f"greatest(n_context - sum({count}), 1e-9)" for count in ("n", "n_context * suffix_share"))
+    divergence = f"sum(n * ln(share / suffix_share)) + {rest} * ln({rest} / {expected_rest})"
     levels = []
-    for contexts, extended, is_retained in zip(sequences, sequences[1:], retained):
-        total = partial(np.bincount, extended.contexts, minlength=len(contexts.keys))
-        by_suffix = chances[extended.suffixes]
-        chances = (extended.counts - discount) / contexts.counts[extended.contexts]
-        listed = np.log10(chances / by_suffix) * is_retained[extended.contexts]
-        unlisted = np.log10((1 - total(chances)) / (1 - total(by_suffix))) * is_retained
-        levels.append(Level(np.append(listed, 0), np.append(unlisted, 0), int(is_retained.sum())))
+    for listed in reversed(successors):
+        passes = f"2 * ({divergence}) > {double(penalty * math.log(n_tokens))} * count(*)"
+        nodes = listed.groupBy("context", "parent", "n_context").agg(
+            *named(is_retained=passes, unlisted="log10((1 - sum(chance)) / (1 - sum(suffix_chance)))")
+        )
+        if levels:
+            parents = levels[0].contexts.rows.selectExpr("parent AS context", "true AS is_parent").distinct()
+            nodes = nodes.join(parents, "context", "left").withColumn("is_retained", F.expr("is_retained OR is_parent"))
+        levels.insert(0, Level(Counted.of(nodes.where("is_retained"), "contexts"), listed))
     return levels
 
 
+def _largest_joined_count(weights: DataFrame) -> int:
+    """The smallest count that at most `MAX_SENT_WEIGHTS` sequences exceed."""
+    n_sent = 0
+    for count, n_sequences in sorted(weights.groupBy("n").count().collect(), reverse=True):
+        n_sent += n_sequences
+        if n_sent > MAX_SENT_WEIGHTS:
+            return count
+    return 0
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The keys of each text's words between two boundaries, and their offsets."""
     words = Words.of(texts)
@@ -183,63 +205,116 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, offsets
 
 
-def _extensions(found: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where two frequent sequences overlap to a longer one within a text: its last token, and its key."""
-    fits = np.zeros(len(found), bool)
-    fits[1:] = (found[:-1] >= 0) & (found[1:] >= 0)
-    fits[offsets[:-1]] = False
-    ends = np.flatnonzero(fits)
-    return ends, (found[ends - 1] << _PART_BITS) | found[ends]
+def _places(offsets: np.ndarray) -> np.ndarray:
+    """Each token's position, with the number of its text in the upper half, so that no two texts adjoin."""
+    return (owners(offsets) << _HALF_BITS) + np.arange(offsets[-1])
 
 
-def _match(indexes: Sequence[pd.Index], tokens: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """By length, the position of the frequent sequence that ends at each token, or -1."""
-    matches = [indexes[0].get_indexer(tokens)]
-    for index in indexes[1:]:
-        ends, keys = _extensions(matches[-1], offsets)
-        matches.append(np.full(len(tokens), -1))
-        matches[-1][ends] = index.get_indexer(keys)
-    return matches
+def _extensions(ends: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where two sequences overlap to a longer one: the place of its last token, its context and its suffix."""
+    at = np.flatnonzero(np.diff(ends) == 1)
+    return ends[at + 1], keys[at], keys[at + 1]
 
 
-def _count_extensions(texts: DataFrame, known_keys: Sequence[np.ndarray]) -> DataFrame:
-    """`key, n` of the sequences that are one token longer than the known ones and could be frequent."""
+def _keys_of(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    return mix(mix(contexts.view(np.uint64) + GOLDEN) + suffixes.view(np.uint64)).view(np.int64)
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        indexes = [pd.Index(keys) for keys in known_keys]
+
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    """`key, n` of all tokens."""
+
+    def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for rows in portioned(batches):
             tokens, offsets = _tokens(rows["text"])
-            if indexes:
-                yield _extensions(_match(indexes, tokens, offsets)[-1], offsets)[1]
-            else:
-                yield np.delete(tokens, offsets[:-1])
+            yield np.delete(tokens, offsets[:-1])
 
-    partial_counts = texts.mapInArrow(lambda batches: tally(candidates(batches)), "key long, n long")
+    partial_counts = texts.mapInArrow(lambda batches: tally(predicted(batches)), "key long, n long")
     return partial_counts.groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def _count_extensions(texts: DataFrame, filters: Sequence[KeyFilter], min_count: int) -> DataFrame:
+    """`context, suffix, n, key` of the frequent sequences of the next length, given a filter for each shorter one."""
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for rows in portioned(batches):
+            keys, offsets = _tokens(rows["text"])
+            ends = _places(offsets)
+            for frequent in filters:
+                admitted = frequent.admits(keys)
+                ends, *parts = _extensions(ends[admitted], keys[admitted])
+                keys = _keys_of(*parts)
+            yield np.stack(parts)
+
+    @F.arrow_udf("long")
+    def key_of(contexts: pa.Array, suffixes: pa.Array) -> pa.Array:
+        return pa.array(_keys_of(contexts.to_numpy(), suffixes.to_numpy()))
+
+    schema = "context long, suffix long, n long"
+    partial_counts = texts.mapInArrow(lambda batches: _tally_pairs(candidates(batches)), schema)
+    counts = partial_counts.groupBy("context", "suffix").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("n") >= min_count).withColumn("key", key_of("context", "suffix"))
+
+
+def _tally_pairs(chunks: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of contexts with suffixes. They come by context, which lets a shuffle compress them."""
+
+    def counted(pending: list[np.ndarray]) -> pa.RecordBatch:
+        pairs = np.concatenate(pending, axis=1)
+        order = np.argsort((pairs[0] << _HALF_BITS) | (pairs[1] & ((1 << _HALF_BITS) - 1)))
+        contexts, suffixes = pairs[0][order], pairs[1][order]
+        runs = run_offsets(contexts, suffixes)
+        return pa.record_batch({"context": contexts[runs[:-1]], "suffix": suffixes[runs[:-1]], "n": np.diff(runs)})
+
+    pending, n_pending = [], 0
+    for chunk in chunks:
+        pending.append(chunk)
+        n_pending += chunk.size
+        if n_pending >= MAX_PENDING_KEYS:
+            yield counted(pending)
+            pending, n_pending = [], 0
+    if n_pending:
+        yield counted(pending)
+
+
+def _occurrences(
+    tokens: np.ndarray, offsets: np.ndarray, weighted: KeyFilter, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the key of each sequence of up to `depth` + 1 tokens that may have a weight, by text.
+
+    The two boundaries of a text are one occurrence: the start has the gain of a context, and the end has the count.
+    """
+    ends, keys = _places(offsets), tokens
+    found = [np.delete([ends, keys], offsets[:-1], axis=1)]
+    for _ in range(depth):
+        ends, *parts = _extensions(ends, keys)
+        keys = _keys_of(*parts)
+        admitted = weighted.admits(keys)
+        found.append([ends[admitted], keys[admitted]])
+    ends, keys = np.concatenate(found, axis=1)
+    order = np.argsort(ends >> _HALF_BITS, kind="stable")
+    return ends[order] >> _HALF_BITS, keys[order]
+
+
 def _score(
-    known_keys: Sequence[np.ndarray], counts: np.ndarray, levels: Sequence[Level], batches: Iterator[pa.RecordBatch]
+    sent: pa.Table, weighted: KeyFilter, depth: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    indexes = [pd.Index(keys) for keys in known_keys]
-    log_counts = np.append(np.log10(counts + 1), 0)
+    index = pd.Index(sent["key"].to_numpy())
+    log_counts, gains = (np.append(sent[name].to_numpy(), 0) for name in ("log_count", "gain"))
     for rows in portioned(batches):
-        tokens, offsets = _tokens(rows["text"])
-        matches = _match(indexes, tokens, offsets)
-        gains = np.zeros(len(tokens))
-        for level, contexts, completed in zip(levels, matches, matches[1:]):
-            gains[1:] += np.where(completed[1:] >= 0, level.listed[completed[1:]], level.unlisted[contexts[:-1]])
-        tokens, found, gains = (np.delete(values, offsets[:-1]) for values in (tokens, matches[0], gains))
-        offsets = offsets - np.arange(len(offsets))
-        rare, rare_offsets, times = distinct_by_row(tokens[found < 0], offsets_of(found < 0)[offsets])
+        tokens, token_offsets = _tokens(rows["text"])
+        texts, keys = _occurrences(tokens, token_offsets, weighted, depth)
+        found, offsets = index.get_indexer(keys), np.searchsorted(texts, np.arange(len(token_offsets)))
+        is_rare = found < 0
+        is_rare[is_rare] = weighted.admits(keys[is_rare])
+        rare, rare_offsets, times = distinct_by_row(keys[is_rare], offsets_of(is_rare)[offsets])
         yield pa.record_batch(
             {
                 "id": rows["id"],
                 "row_key": rows["row_key"],
-                "n_tokens": np.diff(offsets),
-                "n_frequent": np.diff(offsets_of(found >= 0)[offsets]),
+                "n_tokens": np.diff(token_offsets) - 1,
+                "n_known": np.diff(offsets_of(log_counts[found] > 0)[offsets]),
                 "log_counts": np.add.reduceat(log_counts[found], offsets[:-1]),
-                "gain": np.add.reduceat(gains, offsets[:-1]),
+                "gain": np.add.reduceat(gains[found], offsets[:-1]),
                 "rare": pa.ListArray.from_arrays(
                     rare_offsets, pa.StructArray.from_arrays([rare, times], ["key", "times"])
                 ),
