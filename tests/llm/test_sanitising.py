@@ -14,7 +14,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, read_corpus, table, w
 from tests.support import assert_same_rows, column_by_key, records
 from ticketmill.llm.identifiers import IDENTIFIER_KINDS, find_identifiers
 from ticketmill.llm.queries import personal_data_spans
-from ticketmill.llm.sanitising import Disclosure, sanitise
+from ticketmill.llm.sanitising import PASSAGE_TERMS, Disclosure, sanitise
 
 FRAGMENTS = [*"@.+- ()_aé0192", "255", "256", "007", "1.2.3", "a@b.c", "4111 1111 1111 1111", "+1 (555) 010-9999"]
 
@@ -43,14 +43,15 @@ def plain_added_spans(texts, limits):
         terms = [term for term in everything if not any(a < term.end() and term.start() < b for _, a, b in emails)]
         n_with.update({form for term in everything for form in (term[0], term[0][:3] + "*")})
         n_with.update({text[start:end] for _, start, end in emails})
-        met = {}
-        for _, start, end in emails:
-            at = sum(term.start() < start for term in terms)
-            near = sorted(term[0] for term in terms[max(at - limits.window, 0) : at + limits.window])
-            met = {(text[start:end], form): tuple(near) for term in near for form in (term, term[:3] + "*")} | met
+        words, seen = [term[0] for term in everything], defaultdict(list)
+        for at, word in enumerate(words):
+            sides = words[max(at - PASSAGE_TERMS, 0) : at], words[at + 1 : at + 1 + PASSAGE_TERMS]
+            for form in (word, word[:3] + "*"):
+                seen[form].append(tuple(tuple(sorted(side)) for side in sides))
+        met = {(text[start:end], form): seen[form] for _, start, end in emails for form in seen}
         n_both.update(met.keys())
-        for pair, context in met.items():
-            contexts[pair].add(context)
+        for pair, surroundings in met.items():
+            contexts[pair].add(surroundings[0])
         parsed.append((terms, met))
 
     def tells(entity, form):
@@ -102,8 +103,16 @@ def test_telling_terms_are_generalised_or_removed_and_others_stay(spark):
     assert texts[204] == "Quillfeather lives at [IP]"
 
 
+def test_a_telling_term_is_found_and_removed_however_far_from_the_identifier(spark):
+    clean = [prose(at, 100, 30) for at in range(200)]
+    far = [f"Zebulon {prose(at, 100, 30)} z1@example.org" for at in range(4)]
+    mixed = [f"Quillfeather {prose(at, size, 30)} q1@example.org" for at, size in enumerate([100, 6, 6, 6, 6])]
+    texts = column_by_key(sanitise(documents(spark, far + mixed + clean)), "text", "doc_id")
+    assert [texts[at] for at in range(9)] == [f"[REMOVED] {' '.join(t.split()[1:-1])} [EMAIL]" for t in far + mixed]
+
+
 def test_disclosure_is_measured_over_the_whole_corpus(spark, many_partitions):
-    draw, limits = random.Random(0), Disclosure(max_share=0.45, window=4, min_contexts=2)
+    draw, limits = random.Random(0), Disclosure(max_share=0.45, min_contexts=2)
     words = [f"{start}{end}" for start in ("ab", "abc", "abé", "xyz", "é") for end in ("", "d", "ee", "fff", "gh")]
     words += [f"t{at}rm" for at in range(200)] + [f"p{at}@example.org" for at in range(12)]
     texts = [" ".join(draw.choices(words, k=draw.randrange(16))) for _ in range(300)]

@@ -28,19 +28,20 @@ from ticketmill.session import stage
 GENERALISED, REMOVED = "generalised", "removed"
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 FILTER_BITS = 24
+# A term between the same so many terms on each side stands in a copy of one passage.
+PASSAGE_TERMS = 5
 
 
 @dataclass(frozen=True)
 class Disclosure:
     """When a term is too telling.
 
-    A term occurs with an entity if it stands within `window` terms of it. It may disclose at most `max_share` of
-    the entity's information. The two must have met in `min_contexts` different surroundings, as chance and copies
+    A term occurs with an entity if one document holds both, however far apart. It may disclose at most `max_share`
+    of the entity's information. The two must have met in `min_contexts` different surroundings, as chance and copies
     of one passage are no evidence. A generalised term keeps `stem_length` characters.
     """
 
     max_share: float = 0.9
-    window: int = 30
     min_contexts: int = 3
     stem_length: int = 3
 
@@ -110,17 +111,20 @@ def _holds_identifier(text: Column) -> Column:
 
 def _telling_terms(texts: DataFrame, holders: DataFrame, limits: Disclosure) -> Counted:
     """By `text_key`, the keys of the `terms` and stems that disclose too much of one of that text's entities."""
-    schema = "text_key long, entity long, terms array<struct<term: long, context: long>>"
-    by_entity = holders.select("text_key", "text").mapInArrow(partial(_mentions, limits), schema)
-    mentions = _stage_numbered(by_entity, "mentions")
+    schema = "text_key long, entities array<long>, terms array<struct<term: long, context: long>>"
+    parsed = holders.select("text_key", "text").mapInArrow(partial(_contents, limits.stem_length), schema)
+    contents = _stage_numbered(parsed, "contents")
+    mentions = contents.selectExpr("row_no", "text_key", "terms", "explode(entities) AS entity")
     meetings = mentions.selectExpr("row_no", "text_key", "entity", "inline(terms)")
     met = meetings.groupBy("entity", "term").agg(*named(n_both="count(*)", n_contexts="count(DISTINCT context)"))
     pairs = stage(met.where(F.col("n_contexts") >= limits.min_contexts), "term-pairs")
+    entities = Counted.of(mentions.groupBy("entity").agg(*named(n_entity="count(*)")), "entities")
+    counts = _document_counts(texts, pairs.select("term"), limits.stem_length)
+    terms = Counted.of(counts.join(pairs.select("term").distinct(), "term"), "paired-terms")
+    counted = terms.join_skewed(pairs, ["term"], row_bytes=16, spread_by="entity")
     n_docs = double(texts.count())
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    counted = pairs.join(_document_counts(texts, pairs.select("term"), limits.stem_length), "term")
     disclosed, content = f"ln({n_docs} * n_both / n_entity / n_term)", f"ln({n_docs} / n_entity)"
-    excessive = counted.join(stage(entities, "entities"), "entity").where(
+    excessive = entities.join_skewed(counted, ["entity"], row_bytes=16, spread_by="term").where(
         f"{disclosed} > {double(limits.max_share)} * {content}"
     )
     telling = Counted.of(excessive.select("entity", "term"), "telling-pairs")
@@ -128,29 +132,32 @@ def _telling_terms(texts: DataFrame, holders: DataFrame, limits: Disclosure) ->
     return Counted.of(found.groupBy("text_key").agg(F.collect_set("term").alias("terms")), "telling-terms")
 
 
-def _mentions(limits: Disclosure, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each entity of each text: the terms and stems near it, each with a hash of its first surroundings."""
-    for rows in portioned(batches):
-        text_keys, entities, near = [], [], []
-        for text_key, text in zip(rows["text_key"].to_pylist(), rows["text"].to_pylist()):
-            for entity, contexts in _contexts_by_entity(text, limits).items():
-                text_keys.append(text_key)
-                entities.append(xxhash.xxh3_64_intdigest(entity.encode()) >> 1)
-                near.append(list(contexts.items()))
-        terms = pa.array(near, pa.list_(pa.struct({"term": pa.int64(), "context": pa.int64()})))
-        yield pa.record_batch({"text_key": np.int64(text_keys), "entity": np.int64(entities), "terms": terms})
-
-
-def _contexts_by_entity(text: str, limits: Disclosure) -> dict[str, dict[int, int]]:
-    identifiers = find_identifiers(text)
-    terms = _Terms.of(text, identifiers, limits.stem_length)
-    contexts = {}
-    for span in reversed(identifiers):
-        at = np.searchsorted(terms.starts, span.start)
-        window = slice(max(at - limits.window, 0), at + limits.window)
-        near = [*terms.keys[window].tolist(), *terms.stems[window].tolist()]
-        contexts.setdefault(entity_of(text, span), {}).update(dict.fromkeys(near, int(terms.keys[window].sum())))
-    return contexts
+def _contents(stem_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct entities of each text, and all its distinct terms and stems."""
+    for rows in filter(len, portioned(batches)):
+        entities, terms = [], []
+        for text in rows["text"].to_pylist():
+            names = {entity_of(text, span) for span in find_identifiers(text)}
+            entities.append(sorted(xxhash.xxh3_64_intdigest(name.encode()) >> 1 for name in names))
+            terms.append(_distinct_terms(text, stem_length))
+        listed = pa.ListArray.from_arrays(offsets_of(list(map(len, terms))), pa.concat_arrays(terms))
+        yield pa.record_batch(
+            {"text_key": rows["text_key"], "entities": pa.array(entities, pa.list_(pa.int64())), "terms": listed}
+        )
+
+
+def _distinct_terms(text: str, stem_length: int) -> pa.StructArray:
+    """Each `term` and stem, with a hash of its first surroundings as `context`.
+
+    Those within identifiers are included, as they are in `_document_counts`.
+    """
+    keys, stems = _term_keys(Words.of(pa.array([text], pa.large_string()), ALPHANUMERIC), stem_length)
+    sums, at = offsets_of(keys).view(np.uint64), np.arange(len(keys))
+    before = sums[at] - sums[np.maximum(at - PASSAGE_TERMS, 0)]
+    after = sums[np.minimum(at + 1 + PASSAGE_TERMS, len(keys))] - sums[at + 1]
+    forms, contexts = np.concatenate([keys, stems]), np.tile((mix(before) + after).view(np.int64), 2)
+    terms, firsts = np.unique(forms, return_index=True)
+    return pa.StructArray.from_arrays([terms, contexts[firsts]], ["term", "context"])
 
 
 def _document_counts(texts: DataFrame, wanted: DataFrame, stem_length: int) -> DataFrame:
