@@ -37,7 +37,7 @@ def plain_identifiers(text):
 
 def plain_added_spans(texts, limits):
     """The terms to generalise and to remove, for lower-case texts whose only identifiers are e-mail addresses."""
-    n_with, n_both, contexts, parsed = Counter(), Counter(), defaultdict(set), []
+    n_with, n_both, n_beside, contexts, parsed = Counter(), Counter(), Counter(), defaultdict(Counter), []
     for text in texts:
         emails, everything = plain_identifiers(text), list(re.finditer(r"[^\W_]+", text))
         terms = [term for term in everything if not any(a < term.end() and term.start() < b for _, a, b in emails)]
@@ -50,14 +50,17 @@ def plain_added_spans(texts, limits):
                 seen[form].append(tuple(tuple(sorted(side)) for side in sides))
         met = {(text[start:end], form): seen[form] for _, start, end in emails for form in seen}
         n_both.update(met.keys())
+        n_beside.update(entity for entity, _ in met)
         for pair, surroundings in met.items():
-            contexts[pair].add(surroundings[0])
+            contexts[pair] |= Counter({surroundings[0]: len(set(surroundings))})
         parsed.append((terms, met))
+    counts = [count for form, count in n_with.items() if "@" not in form]
 
     def tells(entity, form):
-        disclosed = math.log(len(texts) * n_both[entity, form] / n_with[entity] / n_with[form])
-        is_excessive = disclosed > limits.max_share * math.log(len(texts) / n_with[entity])
-        return is_excessive and len(contexts[entity, form]) >= limits.min_contexts
+        both, passages = n_both[entity, form], contexts[entity, form].total()
+        chance = counts.count(n_with[form]) * min(n_beside[entity] / sum(counts) * n_with[form] / both, 1) ** passages
+        ratio = (passages * len(texts) * both / n_with[entity] / n_with[form] + chance) / (passages + chance)
+        return math.log(ratio) > limits.max_share * math.log(len(texts) / n_with[entity])
 
     for terms, met in parsed:
         telling = {form for entity, form in met if tells(entity, form)}
@@ -100,7 +103,7 @@ def test_telling_terms_are_generalised_or_removed_and_others_stay(spark):
     texts = column_by_key(sanitise(documents(spark, clean + about + copies)), "text", "doc_id")
     assert [texts[at] for at in range(200)] == clean
     assert texts[200] == f"the [REMOVED] [REMOVED] [REMOVED] Sta* {prose(0, 6, 30)} [REMOVED] [EMAIL], [REMOVED]!"
-    assert texts[204] == "Quillfeather lives at [IP]"
+    assert texts[204] == "[REMOVED] [REMOVED] [REMOVED] [IP]"
 
 
 def test_a_telling_term_is_found_and_removed_however_far_from_the_identifier(spark):
@@ -111,8 +114,22 @@ def test_a_telling_term_is_found_and_removed_however_far_from_the_identifier(spa
     assert [texts[at] for at in range(9)] == [f"[REMOVED] {' '.join(t.split()[1:-1])} [EMAIL]" for t in far + mixed]
 
 
+def test_entities_of_one_or_two_documents_lose_telling_terms_but_not_chance_neighbours(spark):
+    def body(at):
+        return " ".join([prose(at, 40, 30), *(f"rare{at}x{number}" for number in range(5))])
+
+    single = [f"Zebulon {body(0)} zebulon.02@example.org"]
+    two = [f"Stanwick {body(at)} 10.1.2.3" for at in (1, 2)]
+    copies = [f"{body(3)} 10.4.5.6"] * 4
+    clean = [body(at) for at in range(4, 204)] + [body(at) for at in range(204, 304)] * 4
+    texts = column_by_key(sanitise(documents(spark, single + two + copies + clean)), "text", "doc_id")
+    assert texts[0] == f"[REMOVED] {body(0)} [EMAIL]"
+    assert [texts[1], texts[2]] == [f"[REMOVED] {body(at)} [IP]" for at in (1, 2)]
+    assert texts[3] == f"{body(3)} [IP]"
+
+
 def test_disclosure_is_measured_over_the_whole_corpus(spark, many_partitions):
-    draw, limits = random.Random(0), Disclosure(max_share=0.45, min_contexts=2)
+    draw, limits = random.Random(0), Disclosure(max_share=0.45)
     words = [f"{start}{end}" for start in ("ab", "abc", "abé", "xyz", "é") for end in ("", "d", "ee", "fff", "gh")]
     words += [f"t{at}rm" for at in range(200)] + [f"p{at}@example.org" for at in range(12)]
     texts = [" ".join(draw.choices(words, k=draw.randrange(16))) for _ in range(300)]

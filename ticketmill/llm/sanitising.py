@@ -5,6 +5,10 @@ a term t remains from which the corpus lets one infer it. With shares of all doc
 discloses PMI(c, t) = log(p(c, t) / (p(c) p(t))) of the entity's information content IC(c) = -log p(c). A term that
 discloses too much is generalised to its first letters, or removed if even those do.
 
+Every document has rare terms by chance, so the ratio in the PMI is smoothed towards 1. The observed ratio weighs m,
+the number of different passages in which the entity's documents hold the term; copies of a passage count once.
+The 1 weighs as much as the number of equally rare terms that chance would put into those documents m times.
+
 Terms are runs of letters and digits, with A to Z in lower case. Documents without an entity are left as they are.
 """
 
@@ -19,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.sql import double, named
-from ticketmill.llm.arrays import GOLDEN, distinct_by_row, mix, offsets_of, portioned, tally
+from ticketmill.llm.arrays import GOLDEN, distinct_by_row, mix, offsets_of, portioned, run_offsets, tally
 from ticketmill.llm.identifiers import Span, entity_of, find_identifiers
 from ticketmill.llm.staging import Counted
 from ticketmill.llm.words import ALPHANUMERIC, Words
@@ -27,7 +31,6 @@ from ticketmill.session import stage
 
 GENERALISED, REMOVED = "generalised", "removed"
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
-FILTER_BITS = 24
 # A term between the same so many terms on each side stands in a copy of one passage.
 PASSAGE_TERMS = 5
 
@@ -37,12 +40,10 @@ class Disclosure:
     """When a term is too telling.
 
     A term occurs with an entity if one document holds both, however far apart. It may disclose at most `max_share`
-    of the entity's information. The two must have met in `min_contexts` different surroundings, as chance and copies
-    of one passage are no evidence. A generalised term keeps `stem_length` characters.
+    of the entity's information. A generalised term keeps `stem_length` characters.
     """
 
     max_share: float = 0.9
-    min_contexts: int = 3
     stem_length: int = 3
 
 
@@ -111,20 +112,24 @@ def _holds_identifier(text: Column) -> Column:
 
 def _telling_terms(texts: DataFrame, holders: DataFrame, limits: Disclosure) -> Counted:
     """By `text_key`, the keys of the `terms` and stems that disclose too much of one of that text's entities."""
-    schema = "text_key long, entities array<long>, terms array<struct<term: long, context: long>>"
+    schema = "text_key long, entities array<long>, terms array<struct<term: long, context: long, times: long>>"
     parsed = holders.select("text_key", "text").mapInArrow(partial(_contents, limits.stem_length), schema)
     contents = _stage_numbered(parsed, "contents")
-    mentions = contents.selectExpr("row_no", "text_key", "terms", "explode(entities) AS entity")
+    mentions = contents.withColumn("n_terms", F.size("terms")).selectExpr("*", "explode(entities) AS entity")
     meetings = mentions.selectExpr("row_no", "text_key", "entity", "inline(terms)")
-    met = meetings.groupBy("entity", "term").agg(*named(n_both="count(*)", n_contexts="count(DISTINCT context)"))
-    pairs = stage(met.where(F.col("n_contexts") >= limits.min_contexts), "term-pairs")
-    entities = Counted.of(mentions.groupBy("entity").agg(*named(n_entity="count(*)")), "entities")
-    counts = _document_counts(texts, pairs.select("term"), limits.stem_length)
-    terms = Counted.of(counts.join(pairs.select("term").distinct(), "term"), "paired-terms")
-    counted = terms.join_skewed(pairs, ["term"], row_bytes=16, spread_by="entity")
-    n_docs = double(texts.count())
-    disclosed, content = f"ln({n_docs} * n_both / n_entity / n_term)", f"ln({n_docs} / n_entity)"
-    excessive = entities.join_skewed(counted, ["entity"], row_bytes=16, spread_by="term").where(
+    copies = meetings.groupBy("entity", "term", "context").agg(*named(n="count(*)", times="max(times)"))
+    pairs = stage(copies.groupBy("entity", "term").agg(*named(n_both="sum(n)", n_passages="sum(times)")), "term-pairs")
+    by_entity = mentions.groupBy("entity").agg(*named(n_entity="count(*)", n_beside="sum(n_terms)"))
+    entities = Counted.of(by_entity, "entities")
+    counts = _document_counts(texts, limits.stem_length)
+    rarities = stage(counts.groupBy("n_term").agg(*named(n_as_rare="count(*)")), "rarities")
+    paired = counts.join(pairs.select("term").distinct(), "term").join(F.broadcast(rarities), "n_term")
+    counted = Counted.of(paired, "paired-terms").join_skewed(pairs, ["term"], row_bytes=24, spread_by="entity")
+    n_docs, n_all = double(texts.count()), double(rarities.selectExpr("nvl(sum(n_term * n_as_rare), 0)").first()[0])
+    by_chance = f"n_as_rare * pow(least(n_beside / {n_all} * n_term / n_both, 1), n_passages)"
+    ratio = f"(n_passages * ({n_docs} * n_both / n_entity / n_term) + {by_chance}) / (n_passages + {by_chance})"
+    disclosed, content = f"ln({ratio})", f"ln({n_docs} / n_entity)"
+    excessive = entities.join_skewed(counted, ["entity"], row_bytes=24, spread_by="term").where(
         f"{disclosed} > {double(limits.max_share)} * {content}"
     )
     telling = Counted.of(excessive.select("entity", "term"), "telling-pairs")
@@ -147,7 +152,7 @@ def _contents(stem_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def _distinct_terms(text: str, stem_length: int) -> pa.StructArray:
-    """Each `term` and stem, with a hash of its first surroundings as `context`.
+    """Each `term` and stem, with a hash of its first surroundings as `context`, and in `times` how many it has.
 
     Those within identifiers are included, as they are in `_document_counts`.
     """
@@ -156,27 +161,20 @@ def _distinct_terms(text: str, stem_length: int) -> pa.StructArray:
     before = sums[at] - sums[np.maximum(at - PASSAGE_TERMS, 0)]
     after = sums[np.minimum(at + 1 + PASSAGE_TERMS, len(keys))] - sums[at + 1]
     forms, contexts = np.concatenate([keys, stems]), np.tile((mix(before) + after).view(np.int64), 2)
-    terms, firsts = np.unique(forms, return_index=True)
-    return pa.StructArray.from_arrays([terms, contexts[firsts]], ["term", "context"])
-
+    order = np.argsort(forms, kind="stable")
+    runs = run_offsets(forms[order])
+    firsts, times = order[runs[:-1]], np.diff(distinct_by_row(contexts[order], runs)[1])
+    return pa.StructArray.from_arrays([forms[firsts], contexts[firsts], times], ["term", "context", "times"])
 
-def _document_counts(texts: DataFrame, wanted: DataFrame, stem_length: int) -> DataFrame:
-    """`term, n_term`: in how many of all texts each wanted term or stem occurs.
 
-    A bit set of fixed size keeps most other terms out of the shuffle. Those that slip through are counted in vain.
-    """
-    slot = f"(term & {(1 << FILTER_BITS) - 1})"
-    cells = wanted.groupBy(F.expr(f"{slot} DIV 64 AS cell")).agg(F.expr("bit_or(shiftleft(1L, int(term & 63))) bits"))
-    filled = cells.toArrow()
-    bit_set = np.zeros((1 << FILTER_BITS) // 64, np.int64)
-    bit_set[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+def _document_counts(texts: DataFrame, stem_length: int) -> DataFrame:
+    """`term, n_term`: in how many of all texts each term or stem occurs."""
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for rows in portioned(batches):
             words = Words.of(rows["text"], ALPHANUMERIC)
             for keys in _term_keys(words, stem_length):
-                passes = (bit_set[(keys >> 6) & (len(bit_set) - 1)] >> (keys & 63)) & 1 == 1
-                yield distinct_by_row(keys[passes], offsets_of(passes)[words.offsets])[0]
+                yield distinct_by_row(keys, words.offsets)[0]
 
     partial_counts = texts.mapInArrow(lambda batches: tally(occurrences(batches)), "key long, n long")
     return stage(partial_counts.groupBy(F.col("key").alias("term")).agg(F.sum("n").alias("n_term")), "term-counts")
