@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, prose, read_corpus, table, with_clashing_columns, words_of
-from tests.support import assert_same_rows, column_by_key, records
+from tests.support import assert_same_rows, column_by_key, records, shuffled_rows
 from ticketmill.llm import key_filter, staging, suffix_tree
 from ticketmill.llm.queries import language_model_scores
 from ticketmill.llm.suffix_tree import TreeGrowth, fit_suffix_tree
@@ -95,6 +95,26 @@ def test_scores_are_the_same_when_the_tree_is_too_large_to_send(spark, many_part
     assert_same_rows(scored.select("doc_id", "n_known", "score"), expected * 2)
 
 
+def test_scores_are_the_same_in_many_buckets_and_chunks(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "MAX_SENT_WEIGHTS", 5)
+    monkeypatch.setattr(suffix_tree, "TOKENS_PER_BUCKET", 70)
+    monkeypatch.setattr(suffix_tree, "CHUNK_BYTES", 300)
+    training, texts = [phrases(at) for at in range(300)], [*map(phrases, range(280, 340)), None, "", "unseen"]
+    docs, plain = documents(spark, texts), PlainTree(training, TreeGrowth())
+    scored = fit_suffix_tree(documents(spark, training)).score(docs.union(docs))
+    expected = [{"doc_id": at, "score": plain.score(text)} for at, text in enumerate(texts)]
+    assert_same_rows(scored.select("doc_id", "score"), expected * 2)
+
+
+def test_no_shuffle_has_a_row_for_each_occurrence(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "MAX_SENT_WEIGHTS", 5)
+    draw = random.Random(0)
+    docs = documents(spark, [" ".join(f"w{draw.randrange(1000)}" for _ in range(500)) for _ in range(200)])
+    with shuffled_rows(spark) as by_stage:
+        assert sum(row["n_known"] for row in records(fit_suffix_tree(docs).score(docs))) == 100_200
+    assert 0 < max(by_stage) < 10_000
+
+
 def test_contexts_are_retained_only_where_they_help(spark):
     unseen = documents(spark, [phrases(-at) for at in range(1, 100)])
     tree = fit_suffix_tree(documents(spark, [phrases(at + 0.5) for at in range(300)]))

@@ -3,6 +3,7 @@
 import csv
 import math
 import re
+import uuid
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from itertools import pairwise
@@ -176,3 +177,19 @@ class Stop(Exception):
 
 def stop(*_args, **_kwargs):
     raise Stop
+
+
+@contextmanager
+def shuffled_rows(spark):
+    """A list that, after the `with` block, holds how many rows each of its stages wrote to a shuffle."""
+    context, tag, by_stage = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield by_stage
+    finally:
+        context.removeJobTag(tag)
+    java = context._jsc.sc()
+    java.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, java.statusTracker().getJobIdsForTag(tag))
+    stages = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    by_stage += (java.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)

@@ -43,6 +43,16 @@ class Counted:
         return self.count * (row_bytes + ROW_OVERHEAD_BYTES) <= MAX_BROADCAST_BYTES
 
 
+def largest_unsent_count(histogram: DataFrame, max_sent: int) -> int:
+    """The smallest count that at most `max_sent` keys exceed, given each count and how many keys have it."""
+    n_sent = 0
+    for count, n_keys in sorted(histogram.collect(), reverse=True):
+        n_sent += n_keys
+        if n_sent > max_sent:
+            return count
+    return 0
+
+
 def salted_join(rows: DataFrame, side: DataFrame, on: list[str], spread_by: str, how: str = "inner") -> DataFrame:
     """An inner or left join that deals the `rows` of each frequent key, null included, over many tasks.
 

@@ -9,7 +9,8 @@ A node lists its frequent successors with discounted counts, and shares the rema
 tokens as its suffix would. Counts, nodes and the fitted weights are all tables that grow with the corpus.
 
 A token's key is its hash. A longer sequence's key is a hash of the keys of its two parts: its context (all but the
-last token) and its suffix (all but the first).
+last token) and its suffix (all but the first). There are about as many sequences as tokens, so they are shuffled as
+arrays, one row for each hash bucket. The number of buckets grows with the corpus, and their size does not.
 """
 
 import math
@@ -20,24 +21,27 @@ from functools import partial, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ticketmill.functions.sql import double, named
 from ticketmill.llm.arrays import (
     GOLDEN,
     MAX_PENDING_KEYS,
-    distinct_by_row,
     mix,
     offsets_of,
     owners,
     portioned,
+    portions,
     ranges,
     run_offsets,
     tally,
 )
 from ticketmill.llm.key_filter import KeyFilter
-from ticketmill.llm.staging import Counted
+from ticketmill.llm.staging import Counted, largest_unsent_count
 from ticketmill.llm.words import Words
 from ticketmill.session import stage
 
@@ -45,9 +49,18 @@ from ticketmill.session import stage
 BOUNDARY = 0
 # Tasks are sent the weights of so many sequences, and the others are joined. No score depends on it.
 MAX_SENT_WEIGHTS = 1 << 20
-_HALF_BITS = 32
-_SCORED_SCHEMA = """id long, row_key long, n_tokens long, n_known long, log_counts double, gain double,
-    rare array<struct<key: long, times: long>>"""
+TOKENS_PER_BUCKET = 1 << 20
+# Texts are scored in chunks of about this size, and the weights are dealt into a bucket for each such chunk.
+CHUNK_BYTES = 16 << 20
+# The successors of one context lie in one of so many buckets: close enough to compress, yet never in one large group.
+_CONTEXT_SPREAD = 16
+_BYTES_PER_TEXT = 48
+_HALF_BITS, _ORDER_BITS = 32, 22
+_CANDIDATE_SCHEMA = "bucket long, contexts array<long>, suffixes array<long>, counts array<int>"
+_SUM_SCHEMA = """chunk long, texts array<int>, gain array<double>, known_texts array<int>, n_known array<int>,
+    log_counts array<double>, ids array<long>, n_tokens array<long>, n_buckets long"""
+_WALK_SCHEMA = f"bucket long, keys array<long>, {_SUM_SCHEMA}"
+_SCORED_SCHEMA = "id long, n_tokens long, n_known long, log_counts double, gain double"
 
 
 @dataclass(frozen=True)
@@ -109,25 +122,23 @@ class SuffixTree:
         columns are ignored, and an empty table gives an empty result.
 
         Tasks know the weights of the commonest tokens and sequences, so only the rare ones are joined to the table.
+        Each bucket returns their sums by text, and those of a chunk of texts are then added up.
         """
         texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-        keyed = texts.withColumn("row_key", F.xxhash64("text"))
+        n_bytes = texts.selectExpr(f"nvl(sum(octet_length(text)), 0) + {_BYTES_PER_TEXT} * count(*)").first()[0]
+        n_buckets = 1 + max(n_bytes // CHUNK_BYTES, self.weights.count // TOKENS_PER_BUCKET)
+        keyed = texts.withColumn("row_key", F.xxhash64("id", "text", F.monotonically_increasing_id()))
         weights = self.weights.rows
-        is_sent = F.col("n") > _largest_joined_count(weights)
+        is_sent = F.col("n") > largest_unsent_count(weights.groupBy("n").count(), MAX_SENT_WEIGHTS)
         sent = weights.where(is_sent).drop("n").toArrow()
-        walk = partial(_score, sent, KeyFilter.of(self.weights), len(self.levels))
-        walked = stage(keyed.mapInArrow(walk, _SCORED_SCHEMA), "token-scores")
-        rare = walked.selectExpr("id", "row_key", "inline(rare)").join(weights.where(~is_sent), "key")
-        joined = named(n_known="IF(log_count > 0, times, 0)", log_counts="times * log_count", gain="times * gain")
-        parts = walked.selectExpr("* EXCEPT (rare)", "1 AS copies").unionByName(
-            rare.select("id", "row_key", *joined), allowMissingColumns=True
-        )
-        totals = parts.groupBy("id", "row_key").agg(
-            *named(copies="sum(copies)", n_tokens="max(n_tokens)", gain="sum(gain) / sum(copies)"),
-            *named(n_known="sum(n_known) DIV sum(copies)", log_counts="sum(log_counts) / sum(copies)"),
-        )
+        joined = weights.where(~is_sent).selectExpr(f"pmod(key, {n_buckets}L) AS bucket", "* EXCEPT (n)")
+        walk_schema, sum_schema = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_WALK_SCHEMA, _SUM_SCHEMA))
+        walk = partial(_walk, walk_schema, sent, KeyFilter.of(self.weights), len(self.levels), n_buckets)
+        buckets = keyed.mapInArrow(walk, _WALK_SCHEMA).groupBy("bucket").cogroup(joined.groupBy("bucket"))
+        sums = buckets.applyInArrow(lambda walked, known: _look_up(sum_schema, walked, known), _SUM_SCHEMA)
+        totals = sums.groupBy("chunk").applyInArrow(_add_up, _SCORED_SCHEMA)
         base = f"log_counts - n_tokens * {double(math.log10(self.n_tokens + self.n_distinct + 1))}"
-        return totals.withColumn("copy", F.expr("explode(sequence(1, copies))")).select(
+        return totals.select(
             F.col("id").alias(id_column), "n_tokens", "n_known", *named(base_score=base, score=f"{base} + gain")
         )
 
@@ -143,10 +154,10 @@ def fit_suffix_tree(docs: DataFrame, growth: TreeGrowth = TreeGrowth(), text_col
     is_frequent = F.col("n") >= growth.min_count
     root = named(share=f"n / {double(n_tokens)}", chance=f"(n + 1) / {double(n_tokens + n_distinct + 1)}")
     shorter = Counted.of(vocabulary.where(is_frequent).select("*", *named(context="bigint(NULL)"), *root), "tokens")
-    filters, successors = [], []
+    filters, successors, n_buckets = [], [], 1 + n_tokens // TOKENS_PER_BUCKET
     while len(successors) < growth.max_depth and shorter.count:
         filters.append(KeyFilter.of(shorter))
-        frequent = stage(_count_extensions(texts, filters, growth.min_count), "sequences")
+        frequent = stage(_count_extensions(texts, filters, growth.min_count, n_buckets), "sequences")
         shorter = Counted.of(_with_chances(frequent, shorter, growth.discount), "successors")
         successors.append(shorter.rows)
     levels = _prune(successors, n_tokens, growth.penalty)
@@ -163,7 +174,8 @@ def _with_chances(sequences: DataFrame, shorter: Counted, discount: float) -> Da
     for part, columns in (("context", as_context), ("suffix", as_suffix)):
         side = Counted(shorter.rows.select(*columns), shorter.count)
         sequences = side.join_skewed(sequences, [part], row_bytes=8 * len(columns), spread_by="key")
-    return sequences.select("*", *named(share="n / n_context", chance=f"(n - {double(discount)}) / n_context"))
+    chances = named(share="n / n_context", chance=f"(n - {double(discount)}) / n_context")
+    return sequences.drop("suffix").select("*", *chances)
 
 
 def _prune(successors: Sequence[DataFrame], n_tokens: int, penalty: float) -> list[Level]:
@@ -186,16 +198,6 @@ def _prune(successors: Sequence[DataFrame], n_tokens: int, penalty: float) -> li
     return levels
 
 
-def _largest_joined_count(weights: DataFrame) -> int:
-    """The smallest count that at most `MAX_SENT_WEIGHTS` sequences exceed."""
-    n_sent = 0
-    for count, n_sequences in sorted(weights.groupBy("n").count().collect(), reverse=True):
-        n_sent += n_sequences
-        if n_sent > MAX_SENT_WEIGHTS:
-            return count
-    return 0
-
-
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The keys of each text's words between two boundaries, and their offsets."""
     words = Words.of(texts)
@@ -232,7 +234,7 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     return partial_counts.groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _count_extensions(texts: DataFrame, filters: Sequence[KeyFilter], min_count: int) -> DataFrame:
+def _count_extensions(texts: DataFrame, filters: Sequence[KeyFilter], min_count: int, n_buckets: int) -> DataFrame:
     """`context, suffix, n, key` of the frequent sequences of the next length, given a filter for each shorter one."""
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -245,25 +247,49 @@ def _count_extensions(texts: DataFrame, filters: Sequence[KeyFilter], min_count:
                 keys = _keys_of(*parts)
             yield np.stack(parts)
 
-    @F.arrow_udf("long")
-    def key_of(contexts: pa.Array, suffixes: pa.Array) -> pa.Array:
-        return pa.array(_keys_of(contexts.to_numpy(), suffixes.to_numpy()))
+    def frequent_in(bucket: pa.Table) -> pa.Table:
+        contexts, suffixes, counts = (_flat(bucket[name]) for name in ("contexts", "suffixes", "counts"))
+        keys = _keys_of(contexts, suffixes)
+        order = np.argsort(keys)
+        starts = run_offsets(keys[order])[:-1]
+        totals = np.zeros(len(keys), np.int64)
+        totals[order[starts]] = np.add.reduceat(counts[order], starts, dtype=np.int64)
+        kept = np.flatnonzero(totals >= max(min_count, 1))
+        kept = kept[np.argsort(contexts[kept])]
+        return pa.table({"context": contexts[kept], "suffix": suffixes[kept], "n": totals[kept], "key": keys[kept]})
+
+    partial_counts = texts.mapInArrow(lambda batches: _tally_pairs(candidates(batches), n_buckets), _CANDIDATE_SCHEMA)
+    return partial_counts.groupBy("bucket").applyInArrow(frequent_in, "context long, suffix long, n long, key long")
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
 
-    schema = "context long, suffix long, n long"
-    partial_counts = texts.mapInArrow(lambda batches: _tally_pairs(candidates(batches)), schema)
-    counts = partial_counts.groupBy("context", "suffix").agg(F.sum("n").alias("n"))
-    return counts.where(F.col("n") >= min_count).withColumn("key", key_of("context", "suffix"))
 
+def _lists(offsets: Sequence[int], **columns: np.ndarray | pa.Array) -> dict[str, pa.Array]:
+    return {name: pa.ListArray.from_arrays(offsets, values) for name, values in columns.items()}
 
-def _tally_pairs(chunks: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of contexts with suffixes. They come by context, which lets a shuffle compress them."""
+
+def _padded(schema: pa.Schema, n_rows: int, **columns: Sequence) -> pa.RecordBatch:
+    """Rows of `schema` that are null outside `columns`."""
+    return pa.record_batch({name: columns.get(name, pa.nulls(n_rows)) for name in schema.names}).cast(schema)
+
+
+def _tally_pairs(chunks: Iterable[np.ndarray], n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """Partial counts of contexts with suffixes, by bucket. They come by context, which lets a shuffle compress them."""
 
     def counted(pending: list[np.ndarray]) -> pa.RecordBatch:
-        pairs = np.concatenate(pending, axis=1)
-        order = np.argsort((pairs[0] << _HALF_BITS) | (pairs[1] & ((1 << _HALF_BITS) - 1)))
-        contexts, suffixes = pairs[0][order], pairs[1][order]
-        runs = run_offsets(contexts, suffixes)
-        return pa.record_batch({"context": contexts[runs[:-1]], "suffix": suffixes[runs[:-1]], "n": np.diff(runs)})
+        contexts, suffixes = np.concatenate(pending, axis=1)
+        buckets = ((contexts >> 1) + suffixes % (1 + n_buckets // _CONTEXT_SPREAD)) % n_buckets
+        ranks = buckets
+        for part in (contexts, suffixes):
+            ranks = (ranks << _ORDER_BITS) | (part & ((1 << _ORDER_BITS) - 1))
+        order = np.argsort(ranks)
+        runs = run_offsets(contexts[order], suffixes[order])
+        firsts, counts = order[runs[:-1]], np.diff(runs).astype(np.int32)
+        offsets = run_offsets(buckets[firsts])
+        listed = _lists(offsets, contexts=contexts[firsts], suffixes=suffixes[firsts], counts=counts)
+        return pa.record_batch({"bucket": buckets[firsts[offsets[:-1]]], **listed})
 
     pending, n_pending = [], 0
     for chunk in chunks:
@@ -295,28 +321,82 @@ def _occurrences(
     return ends[order] >> _HALF_BITS, keys[order]
 
 
-def _score(
-    sent: pa.Table, weighted: KeyFilter, depth: int, batches: Iterator[pa.RecordBatch]
+def _walk(
+    schema: pa.Schema,
+    sent: pa.Table,
+    weighted: KeyFilter,
+    depth: int,
+    n_buckets: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    """For each chunk of texts, a row with their `ids` and sums of the `sent` weights, and their other `keys` by bucket.
+
+    The lists `texts` and `known_texts` number the texts within their chunk.
+    """
     index = pd.Index(sent["key"].to_numpy())
     log_counts, gains = (np.append(sent[name].to_numpy(), 0) for name in ("log_count", "gain"))
-    for rows in portioned(batches):
-        tokens, token_offsets = _tokens(rows["text"])
+
+    def walked(rows: pa.RecordBatch, portion: slice) -> tuple[np.ndarray, ...]:
+        tokens, token_offsets = _tokens(rows["text"][portion])
         texts, keys = _occurrences(tokens, token_offsets, weighted, depth)
         found, offsets = index.get_indexer(keys), np.searchsorted(texts, np.arange(len(token_offsets)))
         is_rare = found < 0
         is_rare[is_rare] = weighted.admits(keys[is_rare])
-        rare, rare_offsets, times = distinct_by_row(keys[is_rare], offsets_of(is_rare)[offsets])
-        yield pa.record_batch(
-            {
-                "id": rows["id"],
-                "row_key": rows["row_key"],
-                "n_tokens": np.diff(token_offsets) - 1,
-                "n_known": np.diff(offsets_of(log_counts[found] > 0)[offsets]),
-                "log_counts": np.add.reduceat(log_counts[found], offsets[:-1]),
-                "gain": np.add.reduceat(gains[found], offsets[:-1]),
-                "rare": pa.ListArray.from_arrays(
-                    rare_offsets, pa.StructArray.from_arrays([rare, times], ["key", "times"])
-                ),
-            }
-        )
+        logs = log_counts[found]
+        sums = (np.add.reduceat(values, offsets[:-1]) for values in (logs > 0, logs, gains[found]))
+        return keys[is_rare], (texts[is_rare] + portion.start).astype(np.int32), np.diff(token_offsets) - 1, *sums
+
+    for rows in (batch[chunk] for batch in filter(len, batches) for chunk in portions(batch["text"], CHUNK_BYTES)):
+        parts = [walked(rows, portion) for portion in portions(rows["text"])]
+        keys, texts, n_tokens, n_known, logs, gain = map(np.concatenate, zip(*parts))
+        chunk, every = rows["row_key"].to_numpy().sum(), np.arange(len(rows))
+        buckets = (keys % n_buckets).astype(np.min_scalar_type(n_buckets))
+        order = np.argsort(buckets, kind="stable")
+        offsets = run_offsets(buckets[order])
+        asked = buckets[order[offsets[:-1]]]
+        rare = _lists(offsets, keys=keys[order], texts=texts[order])
+        yield _padded(schema, len(asked), bucket=asked, chunk=np.full(len(asked), chunk), **rare)
+        own = _lists([0, len(rows)], texts=every, gain=gain, known_texts=every, n_known=n_known, log_counts=logs)
+        own |= _lists([0, len(rows)], ids=rows["id"], n_tokens=n_tokens)
+        yield _padded(schema, 1, bucket=[chunk % n_buckets], chunk=[chunk], n_buckets=[len(asked)], **own)
+
+
+def _look_up(schema: pa.Schema, walked: pa.Table, weights: pa.Table) -> pa.Table:
+    """Replace the `keys` of one bucket by the sums of their weights for each text. Rows without keys pass through."""
+    asking, passing = (walked.filter(test(walked["keys"])) for test in (pc.is_valid, pc.is_null))
+    found = pd.Index(weights["key"].to_numpy()).get_indexer(_flat(asking["keys"]))
+    rows = owners(offsets_of(pc.list_value_length(asking["keys"]).to_numpy()))
+    rows, texts, found = (values[found >= 0] for values in (rows, _flat(asking["texts"]), found))
+    log_counts, gains = (weights[name].to_numpy()[found] for name in ("log_count", "gain"))
+
+    def by_text(name: str, chosen: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
+        starts = run_offsets(rows[chosen], texts[chosen])[:-1]
+        sums = {column: np.add.reduceat(values[chosen], starts) for column, values in columns.items()}
+        offsets = np.searchsorted(rows[chosen][starts], np.arange(len(asking) + 1))
+        return _lists(offsets, **{name: texts[chosen][starts]}, **sums)
+
+    known = by_text("known_texts", log_counts > 0, n_known=log_counts > 0, log_counts=log_counts)
+    gained = by_text("texts", gains != 0, gain=gains)
+    answers = _padded(schema, len(asking), chunk=asking["chunk"].to_numpy(), **known, **gained)
+    return pa.concat_tables([pa.table(answers), passing.select(schema.names).cast(schema)])
+
+
+def _add_up(chunk: pa.Table) -> pa.Table:
+    """One row for each text of a chunk, with the sums of all its weights."""
+    own = chunk.filter(pc.is_valid(chunk["ids"]))
+    if own["n_buckets"].to_pylist() != [len(chunk) - 1]:
+        raise RuntimeError("a repeated task read the documents in another order; checkpoint them before scoring")
+    ids = pc.list_flatten(own["ids"])
+
+    def total(name: str, texts: str, kind: type) -> np.ndarray:
+        return np.bincount(_flat(chunk[texts]), _flat(chunk[name]), len(ids)).astype(kind)
+
+    return pa.table(
+        {
+            "id": ids,
+            "n_tokens": _flat(own["n_tokens"]),
+            "n_known": total("n_known", "known_texts", np.int64),
+            "log_counts": total("log_counts", "known_texts", float),
+            "gain": total("gain", "texts", float),
+        }
+    )
