@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, documents, prose, read_corpus, table, with_clashing_columns
-from tests.support import assert_same_rows, column_by_key, records
+from tests.support import assert_same_rows, column_by_key, records, shuffled_rows
+from ticketmill.llm import sanitising
 from ticketmill.llm.identifiers import IDENTIFIER_KINDS, find_identifiers
 from ticketmill.llm.queries import personal_data_spans
 from ticketmill.llm.sanitising import PASSAGE_TERMS, Disclosure, sanitise
@@ -139,6 +140,18 @@ def test_disclosure_is_measured_over_the_whole_corpus(spark, many_partitions):
     assert {span[0] for found in added for span in found} == {"generalised", "removed"}
 
 
+def test_terms_too_common_to_tell_anything_are_not_shuffled_with_each_entity(spark, monkeypatch):
+    common = " ".join(f"w{number}" for number in range(100))
+    docs = documents(spark, [f"{at}name {common} {at}name@example.org" for at in range(300)])
+    limits = Disclosure(max_share=0.5)
+    with shuffled_rows(spark) as by_stage:
+        texts = column_by_key(sanitise(docs, limits), "text", "doc_id")
+    assert texts == dict.fromkeys(range(300), f"[REMOVED] {common} [EMAIL]")
+    assert 0 < max(by_stage) < 5_000
+    monkeypatch.setattr(sanitising, "MAX_SENT_COUNTS", 0)
+    assert column_by_key(sanitise(docs, limits), "text", "doc_id") == texts
+
+
 def test_rows_and_other_columns_pass_through(spark):
     changes = {text: text for text in ODD_TEXTS} | {"at 10.0.0.1@a.example +1.20.30.40.50.": "at [EMAIL] [PHONE]."}
     rows = [(doc_id, text) for text in changes for doc_id in (None, 1, 1)]

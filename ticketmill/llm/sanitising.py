@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ticketmill.functions.sql import double, named
 from ticketmill.llm.arrays import GOLDEN, distinct_by_row, mix, offsets_of, portioned, run_offsets, tally
 from ticketmill.llm.identifiers import Span, entity_of, find_identifiers
-from ticketmill.llm.staging import Counted
+from ticketmill.llm.staging import Counted, largest_unsent_count
 from ticketmill.llm.words import ALPHANUMERIC, Words
 from ticketmill.session import stage
 
@@ -33,6 +33,9 @@ GENERALISED, REMOVED = "generalised", "removed"
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 # A term between the same so many terms on each side stands in a copy of one passage.
 PASSAGE_TERMS = 5
+# Tasks are sent the counts of so many terms, to keep harmless pairs out of the shuffles. No result depends on it.
+MAX_SENT_COUNTS = 1 << 18
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -116,22 +119,29 @@ def _telling_terms(texts: DataFrame, holders: DataFrame, limits: Disclosure) ->
     parsed = holders.select("text_key", "text").mapInArrow(partial(_contents, limits.stem_length), schema)
     contents = _stage_numbered(parsed, "contents")
     mentions = contents.withColumn("n_terms", F.size("terms")).selectExpr("*", "explode(entities) AS entity")
-    meetings = mentions.selectExpr("row_no", "text_key", "entity", "inline(terms)")
-    copies = meetings.groupBy("entity", "term", "context").agg(*named(n="count(*)", times="max(times)"))
-    pairs = stage(copies.groupBy("entity", "term").agg(*named(n_both="sum(n)", n_passages="sum(times)")), "term-pairs")
     by_entity = mentions.groupBy("entity").agg(*named(n_entity="count(*)", n_beside="sum(n_terms)"))
     entities = Counted.of(by_entity, "entities")
     counts = _document_counts(texts, limits.stem_length)
     rarities = stage(counts.groupBy("n_term").agg(*named(n_as_rare="count(*)")), "rarities")
+    n_docs, n_all = double(texts.count()), double(rarities.selectExpr("nvl(sum(n_term * n_as_rare), 0)").first()[0])
+    allowed = f"{double(limits.max_share)} * ln({n_docs} / n_entity)"
+    commonest = counts.where(F.col("n_term") > largest_unsent_count(rarities, MAX_SENT_COUNTS))
+    # A term can't disclose more than its own information content, which rules out most pairs before they are counted.
+    meetings = (
+        entities.join_skewed(mentions, ["entity"], row_bytes=24, spread_by="row_no")
+        .selectExpr("row_no", "text_key", "entity", f"{allowed} AS allowed", "inline(terms)")
+        .join(F.broadcast(commonest), "term", "left")
+        .where(f"n_term IS NULL OR ln({n_docs} / n_term) + {double(_ROUNDING_MARGIN)} > allowed")
+        .drop("n_term", "allowed")
+    )
+    copies = meetings.groupBy("entity", "term", "context").agg(*named(n="count(*)", times="max(times)"))
+    pairs = stage(copies.groupBy("entity", "term").agg(*named(n_both="sum(n)", n_passages="sum(times)")), "term-pairs")
     paired = counts.join(pairs.select("term").distinct(), "term").join(F.broadcast(rarities), "n_term")
     counted = Counted.of(paired, "paired-terms").join_skewed(pairs, ["term"], row_bytes=24, spread_by="entity")
-    n_docs, n_all = double(texts.count()), double(rarities.selectExpr("nvl(sum(n_term * n_as_rare), 0)").first()[0])
     by_chance = f"n_as_rare * pow(least(n_beside / {n_all} * n_term / n_both, 1), n_passages)"
     ratio = f"(n_passages * ({n_docs} * n_both / n_entity / n_term) + {by_chance}) / (n_passages + {by_chance})"
-    disclosed, content = f"ln({ratio})", f"ln({n_docs} / n_entity)"
-    excessive = entities.join_skewed(counted, ["entity"], row_bytes=24, spread_by="term").where(
-        f"{disclosed} > {double(limits.max_share)} * {content}"
-    )
+    rated = entities.join_skewed(counted, ["entity"], row_bytes=24, spread_by="term")
+    excessive = rated.where(f"ln({ratio}) > {allowed}")
     telling = Counted.of(excessive.select("entity", "term"), "telling-pairs")
     found = telling.join_skewed(meetings, ["entity", "term"], row_bytes=16, spread_by="row_no")
     return Counted.of(found.groupBy("text_key").agg(F.collect_set("term").alias("terms")), "telling-terms")
