@@ -1,98 +1,179 @@
-"""Gradient-boosted trees with squared loss, fitted by MLlib on the weighted pool.
+"""Gradient-boosted trees with squared loss, fitted on the weighted pool. Any number of ensembles share their jobs.
 
-As always in MLlib, the first tree keeps its full weight and the learning rate shrinks the later ones. Numeric inputs
-go in as they are; where one has more than `MAX_SPLIT_POINTS` values, MLlib spaces the points by the examples' weight.
+As in MLlib, the first tree keeps its full weight and the learning rate shrinks the later ones. Numeric inputs go in as
+they are; where one has more than `MAX_SPLIT_POINTS` values, the points are spaced by the examples' weight.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched, pairwise
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from ticketmill.functions.metrics import repeatable_sum
-from ticketmill.functions.sql import double, named
-from ticketmill.models.mllib import MIN_VARIANCE_GAIN, in_fixed_layout, with_features
-from ticketmill.models.parameters import BOOSTING, LEARNING_RATE, SEED, TreeParameters
-from ticketmill.models.pool import Pool, pooled_mse
+from ticketmill.functions.sql import double, listed, named
+from ticketmill.models.mllib import in_fixed_layout
+from ticketmill.models.parameters import BOOSTING, LEARNING_RATE, TreeParameters
+from ticketmill.models.pool import Pool
+from ticketmill.models.trees import Bins, Cells, Trees, grow
 from ticketmill.schema import CATEGORIES, require_columns
-from ticketmill.session import materialize, measured
+from ticketmill.session import materialize, measured, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 MAX_SPLIT_POINTS = 255
-TREES_PER_CHECKPOINT = 5
+TREES_PER_CHECKPOINT = 10
+CELLS_PER_BLOCK = 1_000
+
+_ROOT = np.array([0])
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Predicts the training `mean` plus what the `model` adds. There is no model if no tree could split."""
+    """Predicts a `mean` plus what the tree of each of the `rounds` adds. There is no mean without any example."""
 
-    indicators: Sequence[str]
-    numbers: Sequence[str]
+    bins: Bins
     mean: float | None
+    max_depth: int
     n_trees: int
-    model: GBTRegressionModel | None
+    rounds: Sequence[Trees]
 
     @property
     def importances(self) -> dict[str, float]:
         """Each input's share of what the splits gained."""
-        shares = self.model.featureImportances.toArray().tolist() if self.model else []
-        return dict(zip([*self.indicators, *self.numbers], shares))
+        if not self.rounds:
+            return {}
+        return self.bins.shares(*map(np.concatenate, zip(*((tree.split, tree.gain) for tree in self.rounds))))
 
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         """Add the prediction to rows of one tag each. Unknown categories set no indicator."""
-        require_columns(rows, [*CATEGORIES, *self.numbers], "the model's input")
-        if not self.model:
+        require_columns(rows, self.bins.inputs, "the model's input")
+        if not self.rounds:
             return rows.selectExpr("*", f"{double(self.mean)} AS {output}")
-        scored = self.model.transform(with_features(rows, self.indicators, self.numbers))
-        return scored.selectExpr("* EXCEPT (features, prediction)", f"{double(self.mean)} + prediction AS {output}")
+        mean, steps = self.mean, partial(_steps, self.bins, self.rounds, self.max_depth)
+
+        @F.arrow_udf("double")
+        def predicted(*columns: pa.Array) -> pa.Array:
+            return pa.array(mean + sum(steps(columns)))
+
+        return rows.select("*", predicted(*self.bins.inputs).alias(output))
 
     def errors_by_round(self, pool_rows: DataFrame) -> list[float | None]:
         """The mean squared error on the examples of some pool rows after each tree; None if there are none."""
-        within_rows, of_mean = pool_rows.selectExpr(pooled_mse("label"), pooled_mse(double(self.mean))).first()
-        if not self.model or of_mean is None:
-            return [of_mean] * self.n_trees
-        centred = pool_rows.selectExpr("* EXCEPT (label)", f"label - {double(self.mean)} AS label")
-        vectors = with_features(centred, self.indicators, self.numbers)
-        return [within_rows + error for error in self.model.evaluateEachIteration(vectors, "squared")]
-
-
-class Booster:
-    """A pool, encoded once for any number of fits that keep `min_leaf` examples in a leaf."""
-
-    def __init__(self, pool: Pool, min_leaf: int):
-        self._pool, self._min_leaf = pool, min_leaf
-        self._indicators = pool.splittable(min_leaf)
-        centred = f"{repeatable_sum('n * label')} / sum(n) - {double(pool.mean)}"
-        cells = pool.rows.groupBy(*CATEGORIES, *pool.numbers).agg(*named(n="sum(n)", label=centred))
-        watched, totals = measured(cells, size="count(*)", varies="min(label) < max(label)")
-        cells = materialize(watched)
-        self._vectors = None
-        if totals()["varies"] and pool.examples >= 2 * min_leaf and (self._indicators or pool.numbers):
-            vectors = with_features(in_fixed_layout(cells, totals()["size"]), self._indicators, pool.numbers)
-            self._vectors = materialize(vectors.select("features", "label", "n"))
-
-    def fit(self, max_depth: int, n_trees: int) -> BoostedTrees:
-        """Boost `n_trees`. Fewer would give the first of these same trees."""
-        model = None if self._vectors is None else self._learner(max_depth, n_trees).fit(self._vectors)
-        return BoostedTrees(self._indicators, self._pool.numbers, self._pool.mean, n_trees, model)
-
-    def _learner(self, max_depth: int, n_trees: int) -> GBTRegressor:
-        return GBTRegressor(
-            weightCol="n",
-            maxDepth=max_depth,
-            maxIter=n_trees,
-            # MLlib's trees fit twice the residual.
-            stepSize=LEARNING_RATE / 2,
-            # Half an example less, so that rounding can't refuse a leaf.
-            minWeightFractionPerNode=(self._min_leaf - 0.5) / self._pool.examples,
-            minInfoGain=MIN_VARIANCE_GAIN,
-            maxBins=MAX_SPLIT_POINTS + 1,
-            # Every task receives the trees since the last checkpoint.
-            checkpointInterval=TREES_PER_CHECKPOINT,
-            seed=SEED,
-        )
+        if not self.rounds:
+            return [None] * self.n_trees
+        mean, steps = self.mean, partial(_steps, self.bins, self.rounds, self.max_depth)
+
+        def squares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batches:
+                n, label, spread = (rows[name].to_numpy() for name in ("n", "label", "spread"))
+                errors = label - mean - np.cumsum(list(steps(rows.columns)), axis=0)
+                sums = (errors**2 * n).sum(axis=1) + spread.sum()
+                yield pa.record_batch({"at": np.arange(len(sums)), "squares": sums, "n": np.full(len(sums), n.sum())})
+
+        inputs = pool_rows.select(*self.bins.inputs, "n", "label", "spread")
+        parts = inputs.mapInArrow(squares, "at long, squares double, n long")
+        by_round = dict(parts.groupBy("at").agg(F.expr("sum(squares) / sum(n)")).collect())
+        return [by_round.get(min(at, len(self.rounds) - 1)) for at in range(self.n_trees)]
+
+
+def boost(pool: Pool, fits: Sequence[tuple[int | None, int, int]], n_trees: int) -> list[BoostedTrees]:
+    """An ensemble for each of the `fits`: a fold to leave out or None, a `max_depth` and a `min_leaf`.
+
+    Fewer trees would be the first of these same ones. Once no tree can split, all later ones would add nothing.
+    """
+    folds = list(dict.fromkeys(fold for fold, _, _ in fits))
+    weights = ["n" if fold is None else f"IF(fold = {fold}, 0, n)" for fold in folds]
+    sides, depths, min_leaves = np.array([(folds.index(fold), *limits) for fold, *limits in fits]).T
+    points = [{name: _split_points(pool.rows, name, weight) for name in pool.numbers} for weight in weights]
+    all_points = {name: sorted({point for own in points for point in own[name]}) for name in pool.numbers}
+    bins = Bins(pool.splittable(min_leaves.min()), all_points)
+    sums = (f"{repeatable_sum(f'{n} * label')} - sum({n}) * {double(pool.mean)}" for n in weights)
+    statistics = named(weights=f"array({listed(f'sum({n})' for n in weights)})", sums=f"array({listed(sums)})")
+    examples = {f"side_{side}": f"sum(weights[{side}])" for side in range(len(folds))}
+    watched, totals = measured(pool.rows.groupBy(*bins.inputs).agg(*statistics), size="count(*)", **examples)
+    table, sizes, rounds = materialize(watched), totals(), []
+    if pool.examples:
+        cells = in_fixed_layout(table, sizes["size"]).rdd.mapPartitions(partial(_cells, bins, sides))
+        splits = np.array([bins.splits_at(own) for own in points])[sides]
+        rounds = _boost(cells, bins, depths, min_leaves, splits, n_trees)
+    return [
+        BoostedTrees(bins, pool.mean, depths[at], n_trees, [trees.only(at) for trees in rounds])
+        if sizes[f"side_{side}"]
+        else BoostedTrees(bins, None, depths[at], n_trees, [])
+        for at, side in enumerate(sides.tolist())
+    ]
 
 
 def fit_boosting(pool: Pool, parameters: TreeParameters = BOOSTING) -> BoostedTrees:
     """Boost trees on the whole pool."""
-    return Booster(pool, parameters.min_leaf).fit(parameters.max_depth, parameters.n_trees)
+    return boost(pool, [(None, parameters.max_depth, parameters.min_leaf)], parameters.n_trees)[0]
+
+
+def _step_size(round_no: int) -> float:
+    """Trees after the first fit the loss's gradient, which is twice the residual."""
+    return LEARNING_RATE / 2 if round_no else 1.0
+
+
+def _steps(bins: Bins, rounds: Sequence[Trees], depth: int, columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:
+    """What each tree adds to the prediction of each row."""
+    codes = bins.of(columns)
+    for round_no, tree in enumerate(rounds):
+        yield _step_size(round_no) * tree.value[tree.reached(bins, codes, _ROOT, depth)[0]]
+
+
+def _split_points(pool_rows: DataFrame, number: str, weight: str) -> list[float]:
+    """The midpoints between a number's values, or those nearest to even steps of the examples' weight.
+
+    As in MLlib, they are placed among at most the square of as many values as there are bins; here the commonest.
+    """
+    values = pool_rows.groupBy(number).agg(*named(n=f"sum({weight})")).where("n > 0")
+    counts = sorted(values.orderBy(F.desc("n"), F.xxhash64(number)).take((MAX_SPLIT_POINTS + 1) ** 2))
+    stride, below, points = sum(n for _, n in counts) / (MAX_SPLIT_POINTS + 1), 0, []
+    for (lower, n_lower), (upper, n_upper) in pairwise(counts):
+        below += n_lower
+        if len(counts) <= MAX_SPLIT_POINTS + 1 or below + n_upper / 2 > stride * (len(points) + 1):
+            points.append((lower + upper) / 2)
+    return points
+
+
+def _cells(bins: Bins, sides: np.ndarray, rows: Iterator[Row]) -> Iterator[Cells]:
+    for block in batched(rows, CELLS_PER_BLOCK):
+        *inputs, weights, sums = zip(*block)
+        weights = np.array(weights).T[sides]
+        yield bins.of(inputs), weights.astype(np.min_scalar_type(weights.max())), np.array(sums).T[sides]
+
+
+def _boost(
+    cells: RDD, bins: Bins, depths: np.ndarray, min_leaves: np.ndarray, splits: np.ndarray, n_trees: int
+) -> list[Trees]:
+    rounds, cached = [], []
+    try:
+        for round_no in range(n_trees):
+            cached.append(cells.persist(StorageLevel.MEMORY_AND_DISK))
+            if round_no % TREES_PER_CHECKPOINT == 0:
+                cells.checkpoint()
+            rounds.append(grow(cells, bins, depths, min_leaves, splits))
+            if round_no:
+                cached.pop(0).unpersist()
+            if not rounds[-1].split.any():
+                break
+            cells = cells.map(partial(_with_next_gradients, bins, rounds[-1], depths, round_no))
+    finally:
+        for used in cached:
+            used.unpersist()
+    return rounds
+
+
+def _with_next_gradients(bins: Bins, trees: Trees, depths: np.ndarray, round_no: int, cells: Cells) -> Cells:
+    codes, weights, sums = cells
+    fitted = np.empty_like(sums)
+    for depth in np.unique(depths):
+        roots = np.flatnonzero(depths == depth)
+        fitted[roots] = trees.value.take(trees.reached(bins, codes, roots, depth))
+    return codes, weights, (sums if round_no else 2 * sums) - 2 * _step_size(round_no) * weights * fitted

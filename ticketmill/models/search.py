@@ -9,7 +9,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from ticketmill.models.boosting import Booster
+from ticketmill.models.boosting import boost
 from ticketmill.models.forest import Forester
 from ticketmill.models.parameters import Grid, TreeParameters
 from ticketmill.models.pool import FOLDS, Pool
@@ -46,12 +46,15 @@ def search_forest(pool: Pool, grid: Grid = Grid()) -> Search:
 
 def search_boosting(pool: Pool, grid: Grid = Grid()) -> Search:
     """Cross-validate what `fit_boosting` would give. A smaller ensemble is the start of the largest one."""
-
-    def errors(booster: Booster, max_depth: int, held_out: DataFrame) -> list[float | None]:
-        by_round = booster.fit(max_depth, max(grid.n_trees)).errors_by_round(held_out)
-        return [by_round[n_trees - 1] for n_trees in grid.n_trees]
-
-    return _search(pool, grid, Booster, errors)
+    fits = list(product(range(FOLDS), grid.max_depth, grid.min_leaf))
+    models = boost(pool, fits, max(grid.n_trees))
+    scoring = (partial(model.errors_by_round, pool.fold_rows(fold)) for model, (fold, _, _) in zip(models, fits))
+    fold_errors = (
+        (TreeParameters(depth, min_leaf, n_trees), by_round[n_trees - 1])
+        for (_, depth, min_leaf), by_round in zip(fits, side_by_side(pool.rows.sparkSession, *scoring))
+        for n_trees in grid.n_trees
+    )
+    return Search.of(grid, fold_errors)
 
 
 def _search[Learner](
