@@ -1,22 +1,39 @@
-"""Random forests over tag, district and province, fitted by MLlib on bootstrap samples of single examples."""
+"""Random forests over tag, district and province, fitted on bootstrap samples of single examples.
 
-from collections.abc import Callable, Sequence
+One pass draws every example for every tree and sums the draws of those that share their inputs. Trees then grow from
+those sums, without reading the examples again.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import batched, product
 
 import numpy as np
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
-
-from ticketmill.functions.sql import double
-from ticketmill.models.mllib import MIN_VARIANCE_GAIN, in_fixed_layout, leaves_of, with_indicator_vector
-from ticketmill.models.parameters import FOREST, SEED, TreeParameters
-from ticketmill.models.pool import Pool, pooled_mse
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from ticketmill.functions.sql import double, listed, named
+from ticketmill.models.parameters import FOREST, SEED, Grid, TreeParameters
+from ticketmill.models.pool import Pool
 from ticketmill.models.terms import Leaf, Terms, constant_leaf
+from ticketmill.models.trees import Bins, Cells, Trees, grow
+from ticketmill.operators.lookup import Lookup
 from ticketmill.schema import CATEGORIES, require_columns
-from ticketmill.session import materialize
+from ticketmill.session import ship_with_tasks
 
-# Trees grow in groves of this many, each with a seed of its own, so that a larger forest extends a smaller one.
+ship_with_tasks(__name__)
+
+# Samples are drawn in groves of this many trees, each with its own seed, so that a larger forest extends a smaller one.
 GROVE_TREES = 100
+EXAMPLES_PER_TASK = 250_000
+# Examples with equal inputs stay in one task up to about this number. More are dealt over several.
+EXAMPLES_PER_SALT = 20_000
+ROWS_PER_BLOCK = 2_000
 
 
 @dataclass
@@ -38,61 +55,95 @@ class Forest:
         return self._terms.leaf_mean(rows, output)
 
 
-class Forester:
-    """A pool's examples, encoded once for any number of forests that keep `min_leaf` draws in a leaf."""
-
-    def __init__(self, pool: Pool, min_leaf: int, only: Callable[[str], bool] | None = None, seed: int = SEED):
-        self._mean, self._min_leaf, self._seed = pool.mean, min_leaf, seed
-        self._indicators = list(filter(only, pool.splittable(min_leaf)))
-        if self._indicators:
-            centred = pool.source.selectExpr("ticket_id", *CATEGORIES, f"duration - {double(pool.mean)} AS label")
-            vectors = with_indicator_vector(in_fixed_layout(centred, pool.examples), self._indicators)
-            self._vectors = materialize(vectors.select("features", "label"))
-
-    def fit(self, max_depth: int, n_trees: int) -> Forest:
-        """A forest that may use each of the indicators at every split."""
-        if not self._indicators:
-            return Forest([], [constant_leaf(self._mean)])
-        leaves, shares = [], np.zeros(len(self._indicators))
-        for trees in _groves(n_trees):
-            grove = self._grow(max_depth, trees)
-            shares += len(trees) * grove.featureImportances.toArray()
-            leaves += (
-                {**leaf, "tree_no": trees[leaf["tree_no"]], "leaf_value": self._mean + leaf["leaf_value"]}
-                for leaf in leaves_of(grove, self._indicators)
-            )
-        return Forest(self._indicators, leaves, dict(zip(self._indicators, (shares / (shares.sum() or 1)).tolist())))
-
-    def errors(self, max_depth: int, sizes: Sequence[int], pool_rows: DataFrame) -> list[float | None]:
-        """The mean squared error that `fit` would have on some pool rows, for each of several numbers of trees."""
-        parts = {}
-        if self._indicators:
-            pool_rows = with_indicator_vector(pool_rows, self._indicators)
-            for trees in {trees for size in sizes for trees in _groves(size)}:
-                column = f"trees_{trees.start}_to_{trees.stop}"
-                pool_rows = self._grow(max_depth, trees).setPredictionCol(column).transform(pool_rows)
-                parts[trees] = f"{len(trees)} * {column}"
-        totals = {size: " + ".join(parts.get(trees, "0") for trees in _groves(size)) for size in sizes}
-        errors = (pooled_mse(f"{double(self._mean)} + ({totals[size]}) / {size}") for size in sizes)
-        return list(pool_rows.selectExpr(*errors).first())
-
-    def _grow(self, max_depth: int, trees: range) -> RandomForestRegressionModel:
-        learner = RandomForestRegressor(
-            numTrees=len(trees),
-            maxDepth=max_depth,
-            minInstancesPerNode=self._min_leaf,
-            minInfoGain=MIN_VARIANCE_GAIN,
-            featureSubsetStrategy="all",
-            # MLlib adds each partition's number to the seed, so the groves' seeds must lie far apart.
-            seed=self._seed + (trees.start << 16),
-        )
-        return learner.fit(self._vectors)
-
-
-def _groves(n_trees: int) -> list[range]:
-    return [range(first, min(first + GROVE_TREES, n_trees)) for first in range(0, n_trees, GROVE_TREES)]
-
-
 def fit_forest(pool: Pool, parameters: TreeParameters = FOREST, only: Callable[[str], bool] | None = None) -> Forest:
-    """Fit a forest on all the pool's examples, and on every indicator or `only` those that pass a test."""
-    return Forester(pool, parameters.min_leaf, only).fit(parameters.max_depth, parameters.n_trees)
+    """Fit a forest on all the pool's examples, and on every indicator or `only` those that pass a test.
+
+    Each split may use any of the indicators, and a leaf keeps `min_leaf` draws.
+    """
+    bins, n_trees = Bins(list(filter(only, pool.splittable(parameters.min_leaf)))), parameters.n_trees
+    if not bins.indicators:
+        return Forest([], [constant_leaf(pool.mean)])
+    with _bootstrap_samples(pool, bins, n_trees) as cells:
+        trees = grow(cells, bins, np.full(n_trees, parameters.max_depth), np.full(n_trees, parameters.min_leaf))
+    inner = trees.split > 0
+    within_tree = trees.gain[inner] / np.bincount(trees.tree, trees.gain)[trees.tree[inner]]
+    importances = bins.shares(trees.split[inner], within_tree)
+    return Forest(bins.indicators, _leaves(trees, bins, n_trees, pool.mean), importances)
+
+
+def forest_errors(pool: Pool, grid: Grid, pool_rows: DataFrame) -> dict[TreeParameters, float]:
+    """The mean squared error that `fit_forest` would have on some pool rows, by candidate. Empty without examples."""
+    if not pool.examples:
+        return {}
+    bins, roots, mean = Bins(pool.splittable(min(grid.min_leaf))), np.arange(max(grid.n_trees)), pool.mean
+    depths, sizes = grid.max_depth, grid.n_trees
+    with _bootstrap_samples(pool, bins, len(roots)) as cells:
+        deepest = np.full(len(roots), max(depths))
+        grown = {min_leaf: grow(cells, bins, deepest, np.full(len(roots), min_leaf)) for min_leaf in grid.min_leaf}
+
+    def squares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (batch.slice(at, ROWS_PER_BLOCK) for batch in batches for at in range(0, len(batch), ROWS_PER_BLOCK))
+        for rows in blocks:
+            codes = bins.of(rows.columns)
+            n, label, spread = (rows[name].to_numpy() for name in ("n", "label", "spread"))
+            for (min_leaf, trees), depth in product(grown.items(), depths):
+                values = trees.value[trees.reached(bins, codes, roots, depth)]
+                for size in sizes:
+                    total = (spread + n * (label - mean - values[:size].mean(axis=0)) ** 2).sum()
+                    yield pa.record_batch({"candidate": [[depth, min_leaf, size]], "squares": [total], "n": [n.sum()]})
+
+    inputs = pool_rows.select(*CATEGORIES, "n", "label", "spread")
+    parts = inputs.mapInArrow(squares, "candidate array<long>, squares double, n long")
+    errors = parts.groupBy("candidate").agg(F.expr("sum(squares) / sum(n)")).collect()
+    return {TreeParameters(*candidate): error for candidate, error in errors}
+
+
+@contextmanager
+def _bootstrap_samples(pool: Pool, bins: Bins, n_trees: int) -> Iterator[RDD]:
+    """The cached cells of all trees. The draws follow the examples' layout, which their values alone decide."""
+    inputs = f"xxhash64({listed(CATEGORIES)})"
+    salts = pool.rows.groupBy(*named(key=inputs)).agg(*named(n_salts=f"ceil(sum(n) / {EXAMPLES_PER_SALT})"))
+    salted = Lookup.of(salts.where("n_salts > 1")).attach(pool.source, inputs, n_salts="n_salts")
+    salt = F.expr("pmod(xxhash64(ticket_id, duration), nvl(n_salts, 1))")
+    dealt = salted.repartition(max(2, math.ceil(pool.examples / EXAMPLES_PER_TASK)), *CATEGORIES, salt)
+    ordered = dealt.sortWithinPartitions(*CATEGORIES, "duration")
+    centred = ordered.selectExpr(*CATEGORIES, f"duration - {double(pool.mean)} AS label")
+    cells = centred.rdd.mapPartitionsWithIndex(partial(_draw, bins, n_trees)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield cells
+    finally:
+        cells.unpersist()
+
+
+def _draw(bins: Bins, n_trees: int, partition: int, examples: Iterator[Row]) -> Iterator[Cells]:
+    """Draw each example a Poisson number of times for each tree, and sum the runs of examples with equal bins."""
+    groves = [np.random.default_rng([SEED, first, partition]) for first in range(0, n_trees, GROVE_TREES)]
+    pending, n_pending = [], 0
+    for block in batched(examples, ROWS_PER_BLOCK):
+        *inputs, labels = zip(*block)
+        codes = bins.of(inputs)
+        starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+        draws = np.hstack([grove.poisson(size=(len(block), GROVE_TREES)) for grove in groves])[:, :n_trees]
+        weights, sums = (np.add.reduceat(values, starts).T for values in (draws, draws * np.array(labels)[:, None]))
+        pending.append((codes[:, starts], weights.astype(np.int32), sums))
+        n_pending += len(starts)
+        if n_pending >= ROWS_PER_BLOCK:
+            yield _joined(pending)
+            pending, n_pending = [], 0
+    if pending:
+        yield _joined(pending)
+
+
+def _joined(blocks: list[Cells]) -> Cells:
+    return tuple(np.ascontiguousarray(np.hstack(parts)) for parts in zip(*blocks))
+
+
+def _leaves(trees: Trees, bins: Bins, n_trees: int, mean: float) -> list[Leaf]:
+    def below(node: int, ones: list[str], zeros: list[str]) -> list[Leaf]:
+        if not trees.split[node]:
+            value = mean + float(trees.value[node])
+            return [{"tree_no": int(trees.tree[node]), "ones": ones, "zeros": zeros, "leaf_value": value}]
+        name, left = bins.names[trees.split[node]], trees.left[node]
+        return below(left, ones, [*zeros, name]) + below(left + 1, [*ones, name], zeros)
+
+    return [leaf for root in range(n_trees) for leaf in below(root, [], [])]

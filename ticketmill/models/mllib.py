@@ -4,7 +4,7 @@ import math
 import re
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame
 
@@ -13,8 +13,6 @@ from ticketmill.functions.text import indicator
 from ticketmill.models.terms import Leaf
 from ticketmill.schema import CATEGORIES
 
-# A smaller fall in a node's variance is rounding noise.
-MIN_VARIANCE_GAIN = 1e-10
 ROWS_IN_FIRST_TASK = 2_000
 MAX_ROWS_IN_TASK = 250_000
 
@@ -32,15 +30,8 @@ def with_indicator_vector(rows: DataFrame, names: Sequence[str], output: str = "
     return encoded.drop("_indicators").withMetadata(output, {"ml_attr": attributes})
 
 
-def with_features(rows: DataFrame, names: Sequence[str], numbers: Sequence[str]) -> DataFrame:
-    """Add `features`: the indicators `names`, followed by the columns `numbers` as they are."""
-    encoded = with_indicator_vector(rows, names, "_vector") if names else rows
-    assembler = VectorAssembler(inputCols=["_vector", *numbers] if names else list(numbers), outputCol="features")
-    return assembler.transform(encoded).drop("_vector")
-
-
 def in_fixed_layout(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Partition and order rows by their values alone, because MLlib's random draws follow the layout.
+    """Partition and order rows by their values alone, because draws and rounding follow the layout.
 
     Every task sends statistics for all nodes of all trees, so the number of tasks grows only with the root of the
     rows until those would no longer fit in memory.

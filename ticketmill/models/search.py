@@ -2,15 +2,13 @@
 
 import statistics
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
-
-from pyspark.sql import DataFrame
+from itertools import chain, product
 
 from ticketmill.models.boosting import boost
-from ticketmill.models.forest import Forester
+from ticketmill.models.forest import forest_errors
 from ticketmill.models.parameters import Grid, TreeParameters
 from ticketmill.models.pool import FOLDS, Pool
 from ticketmill.session import side_by_side
@@ -40,8 +38,13 @@ class Search:
 
 
 def search_forest(pool: Pool, grid: Grid = Grid()) -> Search:
-    """Cross-validate the forests that `fit_forest` would give. Those of different sizes share their trees."""
-    return _search(pool, grid, Forester, lambda forester, depth, rows: forester.errors(depth, grid.n_trees, rows))
+    """Cross-validate the forests that `fit_forest` would give. Those of different sizes and depths share trees."""
+
+    def errors(fold: int) -> Iterable[FoldError]:
+        return forest_errors(pool.without_fold(fold), grid, pool.fold_rows(fold)).items()
+
+    by_fold = side_by_side(pool.rows.sparkSession, *(partial(errors, fold) for fold in range(FOLDS)))
+    return Search.of(grid, chain.from_iterable(by_fold))
 
 
 def search_boosting(pool: Pool, grid: Grid = Grid()) -> Search:
@@ -55,26 +58,3 @@ def search_boosting(pool: Pool, grid: Grid = Grid()) -> Search:
         for n_trees in grid.n_trees
     )
     return Search.of(grid, fold_errors)
-
-
-def _search[Learner](
-    pool: Pool,
-    grid: Grid,
-    prepare: Callable[[Pool, int], Learner],
-    errors: Callable[[Learner, int, DataFrame], list[float | None]],
-) -> Search:
-    """Encode the training side of each fold once for each leaf size, then run the distributed fits side by side."""
-    spark = pool.rows.sparkSession
-    training = side_by_side(spark, *(partial(pool.without_fold, fold) for fold in range(FOLDS)))
-    inputs = list(product(range(FOLDS), grid.min_leaf))
-    prepared = side_by_side(spark, *(partial(prepare, training[fold], min_leaf) for fold, min_leaf in inputs))
-    fits = list(product(sorted(grid.max_depth, reverse=True), zip(inputs, prepared)))
-    results = side_by_side(
-        spark, *(partial(errors, learner, depth, pool.fold_rows(fold)) for depth, ((fold, _), learner) in fits)
-    )
-    fold_errors = (
-        (TreeParameters(depth, min_leaf, n_trees), mse)
-        for (depth, ((_, min_leaf), _)), by_size in zip(fits, results)
-        for n_trees, mse in zip(grid.n_trees, by_size)
-    )
-    return Search.of(grid, fold_errors)
