@@ -42,6 +42,22 @@ def bound_values(fields: str) -> str:
     return f"""transform({picked}, field -> IF(field IN ('', '""'), NULL, {_unquoted("field")}))"""
 
 
+def cut_between_quotes(record: str) -> str:
+    """A record cut at each `","`, which is far cheaper than `fields_of` and suffices if it `is_plainly_quoted`."""
+    return f"""split(concat('",', {record}, ',"'), '","')"""
+
+
+def is_plainly_quoted(cut: str) -> str:
+    """Whether a cut record has as many fields as its header, each in quotes and with no quote inside."""
+    ends_are_empty = f"element_at({cut}, 1) = '' AND element_at({cut}, -1) = ''"
+    return f"""(size({cut}) = width + 2 AND {ends_are_empty} AND NOT contains(concat_ws('', {cut}), '"'))"""
+
+
+def plain_values(cut: str) -> str:
+    """The `bound_values` of such a record."""
+    return f"transform(positions, position -> IF({cut}[position] = '', NULL, {cut}[position]))"
+
+
 def _unquoted(field: str) -> str:
     """Most quoted fields have just two quotes, and need no regular expression."""
     bare = f"""replace({field}, '"', '')"""

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketmill.functions.sql import all_of, named
 from ticketmill.operators.lookup import Lookup
 from ticketmill.schema import CLEAN, TICKET_FIELDS
-from ticketmill.sources.csv_fields import bound_values, fields_of, is_well_formed, with_header
+from ticketmill.sources.csv_fields import (
+    bound_values,
+    cut_between_quotes,
+    fields_of,
+    is_plainly_quoted,
+    is_well_formed,
+    plain_values,
+    with_header,
+)
 from ticketmill.sources.csv_records import records_of_lines
 
 
@@ -29,12 +37,15 @@ def read_csv_files(
     texts = {name: f"texts[{position}]" for position, name in enumerate(names)}
     values = texts | {name: f"try_cast({texts[name]} AS BIGINT)" for name in whole_numbers}
     is_clean = all_of(["texts IS NOT NULL", *(f"isnull({texts[n]}) = isnull({values[n]})" for n in whole_numbers)])
-    parsed = f"IF(is_usable AND {is_well_formed('fields')}, {bound_values('fields')}, NULL)"
+    fields = f"IF({is_plainly_quoted('cut')}, NULL, {fields_of('record')})"
+    parsed = f"""CASE WHEN is_usable AND fields IS NULL THEN {plain_values("cut")}
+                      WHEN is_usable AND {is_well_formed("fields")} THEN {bound_values("fields")} END"""
     outcome = f"CASE WHEN is_clean THEN '{CLEAN}' WHEN is_usable THEN 'malformed_record' ELSE 'bad_header' END"
     # Generators of one element keep a later filter from repeating the parsing for every column that it tests.
     return (
         bound.where("is_usable = (record_no > header_no)")
-        .selectExpr("*", f"explode(array({fields_of('record')})) AS fields")
+        .selectExpr("*", f"explode(array({cut_between_quotes('record')})) AS cut")
+        .selectExpr("*", f"explode(array({fields})) AS fields")
         .selectExpr("*", f"explode(array({parsed})) AS texts")
         .selectExpr("*", f"{is_clean} AS is_clean")
         .selectExpr("* EXCEPT (texts)", "IF(is_clean, texts, NULL) AS texts")
