@@ -5,7 +5,10 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose, read_corpus, table, with_clashing_columns, words_of
 from tests.support import assert_same_rows, column_by_key, records, shuffled_rows
@@ -115,6 +118,37 @@ def test_no_shuffle_has_a_row_for_each_occurrence(spark, monkeypatch):
     assert 0 < max(by_stage) < 10_000
 
 
+def test_no_table_of_the_tree_is_broadcast(spark, monkeypatch):
+    marked, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: marked.append(rows) or broadcast(rows))
+    tree = fit_suffix_tree(documents(spark, [phrases(at) for at in range(300)]), TreeGrowth(max_depth=1))
+    assert tree.levels[0].n_contexts
+    assert sum(rows.count() for rows in marked) == 0
+
+
+def test_task_functions_hold_no_copy_of_filters_or_weights(spark, monkeypatch):
+    docs = documents(spark, [" ".join(f"w{at}" for at in range(70_000))] * 3)
+    sizes, map_in_arrow = [], type(docs).mapInArrow
+
+    def measuring(rows, function, schema):
+        sizes.append(len(cloudpickle.dumps(function)))
+        return map_in_arrow(rows, function, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", measuring)
+    scored = fit_suffix_tree(docs, TreeGrowth(max_depth=1)).score(docs)
+    assert [row["n_known"] for row in records(scored)] == [70_001] * 3
+    assert max(sizes) < 100_000
+
+
+def test_a_filter_of_many_blocks_admits_its_keys_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(key_filter, "CELLS_PER_BLOCK", 16)
+    own, others = np.random.default_rng(0).integers(-(2**63), 2**63, (2, 1000))
+    keys = table(spark, [(key,) for key in own.tolist()], "key long")
+    built = key_filter.filter_of(staging.Counted(keys, len(own)))
+    assert built.admits(own).all()
+    assert built.admits(others).mean() < 0.05
+
+
 def test_contexts_are_retained_only_where_they_help(spark):
     unseen = documents(spark, [phrases(-at) for at in range(1, 100)])
     tree = fit_suffix_tree(documents(spark, [phrases(at + 0.5) for at in range(300)]))

@@ -3,12 +3,15 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import functions as F
 
 from ticketmill.llm.staging import Counted
 
 KEYS_PER_CELL = 4
 MAX_CELLS = 1 << 22
+CELLS_PER_BLOCK = 1 << 14
 # Where a key holds the numbers of its three bits, and that of their cell.
 _BIT_SHIFTS, _CELL_SHIFT = (0, 6, 12), 18
 
@@ -17,20 +20,31 @@ _BIT_SHIFTS, _CELL_SHIFT = (0, 6, 12), 18
 class KeyFilter:
     """Admits every `key` of a table and a few others. Once it has `MAX_CELLS`, more keys let more others through."""
 
-    cells: np.ndarray
-
-    @classmethod
-    def of(cls, table: Counted) -> "KeyFilter":
-        cells = np.zeros(min(1 << (table.count // KEYS_PER_CELL).bit_length(), MAX_CELLS), np.int64)
-        cell = F.expr(f"shiftright(key, {_CELL_SHIFT}) & {len(cells) - 1} AS cell")
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _BIT_SHIFTS)
-        filled = table.rows.groupBy(cell).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
-        cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(cells)
+    cells: Broadcast
 
     def admits(self, keys: np.ndarray) -> np.ndarray:
         """Whether each key may be in the table."""
-        cells, found = self.cells[(keys >> _CELL_SHIFT) & (len(self.cells) - 1)], 1
+        cells, found = self.cells.value[(keys >> _CELL_SHIFT) & (len(self.cells.value) - 1)], 1
         for shift in _BIT_SHIFTS:
             found &= cells >> ((keys >> shift) & 63)
         return found == 1
+
+
+def filter_of(table: Counted) -> KeyFilter:
+    """Tasks fill the cells in blocks. They are broadcast once, so a function that uses them holds no copy."""
+    n_cells = min(1 << (table.count // KEYS_PER_CELL).bit_length(), MAX_CELLS)
+    size = min(n_cells, CELLS_PER_BLOCK)
+
+    def block_of(filled: pa.Table) -> pa.Table:
+        places, block = filled["cell"].to_numpy(), np.zeros(size, np.int64)
+        block[places % size] = filled["bits"].to_numpy()
+        return pa.table({"start": [places[0] // size * size], "block": [block.tobytes()]})
+
+    cell = F.expr(f"shiftright(key, {_CELL_SHIFT}) & {n_cells - 1} AS cell")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _BIT_SHIFTS)
+    filled = table.rows.groupBy(cell).agg(F.expr(f"bit_or({bits}) AS bits"))
+    blocks = filled.selectExpr("*", f"cell DIV {size} AS block_no").groupBy("block_no")
+    cells = np.zeros(n_cells, np.int64)
+    for start, block in blocks.applyInArrow(block_of, "start long, block binary").collect():
+        cells[start : start + size] = np.frombuffer(block, np.int64)
+    return KeyFilter(table.rows.sparkSession.sparkContext.broadcast(cells))

@@ -1,12 +1,13 @@
 """Intermediate tables whose size is known, and joins with them that no frequent key can unbalance."""
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.operators.lookup import MAX_BROADCAST_BYTES, ROW_OVERHEAD_BYTES
-from ticketmill.session import stage
+from ticketmill.session import stage, temporary_setting
 
 ROWS_PER_SALT = 4096
 MAX_SALTS = 1 << 16
@@ -43,6 +44,11 @@ class Counted:
         return self.count * (row_bytes + ROW_OVERHEAD_BYTES) <= MAX_BROADCAST_BYTES
 
 
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A `with` block in which Spark frees a query's shuffle when it ends, not at some later garbage collection."""
+    return temporary_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
+
+
 def largest_unsent_count(histogram: DataFrame, max_sent: int) -> int:
     """The smallest count that at most `max_sent` keys exceed, given each count and how many keys have it."""
     n_sent = 0

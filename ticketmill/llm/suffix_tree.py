@@ -6,7 +6,8 @@ contexts of the last few tokens. A context is retained if what follows it diverg
 and each token is predicted by the longest retained context before it.
 
 A node lists its frequent successors with discounted counts, and shares the remaining probability among all other
-tokens as its suffix would. Counts, nodes and the fitted weights are all tables that grow with the corpus.
+tokens as its suffix would. Counts, nodes and the fitted weights are all tables that grow with the corpus, so they
+are joined by shuffles and never broadcast.
 
 A token's key is its hash. A longer sequence's key is a hash of the keys of its two parts: its context (all but the
 last token) and its suffix (all but the first). There are about as many sequences as tokens, so they are shuffled as
@@ -22,6 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -40,8 +42,8 @@ from ticketmill.llm.arrays import (
     run_offsets,
     tally,
 )
-from ticketmill.llm.key_filter import KeyFilter
-from ticketmill.llm.staging import Counted, largest_unsent_count
+from ticketmill.llm.key_filter import KeyFilter, filter_of
+from ticketmill.llm.staging import MAX_SALTED_KEYS, Counted, largest_unsent_count, salted_join, short_lived_shuffles
 from ticketmill.llm.words import Words
 from ticketmill.session import stage
 
@@ -52,11 +54,14 @@ MAX_SENT_WEIGHTS = 1 << 20
 TOKENS_PER_BUCKET = 1 << 20
 # Texts are scored in chunks of about this size, and the weights are dealt into a bucket for each such chunk.
 CHUNK_BYTES = 16 << 20
-# The successors of one context lie in one of so many buckets: close enough to compress, yet never in one large group.
-_CONTEXT_SPREAD = 16
+# Sequences with one suffix share a bucket, unless they would fill more than one in so many parts of it.
+_PARTS_PER_BUCKET = 16
+# A task sorts its pending sequences in so many turns, each for some of the buckets, to need little working memory.
+_TURNS = 8
 _BYTES_PER_TEXT = 48
 _HALF_BITS, _ORDER_BITS = 32, 22
 _CANDIDATE_SCHEMA = "bucket long, contexts array<long>, suffixes array<long>, counts array<int>"
+_SEQUENCE_SCHEMA = "key long, n long, context long, suffix long, n_suffix long"
 _SUM_SCHEMA = """chunk long, texts array<int>, gain array<double>, known_texts array<int>, n_known array<int>,
     log_counts array<double>, ids array<long>, n_tokens array<long>, n_buckets long"""
 _WALK_SCHEMA = f"bucket long, keys array<long>, {_SUM_SCHEMA}"
@@ -94,9 +99,9 @@ class Level:
 
         A context adds the gain of the tokens that it doesn't list, and a listed successor replaces that by its own.
         """
-        unlisted = Counted(self.contexts.rows.select("context", "unlisted"), self.n_contexts)
-        listed = unlisted.join_skewed(self.successors, ["context"], row_bytes=16, spread_by="key")
-        return listed.selectExpr("key", "n", "log10(chance / suffix_chance) - unlisted AS gain").union(
+        nodes = self.contexts.rows.select("context", "listed")
+        successors = salted_join(self.successors, nodes, ["context"], spread_by="key")
+        return successors.selectExpr("key", "n", "log10(mass / suffix_mass) + listed AS gain").union(
             self.contexts.rows.select("context", "n_context", "unlisted")
         )
 
@@ -129,11 +134,12 @@ class SuffixTree:
         n_buckets = 1 + max(n_bytes // CHUNK_BYTES, self.weights.count // TOKENS_PER_BUCKET)
         keyed = texts.withColumn("row_key", F.xxhash64("id", "text", F.monotonically_increasing_id()))
         weights = self.weights.rows
-        is_sent = F.col("n") > largest_unsent_count(weights.groupBy("n").count(), MAX_SENT_WEIGHTS)
-        sent = weights.where(is_sent).drop("n").toArrow()
+        with short_lived_shuffles(docs.sparkSession):
+            weighted = filter_of(self.weights)
+            is_sent = F.col("n") > largest_unsent_count(weights.groupBy("n").count(), MAX_SENT_WEIGHTS)
         joined = weights.where(~is_sent).selectExpr(f"pmod(key, {n_buckets}L) AS bucket", "* EXCEPT (n)")
         walk_schema, sum_schema = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_WALK_SCHEMA, _SUM_SCHEMA))
-        walk = partial(_walk, walk_schema, sent, KeyFilter.of(self.weights), len(self.levels), n_buckets)
+        walk = partial(_walk, walk_schema, _send(weights.where(is_sent)), weighted, len(self.levels), n_buckets)
         buckets = keyed.mapInArrow(walk, _WALK_SCHEMA).groupBy("bucket").cogroup(joined.groupBy("bucket"))
         sums = buckets.applyInArrow(lambda walked, known: _look_up(sum_schema, walked, known), _SUM_SCHEMA)
         totals = sums.groupBy("chunk").applyInArrow(_add_up, _SCORED_SCHEMA)
@@ -149,52 +155,65 @@ def fit_suffix_tree(docs: DataFrame, growth: TreeGrowth = TreeGrowth(), text_col
     A null text is empty and a repeated one counts again. Without any text every token has probability 1.
     """
     texts = docs.select(F.col(text_column).cast("string").alias("text"))
-    vocabulary = stage(_count_tokens(texts), "vocabulary")
-    n_tokens, n_distinct = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
-    is_frequent = F.col("n") >= growth.min_count
-    root = named(share=f"n / {double(n_tokens)}", chance=f"(n + 1) / {double(n_tokens + n_distinct + 1)}")
-    shorter = Counted.of(vocabulary.where(is_frequent).select("*", *named(context="bigint(NULL)"), *root), "tokens")
-    filters, successors, n_buckets = [], [], 1 + n_tokens // TOKENS_PER_BUCKET
-    while len(successors) < growth.max_depth and shorter.count:
-        filters.append(KeyFilter.of(shorter))
-        frequent = stage(_count_extensions(texts, filters, growth.min_count, n_buckets), "sequences")
-        shorter = Counted.of(_with_chances(frequent, shorter, growth.discount), "successors")
-        successors.append(shorter.rows)
-    levels = _prune(successors, n_tokens, growth.penalty)
-    gains = (level.gains().withColumn("log_count", F.lit(0.0)) for level in levels)
-    parts = reduce(DataFrame.unionByName, gains, vocabulary.selectExpr("*", "0D AS gain", "log10(n + 1) AS log_count"))
-    weights = parts.groupBy("key").agg(*named(n="max(n)", gain="sum(gain)", log_count="max(log_count)"))
-    return SuffixTree(Counted.of(weights, "weights"), n_tokens, n_distinct, levels)
-
-
-def _with_chances(sequences: DataFrame, shorter: Counted, discount: float) -> DataFrame:
-    """Add the plain `share` and the discounted `chance` of each last token, after its context and after its suffix."""
-    as_context = named(context="key", n_context="n")
-    as_suffix = named(suffix="key", parent="context", suffix_share="share", suffix_chance="chance")
-    for part, columns in (("context", as_context), ("suffix", as_suffix)):
-        side = Counted(shorter.rows.select(*columns), shorter.count)
-        sequences = side.join_skewed(sequences, [part], row_bytes=8 * len(columns), spread_by="key")
-    chances = named(share="n / n_context", chance=f"(n - {double(discount)}) / n_context")
-    return sequences.drop("suffix").select("*", *chances)
-
-
-def _prune(successors: Sequence[DataFrame], n_tokens: int, penalty: float) -> list[Level]:
+    with short_lived_shuffles(docs.sparkSession):
+        vocabulary = stage(_count_tokens(texts), "vocabulary")
+        n_tokens, n_distinct = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
+        levels = _prune(_count_sequences(texts, vocabulary, n_tokens, growth), n_tokens, n_distinct, growth)
+        root = vocabulary.selectExpr("*", "0D AS gain", "log10(n + 1) AS log_count")
+        gains = (level.gains().withColumn("log_count", F.lit(0.0)) for level in levels)
+        parts = reduce(DataFrame.unionByName, gains, root)
+        weights = parts.groupBy("key").agg(*named(n="max(n)", gain="sum(gain)", log_count="max(log_count)"))
+        return SuffixTree(Counted.of(weights, "weights"), n_tokens, n_distinct, levels)
+
+
+def _count_sequences(texts: DataFrame, vocabulary: DataFrame, n_tokens: int, growth: TreeGrowth) -> list[Counted]:
+    """The frequent sequences by length. The suffix of a single token is the empty one, which has no key."""
+    tokens = vocabulary.where(F.col("n") >= growth.min_count)
+    by_length = [Counted(tokens.select("*", *named(suffix="bigint(NULL)", n_suffix=f"{n_tokens}L")), tokens.count())]
+    filters, n_buckets = [], 1 + n_tokens // TOKENS_PER_BUCKET
+    while len(by_length) <= growth.max_depth and by_length[-1].count:
+        filters.append(filter_of(by_length[-1]))
+        longer = _count_extensions(texts, filters, by_length[-1].rows, growth.min_count, n_buckets)
+        by_length.append(Counted.of(longer, "sequences"))
+    for used in filters:
+        used.cells.destroy()
+    return by_length
+
+
+def _prune(by_length: Sequence[Counted], n_tokens: int, n_distinct: int, growth: TreeGrowth) -> list[Level]:
     """By length, the contexts that pass the divergence test or are the suffix (`parent`) of a retained one.
 
-    The successors that a context doesn't list count as one outcome, so one that lists none can't diverge.
+    The successors that a context doesn't list count as one outcome, so one that lists none can't diverge. A listed
+    one has the probability `mass / n_context`, and `suffix_mass / parent_mass` after the parent. Those divisors belong
+    to the context, so they are joined to the sums of its successors and not to each of them.
     """
-    rest, expected_rest = (f"greatest(n_context - sum({count}), 1e-9)" for count in ("n", "n_context * suffix_share"))
-    divergence = f"sum(n * ln(share / suffix_share)) + {rest} * ln({rest} / {expected_rest})"
+    sums = named(
+        n_successors="count(*)",
+        n_listed="sum(n)",
+        n_suffixes="sum(n_suffix)",
+        log_ratios="sum(n * ln(n / n_suffix))",
+        mass="sum(mass)",
+        suffix_mass="sum(suffix_mass)",
+    )
+    rest = "greatest(n_context - n_listed, 1e-9)"
+    expected_rest = "greatest((n_parent - n_suffixes) / n_parent * n_context, 1e-9)"
+    divergence = f"log_ratios + n_listed * ln(n_parent / n_context) + {rest} * ln({rest} / {expected_rest})"
+    unlisted = "log10((1 - mass / n_context) / (1 - suffix_mass / parent_mass))"
+    gains = named(unlisted=unlisted, listed=f"log10(parent_mass / n_context) - {unlisted}")
     levels = []
-    for listed in reversed(successors):
-        passes = f"2 * ({divergence}) > {double(penalty * math.log(n_tokens))} * count(*)"
-        nodes = listed.groupBy("context", "parent", "n_context").agg(
-            *named(is_retained=passes, unlisted="log10((1 - sum(chance)) / (1 - sum(suffix_chance)))")
-        )
+    for depth in reversed(range(1, len(by_length))):
+        added, added_in_all = (1, n_distinct + 1) if depth == 1 else (-growth.discount, 0)
+        masses = named(mass=f"n - {double(growth.discount)}", suffix_mass=f"n_suffix + {double(added)}")
+        successors = by_length[depth].rows.select("*", *masses)
+        of_parent = named(parent="suffix", n_parent="n_suffix", parent_mass=f"n_suffix + {added_in_all}")
+        contexts = by_length[depth - 1].rows.select(*named(context="key", n_context="n"), *of_parent)
+        nodes = successors.groupBy("context").agg(*sums).join(contexts, "context")
+        is_retained = f"2 * ({divergence}) > {double(growth.penalty * math.log(n_tokens))} * n_successors"
         if levels:
             parents = levels[0].contexts.rows.selectExpr("parent AS context", "true AS is_parent").distinct()
-            nodes = nodes.join(parents, "context", "left").withColumn("is_retained", F.expr("is_retained OR is_parent"))
-        levels.insert(0, Level(Counted.of(nodes.where("is_retained"), "contexts"), listed))
+            nodes, is_retained = nodes.join(parents, "context", "left"), f"{is_retained} OR is_parent"
+        retained = nodes.where(is_retained).select("context", "parent", "n_context", *gains)
+        levels.insert(0, Level(Counted.of(retained, "contexts"), successors))
     return levels
 
 
@@ -234,8 +253,16 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     return partial_counts.groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _count_extensions(texts: DataFrame, filters: Sequence[KeyFilter], min_count: int, n_buckets: int) -> DataFrame:
-    """`context, suffix, n, key` of the frequent sequences of the next length, given a filter for each shorter one."""
+def _count_extensions(
+    texts: DataFrame, filters: Sequence[KeyFilter], shorter: DataFrame, min_count: int, n_buckets: int
+) -> DataFrame:
+    """The frequent sequences that are one token longer than the `shorter` ones, given a filter for each length so far.
+
+    A sequence is counted in a bucket of its suffix, and meets that suffix's count there.
+    """
+    spread = f"least(ceil(n * {_PARTS_PER_BUCKET} / {TOKENS_PER_BUCKET}), {n_buckets})"
+    suffix_counts = shorter.selectExpr("key", "n", f"{spread} AS spread")
+    common = suffix_counts.where("spread > 1").orderBy(F.desc("n")).limit(MAX_SALTED_KEYS).toArrow()
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for rows in portioned(batches):
@@ -247,7 +274,7 @@ def _count_extensions(texts: DataFrame, filters: Sequence[KeyFilter], min_count:
                 keys = _keys_of(*parts)
             yield np.stack(parts)
 
-    def frequent_in(bucket: pa.Table) -> pa.Table:
+    def frequent_in(bucket: pa.Table, known: pa.Table) -> pa.Table:
         contexts, suffixes, counts = (_flat(bucket[name]) for name in ("contexts", "suffixes", "counts"))
         keys = _keys_of(contexts, suffixes)
         order = np.argsort(keys)
@@ -255,11 +282,15 @@ def _count_extensions(texts: DataFrame, filters: Sequence[KeyFilter], min_count:
         totals = np.zeros(len(keys), np.int64)
         totals[order[starts]] = np.add.reduceat(counts[order], starts, dtype=np.int64)
         kept = np.flatnonzero(totals >= max(min_count, 1))
-        kept = kept[np.argsort(contexts[kept])]
-        return pa.table({"context": contexts[kept], "suffix": suffixes[kept], "n": totals[kept], "key": keys[kept]})
+        kept = kept[np.argsort(suffixes[kept])]
+        n_suffix = known["n"].take(pc.index_in(suffixes[kept], known["key"]))
+        parts = {"context": contexts[kept], "suffix": suffixes[kept]}
+        return pa.table({"key": keys[kept], "n": totals[kept], **parts, "n_suffix": n_suffix})
 
-    partial_counts = texts.mapInArrow(lambda batches: _tally_pairs(candidates(batches), n_buckets), _CANDIDATE_SCHEMA)
-    return partial_counts.groupBy("bucket").applyInArrow(frequent_in, "context long, suffix long, n long, key long")
+    pairs = texts.mapInArrow(lambda batches: _tally_pairs(candidates(batches), common, n_buckets), _CANDIDATE_SCHEMA)
+    repeated = suffix_counts.selectExpr("key", "n", "explode(sequence(0, spread - 1)) AS salt")
+    dealt = repeated.selectExpr(f"pmod(shiftright(key, 1) + salt, {n_buckets}L) AS bucket", "key", "n")
+    return pairs.groupBy("bucket").cogroup(dealt.groupBy("bucket")).applyInArrow(frequent_in, _SEQUENCE_SCHEMA)
 
 
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:
@@ -275,14 +306,22 @@ def _padded(schema: pa.Schema, n_rows: int, **columns: Sequence) -> pa.RecordBat
     return pa.record_batch({name: columns.get(name, pa.nulls(n_rows)) for name in schema.names}).cast(schema)
 
 
-def _tally_pairs(chunks: Iterable[np.ndarray], n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """Partial counts of contexts with suffixes, by bucket. They come by context, which lets a shuffle compress them."""
+def _tally_pairs(chunks: Iterable[np.ndarray], common: pa.Table, n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """Partial counts of contexts with suffixes, by bucket. They come by suffix, which lets a shuffle compress them.
+
+    Each of the `common` suffixes is dealt over `spread` buckets.
+    """
+    index, spreads = pd.Index(common["key"].to_numpy()), np.append(common["spread"].to_numpy(), 1)
+
+    def buckets_of(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+        return ((suffixes >> 1) + contexts % spreads[index.get_indexer(suffixes)]) % n_buckets
 
     def counted(pending: list[np.ndarray]) -> pa.RecordBatch:
         contexts, suffixes = np.concatenate(pending, axis=1)
-        buckets = ((contexts >> 1) + suffixes % (1 + n_buckets // _CONTEXT_SPREAD)) % n_buckets
+        pending.clear()
+        buckets = buckets_of(contexts, suffixes)
         ranks = buckets
-        for part in (contexts, suffixes):
+        for part in (suffixes, contexts):
             ranks = (ranks << _ORDER_BITS) | (part & ((1 << _ORDER_BITS) - 1))
         order = np.argsort(ranks)
         runs = run_offsets(contexts[order], suffixes[order])
@@ -291,15 +330,16 @@ def _tally_pairs(chunks: Iterable[np.ndarray], n_buckets: int) -> Iterator[pa.Re
         listed = _lists(offsets, contexts=contexts[firsts], suffixes=suffixes[firsts], counts=counts)
         return pa.record_batch({"bucket": buckets[firsts[offsets[:-1]]], **listed})
 
-    pending, n_pending = [], 0
+    by_turn, n_pending = [[] for _ in range(_TURNS)], 0
     for chunk in chunks:
-        pending.append(chunk)
+        turns = buckets_of(*chunk) % _TURNS
+        for turn in np.flatnonzero(np.bincount(turns)):
+            by_turn[turn].append(chunk.compress(turns == turn, axis=1))
         n_pending += chunk.size
         if n_pending >= MAX_PENDING_KEYS:
-            yield counted(pending)
-            pending, n_pending = [], 0
-    if n_pending:
-        yield counted(pending)
+            yield from map(counted, filter(None, by_turn))
+            n_pending = 0
+    yield from map(counted, filter(None, by_turn))
 
 
 def _occurrences(
@@ -321,9 +361,16 @@ def _occurrences(
     return ends[order] >> _HALF_BITS, keys[order]
 
 
+def _send(weights: DataFrame) -> Broadcast:
+    """Keys, log counts and gains as arrays that tasks use without a copy. A last 0 is the weight of any other key."""
+    rows = weights.select("key", "log_count", "gain").toArrow()
+    values = (np.append(rows[name].to_numpy(), 0) for name in ("log_count", "gain"))
+    return weights.sparkSession.sparkContext.broadcast((rows["key"].to_numpy(), *values))
+
+
 def _walk(
     schema: pa.Schema,
-    sent: pa.Table,
+    sent: Broadcast,
     weighted: KeyFilter,
     depth: int,
     n_buckets: int,
@@ -333,8 +380,10 @@ def _walk(
 
     The lists `texts` and `known_texts` number the texts within their chunk.
     """
-    index = pd.Index(sent["key"].to_numpy())
-    log_counts, gains = (np.append(sent[name].to_numpy(), 0) for name in ("log_count", "gain"))
+    # A reused worker still holds the freed buffers of the buckets that it has counted.
+    pa.default_memory_pool().release_unused()
+    sent_keys, log_counts, gains = sent.value
+    index = pd.Index(sent_keys, copy=False)
 
     def walked(rows: pa.RecordBatch, portion: slice) -> tuple[np.ndarray, ...]:
         tokens, token_offsets = _tokens(rows["text"][portion])
