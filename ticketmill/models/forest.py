@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import batched, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -108,23 +108,40 @@ def _bootstrap_samples(pool: Pool, bins: Bins, n_trees: int) -> Iterator[RDD]:
     dealt = salted.repartition(max(2, math.ceil(pool.examples / EXAMPLES_PER_TASK)), *CATEGORIES, salt)
     ordered = dealt.sortWithinPartitions(*CATEGORIES, "duration")
     centred = ordered.selectExpr(*CATEGORIES, f"duration - {double(pool.mean)} AS label")
-    cells = centred.rdd.mapPartitionsWithIndex(partial(_draw, bins, n_trees)).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = centred.mapInArrow(partial(_in_blocks, bins), "codes binary, labels binary")
+    cells = blocks.rdd.mapPartitionsWithIndex(partial(_draw, bins, n_trees)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield cells
     finally:
         cells.unpersist()
 
 
-def _draw(bins: Bins, n_trees: int, partition: int, examples: Iterator[Row]) -> Iterator[Cells]:
+def _in_blocks(bins: Bins, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the bins and labels of every `ROWS_PER_BLOCK` examples, whatever the size of the batches."""
+
+    def block(codes: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"codes": [codes.tobytes()], "labels": [labels.tobytes()]})
+
+    codes, labels = np.empty((len(bins.inputs), 0), np.int32), np.empty(0)
+    for rows in batches:
+        codes, labels = np.hstack([codes, bins.of(rows.columns)]), np.append(labels, np.asarray(rows["label"]))
+        while len(labels) >= ROWS_PER_BLOCK:
+            yield block(codes[:, :ROWS_PER_BLOCK], labels[:ROWS_PER_BLOCK])
+            codes, labels = codes[:, ROWS_PER_BLOCK:], labels[ROWS_PER_BLOCK:]
+    if len(labels):
+        yield block(codes, labels)
+
+
+def _draw(bins: Bins, n_trees: int, partition: int, blocks: Iterator[Row]) -> Iterator[Cells]:
     """Draw each example a Poisson number of times for each tree, and sum the runs of examples with equal bins."""
     groves = [np.random.default_rng([SEED, first, partition]) for first in range(0, n_trees, GROVE_TREES)]
     pending, n_pending = [], 0
-    for block in batched(examples, ROWS_PER_BLOCK):
-        *inputs, labels = zip(*block)
-        codes = bins.of(inputs)
+    for block in blocks:
+        labels = np.frombuffer(block.labels)
+        codes = np.frombuffer(block.codes, np.int32).reshape(-1, len(labels))
         starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
-        draws = np.hstack([grove.poisson(size=(len(block), GROVE_TREES)) for grove in groves])[:, :n_trees]
-        weights, sums = (np.add.reduceat(values, starts).T for values in (draws, draws * np.array(labels)[:, None]))
+        draws = np.hstack([grove.poisson(size=(len(labels), GROVE_TREES)) for grove in groves])[:, :n_trees]
+        weights, sums = (np.add.reduceat(values, starts).T for values in (draws, draws * labels[:, None]))
         pending.append((codes[:, starts], weights.astype(np.int32), sums))
         n_pending += len(starts)
         if n_pending >= ROWS_PER_BLOCK:

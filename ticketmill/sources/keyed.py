@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ticketmill.functions.keys import loose_key
 from ticketmill.functions.sql import all_of, listed, named
 from ticketmill.session import temporary_setting
+from ticketmill.sources.files import TemporaryFolder
 from ticketmill.sources.tables import Table, Version
 
 # Change sets are merged with each other when there are more than this many.
@@ -55,6 +56,17 @@ class KeyedTable(Table):
         untouched = self._match(snapshot, self._change_sets(version.changes), "left_anti")
         return untouched.unionByName(self._rows_left_by(version.changes))
 
+    @contextmanager
+    def merged(self) -> Iterator[DataFrame]:
+        """The current rows, for a `with` block that reads them many times: change sets are joined in only once."""
+        rows = self.read()
+        if not self.version.changes:
+            yield rows
+            return
+        with TemporaryFolder(self.spark, "merged") as folder:
+            rows.write.parquet(f"{folder.path}/rows")
+            yield self.spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in `keys`. Only the keys are shuffled against a bucketed snapshot."""
         return self._match(self.read(), self.with_keys(keys), "left_semi")

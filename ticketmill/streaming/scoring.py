@@ -126,7 +126,8 @@ def retrain_on_table(table: TicketTable, home: ModelHome, parameters: TreeParame
     day = date.fromisoformat(table.last_day) if table.last_day else date.today()
     path = f"{home.inputs_path(FOREST_NAME)}/examples"
     refresh_examples(table, path)
-    retrain(table, hold_out(example_table(table.spark, path).read()), home, day, parameters)
+    with example_table(table.spark, path).merged() as examples:
+        retrain(table, hold_out(examples), home, day, parameters)
 
 
 def start_retraining(
